@@ -49,3 +49,10 @@ def dollars(amount: str) -> str:
 def labels_that_hold(rules: Mapping[str, str]) -> str:
     """The array of the labels whose condition is true, in the order given."""
     return "array_compact(array({}))".format(", ".join(f"if({test}, '{label}', NULL)" for label, test in rules.items()))
+
+
+def decimals_as_doubles(frame: DataFrame) -> DataFrame:
+    """Present a stored table's exact amounts as doubles, like the amounts of all other results."""
+    return frame.selectExpr(
+        *(f"double({name}) AS {name}" if kind.startswith("decimal") else name for name, kind in frame.dtypes)
+    )

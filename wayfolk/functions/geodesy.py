@@ -13,6 +13,8 @@ taken as the start, the longitude covered grows steadily with that azimuth. So:
 """
 
 import math
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -35,15 +37,19 @@ _DAMPING = (1 - FLATTENING) / (2 - FLATTENING)
 _LENGTH_SERIES = (1, _STRETCH / 2, -(_STRETCH**2) / 8, _STRETCH**3 / 16, -5 * _STRETCH**4 / 128)
 _LAG_SERIES = (1, -_DAMPING * _STRETCH / 2, (_DAMPING + 2 * _DAMPING**2) * _STRETCH**2 / 8)
 
-_FIXED_POINT_STEPS = 3
 _BISECTION_STEPS = 26
 _NEARLY_ANTIPODAL_COSINE = math.cos(math.radians(170))
 
+# Successive estimates of the longitude between the ends on the auxiliary sphere.
+_TURNS = ("_span", "_turn1", "_turn2", "_turn3")
+_HEADING = ("_clairaut", "_north1", "_north2")
+_FIRST_MOMENTS = ("_moment0", "_moment1")
+
 
 def is_on_earth(place: Place) -> str:
     """True for a latitude in -90..90 with a finite longitude, otherwise false or null."""
     lat, lon = place
-    return f"(abs({lat}) <= 90 AND abs({lon}) < double('inf'))"
+    return f"(abs({lat}) <= 90D AND abs({lon}) < double('inf'))"
 
 
 def with_geodesic_km(frame: DataFrame, start: Place, end: Place, name: str = "distance_km") -> DataFrame:
@@ -51,14 +57,17 @@ def with_geodesic_km(frame: DataFrame, start: Place, end: Place, name: str = "di
 
     It is exactly 0 for identical points and exactly the same in both directions.
     """
-    steps = _standard_position(start, end) | _starting_azimuth() | _path_integrals()
-    length = f"{double(_POLAR_RADIUS_KM)} * {_series(_LENGTH_SERIES, [f'_moment{n}' for n in range(5)])}"
-    covered = _longitude_covered("_clairaut", "_north1", "_north2", [f"_moment{n}" for n in range(3)])
-    distance = f"""
-        CASE WHEN _far = -_near AND (_span = 0 OR _far = 90) THEN 0D
-        ELSE abs({length} - {double(EQUATOR_RADIUS_KM)} * _clairaut * ({covered} - _span)) END
-    """
-    return with_formulas_once(with_formulas(frame, steps), {name: distance}).drop(*steps)
+    # Each step is one projection, so the steps after it use its values without recomputing them.
+    steps = [
+        _standard_position(start, end),
+        _reduced_latitudes(),
+        *({turn: _next_turn(previous)} for previous, turn in pairwise(_TURNS)),
+        {"_azimuth": f"if({_nearly_antipodal()}, {_bisected_azimuth()}, {_azimuth_for_turn(_TURNS[-1])})"},
+        dict(zip(_HEADING, _heading("_azimuth"))),
+        dict(zip(_FIRST_MOMENTS, _first_moments(*_HEADING))),
+    ]
+    measured = with_formulas_once(reduce(with_formulas, steps, frame), {name: _corrected_length()})
+    return measured.selectExpr(*frame.columns, name)
 
 
 def great_circle_km(start: Place, end: Place, radius_km: float = MEAN_RADIUS_KM) -> str:
@@ -82,83 +91,89 @@ def cartesian_km(place: Place) -> tuple[str, str, str]:
 
 
 def _longitude_span(start: Place, end: Place) -> str:
-    gap = f"abs({end[1]} % 360 - {start[1]} % 360) % 360"
-    return f"radians(least({gap}, 360 - {gap}))"
+    return f"radians(180D - abs(abs({end[1]} - {start[1]}) % 360D - 180D))"
 
 
 def _standard_position(start: Place, end: Place) -> dict[str, str]:
     """Mirror the route so that it starts at the end farther from the equator.
 
-    ``_near`` is positive where the other end lies across the equator. For places that are not on
-    earth every step is null, so no trigonometry is spent on them.
+    ``_near`` is positive where the other end lies across the equator. A null ``_far`` marks places
+    that are not on earth and makes every later step null.
     """
     lat1, lat2 = start[0], end[0]
-    squash = double(1 - FLATTENING)
     return {
-        "_valid": f"{is_on_earth(start)} AND {is_on_earth(end)}",
-        "_far": f"if(_valid, greatest(abs({lat1}), abs({lat2})), NULL)",
-        "_near": f"if(_valid, -sign({lat1}) * sign({lat2}) * least(abs({lat1}), abs({lat2})), NULL)",
-        "_span": f"if(_valid, {_longitude_span(start, end)}, NULL)",
-        "_reduced1": f"atan({squash} * tan(radians(_far)))",
-        "_reduced2": f"atan({squash} * tan(radians(_near)))",
-        "_sin1": "sin(_reduced1)",
-        "_cos1": "cos(_reduced1)",
-        "_sin2": "sin(_reduced2)",
-        "_cos2": "cos(_reduced2)",
-        "_widening": "abs(sin(_reduced1 - _reduced2) * sin(_reduced1 + _reduced2))",
+        "_far": f"CASE WHEN {is_on_earth(start)} AND {is_on_earth(end)} THEN greatest(abs({lat1}), abs({lat2})) END",
+        "_near": f"-sign({lat1}) * sign({lat2}) * least(abs({lat1}), abs({lat2}))",
+        "_span": _longitude_span(start, end),
+    }
+
+
+def _reduced_latitudes() -> dict[str, str]:
+    far, near = (f"atan({double(1 - FLATTENING)} * tan(radians({latitude})))" for latitude in ("_far", "_near"))
+    return {
+        "_sin1": f"sin({far})",
+        "_cos1": f"cos({far})",
+        "_sin2": f"sin({near})",
+        "_cos2": f"cos({near})",
+        "_widening": f"abs(sin({far} - {near}) * sin({far} + {near}))",
     }
 
 
-def _starting_azimuth() -> dict[str, str]:
-    """Estimate the azimuth at the start, measured from the direction of the equator."""
-    steps = {}
-    longitude = "_span"
-    for step in range(_FIXED_POINT_STEPS):
-        cosine, arc = f"_cos_arc{step}", f"_arc{step}"
-        steps[cosine] = f"_cos1 * _cos2 * cos({longitude}) - _sin1 * _sin2"
-        # The factor keeps rounding inside the domain of acos, and the arc's sine away from zero.
-        steps[arc] = f"acos({cosine} * {double(1 - 1e-15)})"
-        lag = f"{double(FLATTENING)} * _cos1 * _cos2 * sin({longitude}) * {arc} / sin({arc})"
-        longitude = f"_longitude{step}"
-        steps[longitude] = f"_span + {lag}"
-    direct = f"atan2(_cos2 * sin({longitude}), _cos1 * _sin2 + _sin1 * _cos2 * cos({longitude}))"
-    steps["_azimuth"] = f"if(_cos_arc0 < {double(_NEARLY_ANTIPODAL_COSINE)}, {_bisected_azimuth()}, {direct})"
-    return steps
+def _arc_cosine(turn: str) -> str:
+    return f"(_cos1 * _cos2 * cos({turn}) - _sin1 * _sin2)"
+
+
+def _nearly_antipodal() -> str:
+    return f"{_arc_cosine('_span')} < {double(_NEARLY_ANTIPODAL_COSINE)}"
+
+
+def _next_turn(turn: str) -> str:
+    # The factor keeps rounding inside the domain of acos, and the arc's sine away from zero.
+    cosine = f"({_arc_cosine(turn)} * {double(1 - 1e-15)})"
+    return f"_span + {double(FLATTENING)} * _cos1 * _cos2 * sin({turn}) * acos({cosine}) / sqrt(1D - pow({cosine}, 2D))"
+
+
+def _azimuth_for_turn(turn: str) -> str:
+    """Azimuths are measured from the direction of the equator."""
+    return f"atan2(_cos2 * sin({turn}), _cos1 * _sin2 + _sin1 * _cos2 * cos({turn}))"
 
 
 def _bisected_azimuth() -> str:
-    clairaut, north1, north2 = _heading("_guess")
-    arc = _arc(north1, north2)
-    covered = _longitude_covered(clairaut, north1, north2, [arc, _next_moment(1, arc, clairaut, north1, north2)])
+    heading = _heading("_guess")
+    covered = _longitude_covered(*heading, _first_moments(*heading))
     return f"""
         aggregate(
             sequence(2, {_BISECTION_STEPS + 1}),
-            pi() / 2,
-            (_guess, _halving) -> _guess + if({covered} < _span, pi(), -pi()) / shiftleft(1L, _halving))
+            pi() / 2D,
+            (_guess, _halving) -> _guess + sign(_span - {covered}) * pi() / pow(2D, _halving))
     """
 
 
-def _path_integrals() -> dict[str, str]:
-    heading = dict(zip(("_clairaut", "_north1", "_north2"), _heading("_azimuth")))
-    moments = {f"_moment{n}": _next_moment(n, f"_moment{n - 1}", *heading) for n in range(1, len(_LENGTH_SERIES))}
-    return heading | {"_moment0": _arc("_north1", "_north2")} | moments
+def _corrected_length() -> str:
+    moments = list(_FIRST_MOMENTS)
+    while len(moments) < len(_LENGTH_SERIES):
+        moments.append(_next_moment(len(moments), moments[-1], *_HEADING))
+    length = f"{double(_POLAR_RADIUS_KM)} * {_series(_LENGTH_SERIES, moments)}"
+    overshoot = f"{double(EQUATOR_RADIUS_KM)} * _clairaut * ({_longitude_covered(*_HEADING, moments)} - _span)"
+    return f"if(_far = -_near AND (_span = 0D OR _far = 90D), 0D, abs({length} - {overshoot}))"
 
 
 def _heading(azimuth: str) -> tuple[str, str, str]:
     """Clairaut's constant, and cos(reduced latitude) * cos(azimuth) at both ends."""
     north = f"(_cos1 * cos({azimuth}))"
-    return f"(_cos1 * abs(sin({azimuth})))", north, f"sqrt({north} * {north} + _widening)"
+    return f"(_cos1 * abs(sin({azimuth})))", north, f"sqrt(pow({north}, 2D) + _widening)"
 
 
-def _arc(north1: str, north2: str) -> str:
-    return f"(atan2(_sin1, {north1}) + atan2(_sin2, {north2}))"
+def _first_moments(clairaut: str, north1: str, north2: str) -> list[str]:
+    arc = f"(atan2(_sin1, {north1}) + atan2(_sin2, {north2}))"
+    return [arc, _next_moment(1, arc, clairaut, north1, north2)]
 
 
 def _next_moment(order: int, previous: str, clairaut: str, north1: str, north2: str) -> str:
     """The integral of sin(reduced latitude) ** (2 * order) along the arc, by the reduction formula."""
     odd = 2 * order - 1
     ends = f"{'_sin1 * ' * odd}{north1} + {'_sin2 * ' * odd}{north2}"
-    return f"(({odd} * (1 - {clairaut} * {clairaut}) * {previous} - ({ends})) / {2 * order})"
+    return f"(({odd}D * (1D - pow({clairaut}, 2D)) * {previous} - ({ends})) * {double(1 / (2 * order))})"
 
 
 def _longitude_covered(clairaut: str, north1: str, north2: str, moments: list[str]) -> str:

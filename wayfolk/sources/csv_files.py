@@ -36,11 +36,15 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read CSV files against a declared schema. Empty and NaN numbers are missing.
+    """Read CSV files against a declared schema.
 
     A header that differs from the schema, or a value that doesn't fit its type, fails the read.
     """
-    frame = spark.read.schema(ddl(schema)).options(**_DIALECT, **_READING).csv(path)
+    return spark.read.schema(ddl(schema)).options(**_DIALECT, **_READING).csv(path)
+
+
+def nan_as_missing(frame: DataFrame) -> DataFrame:
+    """Treat NaN like an empty field. Other tools write it for a missing number, and it would poison sums."""
     return frame.selectExpr(
-        *(f"nanvl({name}, NULL) AS {name}" if data_type == "double" else name for name, data_type in schema.items())
+        *(f"nanvl({name}, NULL) AS {name}" if data_type == "double" else name for name, data_type in frame.dtypes)
     )

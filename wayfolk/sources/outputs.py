@@ -20,6 +20,10 @@ class Outputs:
         """Where an output of this name lives."""
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Outputs":
+        """The outputs in a subfolder."""
+        return Outputs(self.spark, self.path(name))
+
     def table(self, name: str) -> Table:
         """A Parquet table that is replaced as a whole."""
         return Table(self.spark, self.path(name))

@@ -67,6 +67,10 @@ class Table:
         """Whether there is anything to read."""
         return bool(self.versions(before))
 
+    def holds(self, number: int) -> bool:
+        """Whether the write with this number is complete."""
+        return any(version.number == number for version in self.versions())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the write with a given number."""
         versions = self.live_versions(before)

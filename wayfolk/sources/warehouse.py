@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.sources.schemas import TABLES, ddl
 
-BYTES_PER_BATCH = "256g"
+BYTES_PER_BATCH = 256 * 2**30
 
 
 class SchemaMismatch(ValueError):
