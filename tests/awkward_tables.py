@@ -26,7 +26,7 @@ TEXTS = [
     "NaN",
     "null",
     "#1",
-    "é",
+    "e\u0301",
     "é",
     "星🌴",
     "long " * 700,
@@ -85,7 +85,10 @@ FEED_FIELDS = [
     (["1", "2", "3", "900", "901", "902", '"903"', "-5", "0004"], ["", "NaN", "+1", " 1", "9223372036854775808"]),
     (["1", "2", "", "NaN", '""', "-9223372036854775808"], ["1.0", "one", "١"]),
     (["t1", "", " ", '"t 2"', "nan", "line\nbreak"], ['"open', 'in"side', '"', '""t""']),
-    (["2023-08-01 10:00:00", "2023-03-12 02:30:00.5", ""], ["2023-02-30 10:00:00", "2023-08-01", "0000-01-01 00:00:00"]),
+    (
+        ["2023-08-01 10:00:00", "2023-03-12 02:30:00.5", ""],
+        ["2023-02-30 10:00:00", "2023-08-01", "0000-01-01 00:00:00"],
+    ),
     (["2024-02-29 23:59:59.999999", "NaN"], ["2023-08-01 24:00:00", "2023-08-01 23:59:60", "2023-08-01T10:00:00"]),
     (["true", "FALSE", "tRuE", ""], ["t", "1", "yes", "true\n"]),
     (["false", '"True"'], ["falſe"]),

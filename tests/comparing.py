@@ -7,6 +7,7 @@ from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from wayfolk.jobs import JOBS
@@ -31,6 +32,17 @@ def duck(data_dir, sql):
         return pa.table(connection.sql(sql).arrow())
 
 
+def read_report(output_dir, name):
+    """A report that was written once, as another tool would read it."""
+    parts = sorted((Path(output_dir) / "reports" / name).glob("*/*.csv"))
+    return pd.concat([table for table in map(pd.read_csv, parts) if len(table)], ignore_index=True)
+
+
+def snapshot(folder):
+    """Every file in a folder with its modification time."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows(result):
     """A DataFrame's or Arrow table's rows as tuples, in an order that doesn't depend on the engine."""
     table = _arrow(result)

@@ -4,24 +4,14 @@ Unlike ``rand()`` they ignore row order and partitioning, so a retried task, a r
 of another size all draw the same.
 """
 
-import math
-from itertools import accumulate
-
 _MANTISSA_BITS = 53
-_LARGEST_POISSON_DRAW = 17
-
 
-def uniform(seed: int, *keys: str) -> str:
-    """A draw from [0, 1)."""
-    bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}), {64 - _MANTISSA_BITS})"
-    return f"({bits} * {2.0**-_MANTISSA_BITS!r}D)"
 
+def random_key(seed: int, *keys: str) -> str:
+    """64 random bits."""
+    return f"xxhash64({seed}L, {', '.join(keys)})"
 
-def poisson_of_one(draw: str) -> str:
-    """Turn the uniform draw in column ``draw`` into a Poisson count with mean 1.
 
-    Counts above 17 are rarer than a double can resolve.
-    """
-    limits = accumulate(math.exp(-1) / math.factorial(count) for count in range(_LARGEST_POISSON_DRAW))
-    branches = " ".join(f"WHEN {draw} < {limit!r}D THEN {count}" for count, limit in enumerate(limits))
-    return f"CASE {branches} ELSE {_LARGEST_POISSON_DRAW} END"
+def uniform(seed: int, *keys: str) -> str:
+    """A draw from [0, 1)."""
+    return f"(shiftrightunsigned({random_key(seed, *keys)}, {64 - _MANTISSA_BITS}) * {2.0**-_MANTISSA_BITS!r}D)"

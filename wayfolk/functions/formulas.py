@@ -41,11 +41,6 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce({quotient(numerator, denominator)}, 0D)"
 
 
-def dollars(amount: str) -> str:
-    """An exact decimal amount as a double, with 0 for a sum of nothing."""
-    return f"coalesce(double({amount}), 0D)"
-
-
 def labels_that_hold(rules: Mapping[str, str]) -> str:
     """The array of the labels whose condition is true, in the order given."""
     return "array_compact(array({}))".format(", ".join(f"if({test}, '{label}', NULL)" for label, test in rules.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.functions.draws import uniform
-from wayfolk.functions.formulas import double, with_formulas
+from wayfolk.functions.formulas import double, named, with_formulas
 from wayfolk.operators.points import axes, cluster_means, with_point
 from wayfolk.operators.scaling import Scaler
 from wayfolk.sources.scratch import checkpoint
@@ -36,7 +36,7 @@ def classify(features: DataFrame, scaler: Scaler, labels: DataFrame, seed: int)
 def accuracy(predictions: DataFrame) -> DataFrame:
     """The share of users predicted rightly, for the training and the test users."""
     labelled = predictions.where("known_cluster IS NOT NULL").groupBy("data_split")
-    return labelled.agg(F.expr("count(*) AS users"), F.expr("avg(int(predicted_cluster <=> known_cluster)) AS accuracy"))
+    return labelled.agg(*named({"users": "count(*)", "accuracy": "avg(int(predicted_cluster <=> known_cluster))"}))
 
 
 def _with_split(users: DataFrame, seed: int) -> DataFrame:
@@ -44,5 +44,5 @@ def _with_split(users: DataFrame, seed: int) -> DataFrame:
     drawn = with_formulas(users, {"draw": uniform(seed, "'split'", "user_id")})
     quantile = F.expr(f"percentile_approx(draw, {double(1 - TEST_SHARE)})")
     ((cut,),) = drawn.where("known_cluster IS NOT NULL").agg(quantile).collect()
-    split = f"CASE WHEN known_cluster IS NULL THEN 'unlabelled' WHEN draw > {double(cut or 0)} THEN 'test' ELSE 'train' END"
+    split = f"if(known_cluster IS NULL, 'unlabelled', if(draw > {double(cut or 0)}, 'test', 'train'))"
     return with_formulas(drawn, {"data_split": split})

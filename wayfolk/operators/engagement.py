@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import month_start
-from wayfolk.functions.formulas import dollars, named, with_formulas
+from wayfolk.functions.formulas import named, with_formulas
+from wayfolk.functions.money import total_dollars
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.ordering import latest_per_key
 from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING, TRIP_PRICE, with_trip_details
@@ -33,7 +34,7 @@ def monthly_review(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, l
         "session_count": "count(*)",
         "bookings": "count(trip_id)",
         "cancellations": "count_if(cancelling)",
-        "booked": f"sum({TRIP_PRICE}) FILTER (WHERE trip_id IS NOT NULL)",
+        "booked": f"sum({TRIP_PRICE})",
     }
     figures = {
         "visitors": "count(*)",
@@ -41,7 +42,7 @@ def monthly_review(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, l
         "bookings": "sum(bookings)",
         "cancellations": "sum(cancellations)",
         "booking_rate": "sum(bookings) / sum(session_count)",
-        "booked_usd": dollars("sum(booked)"),
+        "booked_usd": total_dollars("sum(booked)"),
     }
     per_user = with_trip_details(visits, flights, hotels).groupBy("user_id", "session_month").agg(*named(totals))
     per_tribe = per_user.join(labels, "user_id").groupBy("cluster", "session_month").agg(*named(figures))

@@ -25,17 +25,17 @@ MISSING = ("", "NaN")
 
 def parse(lines: DataFrame) -> DataFrame:
     """Type every line that isn't a header. ``reason`` is null for a good line; no line raises an error."""
-    split = with_formulas(lines, {"_fields": "split(raw_line, ',')"})
-    texts = {f"_{name}": _unquoted(f"get(_fields, {place})") for place, name in enumerate(SESSION_FIELDS)}
+    unquoted = """transform(split(raw_line, ','), raw -> if(raw LIKE '"%"', substr(raw, 2, length(raw) - 2), raw))"""
+    split = with_formulas_once(lines, {"_fields": f"transform({unquoted}, text -> if(text IN {MISSING}, NULL, text))"})
+    texts = {f"_{name}": f"get(_fields, {place})" for place, name in enumerate(SESSION_FIELDS)}
     values = {
-        name: rf"CASE WHEN _{name} NOT IN {MISSING} AND _{name} RLIKE r'\A{PATTERNS[data_type]}\z' "
-        f"THEN try_cast(_{name} AS {data_type}) END"
+        name: rf"if(_{name} RLIKE r'\A{PATTERNS[data_type]}\z', try_cast(_{name} AS {data_type}), NULL)"
         for name, data_type in SESSION_FIELDS.items()
     }
-    typed = with_formulas_once(with_formulas_once(split, texts).where("_session_id != 'session_id'"), values)
+    typed = with_formulas_once(with_formulas(split, texts).where("_session_id IS DISTINCT FROM 'session_id'"), values)
 
     miscounted = f"size(_fields) != {len(SESSION_FIELDS)}"
-    invalid = " ".join(f"WHEN {name} IS NULL AND _{name} NOT IN {MISSING} THEN '{name}'" for name in SESSION_FIELDS)
+    invalid = " ".join(f"WHEN {name} IS NULL AND _{name} IS NOT NULL THEN '{name}'" for name in SESSION_FIELDS)
     verdict = {
         "bad_column": f"CASE WHEN {miscounted} THEN NULL {invalid} END",
         "reason": f"""
@@ -60,7 +60,3 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def latest_versions(parsed: DataFrame) -> DataFrame:
     """For each session, the good line that was delivered last."""
     return latest_per_key(accepted(parsed), ["session_id"], "line_id")
-
-
-def _unquoted(field: str) -> str:
-    return f"""if({field} LIKE '"%"', substr({field}, 2, length({field}) - 2), {field})"""

@@ -27,7 +27,9 @@ def accumulate(table: KeyedTable, batch: DataFrame, number: int, rules: Mapping[
 
     Columns are added up unless ``rules`` names another way.
     """
-    if table.exists(before=number):
+    if table.exists(before=number) and not table.holds(number):
+        # Once its size is known, a small batch picks out its stored rows without the table being shuffled.
+        batch = materialize(batch)
         types = {name: data_type for name, data_type in batch.dtypes if name not in table.key}
         stored = table.read(before=number).selectExpr(*table.key, *(f"{name} AS _{name}" for name in types))
         folded = (
@@ -44,9 +46,10 @@ def merge(table: KeyedTable, source: DataFrame) -> DataFrame:
 
     Returns the merged table with each row's ``merge_action``: inserted, updated or unchanged.
     """
-    stored = table.read()
+    stored, source = table.read(), materialize(source)
     row = f"struct({', '.join(stored.columns)})"
-    compared = source.join(stored.selectExpr(*table.key, f"{row} AS _stored"), table.key, "left")
+    touched = stored.join(source.select(table.key), table.key, "left_semi")
+    compared = source.join(touched.selectExpr(*table.key, f"{row} AS _stored"), table.key, "left")
     action = "if(_stored IS NULL, 'inserted', 'updated') AS merge_action"
     changes = materialize(compared.where(f"NOT _stored <=> {row}").selectExpr(*stored.columns, action))
     table.upsert(changes.drop("merge_action"))

@@ -8,7 +8,7 @@ Starting centres come from k-means++ on a lightweight coreset (Bachem, Lucic and
 anew for each start. That only shortens the way: every result is fitted and measured on all points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -26,7 +26,6 @@ from wayfolk.operators.points import squared_distance, with_nearest
 cloudpickle.register_pickle_by_value(kmeans_tasks)
 
 MOST_ROUNDS = 300
-# A run has converged when the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
 # The expected size of a start's coreset, whatever the number of points.
 CORESET_POINTS = 4096
@@ -65,6 +64,16 @@ class Clustering:
         return float(np.square(self.means - self.centres).sum())
 
 
+def centres_settled(result: Clustering) -> bool:
+    """Whether the centres have all but stopped moving."""
+    return result.shift <= TOLERANCE
+
+
+def inertia_settled(result: Clustering) -> bool:
+    """Whether moving the centres would gain next to nothing. Enough where only the inertia is wanted."""
+    return result.members @ np.square(result.means - result.centres).sum(axis=1) <= TOLERANCE * result.inertia
+
+
 class PointSet:
     """Points held in executor memory for repeated passes. Use it as a context manager.
 
@@ -96,7 +105,11 @@ class PointSet:
         return [Clustering.from_totals(*pair) for pair in zip(centre_sets, self._totals(centre_sets))]
 
     def fit(
-        self, cluster_counts: Sequence[int], starts: int, seed: int, tolerance: float = TOLERANCE
+        self,
+        cluster_counts: Sequence[int],
+        starts: int,
+        seed: int,
+        converged: Callable[[Clustering], bool] = centres_settled,
     ) -> dict[int, list[Clustering]]:
         """Run ``starts`` independent starts for each cluster count, each to convergence or 300 rounds.
 
@@ -109,7 +122,7 @@ class PointSet:
                 break
             latest = dict(zip(running, self.tally(list(running.values()))))
             results |= latest
-            following = {run: self._next_centres(result, run[0], tolerance) for run, result in latest.items()}
+            following = {run: self._next_centres(result, run[0], converged(result)) for run, result in latest.items()}
             running = {run: centres for run, centres in following.items() if centres is not None}
         return {count: [results[run] for run in sorted(results) if run[0] == count] for count in cluster_counts}
 
@@ -123,12 +136,12 @@ class PointSet:
             centres = result.means
         return result
 
-    def _next_centres(self, result: Clustering, count: int, tolerance: float) -> np.ndarray | None:
+    def _next_centres(self, result: Clustering, count: int, converged: bool) -> np.ndarray | None:
         """Where a run goes on from, or None if it is finished."""
         occupied = result.means[result.members > 0]
         if len(occupied) < count and result.inertia > 0:
             return np.vstack([occupied, self._farthest_point(occupied)])
-        if len(occupied) < len(result.centres) or result.shift > tolerance:
+        if len(occupied) < len(result.centres) or not (converged or result.inertia == 0):
             return occupied
         return None
 
@@ -158,7 +171,8 @@ class PointSet:
         """Half of a coreset is drawn evenly and half by squared distance from the mean, so outliers get in."""
         (size,), (mean,), scatter = self.whole.members, self.whole.means, self.whole.inertia
         per_distance = CORESET_POINTS / 2 / scatter if scatter else 0.0
-        chance = f"{double(CORESET_POINTS / 2 / size)} + {double(per_distance)} * {squared_distance(self.columns, mean)}"
+        distance = squared_distance(self.columns, mean)
+        chance = f"{double(CORESET_POINTS / 2 / size)} + {double(per_distance)} * {distance}"
         return (
             self.frame.selectExpr("user_id", *self.columns, f"least(1D, {chance}) AS chance")
             .selectExpr("*", f"explode(sequence(1L, {starts}L)) AS start")

@@ -5,18 +5,22 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+# Points are the columns of a matrix, so every step runs along long contiguous rows.
+# A block of this many points stays in the processor's cache for all sets of centres.
+_BLOCK_POINTS = 2048
 _CORESET_ROUNDS = 100
 
 
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store each batch of points as one matrix, so that later passes skip the row conversion.
+    """Store the points in blocks of one matrix each, so that later passes skip the row conversion.
 
     A point is stored as 1, its squared norm and its coordinates: the terms that a tally adds up.
     """
     for batch in batches:
-        points = np.column_stack([column.to_numpy() for column in batch.columns])
-        terms = np.column_stack([np.ones(len(points)), np.square(points).sum(axis=1), points])
-        yield pa.record_batch([pa.array([terms.tobytes()])], ["block"])
+        points = np.stack([column.to_numpy() for column in batch.columns])
+        terms = np.vstack([np.ones(batch.num_rows), np.square(points).sum(axis=0), points])
+        blocks = np.split(terms, range(_BLOCK_POINTS, batch.num_rows, _BLOCK_POINTS), axis=1)
+        yield pa.record_batch([pa.array([block.tobytes() for block in blocks])], ["block"])
 
 
 def tally(batches: Iterable[pa.RecordBatch], centre_sets: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -25,10 +29,9 @@ def tally(batches: Iterable[pa.RecordBatch], centre_sets: Sequence[np.ndarray])
     totals = [np.zeros((len(centres), width)) for centres in centre_sets]
     for batch in batches:
         for block in batch.column(0):
-            terms = np.frombuffer(block.as_buffer()).reshape(-1, width)
-            points = np.ascontiguousarray(terms[:, 2:])
+            terms = np.frombuffer(block.as_buffer()).reshape(width, -1)
             for total, centres in zip(totals, centre_sets):
-                total += _membership(points, centres) @ terms
+                total += _membership(terms[2:], centres) @ terms.T
     yield pa.record_batch([pa.array([np.concatenate(totals).ravel()])], ["totals"])
 
 
@@ -37,7 +40,7 @@ def propose_centres(coreset: pa.Table, cluster_counts: Sequence[int], seed: int)
     coreset = coreset.sort_by("draw")
     start = coreset["start"][0].as_py()
     weights = coreset["weight"].to_numpy()
-    points = coreset["point"].combine_chunks().flatten().to_numpy().reshape(len(weights), -1)
+    points = coreset["point"].combine_chunks().flatten().to_numpy().reshape(len(weights), -1).T.copy()
     proposals = []
     for count in cluster_counts:
         centres = _spread_out(points, weights, count, np.random.default_rng([seed, start, count]))
@@ -47,28 +50,36 @@ def propose_centres(coreset: pa.Table, cluster_counts: Sequence[int], seed: int)
 
 def _membership(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A centres-by-points matrix with a 1 at each point's nearest centre; ties go to the first."""
-    nearest = (points @ (-2 * centres.T) + np.square(centres).sum(axis=1)).argmin(axis=1)
-    return (nearest == np.arange(len(centres))[:, None]).astype(float)
+    scores = centres @ points
+    scores -= np.square(centres).sum(axis=1, keepdims=True) / 2
+    nearest = scores == scores.max(axis=0)
+    if np.count_nonzero(nearest) > points.shape[1]:
+        nearest &= nearest.cumsum(axis=0) == 1
+    return nearest.astype(float)
 
 
 def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off draws, keep the most useful."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    costs = weights * np.square(points - points[chosen[0]]).sum(axis=1)
+
+    def costs_from(index: int) -> np.ndarray:
+        return weights * np.square(points - points[:, [index]]).sum(axis=0)
+
+    chosen = [random.choice(len(weights), p=weights / weights.sum())]
+    costs = costs_from(chosen[0])
     while len(chosen) < count and costs.any():
-        draws = random.choice(len(points), size=2 + int(np.log(count)), p=costs / costs.sum())
-        outcomes = [np.minimum(costs, weights * np.square(points - points[draw]).sum(axis=1)) for draw in draws]
+        draws = random.choice(len(weights), size=2 + int(np.log(count)), p=costs / costs.sum())
+        outcomes = [np.minimum(costs, costs_from(draw)) for draw in draws]
         best = np.argmin([outcome.sum() for outcome in outcomes])
         chosen.append(draws[best])
         costs = outcomes[best]
-    return points[chosen]
+    return points[:, chosen].T
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    weighted = np.vstack([weights, points * weights]).T
     for _ in range(_CORESET_ROUNDS):
-        shares = _membership(points, centres) * weights
-        mass = shares.sum(axis=1, keepdims=True)
-        moved = np.divide(shares @ points, mass, out=centres.copy(), where=mass > 0)
+        mass, sums = np.hsplit(_membership(points, centres) @ weighted, [1])
+        moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
         if np.array_equal(moved, centres):
             break
         centres = moved

@@ -14,9 +14,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from wayfolk.functions.formulas import dollars, named, quotient, ratio
+from wayfolk.functions.formulas import named, quotient, ratio, with_formulas
+from wayfolk.functions.money import hundredths, total_dollars
 from wayfolk.operators.activity import is_eligible, is_recent
-from wayfolk.operators.trips import HOTEL_COST
+from wayfolk.operators.trips import FARE, HOTEL_COST
 from wayfolk.settings import Settings
 
 
@@ -104,35 +105,35 @@ LUGGAGE = Metrics(
 )
 
 SPENDING = Metrics(
-    totals={"hotel_cost_sum": f"sum({HOTEL_COST})", "fare_sum": "sum(base_fare_usd)"},
+    totals={"hotel_cents": f"sum({HOTEL_COST})", "flight_cents": f"sum({FARE})"},
     derived={
-        "total_hotel_usd_spent": dollars("hotel_cost_sum"),
-        "total_flight_usd_spent": dollars("fare_sum"),
-        "total_usd_spent": dollars("coalesce(hotel_cost_sum, 0) + coalesce(fare_sum, 0)"),
+        "total_hotel_usd_spent": total_dollars("hotel_cents"),
+        "total_flight_usd_spent": total_dollars("flight_cents"),
+        "total_usd_spent": total_dollars("coalesce(hotel_cents + flight_cents, hotel_cents, flight_cents)"),
     },
 )
 
 PACKAGE_SPENDING = Metrics(
-    totals={"package_sum": f"sum({HOTEL_COST} + base_fare_usd)"},
-    derived={"total_usd_spent_both": dollars("package_sum")},
+    totals={"package_cents": f"sum({HOTEL_COST} + {FARE})"},
+    derived={"total_usd_spent_both": total_dollars("package_cents")},
 )
 
-# ADS stands for average dollars saved.
+# Savings are summed as percent times cents, 10,000 to the dollar. ADS stands for average dollars saved.
 HOTEL_SAVINGS = Metrics(
     totals={
-        "hotel_saving_sum": f"sum(hotel_discount_amount * {HOTEL_COST})",
+        "hotel_saving_sum": f"sum({hundredths('hotel_discount_amount')} * {HOTEL_COST})",
         "hotel_saving_rows": "count(hotel_discount_amount, hotel_per_room_usd, rooms)",
     },
-    derived={"ads_hotel": quotient("hotel_saving_sum", "hotel_saving_rows")},
+    derived={"ads_hotel": quotient("hotel_saving_sum", "1e4 * hotel_saving_rows")},
 )
 
 # Needs each session's distance_km as well.
 FLIGHT_SAVINGS = Metrics(
-    totals={"flight_saving_sum": "sum(flight_discount_amount * base_fare_usd)", "km_sum": "sum(distance_km)"},
+    totals={"flight_saving_sum": f"sum({hundredths('flight_discount_amount')} * {FARE})", "km_sum": "sum(distance_km)"},
     derived={
-        "total_discount_usd": dollars("flight_saving_sum"),
+        "total_discount_usd": ratio("flight_saving_sum", "1e4"),
         "total_km": "coalesce(km_sum, 0D)",
-        "ads_per_km": ratio("flight_saving_sum", "km_sum"),
+        "ads_per_km": ratio("flight_saving_sum", "1e4 * km_sum"),
     },
 )
 
@@ -147,8 +148,7 @@ def user_totals(rows: DataFrame, totals: Mapping[str, str], settings: Settings)
 
 def derive(totals: DataFrame, users: DataFrame, metrics: Metrics, settings: Settings) -> DataFrame:
     """Keep the active users of ``totals`` and add their account columns and derived metrics."""
-    active = totals.where(is_eligible(settings)).join(users, "user_id")
-    return active.selectExpr("*", *(f"{sql} AS {name}" for name, sql in metrics.derived.items()))
+    return with_formulas(totals.where(is_eligible(settings)).join(users, "user_id"), metrics.derived)
 
 
 def measure(users: DataFrame, rows: DataFrame, metrics: Metrics, settings: Settings) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import day
-from wayfolk.functions.formulas import dollars, named, quotient
+from wayfolk.functions.formulas import named, quotient
+from wayfolk.functions.money import hundredths, total_dollars
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.ordering import number_rows_within
 
@@ -63,14 +64,18 @@ def programme_cost(members: DataFrame, perks: DataFrame) -> DataFrame:
 
     Both sides are totalled per tribe and multiplied, so the pairs themselves are never formed.
     """
-    spending = {"members": "count(*)", "spent": "sum(CAST(total_usd_spent AS decimal(28, 2)))"}
-    pricing = {"perks": "count(*)", "unpriced": "count_if(cost_to_agency IS NULL)", "price": "sum(cost_to_agency)"}
+    spending = {"members": "count(*)", "spent": f"sum({hundredths('total_usd_spent')})"}
+    pricing = {
+        "perks": "count(*)",
+        "unpriced": "count_if(cost_to_agency IS NULL)",
+        "price": f"sum({hundredths('cost_to_agency')})",
+    }
     budget = {
         "offers": "members * coalesce(perks, 0)",
         "unpriced_offers": "members * coalesce(unpriced, 0)",
-        "cost_usd": dollars("members * price"),
-        "member_spend_usd": dollars("spent"),
-        "cost_share": quotient("cost_usd", "spent"),
+        "cost_usd": total_dollars("members * price"),
+        "member_spend_usd": total_dollars("spent"),
+        "cost_share": quotient("cost_usd", "member_spend_usd"),
     }
     tribes = members.groupBy("cluster").agg(*named(spending))
     priced = tribes.join(perks.groupBy("cluster").agg(*named(pricing)), "cluster", "left")

@@ -61,7 +61,8 @@ def standard_sheet(spark: SparkSession) -> DataFrame:
         for number, (name, cluster, category, flags) in enumerate(STANDARD_PERKS, start=1)
     ]
     flags = ", ".join(f"{flag} boolean" for flag in APPLIES_TO)
-    return literal_frame(spark, rows, f"id bigint, cluster int, name string, perk_code string, category string, {flags}")
+    schema = f"id bigint, cluster int, name string, perk_code string, category string, {flags}"
+    return literal_frame(spark, rows, schema)
 
 
 def catalogue(perks: DataFrame) -> DataFrame:

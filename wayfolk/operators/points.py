@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfolk.functions.formulas import double, named, with_formulas
+from wayfolk.functions.formulas import double, named, with_formulas, with_formulas_once
 from wayfolk.operators.scaling import Scaler
 
 Centres = Mapping[int, Sequence[float]]
@@ -43,8 +43,10 @@ def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> str:
 
 def distance_to_own_centre(columns: Sequence[str], centres: Centres) -> str:
     """The squared distance from a row's point to the centre of its ``cluster``."""
-    cases = " ".join(f"WHEN {cluster} THEN {squared_distance(columns, centre)}" for cluster, centre in centres.items())
-    return f"CASE cluster {cases} END" if centres else "double(NULL)"
+    if not centres:
+        return "double(NULL)"
+    own = f"filter({_centre_list(centres)}, centre -> centre.number = cluster)"
+    return f"transform({own}, centre -> {_distance_to_listed(columns)})[0]"
 
 
 def with_nearest(points: DataFrame, columns: Sequence[str], centres: Centres, name: str = "cluster") -> DataFrame:
@@ -54,13 +56,10 @@ def with_nearest(points: DataFrame, columns: Sequence[str], centres: Centres, na
     """
     if not centres:
         return points.selectExpr("*", f"int(NULL) AS {name}", "double(NULL) AS squared_distance").where("false")
-    clusters = sorted(centres)
-    distances = ", ".join(squared_distance(columns, centres[cluster]) for cluster in clusters)
-    nearest = "int(array_position(_distances, array_min(_distances)))"
-    return with_formulas(points, {"_distances": f"array({distances})"}).selectExpr(
-        *points.columns,
-        f"element_at(array({', '.join(map(str, clusters))}), {nearest}) AS {name}",
-        "array_min(_distances) AS squared_distance",
+    candidate = f"struct({_distance_to_listed(columns)} AS distance, centre.number AS number)"
+    nearest = {"_nearest": f"array_min(transform({_centre_list(centres)}, centre -> {candidate}))"}
+    return with_formulas_once(points, nearest).selectExpr(
+        *points.columns, f"_nearest.number AS {name}", "_nearest.distance AS squared_distance"
     )
 
 
@@ -95,19 +94,33 @@ def silhouettes(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     if len(shapes) < 2:
         return labelled.groupBy("cluster").agg(F.expr("count(*) AS members"), F.expr("0D AS mean_silhouette"))
 
-    to_all = {
-        f"to_{place}": f"{squared_distance(columns, shape.centre)} + {double(shape.variance)}"
-        for place, shape in enumerate(shapes.values())
-    }
-    # Within their own cluster a member doesn't count; for a lone member the mean is null.
-    own = " ".join(
-        f"WHEN {cluster} THEN try_divide({mean} * {shape.members}D, {shape.members - 1}D)"
-        for mean, (cluster, shape) in zip(to_all, shapes.items())
-    )
-    others = ", ".join(f"if(cluster = {cluster}, NULL, {mean})" for mean, cluster in zip(to_all, shapes))
-    compared = with_formulas(labelled, to_all).selectExpr(
-        "cluster", f"CASE cluster {own} END AS own", f"least({others}) AS next_best"
+    listed = _centre_list(
+        {cluster: shape.centre for cluster, shape in shapes.items()},
+        members=[shape.members for shape in shapes.values()],
+        variance=[shape.variance for shape in shapes.values()],
     )
+    mean_distance = f"({_distance_to_listed(columns)} + centre.variance)"
+    # Within their own cluster a member doesn't count; for a lone member the mean is null.
+    among_own = f"try_divide({mean_distance} * centre.members, centre.members - 1)"
+    means = {
+        "own": f"array_min(transform({listed}, centre -> if(centre.number = cluster, {among_own}, NULL)))",
+        "next_best": f"array_min(transform({listed}, centre -> if(centre.number = cluster, NULL, {mean_distance})))",
+    }
+    compared = with_formulas_once(labelled, means)
     # Distances this small are rounding left over from coinciding points.
     score = "if(own IS NULL OR greatest(own, next_best) < 1e-12, 0D, (next_best - own) / greatest(own, next_best))"
     return compared.groupBy("cluster").agg(*named({"members": "count(*)", "mean_silhouette": f"avg({score})"}))
+
+
+def _centre_list(centres: Centres, **figures: Sequence[float]) -> str:
+    """The centres as one constant array, so a formula's size doesn't grow with their number."""
+    entries = []
+    for place, (cluster, centre) in enumerate(centres.items()):
+        fields = [f"{cluster} AS number", f"array({', '.join(map(double, centre))}) AS coordinates"]
+        fields += [f"{double(values[place])} AS {name}" for name, values in figures.items()]
+        entries.append(f"struct({', '.join(fields)})")
+    return f"array({', '.join(entries)})"
+
+
+def _distance_to_listed(columns: Sequence[str]) -> str:
+    return " + ".join(f"pow({column} - centre.coordinates[{axis}], 2D)" for axis, column in enumerate(columns))

@@ -76,7 +76,8 @@ def with_hunter_indices(measured: DataFrame, savings: Scaler, *indices: HunterIn
     formulas = {}
     for index in indices:
         scaled = f"coalesce({savings.min_max(index.savings)}, 0D)"
-        formulas |= {index.scaled_savings: scaled, index.name: f"coalesce({scaled} * {index.share} * {index.depth}, 0D)"}
+        formulas[index.scaled_savings] = scaled
+        formulas[index.name] = f"coalesce({scaled} * {index.share} * {index.depth}, 0D)"
     return with_formulas(measured, formulas)
 
 

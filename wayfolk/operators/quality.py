@@ -1,11 +1,11 @@
 """Checks of the booking logs. They report what is wrong and change nothing."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, StructField, TimestampNTZType
 
 from wayfolk.functions.dates import day
 from wayfolk.functions.formulas import labels_that_hold, named
@@ -106,24 +106,30 @@ def value_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Mappin
 def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty strings and exact distinct values of every column.
 
-    All cells go through one aggregation as narrow rows, where a distinct count per column would
-    shuffle each cell padded to the width of its whole table.
+    Each column is scanned on its own and counted together with the others of its type. One distinct
+    count per column would instead shuffle every cell padded to the width of its whole table.
     """
-    columns, cells = [], []
-    for name, frame in tables.items():
-        slots = [f"{len(columns) + place}, {_cell(field)}" for place, field in enumerate(frame.schema)]
-        columns += [(len(columns) + place, name, column) for place, column in enumerate(frame.columns)]
-        cells.append(frame.selectExpr(f"stack({len(slots)}, {', '.join(slots)}) AS (place, whole, fraction, text)"))
+    columns = [(name, column, data_type) for name, frame in tables.items() for column, data_type in frame.dtypes]
+    cells = defaultdict(list)
+    for place, (name, column, data_type) in enumerate(columns):
+        cells[data_type].append(tables[name].selectExpr(f"{place} AS place", f"{column} AS value"))
+    frequencies = [
+        reduce(DataFrame.union, same_type)
+        .groupBy("place", "value")
+        .count()
+        .selectExpr("place", "count", "value IS NULL", "value = ''" if data_type == "string" else "false")
+        for data_type, same_type in cells.items()
+    ]
+    values = reduce(DataFrame.union, frequencies).toDF("place", "count", "is_null", "is_empty")
 
-    is_null = "whole IS NULL AND fraction IS NULL AND text IS NULL"
     counts = {
         "row_count": "sum(count)",
-        "null_count": f"sum(count) FILTER (WHERE {is_null})",
-        "empty_count": "sum(count) FILTER (WHERE text = '')",
-        "distinct_count": f"count_if(NOT ({is_null}))",
+        "null_count": "sum(count) FILTER (WHERE is_null)",
+        "empty_count": "sum(count) FILTER (WHERE is_empty)",
+        "distinct_count": "count_if(NOT is_null)",
     }
-    values = reduce(DataFrame.union, cells).groupBy("place", "whole", "fraction", "text").count()
-    names = literal_frame(values.sparkSession, columns, "place int, table_name string, column_name string")
+    places = [(place, name, column) for place, (name, column, _) in enumerate(columns)]
+    names = literal_frame(values.sparkSession, places, "place int, table_name string, column_name string")
     summary = names.join(F.broadcast(values.groupBy("place").agg(*named(counts))), "place", "left")
     return summary.selectExpr("table_name", "column_name", *(f"coalesce({name}, 0) AS {name}" for name in counts))
 
@@ -137,22 +143,3 @@ def _findings(counts: DataFrame, key: str, offending_rows: Mapping[str, str]) ->
 def _off_the_map(place: Place) -> str:
     # Spark orders NaN above every number, so it is caught too.
     return f"abs({place[0]}) > 90 OR abs({place[1]}) > 180"
-
-
-def _cell(field: StructField) -> str:
-    """A value in one of three slots (whole number, fraction, text), such that different values stay different."""
-    whole, fraction, text = "NULL", "NULL", "NULL"
-    match field.dataType:
-        case StringType():
-            text = field.name
-        case DoubleType():
-            fraction = field.name
-        case DecimalType(scale=scale):
-            whole = f"{field.name} * {10**scale}"
-        case DateType():
-            whole = f"unix_date({field.name})"
-        case TimestampNTZType():
-            whole = f"CAST({field.name} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * 1000000"
-        case _:
-            whole = field.name
-    return f"bigint({whole}), double({fraction}), string({text})"

@@ -1,11 +1,11 @@
 """How likely a user is to redeem a perk, learned from past grants."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +17,22 @@ from wayfolk.operators.points import axes, with_point
 from wayfolk.operators.scaling import Scaler
 from wayfolk.sources.scratch import checkpoint, materialize
 
-# Hashing the inputs fixes the model's size, however many perks and tribes there are.
-HASHED_INPUTS = 2**13
-REGULARISATION = 0.002
+REGULARISATION = 0.01
+# The precision of the prior on each offset: about 50 grants earn an offset half the credit they suggest.
+SHRINKAGE = 10
 # The area under the ROC curve is computed from scores in this many bins.
 SCORE_BINS = 10_000
 
+# What the regression sees besides the user's z-scores.
+_TERMS = (
+    "double(tribe <=> meant_for)",
+    "double(tribe = 'none')",
+    *(f"for_{flag}" for flag in APPLIES_TO),
+    "for_flights * prefers_flights_axis",
+    "for_hotels * prefers_hotels_axis",
+    "for_extra_promotional * discount_responsiveness_axis",
+)
+
 
 def describe_users(features: DataFrame, scaler: Scaler, labels: DataFrame) -> DataFrame:
     """What the model knows of a user: z-scores and tribe, with unlabelled users as a tribe of their own."""
@@ -33,7 +43,7 @@ def describe_users(features: DataFrame, scaler: Scaler, labels: DataFrame) -> Da
 def describe_perks(perks: DataFrame) -> DataFrame:
     """What the model knows of a perk."""
     flags = (f"double({flag} IS TRUE) AS for_{flag}" for flag in APPLIES_TO)
-    return perks.selectExpr("id AS perk_id", "string(cluster) AS meant_for", "category", *flags)
+    return perks.selectExpr("id AS perk_id", "string(cluster) AS meant_for", *flags)
 
 
 def examples(grants: DataFrame, users: DataFrame, perks: DataFrame) -> DataFrame:
@@ -50,36 +60,34 @@ def split_by_time(grant_examples: DataFrame, first_test_day: date) -> tuple[Data
 
 @dataclass(frozen=True)
 class RedemptionModel:
-    """Logistic regression on the user, the perk and how the two go together."""
+    """Logistic regression on the user and the perk, plus an offset for each perk within each tribe.
+
+    The offsets absorb what the regression misses and are shrunk toward 0 where grants are few. They are
+    a table, so any number of perks fits, and a prediction is a join and a formula.
+    """
 
-    user_axes: list[str]
+    log_odds: str
+    offsets: DataFrame
     overall_rate: float
-    regression: LogisticRegressionModel | None
 
     @classmethod
     def fit(cls, grant_examples: DataFrame, scaler: Scaler) -> "RedemptionModel":
-        """Learn from the grants with a known outcome. Without both outcomes, all get the overall rate."""
+        """Learn from the grants with a known outcome."""
         known = grant_examples.where("redeemed IS NOT NULL").withColumn("label", F.expr("double(redeemed)"))
-        ((rate,),) = known.agg(F.avg("label")).collect()
-        if rate in (None, 0.0, 1.0):
-            return cls(axes(scaler), 0.5 if rate is None else rate, None)
-        # Without standardisation the penalty shrinks a rarely seen pair of perk and tribe the most.
-        learner = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-4)
-        return cls(axes(scaler), rate, learner.fit(_with_inputs(known, axes(scaler))))
+        ((redeemed, unused),) = known.selectExpr("count_if(redeemed)", "count_if(NOT redeemed)").collect()
+        if redeemed and unused:
+            log_odds = _regression(known, [*axes(scaler), *_TERMS])
+        else:
+            log_odds = f"ln({redeemed + 1} / {unused + 1})"
+        return cls(log_odds, materialize(_offsets(known, log_odds)), redeemed / max(redeemed + unused, 1))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``probability`` of redemption to rows that describe a user and a perk."""
-        if self.regression is None:
-            return pairs.withColumn("probability", F.lit(self.overall_rate))
-        scored = self.regression.transform(_with_inputs(pairs, self.user_axes))
-        return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
-
-
-def with_baseline(pairs: DataFrame, training: DataFrame, overall_rate: float) -> DataFrame:
-    """Add what a model has to beat: the training rate of the same perk and tribe."""
-    rates = materialize(training.groupBy("perk_id", "tribe").agg(F.expr("avg(double(redeemed)) AS rate")))
-    rated = lookup(pairs, rates, ["perk_id", "tribe"], "left", spread_by="user_id")
-    return with_formulas(rated, {"baseline": f"coalesce(rate, {double(overall_rate)})"}).drop("rate")
+        """Add the ``probability`` of redemption, and as ``baseline`` the training rate of the perk and tribe."""
+        return lookup(pairs, self.offsets, ["perk_id", "tribe"], "left", spread_by="user_id").selectExpr(
+            *pairs.columns,
+            f"{_probability(f'{self.log_odds} + coalesce(offset, 0D)')} AS probability",
+            f"coalesce(rate, {double(self.overall_rate)}) AS baseline",
+        )
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -103,15 +111,15 @@ def quality(scored: DataFrame) -> DataFrame:
 
 
 def recommend(
-    model: RedemptionModel, users: DataFrame, perks: DataFrame, history: DataFrame, held: DataFrame, per_user: int
+    model: RedemptionModel, users: DataFrame, perks: DataFrame, held: DataFrame, per_user: int
 ) -> DataFrame:
     """Each user's most promising perks among those they don't hold.
 
-    A tribe is considered for the perks meant for it and for those it has been granted before, which
-    is where the model has something to go on.
+    A tribe is considered for the perks meant for it and for those it has been seen to redeem or ignore,
+    which is where the model has something to go on.
     """
     meant = perks.where("meant_for IS NOT NULL").selectExpr("meant_for AS tribe", "perk_id")
-    menus = materialize(meant.union(history.select("tribe", "perk_id")).distinct().join(perks, "perk_id"))
+    menus = materialize(meant.union(model.offsets.select("tribe", "perk_id")).distinct().join(perks, "perk_id"))
     candidates = lookup(users, menus, "tribe", spread_by="user_id")
     scored = model.predict(candidates).select("user_id", "perk_id", "probability")
     new = scored.join(held.select("user_id", "perk_id").distinct(), ["user_id", "perk_id"], "left_anti")
@@ -119,15 +127,26 @@ def recommend(
     return with_formulas(new, {"perk_rank": rank}).where(f"perk_rank <= {per_user}")
 
 
-def _with_inputs(pairs: DataFrame, user_axes: list[str]) -> DataFrame:
-    interactions = {
-        "perk": "string(perk_id)",
-        "perk_in_tribe": "concat(perk_id, '/', tribe)",
-        "own_tribe": "double(tribe <=> meant_for)",
-        "flight_fit": "for_flights * prefers_flights_axis",
-        "hotel_fit": "for_hotels * prefers_hotels_axis",
-        "promotion_fit": "for_extra_promotional * discount_responsiveness_axis",
-    }
-    inputs = ["tribe", "category", *user_axes, *(f"for_{flag}" for flag in APPLIES_TO), *interactions]
-    hasher = FeatureHasher(numFeatures=HASHED_INPUTS, inputCols=inputs, outputCol="features")
-    return hasher.transform(with_formulas(pairs, interactions))
+def _probability(log_odds: str) -> str:
+    return f"(1D / (1D + exp(-({log_odds}))))"
+
+
+def _regression(known: DataFrame, terms: Sequence[str]) -> str:
+    vectors = known.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
+    fitted = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(vectors)
+    products = (f"{double(weight)} * {term}" for weight, term in zip(fitted.coefficients.toArray(), terms))
+    return " + ".join([double(fitted.intercept), *products])
+
+
+def _offsets(known: DataFrame, log_odds: str) -> DataFrame:
+    """One penalised Newton step for each perk, then one for each tribe within it."""
+    expected = with_formulas(known, {"expected": _probability(log_odds)})
+    sums = {"surplus": "sum(label - expected)", "evidence": "sum(expected * (1 - expected))", "rate": "avg(label)"}
+    same_perk = "OVER (PARTITION BY perk_id)"
+    perk_offset = {"perk_offset": f"sum(surplus) {same_perk} / (sum(evidence) {same_perk} + {SHRINKAGE})"}
+    return with_formulas(expected.groupBy("perk_id", "tribe").agg(*named(sums)), perk_offset).selectExpr(
+        "perk_id",
+        "tribe",
+        "rate",
+        f"perk_offset + (surplus - perk_offset * evidence) / (evidence + {SHRINKAGE}) AS offset",
+    )

@@ -16,12 +16,20 @@ APPEALS = {
     "flying": ("flights", {"prefers_flights": 1, "total_flight_usd_spent": 1, "average_checked_bags": 1}),
     "staying": ("hotels", {"prefers_hotels": 1, "total_hotel_usd_spent": 1, "hotel_hunter_index": 1}),
     "packages": ("flights AND hotels", {"prefers_both": 1}),
-    "saving": ("extra_promotional OR category = 'Budget'", {"discount_responsiveness": 1, "both_discount_proportion": 1}),
+    "saving": (
+        "extra_promotional OR category = 'Budget'",
+        {"discount_responsiveness": 1, "both_discount_proportion": 1},
+    ),
     "flexibility": ("category = 'Refund'", {"total_cancellation_rate": 1}),
     "luxury": ("category = 'Luxury'", {"total_hotel_usd_spent": 1, "total_flight_usd_spent": 1}),
 }
 TRAITS_LISTED = 3
 
+_SEGMENT_SCHEMA = (
+    "segment int, members bigint, traits string, "
+    "cluster int, tribe string, tribe_fit double, main_perk string, appeals array<double>"
+)
+
 
 def name_segments(
     result: Clustering | None, features: Sequence[str], perks: DataFrame, tribes: Mapping[int, Tribe] = TRIBES
@@ -40,8 +48,7 @@ def name_segments(
         identity = (tribe.name, resemblance(z_scores, tribe.signature), tribe.main_perk) if tribe else (None,) * 3
         appeals = [resemblance(z_scores, signature) for _, signature in APPEALS.values()]
         rows.append((segment, int(result.members[segment]), _traits(z_scores), cluster, *identity, appeals))
-    described = "segment int, members bigint, traits string, cluster int, tribe string, tribe_fit double, main_perk string"
-    segments = literal_frame(perks.sparkSession, rows, f"{described}, appeals array<double>")
+    segments = literal_frame(perks.sparkSession, rows, _SEGMENT_SCHEMA)
 
     offered = [f"int(({shown_by}) IS TRUE)" for shown_by, _ in APPEALS.values()]
     fit = ratio(" + ".join(f"{flag} * appeals[{place}]" for place, flag in enumerate(offered)), " + ".join(offered))

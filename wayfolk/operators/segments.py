@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfolk.operators.kmeans import Clustering, PointSet, best_of
+from wayfolk.operators.kmeans import Clustering, PointSet, best_of, inertia_settled
 from wayfolk.operators.points import Centres, axes, cluster_means, distance_to_own_centre, with_nearest, with_point
 from wayfolk.operators.scaling import SCALER_SCHEMA, Scaler, Spread
 from wayfolk.settings import Settings
@@ -100,7 +100,7 @@ def migration(before: DataFrame, after: DataFrame) -> DataFrame:
 def elbow(features: DataFrame, scaler: Scaler, settings: Settings, most_clusters: int) -> DataFrame:
     """The best inertia for each number of clusters from 1 to ``most_clusters``."""
     with PointSet(with_point(features, scaler), axes(scaler)) as points:
-        results = points.fit(range(1, most_clusters + 1), settings.starts, settings.seed)
+        results = points.fit(range(1, most_clusters + 1), settings.starts, settings.seed, inertia_settled)
     rows = [(count, min((result.inertia for result in starts), default=0.0)) for count, starts in results.items()]
     return literal_frame(features.sparkSession, rows, "k int, inertia double")
 

@@ -1,14 +1,23 @@
 """A/B trials of perks: who is in which arm, what they did, and whether the perks made a difference."""
 
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfolk.functions.draws import poisson_of_one, uniform
-from wayfolk.functions.formulas import dollars, double, named, quotient, ratio, with_formulas
+from wayfolk.functions.draws import random_key, uniform
+from wayfolk.functions.formulas import double, named, quotient, ratio, with_formulas
+from wayfolk.functions.money import total_dollars
+from wayfolk.operators import bootstrap_tasks
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.ordering import number_rows
 from wayfolk.operators.scaling import stack_features
 from wayfolk.operators.trips import IS_BOOKING, with_trip_price
+from wayfolk.sources.scratch import checkpoint
+
+# The task code travels with each job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(bootstrap_tasks)
 
 ARMS = ("control", "treatment")
 OUTCOME_METRICS = ("session_count", "conversion_rate", "usd_spent")
@@ -72,33 +81,18 @@ def spend_intervals(outcomes: DataFrame, seed: int, resamples: int = RESAMPLES)
     This is the Poisson bootstrap: each user enters each resample a Poisson(1) number of times, decided
     by a hash. Tasks therefore resample their own users independently and shuffle only sums.
     """
-    spending = outcomes.where(f"arm IN {ARMS}").selectExpr(
-        "cluster", "arm = 'treatment' AS treated", "usd_spent", "user_id", f"explode(sequence(0, {resamples})) AS resample"
-    )
-    # Resample 0 is the trial as it was.
-    weights = {"draw": uniform(seed, "user_id", "resample"), "weight": f"if(resample = 0, 1, {poisson_of_one('draw')})"}
-    sums = {
-        f"{arm}_{name}": f"sum(if({member}, {term}, 0))"
-        for arm, member in zip(ARMS, ("NOT treated", "treated"))
-        for name, term in (("users", "weight"), ("usd", "weight * usd_spent"))
-    }
-    differences = (
-        with_formulas(spending, weights)
-        .groupBy("cluster", "resample")
-        .agg(*named(sums))
-        .selectExpr(
-            "cluster",
-            "resample",
-            "least(control_users, treatment_users) AS smaller_arm",
-            f"{quotient('treatment_usd', 'treatment_users')} - {quotient('control_usd', 'control_users')} AS gap",
-        )
-    )
-    summary = {
-        "smaller_arm": "max(smaller_arm) FILTER (WHERE resample = 0)",
-        "difference": "max(gap) FILTER (WHERE resample = 0)",
-        "ends": "percentile(gap, array(0.025, 0.975)) FILTER (WHERE resample > 0)",
-    }
-    intervals = differences.groupBy("cluster").agg(*named(summary)).where("smaller_arm >= 2")
+    columns = ("cluster", "int(arm = 'treatment') AS treated", "usd_spent", f"{random_key(seed, 'user_id')} AS key")
+    spending = checkpoint(outcomes.where(f"arm IN {ARMS}").selectExpr(*columns))
+    means = [quotient(f"sum(usd * {member})", f"sum(users * {member})") for member in ("treated", "(1 - treated)")]
+    gap = {"difference": " - ".join(means)}
+
+    as_it_was = spending.selectExpr("cluster", "treated", "1 AS users", "usd_spent AS usd").groupBy("cluster")
+    observed = as_it_was.agg(*named(gap | {"smaller_arm": "least(sum(treated), sum(1 - treated))"}))
+    resample = partial(bootstrap_tasks.resampled_sums, resamples=resamples)
+    sums = spending.mapInArrow(resample, bootstrap_tasks.SUMS_SCHEMA)
+    gaps = sums.groupBy("cluster", "resample").agg(*named(gap))
+    ends = gaps.groupBy("cluster").agg(F.expr("percentile(difference, array(0.025, 0.975)) AS ends"))
+    intervals = observed.where("smaller_arm >= 2").join(ends, "cluster")
     return intervals.selectExpr("cluster", "difference", "ends[0] AS lower_usd", "ends[1] AS upper_usd")
 
 
@@ -112,13 +106,13 @@ def _activity(
         .distinct()
     )
     user_trips = visits.groupBy("user_id", "trip_id").agg(F.expr("count(*) AS visits"))
-    totals = {"visits": "sum(visits)", "booked": "count(trip_id)", "spent": "sum(trip_usd)"}
+    totals = {"visits": "sum(visits)", "booked": "count(trip_id)", "spent": "sum(trip_cents)"}
     per_user = with_trip_price(user_trips, flights, hotels, sessions).groupBy("user_id").agg(*named(totals))
     outcomes = {
         "session_count": "coalesce(visits, 0)",
         "trips": "coalesce(booked, 0)",
         "conversion_rate": ratio("booked", "visits"),
-        "usd_spent": dollars("spent"),
+        "usd_spent": total_dollars("spent"),
     }
     participants = enrolments.join(labels, "user_id").join(per_user, "user_id", "left")
     return participants.select("user_id", "cluster", "arm", *named(outcomes))

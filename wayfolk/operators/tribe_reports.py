@@ -83,5 +83,5 @@ def demographics(members: DataFrame) -> DataFrame:
 
 
 def _stacked_z_scores(members: DataFrame, scaler: Scaler) -> DataFrame:
-    z_scores = members.selectExpr("cluster", *(f"{scaler.z_score(feature)} AS {feature}" for feature in scaler.features))
+    z_scores = members.selectExpr("cluster", *(f"{scaler.z_score(name)} AS {name}" for name in scaler.features))
     return stack_features(z_scores, scaler.features, keep=["cluster"])

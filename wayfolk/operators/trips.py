@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from wayfolk.functions.dates import day, seconds_between
-from wayfolk.functions.formulas import dollars, named
+from wayfolk.functions.formulas import named
+from wayfolk.functions.money import dollars, hundredths, total_dollars
 from wayfolk.operators.activity import is_eligible, is_recent
 from wayfolk.operators.joins import lookup
 from wayfolk.settings import Settings
@@ -12,9 +13,10 @@ from wayfolk.settings import Settings
 IS_CANCELLING = "(cancellation IS TRUE)"
 IS_BOOKING = "(trip_id IS NOT NULL AND cancellation IS NOT TRUE)"
 
-# Money stays decimal until it is reported, so sums are exact whatever the order of the rows.
-HOTEL_COST = "(hotel_per_room_usd * rooms)"
-TRIP_PRICE = f"(coalesce(base_fare_usd, 0) + coalesce({HOTEL_COST}, 0))"
+# Undiscounted prices in cents. The first two are null if anything they need is.
+FARE = hundredths("base_fare_usd")
+HOTEL_COST = f"({hundredths('hotel_per_room_usd')} * rooms)"
+TRIP_PRICE = f"(coalesce({FARE}, 0D) + coalesce({HOTEL_COST}, 0D))"
 
 
 def with_trip_details(sessions: DataFrame, *tables: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -23,10 +25,10 @@ def with_trip_details(sessions: DataFrame, *tables: DataFrame, keys_from: DataFr
 
 
 def with_trip_price(user_trips: DataFrame, flights: DataFrame, hotels: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the undiscounted ``trip_usd`` to rows that were condensed from ``sessions``; 0 without a trip."""
+    """Add the undiscounted ``trip_cents`` to rows that were condensed from ``sessions``; 0 without a trip."""
     prices = [flights.select("trip_id", "base_fare_usd"), hotels.select("trip_id", "hotel_per_room_usd", "rooms")]
     priced = lookup(user_trips, prices, "trip_id", "left", spread_by="user_id", keys_from=sessions)
-    return priced.selectExpr(*user_trips.columns, f"{TRIP_PRICE} AS trip_usd")
+    return priced.selectExpr(*user_trips.columns, f"{TRIP_PRICE} AS trip_cents")
 
 
 def trip_ledger(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def trip_ledger(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> D
     return (
         trips.join(flights, "trip_id", "left")
         .join(hotels, "trip_id", "left")
-        .selectExpr("trip_id", *history, "double(base_fare_usd) AS flight_usd", f"double({HOTEL_COST}) AS hotel_usd")
+        .selectExpr("trip_id", *history, f"{dollars(FARE)} AS flight_usd", f"{dollars(HOTEL_COST)} AS hotel_usd")
     )
 
 
@@ -55,10 +57,10 @@ def net_spend(
         "cancelled": f"bool_or({IS_CANCELLING})",
     }
     amounts = {
-        "reported_usd": dollars("sum(trip_usd * session_rows)"),
-        "booked_usd": dollars("sum(trip_usd)"),
-        "cancelled_usd": dollars("sum(trip_usd) FILTER (WHERE cancelled)"),
-        "net_usd": dollars("sum(trip_usd) FILTER (WHERE NOT cancelled)"),
+        "reported_usd": total_dollars("sum(trip_cents * session_rows)"),
+        "booked_usd": total_dollars("sum(trip_cents)"),
+        "cancelled_usd": total_dollars("sum(trip_cents) FILTER (WHERE cancelled)"),
+        "net_usd": total_dollars("sum(trip_cents) FILTER (WHERE NOT cancelled)"),
     }
     user_trips = sessions.groupBy("user_id", "trip_id").agg(*named(mentions))
     return (

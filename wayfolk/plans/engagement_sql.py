@@ -57,7 +57,8 @@ WITH counted AS (
     WHERE score BETWEEN 0 AND 10 AND trip_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id, trip_id ORDER BY answered_at DESC NULLS LAST, survey_id DESC) = 1
 )
-SELECT cluster, count(*) AS answers, count(*) FILTER (score > 8) AS promoters, count(*) FILTER (score < 7) AS detractors,
+SELECT cluster, count(*) AS answers,
+       count(*) FILTER (score > 8) AS promoters, count(*) FILTER (score < 7) AS detractors,
        100 * (promoters - detractors) / answers AS promoter_score
 FROM counted
 GROUP BY cluster

@@ -45,12 +45,14 @@ SELECT {SESSION_COLUMNS}, line_id FROM ({SESSION_FEED_LOAD})
 QUALIFY line_id = max(line_id) OVER (PARTITION BY session_id)
 """
 
+DISTINCT_SESSIONS = """
+SELECT DISTINCT * REPLACE (
+    flight_discount_amount::DOUBLE AS flight_discount_amount, hotel_discount_amount::DOUBLE AS hotel_discount_amount)
+FROM sessions
+"""
+
 SESSION_UPSERT = f"""
-WITH held AS (
-    SELECT DISTINCT * EXCLUDE (load_date) REPLACE (
-        flight_discount_amount::DOUBLE AS flight_discount_amount, hotel_discount_amount::DOUBLE AS hotel_discount_amount)
-    FROM sessions
-),
+WITH held AS (SELECT * EXCLUDE (load_date) FROM ({DISTINCT_SESSIONS})),
 changes AS (SELECT {SESSION_COLUMNS} FROM ({LATEST_FEED_LINES}) EXCEPT FROM held)
 SELECT *, if(session_id IN (SELECT session_id FROM held), 'updated', 'inserted') AS merge_action FROM changes
 UNION ALL

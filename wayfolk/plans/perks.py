@@ -129,8 +129,7 @@ def perk_redemption_model(
     earlier, later = redemption.split_by_time(examples, first_test_day)
     model = RedemptionModel.fit(earlier, scaler)
     scored = model.predict(later)
-    quality = redemption.quality(redemption.with_baseline(scored, earlier, model.overall_rate))
-    Outputs(spark, output_dir).report("redemption_quality", quality)
+    Outputs(spark, output_dir).report("redemption_quality", redemption.quality(scored))
     return scored.select("user_id", "perk_id", "probability").distinct()
 
 
@@ -147,7 +146,7 @@ def perk_recommendations(
     history = redemption.examples(tables.perk_grants, users, redemption.describe_perks(tables.perks))
     model = RedemptionModel.fit(history, scaler)
     offered = perk_offers.on_offer(perk_sheet.valid_perks(perk_sheet.check_perks(tables.perks)), settings.as_of)
-    return redemption.recommend(model, users, redemption.describe_perks(offered), history, tables.perk_grants, per_user)
+    return redemption.recommend(model, users, redemption.describe_perks(offered), tables.perk_grants, per_user)
 
 
 def _assigned(tables: Warehouse, perks: DataFrame, settings: Settings) -> DataFrame:

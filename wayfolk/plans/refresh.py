@@ -27,6 +27,7 @@ class StoredProfile:
         self._totals = RunningTotals(outputs.within("stored_profile_state"), metrics.PROFILE, settings)
         self._tables = tables
         self._settings = settings
+        self._savings_after: dict[int, Scaler] = {}
 
     def apply(self, sessions: DataFrame, number: int) -> None:
         """Upsert a batch of sessions. Numbers must rise; a batch that is already applied changes nothing."""
@@ -34,23 +35,23 @@ class StoredProfile:
             return
         detailed = with_trip_details(sessions, self._tables.flights, self._tables.hotels)
         changed = self._totals.add(sessions, detailed, number)
-        everyone = self._totals.table.read(before=number + 1)
-        savings = self._savings(everyone)
-        # A new least or greatest saving moves the index of users who had no session in this batch.
-        if self.table.exists(before=number) and not self._keeps_range(savings, number):
-            changed = everyone
+        savings = self._savings(number)
+        if earlier := self.table.versions(before=number):
+            # A new least or greatest saving moves the index of users who had no session in this batch.
+            if self._savings(earlier[-1].number).min_max(HOTEL_HUNTER.savings) != savings.min_max(HOTEL_HUNTER.savings):
+                changed = self._totals.table.read(before=number + 1)
         indexed = profiles.with_hunter_indices(self._active(changed), savings, HOTEL_HUNTER)
         self.table.upsert(profiles.profile_columns(indexed), number)
 
     def _active(self, totals: DataFrame) -> DataFrame:
         return metrics.derive(totals, self._tables.users, metrics.PROFILE, self._settings)
 
-    def _savings(self, totals: DataFrame) -> Scaler:
-        return profiles.fit_savings(self._active(totals), HOTEL_HUNTER)
-
-    def _keeps_range(self, savings: Scaler, number: int) -> bool:
-        earlier = self._savings(self._totals.table.read(before=number))
-        return earlier.min_max(HOTEL_HUNTER.savings) == savings.min_max(HOTEL_HUNTER.savings)
+    def _savings(self, number: int) -> Scaler:
+        """The range of all active users' hotel savings after a batch."""
+        if number not in self._savings_after:
+            everyone = self._active(self._totals.table.read(before=number + 1))
+            self._savings_after[number] = profiles.fit_savings(everyone, HOTEL_HUNTER)
+        return self._savings_after[number]
 
 
 def user_profile_refresh(

@@ -5,7 +5,7 @@ from wayfolk.plans.user_metrics_sql import USER_PROFILE
 USER_PROFILE_REFRESH = f"""
 WITH loads AS (
     SELECT user_id,
-           count(*) FILTER (load_date < DATE '2023-07-01' AND session_start >= TIMESTAMP '2023-01-04') > 7 AS was_active,
+           count(*) FILTER (load_date < DATE '2023-07-01' AND session_start >= DATE '2023-01-04') > 7 AS was_active,
            max(load_date) >= DATE '2023-07-01' AS touched
     FROM sessions
     GROUP BY ALL

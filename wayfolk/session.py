@@ -10,6 +10,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark split a skewed join even when the next join reuses its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins partitions by hashing instead of sorting once they are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Placeholder birthdates may lie before 1582, which Parquet writers refuse by default.
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     # Per-user streaming state outgrows the executor heap.

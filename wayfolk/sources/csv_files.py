@@ -14,7 +14,7 @@ from wayfolk.sources.schemas import Schema, ddl
 # A file with line breaks inside fields cannot be split, so its size sets the size of a read task.
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITING = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

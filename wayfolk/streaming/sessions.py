@@ -1,5 +1,7 @@
 """Streams that store sessions and watch what happens in them. Repeated rows count once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
@@ -20,7 +22,7 @@ def stream_session_ingest(
     outputs = Outputs(spark, output_dir).within("session_ingest")
     stored = outputs.log("sessions")
     arriving = Warehouse(spark, data_dir).stream("sessions", pace.files_per_batch)
-    return follow(arriving, lambda batch, number: admit_new_sessions(stored, batch, number), stored, outputs, pace)
+    return decimals_as_doubles(follow(arriving, partial(admit_new_sessions, stored), stored, outputs, pace))
 
 
 def stream_feed_upsert(

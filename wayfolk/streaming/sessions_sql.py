@@ -1,9 +1,9 @@
 """What the session streams hold once they have caught up, in DuckDB SQL."""
 
 from wayfolk.plans.engagement_sql import LABELLED_VISITS
-from wayfolk.plans.loading_sql import LATEST_FEED_LINES
+from wayfolk.plans.loading_sql import DISTINCT_SESSIONS, LATEST_FEED_LINES
 
-STREAM_SESSION_INGEST = "SELECT DISTINCT * FROM sessions"
+STREAM_SESSION_INGEST = DISTINCT_SESSIONS
 
 STREAM_FEED_UPSERT = LATEST_FEED_LINES
 

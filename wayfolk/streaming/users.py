@@ -34,10 +34,10 @@ def stream_eligible_users(
     outputs = Outputs(spark, output_dir).within("eligible_users")
     progress, eligible = outputs.keyed("progress", "user_id"), outputs.keyed("users", "user_id")
     needed = settings.session_threshold + 1
-    keep_earliest = {"earliest_starts": f"slice(sort_array(concat(coalesce({{stored}}, array()), {{new}})), 1, {needed})"}
+    rules = {"earliest_starts": f"slice(sort_array(concat(coalesce({{stored}}, array()), {{new}})), 1, {needed})"}
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        changed = accumulate(progress, activity.progress_to_eligibility(batch, settings), number, keep_earliest)
+        changed = accumulate(progress, activity.progress_to_eligibility(batch, settings), number, rules)
         qualified = changed.where(activity.is_eligible(settings))
         since = f"element_at(earliest_starts, {needed}) AS eligible_since"
         eligible.upsert(qualified.selectExpr("user_id", "recent_sessions", since), number)
