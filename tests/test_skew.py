@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import NO_BROADCASTS, assert_same, configured, rows
 from wayfolk.operators.joins import fits_broadcast, lookup
 from wayfolk.operators.ordering import latest_per_key, number_rows, number_rows_within, sort_evenly
+from wayfolk.sources.scratch import checkpoint
 
 ROWS = 24_000
 
@@ -49,11 +50,23 @@ def test_a_lookup_takes_several_tables_and_keys(plain_shuffles, facts, details):
     )
 
 
-@pytest.mark.parametrize("dominant", ["key = 1", "key = 2", "key IS NULL"])
+@pytest.mark.parametrize("dominant", ["key = 1", "key = 2"])
 def test_no_task_gets_a_whole_hot_group(plain_shuffles, facts, details, dominant):
-    group = facts.where(dominant).selectExpr("nullif(key, id + 99) AS key", "id")
+    group = checkpoint(facts.where(dominant).coalesce(1).selectExpr("nullif(key, id + 99) AS key", "id"))
     assert largest_share(group.join(details, "key", "left")) == 1
-    assert largest_share(lookup(group, details, "key", "left", spread_by="id")) < 0.35
+    assert largest_share(lookup(group, details, "key", "left", spread_by="id")) < 0.3
+
+
+def test_rows_without_a_key_stay_where_they_are(plain_shuffles, facts, details):
+    joined = checkpoint(lookup(facts, details, "key", "left", spread_by="id"))
+    assert largest_share(joined.where("key IS NULL")) == 1 / 16
+
+
+def test_a_rerun_that_sees_its_rows_in_another_order_sends_them_to_the_same_tasks(plain_shuffles, facts, details):
+    def placed(ordered):
+        return lookup(checkpoint(ordered), details, "key", spread_by="id").withColumn("task", F.spark_partition_id())
+
+    assert_same(placed(facts.sortWithinPartitions(F.rand(1))), placed(facts))
 
 
 def test_only_details_under_the_limit_are_broadcast(spark, details):

@@ -42,7 +42,7 @@ def offers(sessions: DataFrame, flights: DataFrame, sites: DataFrame) -> DataFra
     going_ahead = flights.select("trip_id", *DESTINATION).join(cancelled, "trip_id", "left_anti")
     user_trips = sessions.select("user_id", "trip_id").where("user_id IS NOT NULL").distinct()
     travellers = lookup(user_trips, going_ahead, "trip_id", spread_by="user_id", keys_from=sessions)
-    matched = lookup(travellers, coverage, DESTINATION, spread_by="user_id", keys_from=flights)
+    matched = lookup(travellers, coverage, DESTINATION, spread_by="user_id")
     return matched.select("user_id", "trip_id", "site_id", "distance_km")
 
 

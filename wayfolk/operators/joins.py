@@ -6,6 +6,7 @@ to a single task.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ MOST_HOT_KEYS = 1000
 _LEAST_PROBED_ROWS = 5
 
 
+class _HotKeys(NamedTuple):
+    hashes: list[int]
+    has_copies: bool
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame | Sequence[DataFrame],
@@ -36,8 +42,8 @@ def lookup(
 
     Args:
         how: ``inner``, ``left`` or ``left_semi``.
-        spread_by: a column of ``rows`` that varies within a key.
-        keys_from: a frame whose keys are distributed like those of ``rows`` and is cheaper to read.
+        spread_by: a column of ``rows`` that usually varies within a key.
+        keys_from: a frame that is cheaper to read than ``rows``, with like keys and ``spread_by``.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -50,13 +56,16 @@ def lookup(
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
     pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_hashes((rows if keys_from is None else keys_from).where(has_key), key_hash, min(pieces, MOST_HOT_KEYS))
+    probed = (rows if keys_from is None else keys_from).where(has_key)
+    hot = _find_hot_keys(probed, key_hash, spread_by, min(pieces, MOST_HOT_KEYS))
 
     keyed = rows.where(has_key)
-    if hot:
-        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-        # The partition id separates exact copies too, and is the same when a lost task runs again.
-        salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}, spark_partition_id()), {pieces}), 0)")
+    if hot.hashes:
+        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot.hashes)})"
+        if hot.has_copies:
+            # Only their position tells copies apart. Sorting makes it the same when a lost task runs again.
+            keyed, spread_by = keyed.sortWithinPartitions(spread_by, *rows.columns), "monotonically_increasing_id()"
+        salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {pieces}), 0)")
         every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {pieces - 1}, 0)))")
         salted = [table.withColumn("_salt", every_salt) for table in tables]
         joined = _join_all(keyed.withColumn("_salt", salt), salted, [*keys, "_salt"], how).drop("_salt")
@@ -77,12 +86,10 @@ def _join_all(rows: DataFrame, tables: list[DataFrame], keys: list[str], how: st
     return rows
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str, pieces: int) -> list[int]:
-    """The hashes of the keys that hold more than ``1 / pieces`` of the rows."""
-    probed = rows.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=0)
-    # The rollup adds the total as a row with a null hash, which sorts first.
-    counts = probed.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(pieces + 1)
-    if not counts:
-        return []
-    least = max(counts[0]["count"] / pieces, _LEAST_PROBED_ROWS)
-    return [row["key_hash"] for row in counts[1:] if row["count"] >= least]
+def _find_hot_keys(rows: DataFrame, key_hash: str, spread_by: str, pieces: int) -> _HotKeys:
+    """The keys that hold more than ``1 / pieces`` of the rows."""
+    probed = rows.selectExpr(f"{key_hash} AS key", f"xxhash64({spread_by}) AS spread").sample(PROBE_FRACTION, seed=0)
+    # The rollup counts all rows, which sorts first, each key, and each value of spread_by within a key.
+    largest = probed.rollup("key", "spread").count().orderBy(F.desc("count"), "key").take(2 * pieces + 1)
+    hot = [group for group in largest[1:] if group["count"] >= max(largest[0]["count"] / pieces, _LEAST_PROBED_ROWS)]
+    return _HotKeys(sorted({group.key for group in hot}), any(group.spread is not None for group in hot))

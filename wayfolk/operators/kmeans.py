@@ -1,7 +1,7 @@
 """Distributed k-means that advances many starts, and many cluster counts, in the same pass.
 
 MLlib fits one start of one cluster count at a time and takes no starting centres, so an elbow table
-would read the data several thousand times. Here every round of Lloyd's algorithm is one Spark job
+would read the data several thousand times. Here every step of Lloyd's algorithm is one Spark job
 over all points, which tallies them for all unfinished runs at once.
 
 Starting centres come from k-means++ on a lightweight coreset (Bachem, Lucic and Krause, 2018), drawn
@@ -25,7 +25,7 @@ from wayfolk.operators.points import squared_distance, with_nearest
 # The task code travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kmeans_tasks)
 
-MOST_ROUNDS = 300
+MOST_ITERATIONS = 300
 TOLERANCE = 1e-4
 # The expected size of a start's coreset, whatever the number of points.
 CORESET_POINTS = 4096
@@ -111,13 +111,13 @@ class PointSet:
         seed: int,
         converged: Callable[[Clustering], bool] = centres_settled,
     ) -> dict[int, list[Clustering]]:
-        """Run ``starts`` independent starts for each cluster count, each to convergence or 300 rounds.
+        """Run ``starts`` independent starts for each cluster count, each to convergence or 300 iterations.
 
         No cluster is empty. With fewer distinct points than clusters, each point is a cluster.
         """
         running = self._starting_centres(cluster_counts, starts, seed)
         results = {}
-        for _ in range(MOST_ROUNDS):
+        for _ in range(MOST_ITERATIONS):
             if not running:
                 break
             latest = dict(zip(running, self.tally(list(running.values()))))
@@ -128,7 +128,7 @@ class PointSet:
 
     def refit(self, centres: np.ndarray) -> Clustering:
         """Run from given centres until no point changes cluster. A centre without points stays put."""
-        for _ in range(MOST_ROUNDS):
+        for _ in range(MOST_ITERATIONS):
             (result,) = self.tally([centres])
             # An unchanged assignment reproduces its centres, up to the order of summation.
             if result.shift <= _ROUNDING**2:

@@ -8,7 +8,7 @@ import pyarrow as pa
 # Points are the columns of a matrix, so every step runs along long contiguous rows.
 # A block of this many points stays in the processor's cache for all sets of centres.
 _BLOCK_POINTS = 2048
-_CORESET_ROUNDS = 100
+_CORESET_ITERATIONS = 100
 
 
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +77,7 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     weighted = np.vstack([weights, points * weights]).T
-    for _ in range(_CORESET_ROUNDS):
+    for _ in range(_CORESET_ITERATIONS):
         mass, sums = np.hsplit(_membership(points, centres) @ weighted, [1])
         moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
         if np.array_equal(moved, centres):
