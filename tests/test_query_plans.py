@@ -6,9 +6,7 @@ import pytest
 
 from tests.comparing import NO_BROADCASTS, configured
 from wayfolk.operators import activity, metrics
-from wayfolk.operators.distances import with_trips_and_distance
 from wayfolk.operators.features import FEATURE_METRICS
-from wayfolk.operators.trips import with_trip_details
 from wayfolk.plans import geography, user_metrics
 from wayfolk.settings import DEFAULTS
 from wayfolk.sources import Warehouse
@@ -35,17 +33,16 @@ def test_eligibility_pushes_down_its_cutoff_and_reads_two_columns(spark, sample_
 
 
 def test_all_profile_metrics_share_one_scan_of_the_sessions(tables, plan):
-    detailed = with_trip_details(tables.sessions, tables.flights, tables.hotels)
-    text = plan(metrics.measure(tables.users, detailed, metrics.PROFILE, DEFAULTS))
+    text = plan(metrics.measure(tables, metrics.PROFILE, DEFAULTS))
     assert text.count("sessions.parquet") == 1
     assert "partial_count" in text and "Expand" not in text and "hotel_name" not in text
 
 
 def test_large_tables_are_measured_in_the_jvm_without_broadcasts_or_single_tasks(spark, tables, plan):
     with configured(spark, NO_BROADCASTS):
-        detailed = with_trips_and_distance(tables.sessions, tables.users, tables.flights, tables.hotels)
-        text = plan(metrics.measure(tables.users, detailed, FEATURE_METRICS, DEFAULTS))
+        text = plan(metrics.measure(tables, FEATURE_METRICS, DEFAULTS))
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition|SortAggregate", text)
+    assert text.count("sessions.parquet") == 2
 
 
 def test_a_filter_on_distance_does_not_repeat_the_geodesic(spark, sample_dir, plan):

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import NO_BROADCASTS, assert_same, configured, rows
-from wayfolk.operators.joins import fits_broadcast, lookup
+from wayfolk.operators.joins import fits_broadcast, lookup, one_per_key
 from wayfolk.operators.ordering import latest_per_key, number_rows, number_rows_within, sort_evenly
+from wayfolk.operators.trips import with_trip_details
 from wayfolk.sources.scratch import checkpoint
 
 ROWS = 24_000
@@ -50,16 +51,18 @@ def test_a_lookup_takes_several_tables_and_keys(plain_shuffles, facts, details):
     )
 
 
-@pytest.mark.parametrize("dominant", ["key = 1", "key = 2"])
+@pytest.mark.parametrize("dominant", ["key = 1", "key = 2", "key IS NULL"])
 def test_no_task_gets_a_whole_hot_group(plain_shuffles, facts, details, dominant):
     group = checkpoint(facts.where(dominant).coalesce(1).selectExpr("nullif(key, id + 99) AS key", "id"))
     assert largest_share(group.join(details, "key", "left")) == 1
     assert largest_share(lookup(group, details, "key", "left", spread_by="id")) < 0.3
 
 
-def test_rows_without_a_key_stay_where_they_are(plain_shuffles, facts, details):
-    joined = checkpoint(lookup(facts, details, "key", "left", spread_by="id"))
-    assert largest_share(joined.where("key IS NULL")) == 1 / 16
+def test_sessions_without_a_trip_stay_where_they_are(plain_shuffles, facts, details):
+    sessions, trips = facts.toDF("trip_id", "session_id"), details.toDF("trip_id", "detail")
+    joined = checkpoint(with_trip_details(sessions, trips))
+    assert largest_share(joined.where("trip_id IS NULL")) == 1 / 16
+    assert_same(joined, sessions.join(trips, "trip_id", "left"))
 
 
 def test_a_rerun_that_sees_its_rows_in_another_order_sends_them_to_the_same_tasks(plain_shuffles, facts, details):
@@ -76,6 +79,18 @@ def test_only_details_under_the_limit_are_broadcast(spark, details):
         assert not fits_broadcast(details)
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"), [("1m", "BroadcastHashJoin"), ("100k", "ShuffledHashJoin"), ("10k", "SortMergeJoin")]
+)
+def test_details_are_hashed_only_while_a_tasks_share_is_under_the_limit(spark, facts, capsys, limit, join):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        unique = spark.range(ROWS).toDF("key")
+        joined = lookup(facts, one_per_key(unique), "key", "left", spread_by="id")
+        joined.explain()
+        assert join in capsys.readouterr().out
+        assert_same(joined, facts)
+
+
 def test_sorting_splits_a_run_of_copies(plain_shuffles, facts):
     assert largest_share(sort_evenly(facts.where("key = 2"), ["key", "id"])) < 0.3
 

@@ -7,8 +7,7 @@ from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfolk.functions.formulas import named
-from wayfolk.operators.scaling import stack_features
+from wayfolk.operators.scaling import per_feature
 from wayfolk.sources.literals import literal_frame
 
 # Features whose absolute correlation exceeds this are redundant.
@@ -33,8 +32,7 @@ class Correlations:
         for other in features:
             moments[f"products_{other}"] = f"regr_sxy({other}, value)"
             moments[f"squares_{other}"] = f"regr_sxx({other}, value)"
-        per_feature = stack_features(frame, features, keep=features).groupBy("feature").agg(*named(moments))
-        rows = {row["feature"]: row for row in per_feature.where("varies").collect()}
+        rows = {row["feature"]: row for row in per_feature(frame, features, moments).where("varies").collect()}
 
         r = {}
         for a, b in combinations_with_replacement(features, 2):

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from wayfolk.functions.formulas import named
 from wayfolk.functions.geodesy import great_circle_km, is_on_earth, with_geodesic_km
-from wayfolk.operators.joins import lookup
-from wayfolk.operators.trips import with_trip_details
+from wayfolk.operators.joins import lookup, one_per_key
+from wayfolk.operators.trips import HAS_TRIP, trip_sessions
+from wayfolk.sources.schemas import DESTINATION, HOME
 
-HOME = ("home_airport_lat", "home_airport_lon")
-DESTINATION = ("destination_airport_lat", "destination_airport_lon")
 BAND_KM = 1000
 
 
@@ -18,26 +17,17 @@ def with_flight_distance(rows: DataFrame) -> DataFrame:
     return with_geodesic_km(rows, HOME, DESTINATION)
 
 
-def with_trips_and_distance(
-    sessions: DataFrame, users: DataFrame, flights: DataFrame, *more_tables: DataFrame
-) -> DataFrame:
-    """Put each session beside its trip's details and the distance of its flight.
-
-    Browsing sessions, the majority, have neither and pass by all the joins.
-    """
-    travelling = sessions.where("trip_id IS NOT NULL")
-    from_home = lookup(travelling, users.select("user_id", *HOME), "user_id", "left", spread_by="session_id")
-    flown = with_flight_distance(with_trip_details(from_home, flights, *more_tables, keys_from=sessions))
-    return flown.unionByName(sessions.where("trip_id IS NULL"), allowMissingColumns=True)
+def with_home(sessions: DataFrame, users: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add the home airport of each session's user, null for an unknown user."""
+    homes = one_per_key(users.select("user_id", *HOME))
+    return lookup(sessions, homes, "user_id", "left", spread_by="session_id", keys_from=keys_from)
 
 
 def routes(users: DataFrame, sessions: DataFrame, flights: DataFrame) -> DataFrame:
     """Every route that a known user flew, with its number of trips and its length."""
-    travelling = sessions.where("trip_id IS NOT NULL")
-    from_home = lookup(travelling, users.select("user_id", *HOME), "user_id", spread_by="session_id")
-    destinations = flights.select("trip_id", *DESTINATION)
-    flown = lookup(from_home, destinations, "trip_id", spread_by="session_id", keys_from=sessions)
-    located = flown.where(f"{is_on_earth(HOME)} AND {is_on_earth(DESTINATION)}")
+    visits = sessions.where(HAS_TRIP).select("session_id", "user_id", "trip_id")
+    flown = trip_sessions(visits, flights.select("trip_id", *DESTINATION)).where(is_on_earth(DESTINATION))
+    located = with_home(flown, users, visits).where(is_on_earth(HOME))
     return with_flight_distance(located.groupBy(*HOME, *DESTINATION).agg(F.expr("count(DISTINCT trip_id) AS trips")))
 
 

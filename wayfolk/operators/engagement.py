@@ -4,48 +4,36 @@ These reviews count each session once, however often it was logged. Sessions are
 before they meet the labels, so a crawling account brings only a few rows to the join.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import month_start
 from wayfolk.functions.formulas import named, with_formulas
 from wayfolk.functions.money import total_dollars
-from wayfolk.operators.joins import lookup
+from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import latest_per_key
-from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING, TRIP_PRICE, with_trip_details
+from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING, priced_sessions
 
 PRODUCTS = ("flight", "hotel")
 
 
 def monthly_review(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, labels: DataFrame) -> DataFrame:
     """Visitors, conversion and booked dollars per tribe and month, beside the dollars of the month before."""
-    visits = (
-        sessions.where("user_id IS NOT NULL AND session_start IS NOT NULL")
-        .selectExpr(
-            "session_id",
-            "user_id",
-            f"{month_start('session_start')} AS session_month",
-            f"if({IS_BOOKING}, trip_id, NULL) AS trip_id",
-            f"{IS_CANCELLING} AS cancelling",
-        )
-        .distinct()
-    )
-    totals = {
-        "session_count": "count(*)",
-        "bookings": "count(trip_id)",
-        "cancellations": "count_if(cancelling)",
-        "booked": f"sum({TRIP_PRICE})",
-    }
-    figures = {
-        "visitors": "count(*)",
-        "session_count": "sum(session_count)",
-        "bookings": "sum(bookings)",
-        "cancellations": "sum(cancellations)",
-        "booking_rate": "sum(bookings) / sum(session_count)",
-        "booked_usd": total_dollars("sum(booked)"),
-    }
-    per_user = with_trip_details(visits, flights, hotels).groupBy("user_id", "session_month").agg(*named(totals))
-    per_tribe = per_user.join(labels, "user_id").groupBy("cluster", "session_month").agg(*named(figures))
+    month = {"session_month": month_start("session_start")}
+    dated = with_formulas(sessions.where("user_id IS NOT NULL AND session_start IS NOT NULL"), month)
+    kinds = {"booking": IS_BOOKING, "cancelling": IS_CANCELLING}
+    visits = dated.select("session_id", "user_id", "session_month", *named(kinds)).distinct()
+    counts = {"session_count": "count(*)", "bookings": "count_if(booking)", "cancellations": "count_if(cancelling)"}
+    traffic = _per_tribe(visits, labels, ["session_month"], {"visitors": "1L"} | counts)
+
+    bookings = dated.where(IS_BOOKING).select("session_id", "user_id", "trip_id", "session_month")
+    priced = priced_sessions(bookings, flights, hotels).distinct()
+    revenue = _per_tribe(priced, labels, ["session_month"], {"booked": "sum(trip_cents)"})
+
+    figures = {"booking_rate": "bookings / session_count", "booked_usd": total_dollars("booked")}
+    per_tribe = with_formulas(traffic.join(revenue, ["cluster", "session_month"], "left"), figures).drop("booked")
     month_before = """
         PARTITION BY cluster ORDER BY 12 * year(session_month) + month(session_month)
         RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
@@ -62,7 +50,7 @@ def daily_figures(visits: DataFrame, labels: DataFrame, days_allowed: int) -> Da
         "cancellations": f"count_if(cancelling AND NOT {late})",
         "late_sessions": f"count_if({late})",
     }
-    labelled = lookup(visits, labels, "user_id", spread_by="session_id")
+    labelled = lookup(visits, one_per_key(labels), "user_id", spread_by="session_id")
     return labelled.groupBy("cluster", "session_date").agg(*named(counts))
 
 
@@ -76,12 +64,12 @@ def discount_conversion(sessions: DataFrame, labels: DataFrame) -> DataFrame:
     shopping = sessions.where(f"user_id IS NOT NULL AND NOT {IS_CANCELLING}")
     visits = shopping.select("session_id", "user_id", *named(facts)).distinct()
 
-    by_product = ", ".join(f"'{product}', {product}_percent, {product}_sold" for product in PRODUCTS)
-    offers = visits.selectExpr("user_id", f"stack({len(PRODUCTS)}, {by_product}) AS (product, discount_percent, sold)")
-    totals = {"session_count": "count(*)", "bookings": "count_if(sold)"}
-    figures = {name: f"sum({name})" for name in totals} | {"booking_rate": "sum(bookings) / sum(session_count)"}
-    per_user = offers.groupBy("user_id", "product", "discount_percent").agg(*named(totals))
-    return per_user.join(labels, "user_id").groupBy("cluster", "product", "discount_percent").agg(*named(figures))
+    counts = {"visits": "count(*)"} | {f"{product}_bookings": f"count_if({product}_sold)" for product in PRODUCTS}
+    per_tribe = _per_tribe(visits, labels, [f"{product}_percent" for product in PRODUCTS], counts)
+    by_product = ", ".join(f"'{product}', {product}_percent, {product}_bookings" for product in PRODUCTS)
+    offers = per_tribe.selectExpr("*", f"stack({len(PRODUCTS)}, {by_product}) AS (product, discount_percent, sold)")
+    figures = {"session_count": "sum(visits)", "bookings": "sum(sold)", "booking_rate": "sum(sold) / sum(visits)"}
+    return offers.groupBy("cluster", "product", "discount_percent").agg(*named(figures))
 
 
 def cohort_retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -107,7 +95,12 @@ def promoter_score(surveys: DataFrame, labels: DataFrame) -> DataFrame:
     usable = surveys.where("score BETWEEN 0 AND 10 AND trip_id IS NOT NULL AND user_id IS NOT NULL").drop("remark")
     counted = latest_per_key(usable, ["user_id", "trip_id"], "struct(answered_at, survey_id)")
     totals = {"answers": "count(*)", "promoters": "count_if(score >= 9)", "detractors": "count_if(score <= 6)"}
-    score = {"promoter_score": "100 * (sum(promoters) - sum(detractors)) / sum(answers)"}
-    per_user = counted.groupBy("user_id").agg(*named(totals))
-    figures = {name: f"sum({name})" for name in totals} | score
-    return per_user.join(labels, "user_id").groupBy("cluster").agg(*named(figures))
+    score = {"promoter_score": "100 * (promoters - detractors) / answers"}
+    return with_formulas(_per_tribe(counted, labels, [], totals), score)
+
+
+def _per_tribe(rows: DataFrame, labels: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Aggregate per user and ``by``, then add up the users of each tribe."""
+    per_user = rows.groupBy("user_id", *by).agg(*named(totals))
+    sums = {name: f"sum({name})" for name in totals}
+    return per_user.join(one_per_key(labels), "user_id").groupBy("cluster", *by).agg(*named(sums))

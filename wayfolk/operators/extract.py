@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wayfolk.functions.dates import seconds_between
 from wayfolk.operators.activity import active_users
-from wayfolk.operators.joins import lookup
+from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import number_rows
 from wayfolk.operators.trips import with_trip_details
 from wayfolk.settings import Settings
@@ -49,7 +49,8 @@ EXTRACT_ORDER = ("user_id", "session_id")
 
 def wide_sessions(users: DataFrame, sessions: DataFrame, *trip_tables: DataFrame, settings: Settings) -> DataFrame:
     """One row per session row of an active user, with the columns of the user and of the trip tables."""
-    of_active_users = lookup(sessions, active_users(users, sessions, settings), "user_id", spread_by="session_id")
+    active = one_per_key(active_users(users, sessions, settings))
+    of_active_users = lookup(sessions, active, "user_id", spread_by="session_id")
     return with_trip_details(of_active_users, *trip_tables, keys_from=sessions)
 
 

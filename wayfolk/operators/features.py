@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from wayfolk.functions.dates import age_in_years, days_since
 from wayfolk.functions.formulas import with_formulas
 from wayfolk.operators import metrics
-from wayfolk.operators.distances import with_trips_and_distance
 from wayfolk.operators.profiles import FLIGHT_HUNTER, HOTEL_HUNTER, index_hunters
+from wayfolk.operators.scaling import Scaler
 from wayfolk.settings import Settings
+from wayfolk.sources import BookingLogs
 
 # The segmentation features, in the order that centres and reports list them.
 FEATURES = (
@@ -58,13 +59,16 @@ def feature_inputs(measured: DataFrame, settings: Settings, *more_columns: str)
     return with_age_and_recency(measured, settings).selectExpr("user_id", *columns, *more_columns)
 
 
-def feature_table(
-    users: DataFrame, sessions: DataFrame, flights: DataFrame, hotels: DataFrame, settings: Settings, *more_columns: str
-) -> DataFrame:
+def feature_table(logs: BookingLogs, settings: Settings, *more_columns: str) -> DataFrame:
     """The unscaled features of every active user, plus any other profile or recency columns asked for.
 
     The result is checkpointed, so the several passes that models make over it don't touch the logs again.
     """
-    rows = with_trips_and_distance(sessions, users, flights, hotels)
-    inputs = feature_inputs(metrics.measure(users, rows, FEATURE_METRICS, settings), settings, *more_columns)
+    inputs = feature_inputs(metrics.measure(logs, FEATURE_METRICS, settings), settings, *more_columns)
     return index_hunters(inputs, *HUNTERS).selectExpr("user_id", *FEATURES, *more_columns)
+
+
+def features_and_scaler(logs: BookingLogs, settings: Settings) -> tuple[DataFrame, Scaler]:
+    """The feature table, and the scaler fitted on it."""
+    users = feature_table(logs, settings)
+    return users, Scaler.fit(users, FEATURES)

@@ -22,12 +22,18 @@ PATTERNS = {
 }
 MISSING = ("", "NaN")
 
+# The line without the quotes around its fields, and with missing values empty. Most lines are so already.
+_PLAIN_LINE = r"""
+    if(contains(raw_line, '"') OR contains(raw_line, 'NaN'),
+       regexp_replace(raw_line, r'(?<![^,])(?:NaN|"NaN"|"([^,]*)")(?![^,])', '$1'),
+       raw_line)
+"""
+
 
 def parse(lines: DataFrame) -> DataFrame:
     """Type every line that isn't a header. ``reason`` is null for a good line; no line raises an error."""
-    unquoted = """transform(split(raw_line, ','), raw -> if(raw LIKE '"%"', substr(raw, 2, length(raw) - 2), raw))"""
-    split = with_formulas_once(lines, {"_fields": f"transform({unquoted}, text -> if(text IN {MISSING}, NULL, text))"})
-    texts = {f"_{name}": f"get(_fields, {place})" for place, name in enumerate(SESSION_FIELDS)}
+    split = with_formulas_once(lines, {"_fields": f"split({_PLAIN_LINE}, ',')"})
+    texts = {f"_{name}": f"nullif(get(_fields, {place}), '')" for place, name in enumerate(SESSION_FIELDS)}
     values = {
         name: rf"if(_{name} RLIKE r'\A{PATTERNS[data_type]}\z', try_cast(_{name} AS {data_type}), NULL)"
         for name, data_type in SESSION_FIELDS.items()

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 
 from wayfolk.functions.formulas import double, with_formulas
 from wayfolk.functions.geodesy import EQUATOR_RADIUS_KM, Place, cartesian_km, is_on_earth, with_geodesic_km
-from wayfolk.operators.distances import DESTINATION
-from wayfolk.operators.joins import lookup
-from wayfolk.operators.trips import IS_CANCELLING
+from wayfolk.operators.joins import lookup, one_per_key
+from wayfolk.operators.trips import HAS_TRIP, IS_CANCELLING
+from wayfolk.sources.schemas import DESTINATION, SITE
 from wayfolk.sources.scratch import materialize
 
-SITE = ("site_lat", "site_lon")
 # The widest cell holds an area that covers the whole earth.
 CELL_WIDTHS_KM = (2, 8, 32, 128, 512, 2048, 8192, 32768)
 
@@ -38,11 +37,11 @@ def covering_sites(places: DataFrame, place: Place, sites: DataFrame) -> DataFra
 def offers(sessions: DataFrame, flights: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per traveller, uncancelled trip and site that covers the trip's destination."""
     coverage = materialize(covering_sites(flights, DESTINATION, sites))
-    cancelled = sessions.where(f"{IS_CANCELLING} AND trip_id IS NOT NULL").select("trip_id").distinct()
+    cancelled = sessions.where(f"{IS_CANCELLING} AND {HAS_TRIP}").select("trip_id").distinct()
     going_ahead = flights.select("trip_id", *DESTINATION).join(cancelled, "trip_id", "left_anti")
-    user_trips = sessions.select("user_id", "trip_id").where("user_id IS NOT NULL").distinct()
-    travellers = lookup(user_trips, going_ahead, "trip_id", spread_by="user_id", keys_from=sessions)
-    matched = lookup(travellers, coverage, DESTINATION, spread_by="user_id")
+    visits = sessions.where("user_id IS NOT NULL").select("session_id", "user_id", "trip_id")
+    flown = lookup(visits, one_per_key(going_ahead), "trip_id", spread_by="session_id")
+    matched = lookup(flown.drop("session_id").distinct(), coverage, DESTINATION, spread_by="hash(user_id, trip_id)")
     return matched.select("user_id", "trip_id", "site_id", "distance_km")
 
 

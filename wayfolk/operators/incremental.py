@@ -5,15 +5,16 @@ that is replayed after a stop therefore finishes the writes it had not made and
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import day
 from wayfolk.operators.metrics import CANCELLATIONS, Metrics, user_totals
-from wayfolk.operators.trips import IS_CANCELLING
+from wayfolk.operators.trips import cancelled_trips
 from wayfolk.settings import Settings
-from wayfolk.sources.outputs import Outputs
+from wayfolk.sources import BookingLogs, Outputs
 from wayfolk.sources.scratch import materialize
 from wayfolk.sources.tables import KeyedTable, LogTable
 
@@ -82,17 +83,16 @@ class RunningTotals:
     def __init__(self, outputs: Outputs, metrics: Metrics, settings: Settings):
         self.table = outputs.keyed("user_totals", "user_id")
         self._cancelled_trips = outputs.log("cancelled_trips")
-        self._totals = {name: sql for name, sql in metrics.totals.items() if name not in CANCELLATIONS.totals}
+        additive = {name: sql for name, sql in metrics.trip_totals.items() if name not in CANCELLATIONS.trip_totals}
+        self._metrics = replace(metrics, trip_totals=additive)
         self._settings = settings
 
-    def add(self, sessions: DataFrame, detailed: DataFrame, number: int) -> DataFrame:
-        """Add a batch of ``sessions``, also given with their trip details; return its users' new totals."""
-        cancelled = sessions.where(f"{IS_CANCELLING} AND user_id IS NOT NULL AND trip_id IS NOT NULL")
-        trips = cancelled.select("user_id", "trip_id").distinct()
+    def add(self, batch: BookingLogs, number: int) -> DataFrame:
+        """Add logs whose sessions are one batch, and return the new totals of that batch's users."""
+        cancelled = cancelled_trips(batch.sessions)
         if self._cancelled_trips.exists(before=number):
-            trips = trips.join(self._cancelled_trips.read(before=number), trips.columns, "left_anti")
-        new_trips = self._cancelled_trips.append(trips, number)
-        counts = new_trips.groupBy("user_id").agg(F.expr("count(*) AS total_cancellations"))
-
-        batch = user_totals(detailed, self._totals, self._settings).join(counts, "user_id", "left")
-        return accumulate(self.table, batch.fillna({"total_cancellations": 0}), number, {"latest_session": GREATEST})
+            cancelled = cancelled.join(self._cancelled_trips.read(before=number), cancelled.columns, "left_anti")
+        newly_cancelled = self._cancelled_trips.append(cancelled, number)
+        counts = newly_cancelled.groupBy("user_id").agg(F.expr("count(*) AS cancelled_trips"))
+        totals = user_totals(batch, self._metrics, self._settings).join(counts, "user_id", "left")
+        return accumulate(self.table, totals, number, {"latest_session": GREATEST})

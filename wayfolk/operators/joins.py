@@ -1,14 +1,13 @@
 """Joining many rows to their details when a few keys may hold most of the rows.
 
 A crawling account, a placeholder trip id, a popular destination or a tribe can each account for a
-third of a table, and most sessions have no trip at all. A plain shuffle join hands each such group
-to a single task.
+third of a table. A plain shuffle join hands each such group to a single task.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Hot keys are looked for in this share of the rows. Missing one costs time, never a result.
@@ -36,13 +35,12 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows`` with one or more tables of details, giving what ``join`` gives.
 
-    Details under the session's broadcast limit are joined in place. Otherwise rows with a null key
-    skip the shuffle, and the rows of each hot key are salted over many tasks, each of which gets a
-    copy of that key's details.
+    Details under the session's broadcast limit are joined in place. Otherwise the rows of each hot key,
+    null included, are salted over many tasks, each of which gets a copy of that key's details.
 
     Args:
         how: ``inner``, ``left`` or ``left_semi``.
-        spread_by: a column of ``rows`` that usually varies within a key.
+        spread_by: a column of ``rows``, or a formula, that usually varies within a key.
         keys_from: a frame that is cheaper to read than ``rows``, with like keys and ``spread_by``.
     """
     if how not in ("inner", "left", "left_semi"):
@@ -52,32 +50,54 @@ def lookup(
     if all(fits_broadcast(table) for table in tables):
         return _join_all(rows, tables, keys, how)
 
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probed = (rows if keys_from is None else keys_from).where(has_key)
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    probed = rows if keys_from is None else keys_from
+    if how != "left":
+        probed = probed.dropna(subset=keys)
     hot = _find_hot_keys(probed, key_hash, spread_by, min(pieces, MOST_HOT_KEYS))
+    if not hot.hashes:
+        return _join_all(rows, tables, keys, how)
+
+    if hot.has_copies:
+        # Only their position tells copies apart. Sorting makes it the same when a lost task runs again.
+        rows, spread_by = rows.sortWithinPartitions(spread_by, *rows.columns), "monotonically_increasing_id()"
+    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot.hashes)})"
+    salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {pieces}), 0)")
+    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {pieces - 1}, 0)))")
+    salted = [table.withColumn("_salt", every_salt) for table in tables]
+    return _join_all(rows.withColumn("_salt", salt), salted, [*keys, "_salt"], how).drop("_salt")
+
 
-    keyed = rows.where(has_key)
-    if hot.hashes:
-        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot.hashes)})"
-        if hot.has_copies:
-            # Only their position tells copies apart. Sorting makes it the same when a lost task runs again.
-            keyed, spread_by = keyed.sortWithinPartitions(spread_by, *rows.columns), "monotonically_increasing_id()"
-        salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {pieces}), 0)")
-        every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {pieces - 1}, 0)))")
-        salted = [table.withColumn("_salt", every_salt) for table in tables]
-        joined = _join_all(keyed.withColumn("_salt", salt), salted, [*keys, "_salt"], how).drop("_salt")
-    else:
-        joined = _join_all(keyed, tables, keys, how)
-    return joined.unionByName(rows.where(f"NOT ({has_key})"), allowMissingColumns=True) if how == "left" else joined
+def one_per_key(details: DataFrame) -> DataFrame:
+    """Mark a table as having one row per join key, so that a shuffle deals it evenly to the tasks.
+
+    If a task's share is then under the broadcast limit, the join hashes it instead of sorting both
+    sides, which takes less than half the time. Larger tables are sorted, since a sort can spill.
+    """
+    spark = details.sparkSession
+    limit = _broadcast_limit(spark)
+    fits_by_share = limit < _estimated_bytes(details) <= limit * shuffle_partitions(spark)
+    return details.hint("shuffle_hash") if fits_by_share else details
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark sizes the frame under ``spark.sql.autoBroadcastJoinThreshold`` and so will broadcast it."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _join_all(rows: DataFrame, tables: list[DataFrame], keys: list[str], how: str) -> DataFrame:

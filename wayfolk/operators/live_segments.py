@@ -13,11 +13,11 @@ from wayfolk.operators import metrics, profiles
 from wayfolk.operators.features import FEATURE_METRICS, FEATURES, HUNTERS, feature_inputs
 from wayfolk.operators.incremental import RunningTotals, accumulate
 from wayfolk.operators.kmeans import best_of
-from wayfolk.operators.points import Centres, axes, distance_to_own_centre
+from wayfolk.operators.points import Centres, axes, with_distance_to_own
 from wayfolk.operators.scaling import Scaler
 from wayfolk.operators.segments import SegmentModel, fit_starts
 from wayfolk.settings import Settings
-from wayfolk.sources.outputs import Outputs
+from wayfolk.sources import BookingLogs, Outputs
 from wayfolk.sources.scratch import checkpoint
 
 _SCALED = (*FEATURES, *(index.savings for index in HUNTERS))
@@ -33,18 +33,18 @@ class LiveSegments:
         self._totals = RunningTotals(outputs, FEATURE_METRICS, settings)
         self._settings = settings
 
-    def add(self, sessions: DataFrame, detailed: DataFrame, users: DataFrame, number: int) -> None:
-        """Take in a batch of ``sessions``, also given with their trip details and distances."""
+    def add(self, batch: BookingLogs, number: int) -> None:
+        """Take in logs whose sessions are one batch."""
         if self._cluster_sums.holds(number):
             return
-        changed = self._totals.add(sessions, detailed, number)
+        changed = self._totals.add(batch, number)
         centres = self.centres(before=number)
         if len(centres) == self._settings.clusters:
             scaling = Scaler.from_frame(self._scaling.read(before=number), _SCALED)
-            features = profiles.with_hunter_indices(self._inputs(changed, users), scaling, *HUNTERS)
+            features = profiles.with_hunter_indices(self._inputs(changed, batch.users), scaling, *HUNTERS)
             model = SegmentModel(scaling.only(FEATURES), centres)
         else:
-            features, model = self._fit(users, number)
+            features, model = self._fit(batch.users, number)
         self._move(model.place(features), axes(model.scaler), number)
 
     def centres(self, before: int | None = None) -> Centres:
@@ -57,8 +57,8 @@ class LiveSegments:
     def current(self) -> DataFrame:
         """Every placed user with their clusters and their squared distance to the present centre."""
         placed = self.placements.read()
-        distance = distance_to_own_centre(placed.columns[-len(FEATURES) :], self.centres())
-        return placed.selectExpr("user_id", "cluster", "first_cluster", f"{distance} AS squared_distance", "last_batch")
+        measured = with_distance_to_own(placed, placed.columns[-len(FEATURES) :], self.centres())
+        return measured.select("user_id", "cluster", "first_cluster", "squared_distance", "last_batch")
 
     def _inputs(self, totals: DataFrame, users: DataFrame) -> DataFrame:
         return feature_inputs(metrics.derive(totals, users, FEATURE_METRICS, self._settings), self._settings)

@@ -1,9 +1,8 @@
 """What is measured about each user.
 
-Every metric is a formula over *totals*: counts, sums and maxima of the user's session rows. All
-totals come out of one aggregation that each task pre-combines, so a crawling account costs no more
-to shuffle than any other. Totals of separate batches can also be merged, which is what keeps stored
-profiles current without rereading history.
+Every metric is a formula over *totals*: counts, sums and maxima of the user's session rows. Each task
+pre-combines them, so a crawling account costs no more to shuffle than any other. Totals of separate
+batches can also be merged, which is what keeps stored profiles current without rereading history.
 
 All of a user's rows count, earlier and repeated ones too. A cancelling session repeats its trip, so
 that trip and its price count twice; ``trips.net_spend`` shows the difference.
@@ -11,25 +10,52 @@ that trip and its price count twice; ``trips.net_spend`` shows the difference.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from enum import Flag, auto
 
 from pyspark.sql import DataFrame
 
 from wayfolk.functions.formulas import named, quotient, ratio, with_formulas
 from wayfolk.functions.money import hundredths, total_dollars
+from wayfolk.operators import trips
 from wayfolk.operators.activity import is_eligible, is_recent
+from wayfolk.operators.distances import with_flight_distance, with_home
+from wayfolk.operators.joins import fits_broadcast
 from wayfolk.operators.trips import FARE, HOTEL_COST
 from wayfolk.settings import Settings
+from wayfolk.sources import BookingLogs
+
+
+class Needs(Flag):
+    """What a set of metrics takes besides the session rows."""
+
+    NOTHING = 0
+    FLIGHTS = auto()
+    HOTELS = auto()
+    DISTANCES = auto()
 
 
 @dataclass(frozen=True)
 class Metrics:
-    """Aggregates over a user's session rows, and the formulas derived from them. Combine sets with ``|``."""
+    """A set of metrics. Combine sets with ``|``.
+
+    Attributes:
+        totals: aggregates over all of a user's session rows.
+        trip_totals: aggregates to which only rows with a trip contribute. Without any, they may be null.
+        derived: formulas over both.
+    """
 
     totals: Mapping[str, str] = field(default_factory=dict)
+    trip_totals: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
+    needs: Needs = Needs.NOTHING
 
     def __or__(self, other: "Metrics") -> "Metrics":
-        return Metrics({**self.totals, **other.totals}, {**self.derived, **other.derived})
+        return Metrics(
+            {**self.totals, **other.totals},
+            {**self.trip_totals, **other.trip_totals},
+            {**self.derived, **other.derived},
+            self.needs | other.needs,
+        )
 
 
 RECENCY = Metrics(totals={"latest_session": "date(max(session_end))"})
@@ -53,7 +79,10 @@ BOOKINGS = Metrics(
     }
 )
 
-CANCELLATIONS = Metrics(totals={"total_cancellations": "count(DISTINCT if(cancellation, trip_id, NULL))"})
+CANCELLATIONS = Metrics(
+    trip_totals={"cancelled_trips": "count(DISTINCT if(cancellation, trip_id, NULL))"},
+    derived={"total_cancellations": "coalesce(cancelled_trips, 0L)"},
+)
 
 _FLIGHT_OFFER = "flight_discount AND flight_discount_amount > 0"
 _HOTEL_OFFER = "hotel_discount AND hotel_discount_amount > 0"
@@ -98,52 +127,83 @@ RATIOS = Metrics(
 )
 BEHAVIOUR = VOLUME | BOOKINGS | CANCELLATIONS | DISCOUNTS | RATIOS
 
-# The remaining sets need the flight or hotel of each session beside it.
 LUGGAGE = Metrics(
-    totals={"bag_sum": "sum(checked_bags)", "bag_rows": "count(checked_bags)"},
+    trip_totals={"bag_sum": "sum(checked_bags)", "bag_rows": "count(checked_bags)"},
     derived={"average_checked_bags": ratio("bag_sum", "bag_rows")},
+    needs=Needs.FLIGHTS,
 )
 
 SPENDING = Metrics(
-    totals={"hotel_cents": f"sum({HOTEL_COST})", "flight_cents": f"sum({FARE})"},
+    trip_totals={"hotel_cents": f"sum({HOTEL_COST})", "flight_cents": f"sum({FARE})"},
     derived={
         "total_hotel_usd_spent": total_dollars("hotel_cents"),
         "total_flight_usd_spent": total_dollars("flight_cents"),
         "total_usd_spent": total_dollars("coalesce(hotel_cents + flight_cents, hotel_cents, flight_cents)"),
     },
+    needs=Needs.FLIGHTS | Needs.HOTELS,
 )
 
 PACKAGE_SPENDING = Metrics(
-    totals={"package_cents": f"sum({HOTEL_COST} + {FARE})"},
+    trip_totals={"package_cents": f"sum({HOTEL_COST} + {FARE})"},
     derived={"total_usd_spent_both": total_dollars("package_cents")},
+    needs=Needs.FLIGHTS | Needs.HOTELS,
 )
 
 # Savings are summed as percent times cents, 10,000 to the dollar. ADS stands for average dollars saved.
 HOTEL_SAVINGS = Metrics(
-    totals={
+    trip_totals={
         "hotel_saving_sum": f"sum({hundredths('hotel_discount_amount')} * {HOTEL_COST})",
         "hotel_saving_rows": "count(hotel_discount_amount, hotel_per_room_usd, rooms)",
     },
     derived={"ads_hotel": quotient("hotel_saving_sum", "1e4 * hotel_saving_rows")},
+    needs=Needs.HOTELS,
 )
 
-# Needs each session's distance_km as well.
 FLIGHT_SAVINGS = Metrics(
-    totals={"flight_saving_sum": f"sum({hundredths('flight_discount_amount')} * {FARE})", "km_sum": "sum(distance_km)"},
+    trip_totals={
+        "flight_saving_sum": f"sum({hundredths('flight_discount_amount')} * {FARE})",
+        "km_sum": "sum(distance_km)",
+    },
     derived={
         "total_discount_usd": ratio("flight_saving_sum", "1e4"),
         "total_km": "coalesce(km_sum, 0D)",
         "ads_per_km": ratio("flight_saving_sum", "1e4 * km_sum"),
     },
+    needs=Needs.FLIGHTS | Needs.DISTANCES,
 )
 
 PROFILE = RECENCY | BEHAVIOUR | LUGGAGE | SPENDING | HOTEL_SAVINGS
 
+# The session columns that trip totals may use.
+_TRIP_COLUMNS = ("session_id", "user_id", "trip_id", "flight_discount_amount", "hotel_discount_amount", "cancellation")
+
 
-def user_totals(rows: DataFrame, totals: Mapping[str, str], settings: Settings) -> DataFrame:
-    """The totals of every user id in ``rows``, with the count of ``recent_sessions``."""
-    aggregates = {"recent_sessions": f"count_if({is_recent(settings)})", **totals}
-    return rows.where("user_id IS NOT NULL").groupBy("user_id").agg(*named(aggregates))
+def measure(logs: BookingLogs, metrics: Metrics, settings: Settings) -> DataFrame:
+    """One row per active user, with their account columns and ``metrics``."""
+    return derive(user_totals(logs, metrics, settings), logs.users, metrics, settings)
+
+
+def user_totals(logs: BookingLogs, metrics: Metrics, settings: Settings) -> DataFrame:
+    """The totals of every user id in the sessions, with the count of ``recent_sessions``.
+
+    If flights and hotels can be joined in place, one scan yields everything. Otherwise only the rows with
+    a trip, and only a few of their columns, are shuffled to meet them; the two sets of totals then join
+    already partitioned by user.
+    """
+    sessions = logs.sessions.where("user_id IS NOT NULL")
+    totals = {"recent_sessions": f"count_if({is_recent(settings)})", **metrics.totals}
+    details = _trip_details(logs, metrics.needs)
+
+    def with_distance(rows: DataFrame, keys_from: DataFrame) -> DataFrame:
+        wanted = Needs.DISTANCES in metrics.needs
+        return with_flight_distance(with_home(rows, logs.users, keys_from)) if wanted else rows
+
+    if all(fits_broadcast(table) for table in details):
+        rows = with_distance(trips.with_trip_details(sessions, *details), sessions)
+        return _per_user(rows, {**totals, **metrics.trip_totals})
+    travelling = sessions.where(trips.HAS_TRIP).selectExpr(*_TRIP_COLUMNS)
+    rows = with_distance(trips.trip_sessions(travelling, *details), travelling)
+    return _per_user(sessions, totals).join(_per_user(rows, metrics.trip_totals), "user_id", "left")
 
 
 def derive(totals: DataFrame, users: DataFrame, metrics: Metrics, settings: Settings) -> DataFrame:
@@ -151,6 +211,14 @@ def derive(totals: DataFrame, users: DataFrame, metrics: Metrics, settings: Sett
     return with_formulas(totals.where(is_eligible(settings)).join(users, "user_id"), metrics.derived)
 
 
-def measure(users: DataFrame, rows: DataFrame, metrics: Metrics, settings: Settings) -> DataFrame:
-    """One row per active user with ``metrics``. Activity is decided in the same pass over ``rows``."""
-    return derive(user_totals(rows, metrics.totals, settings), users, metrics, settings)
+def _trip_details(logs: BookingLogs, needs: Needs) -> list[DataFrame]:
+    details = []
+    if Needs.FLIGHTS in needs:
+        details.append(trips.flight_facts(logs.flights))
+    if Needs.HOTELS in needs:
+        details.append(trips.hotel_facts(logs.hotels))
+    return details
+
+
+def _per_user(rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy("user_id").agg(*named(totals))

@@ -1,6 +1,6 @@
 """Users as points in z-score space, and their distances to cluster centres."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ Centres = Mapping[int, Sequence[float]]
 
 # Centres are collected and every point is compared with each, so their number needs a bound.
 MOST_CLUSTERS = 1000
+# Distances are spelled out term by term up to this many terms, beyond which the JVM no longer compiles them.
+MOST_TERMS_SPELLED_OUT = 140
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,24 @@ def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> str:
     return "({})".format(" + ".join(f"pow({column} - {double(at)}, 2D)" for column, at in zip(columns, centre)))
 
 
-def distance_to_own_centre(columns: Sequence[str], centres: Centres) -> str:
-    """The squared distance from a row's point to the centre of its ``cluster``."""
+def squared_distances(columns: Sequence[str], centres: Iterable[Sequence[float]]) -> str:
+    """The array of the squared distances from a row's point to each centre."""
+    centres = list(centres)
+    if len(centres) * len(columns) <= MOST_TERMS_SPELLED_OUT:
+        return f"array({', '.join(squared_distance(columns, centre) for centre in centres)})"
+    distance = " + ".join(f"pow({column} - centre[{axis}], 2D)" for axis, column in enumerate(columns))
+    return f"transform(array({', '.join(map(_doubles, centres))}), centre -> {distance})"
+
+
+def with_distance_to_own(placed: DataFrame, columns: Sequence[str], centres: Centres) -> DataFrame:
+    """Set ``squared_distance`` to that from each row's point to the centre of its ``cluster``."""
+    placed = placed.drop("squared_distance")
     if not centres:
-        return "double(NULL)"
-    own = f"filter({_centre_list(centres)}, centre -> centre.number = cluster)"
-    return f"transform({own}, centre -> {_distance_to_listed(columns)})[0]"
+        return placed.selectExpr("*", "double(NULL) AS squared_distance")
+    by_cluster = ", ".join(f"{cluster}, {_doubles(centre)}" for cluster, centre in centres.items())
+    distance = " + ".join(f"pow({column} - _centre[{axis}], 2D)" for axis, column in enumerate(columns))
+    formulas = {"_centre": f"map({by_cluster})[cluster]", "squared_distance": distance}
+    return with_formulas(placed, formulas).drop("_centre")
 
 
 def with_nearest(points: DataFrame, columns: Sequence[str], centres: Centres, name: str = "cluster") -> DataFrame:
@@ -56,11 +70,11 @@ def with_nearest(points: DataFrame, columns: Sequence[str], centres: Centres, na
     """
     if not centres:
         return points.selectExpr("*", f"int(NULL) AS {name}", "double(NULL) AS squared_distance").where("false")
-    candidate = f"struct({_distance_to_listed(columns)} AS distance, centre.number AS number)"
-    nearest = {"_nearest": f"array_min(transform({_centre_list(centres)}, centre -> {candidate}))"}
-    return with_formulas_once(points, nearest).selectExpr(
-        *points.columns, f"_nearest.number AS {name}", "_nearest.distance AS squared_distance"
-    )
+    clusters = sorted(centres)
+    distances = {"_distances": squared_distances(columns, (centres[cluster] for cluster in clusters))}
+    nearest = f"element_at(array({', '.join(map(str, clusters))}), int(array_position(_distances, _least)))"
+    measured = with_formulas(with_formulas_once(points, distances), {"_least": "array_min(_distances)"})
+    return measured.selectExpr(*points.columns, f"{nearest} AS {name}", "_least AS squared_distance")
 
 
 def cluster_shapes(labelled: DataFrame, columns: Sequence[str]) -> dict[int, ClusterShape]:
@@ -94,33 +108,22 @@ def silhouettes(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     if len(shapes) < 2:
         return labelled.groupBy("cluster").agg(F.expr("count(*) AS members"), F.expr("0D AS mean_silhouette"))
 
-    listed = _centre_list(
-        {cluster: shape.centre for cluster, shape in shapes.items()},
-        members=[shape.members for shape in shapes.values()],
-        variance=[shape.variance for shape in shapes.values()],
-    )
-    mean_distance = f"({_distance_to_listed(columns)} + centre.variance)"
-    # Within their own cluster a member doesn't count; for a lone member the mean is null.
-    among_own = f"try_divide({mean_distance} * centre.members, centre.members - 1)"
+    clusters = f"array({', '.join(map(str, shapes))})"
+    size = f"{_doubles(shape.members for shape in shapes.values())}[own_place]"
+    variances = _doubles(shape.variance for shape in shapes.values())
+    distances = {"to_centres": squared_distances(columns, (shape.centre for shape in shapes.values()))}
     means = {
-        "own": f"array_min(transform({listed}, centre -> if(centre.number = cluster, {among_own}, NULL)))",
-        "next_best": f"array_min(transform({listed}, centre -> if(centre.number = cluster, NULL, {mean_distance})))",
+        "own_place": f"int(array_position({clusters}, cluster)) - 1",
+        # Within their own cluster a member doesn't count; for a lone member the mean is null.
+        "own": f"try_divide((to_centres[own_place] + {variances}[own_place]) * {size}, {size} - 1)",
+        "next_best": f"""array_min(transform(
+            to_centres, (distance, place) -> if(place = own_place, NULL, distance + {variances}[place])))""",
     }
-    compared = with_formulas_once(labelled, means)
+    compared = with_formulas(with_formulas_once(labelled, distances), means)
     # Distances this small are rounding left over from coinciding points.
     score = "if(own IS NULL OR greatest(own, next_best) < 1e-12, 0D, (next_best - own) / greatest(own, next_best))"
     return compared.groupBy("cluster").agg(*named({"members": "count(*)", "mean_silhouette": f"avg({score})"}))
 
 
-def _centre_list(centres: Centres, **figures: Sequence[float]) -> str:
-    """The centres as one constant array, so a formula's size doesn't grow with their number."""
-    entries = []
-    for place, (cluster, centre) in enumerate(centres.items()):
-        fields = [f"{cluster} AS number", f"array({', '.join(map(double, centre))}) AS coordinates"]
-        fields += [f"{double(values[place])} AS {name}" for name, values in figures.items()]
-        entries.append(f"struct({', '.join(fields)})")
-    return f"array({', '.join(entries)})"
-
-
-def _distance_to_listed(columns: Sequence[str]) -> str:
-    return " + ".join(f"pow({column} - centre.coordinates[{axis}], 2D)" for axis, column in enumerate(columns))
+def _doubles(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double, values))})"

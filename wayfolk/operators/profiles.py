@@ -8,8 +8,8 @@ from wayfolk.functions.formulas import named, with_formulas
 from wayfolk.operators import metrics
 from wayfolk.operators.distances import with_flight_distance
 from wayfolk.operators.scaling import Scaler
-from wayfolk.operators.trips import with_trip_details
 from wayfolk.settings import Settings
+from wayfolk.sources import BookingLogs
 from wayfolk.sources.scratch import checkpoint
 
 PROFILE_SCHEMA = {
@@ -94,11 +94,9 @@ def profile_columns(indexed: DataFrame) -> DataFrame:
     )
 
 
-def user_profile(
-    users: DataFrame, sessions: DataFrame, flights: DataFrame, hotels: DataFrame, settings: Settings
-) -> DataFrame:
-    """The profile of every active user, from one aggregation of the sessions."""
-    measured = metrics.measure(users, with_trip_details(sessions, flights, hotels), metrics.PROFILE, settings)
+def user_profile(logs: BookingLogs, settings: Settings) -> DataFrame:
+    """The profile of every active user."""
+    measured = metrics.measure(logs, metrics.PROFILE, settings)
     needed = [HOTEL_HUNTER.savings, *(name for name in PROFILE_SCHEMA if name != HOTEL_HUNTER.name)]
     return profile_columns(index_hunters(measured.selectExpr(*needed), HOTEL_HUNTER))
 

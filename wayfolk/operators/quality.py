@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wayfolk.functions.dates import day
 from wayfolk.functions.formulas import labels_that_hold, named
 from wayfolk.functions.geodesy import Place
-from wayfolk.operators.distances import DESTINATION, HOME
 from wayfolk.operators.trips import IS_CANCELLING
 from wayfolk.settings import Settings
 from wayfolk.sources.literals import literal_frame
+from wayfolk.sources.schemas import DESTINATION, HOME
 
 _EXAMPLES_SHOWN = 5
 

@@ -120,9 +120,13 @@ def recommend(
     """
     meant = perks.where("meant_for IS NOT NULL").selectExpr("meant_for AS tribe", "perk_id")
     menus = materialize(meant.union(model.offsets.select("tribe", "perk_id")).distinct().join(perks, "perk_id"))
-    candidates = lookup(users, menus, "tribe", spread_by="user_id")
-    scored = model.predict(candidates).select("user_id", "perk_id", "probability")
-    new = scored.join(held.select("user_id", "perk_id").distinct(), ["user_id", "perk_id"], "left_anti")
+    # A user's holdings, at most one entry per perk, meet the user before the candidates multiply the rows.
+    # The candidates are then scored and ranked where they arise.
+    on_menu = lookup(held, perks.select("perk_id"), "perk_id", "left_semi", spread_by="user_id")
+    holdings = on_menu.groupBy("user_id").agg(F.expr("collect_set(perk_id) AS held_perks"))
+    candidates = lookup(users.join(holdings, "user_id", "left"), menus, "tribe", spread_by="user_id", keys_from=users)
+    not_held = candidates.where("array_contains(held_perks, perk_id) IS NOT TRUE").drop("held_perks")
+    new = model.predict(not_held).select("user_id", "perk_id", "probability")
     rank = "row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, perk_id)"
     return with_formulas(new, {"perk_rank": rank}).where(f"perk_rank <= {per_user}")
 

@@ -31,10 +31,17 @@ def z_score_name(feature: str) -> str:
     return f"{feature}_zscaled"
 
 
-def stack_features(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``feature`` and ``value`` row per row and feature, so that a small aggregation serves them all."""
-    pairs = ", ".join(f"'{feature}', double({feature})" for feature in features)
-    return frame.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, value)")
+def per_feature(
+    frame: DataFrame, features: Sequence[str], figures: Mapping[str, str], by: Sequence[str] = (), name: str = "feature"
+) -> DataFrame:
+    """The same ``figures`` of every feature's ``value``, as one row per feature and group of ``by``.
+
+    Features are grouped by position and named afterwards, which spares hashing a name for every value.
+    """
+    values = ", ".join(f"double({feature})" for feature in features)
+    stacked = frame.selectExpr("*", f"posexplode(array({values})) AS (_place, value)")
+    grouped = stacked.groupBy(*by, "_place").agg(*named(figures))
+    return grouped.selectExpr(*by, f"array({', '.join(map(repr, features))})[_place] AS {name}", *figures)
 
 
 @dataclass(frozen=True)
@@ -73,7 +80,7 @@ class Scaler:
             "mean_value": "avg(value)",
             "std_value": "if(min(value) = max(value), 0D, stddev_pop(value))",
         }
-        return cls.from_frame(stack_features(frame, features).groupBy("feature").agg(*named(statistics)), features)
+        return cls.from_frame(per_feature(frame, features, statistics), features)
 
     @classmethod
     def from_frame(cls, stored: DataFrame, features: Sequence[str]) -> "Scaler":

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfolk.operators.kmeans import Clustering, PointSet, best_of, inertia_settled
-from wayfolk.operators.points import Centres, axes, cluster_means, distance_to_own_centre, with_nearest, with_point
+from wayfolk.operators.points import Centres, axes, cluster_means, with_distance_to_own, with_nearest, with_point
 from wayfolk.operators.scaling import SCALER_SCHEMA, Scaler, Spread
 from wayfolk.settings import Settings
 from wayfolk.sources.literals import literal_frame
@@ -73,8 +73,7 @@ def assign(
         return SegmentModel(scaler, {}).place(features)
     numbers = numbers or range(len(result.centres))
     placed = SegmentModel(scaler, dict(zip(numbers, result.centres))).place(features)
-    to_mean = distance_to_own_centre(axes(scaler), dict(zip(numbers, result.means)))
-    return placed.withColumn("squared_distance", F.expr(to_mean))
+    return with_distance_to_own(placed, axes(scaler), dict(zip(numbers, result.means)))
 
 
 def warm_start(features: DataFrame, scaler: Scaler, labels: DataFrame) -> DataFrame:

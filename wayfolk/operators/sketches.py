@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import month_label, month_start
 from wayfolk.functions.formulas import double, named
-from wayfolk.operators.scaling import stack_features
+from wayfolk.operators.scaling import per_feature
 from wayfolk.sources.literals import literal_frame
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
@@ -50,11 +50,10 @@ def visitor_estimates(summaries: DataFrame) -> DataFrame:
 def quantiles(frame: DataFrame, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per feature and percent. Each quantile is a value that occurs; null if the feature has none."""
     fractions = ", ".join(double(percent / 100) for percent in percents)
-    estimate = F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY}) AS estimates")
-    per_feature = stack_features(frame, features).groupBy("feature").agg(estimate)
+    estimates = {"estimates": f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})"}
     rows = [(feature, percent, place) for feature in features for place, percent in enumerate(percents)]
     wanted = literal_frame(frame.sparkSession, rows, "feature string, percent int, place int")
-    return wanted.join(F.broadcast(per_feature), "feature", "left").selectExpr(
+    return wanted.join(F.broadcast(per_feature(frame, features, estimates)), "feature", "left").selectExpr(
         "feature", "percent", "estimates[place] AS quantile_value"
     )
 

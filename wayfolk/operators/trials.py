@@ -10,10 +10,10 @@ from wayfolk.functions.draws import random_key, uniform
 from wayfolk.functions.formulas import double, named, quotient, ratio, with_formulas
 from wayfolk.functions.money import total_dollars
 from wayfolk.operators import bootstrap_tasks
-from wayfolk.operators.joins import lookup
+from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import number_rows
-from wayfolk.operators.scaling import stack_features
-from wayfolk.operators.trips import IS_BOOKING, with_trip_price
+from wayfolk.operators.scaling import per_feature
+from wayfolk.operators.trips import IS_BOOKING, priced_sessions
 from wayfolk.sources.scratch import checkpoint
 
 # The task code travels with each job, so executors need not have this package installed.
@@ -56,8 +56,7 @@ def effects(outcomes: DataFrame) -> DataFrame:
         moments[f"{arm}_mean"] = f"avg({value})"
         # Equal values must give exactly 0, or rounding noise would pass for a huge effect.
         moments[f"{arm}_variance"] = f"var_samp({value}) * int(min({value}) < max({value}))"
-    stacked = stack_features(outcomes.where(f"arm IN {ARMS}"), OUTCOME_METRICS, keep=["cluster", "arm"])
-    arms = stacked.groupBy("cluster", F.col("feature").alias("metric")).agg(*named(moments))
+    arms = per_feature(outcomes.where(f"arm IN {ARMS}"), OUTCOME_METRICS, moments, by=["cluster"], name="metric")
 
     pooled_variance = quotient(
         "(control_users - 1) * control_variance + (treatment_users - 1) * treatment_variance",
@@ -99,20 +98,19 @@ def spend_intervals(outcomes: DataFrame, seed: int, resamples: int = RESAMPLES)
 def _activity(
     enrolments: DataFrame, labels: DataFrame, sessions: DataFrame, flights: DataFrame, hotels: DataFrame, period: str
 ) -> DataFrame:
-    visits = (
-        lookup(sessions, enrolments.select("user_id", "enrolled_on"), "user_id", spread_by="session_id")
-        .where(period)
-        .selectExpr("session_id", "user_id", f"if({IS_BOOKING}, trip_id, NULL) AS trip_id")
-        .distinct()
-    )
-    user_trips = visits.groupBy("user_id", "trip_id").agg(F.expr("count(*) AS visits"))
-    totals = {"visits": "sum(visits)", "booked": "count(trip_id)", "spent": "sum(trip_cents)"}
-    per_user = with_trip_price(user_trips, flights, hotels, sessions).groupBy("user_id").agg(*named(totals))
+    logged = sessions.select("session_id", "user_id", "trip_id", "session_start", "cancellation")
+    enrolled = one_per_key(enrolments.select("user_id", "enrolled_on"))
+    in_period = lookup(logged, enrolled, "user_id", spread_by="session_id").where(period)
+    visits = in_period.groupBy("user_id").agg(F.expr("count(DISTINCT session_id) AS visits"))
+
+    bookings = in_period.where(IS_BOOKING).select("session_id", "user_id", "trip_id")
+    trips = priced_sessions(bookings, flights, hotels, keys_from=sessions).drop("session_id").distinct()
+    spending = trips.groupBy("user_id").agg(*named({"booked": "count(*)", "spent": "sum(trip_cents)"}))
     outcomes = {
         "session_count": "coalesce(visits, 0)",
         "trips": "coalesce(booked, 0)",
         "conversion_rate": ratio("booked", "visits"),
         "usd_spent": total_dollars("spent"),
     }
-    participants = enrolments.join(labels, "user_id").join(per_user, "user_id", "left")
+    participants = enrolments.join(labels, "user_id").join(visits, "user_id", "left").join(spending, "user_id", "left")
     return participants.select("user_id", "cluster", "arm", *named(outcomes))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wayfolk.functions.formulas import named
 from wayfolk.operators.joins import lookup
-from wayfolk.operators.scaling import Scaler, stack_features, z_score_name
+from wayfolk.operators.scaling import Scaler, per_feature, z_score_name
 from wayfolk.operators.tribes import TRIBES, Tribe, with_tribe
 from wayfolk.sources.literals import literal_frame
 from wayfolk.sources.scratch import materialize
@@ -57,7 +57,7 @@ def extra_metrics(members: DataFrame) -> DataFrame:
 def feature_means(members: DataFrame, scaler: Scaler) -> DataFrame:
     """The count and mean of the non-null z-scores per cluster and feature."""
     statistics = {"value_count": "count(value)", "mean_zscore": "avg(value)"}
-    return _stacked_z_scores(members, scaler).groupBy("cluster", "feature").agg(*named(statistics))
+    return per_feature(_z_scores(members, scaler), scaler.features, statistics, by=["cluster"])
 
 
 def heatmap(members: DataFrame, scaler: Scaler, tribes: Mapping[int, Tribe] = TRIBES) -> DataFrame:
@@ -66,7 +66,7 @@ def heatmap(members: DataFrame, scaler: Scaler, tribes: Mapping[int, Tribe] = TR
         re.sub(r"\W+", "_", tribe.name.lower()): f"avg(value) FILTER (WHERE cluster = {cluster})"
         for cluster, tribe in tribes.items()
     }
-    cells = _stacked_z_scores(members, scaler).groupBy(F.col("feature").alias("name")).agg(*named(means))
+    cells = per_feature(_z_scores(members, scaler), scaler.features, means, name="name")
     names = [(feature, z_score_name(feature)) for feature in scaler.features]
     rows = literal_frame(members.sparkSession, names, "name string, feature string")
     return rows.join(F.broadcast(cells), "name", "left").drop("name")
@@ -82,6 +82,5 @@ def demographics(members: DataFrame) -> DataFrame:
     return sized.selectExpr(*counts.columns, "members / size AS share")
 
 
-def _stacked_z_scores(members: DataFrame, scaler: Scaler) -> DataFrame:
-    z_scores = members.selectExpr("cluster", *(f"{scaler.z_score(name)} AS {name}" for name in scaler.features))
-    return stack_features(z_scores, scaler.features, keep=["cluster"])
+def _z_scores(members: DataFrame, scaler: Scaler) -> DataFrame:
+    return members.selectExpr("cluster", *(f"{scaler.z_score(name)} AS {name}" for name in scaler.features))

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from wayfolk.functions.dates import day, seconds_between
 from wayfolk.functions.formulas import named
 from wayfolk.functions.money import dollars, hundredths, total_dollars
-from wayfolk.operators.activity import is_eligible, is_recent
-from wayfolk.operators.joins import lookup
+from wayfolk.operators.activity import active_users
+from wayfolk.operators.joins import fits_broadcast, lookup, one_per_key
 from wayfolk.settings import Settings
+from wayfolk.sources.schemas import DESTINATION
 
+HAS_TRIP = "(trip_id IS NOT NULL)"
 # A missing cancellation flag means that nothing was cancelled.
 IS_CANCELLING = "(cancellation IS TRUE)"
 IS_BOOKING = "(trip_id IS NOT NULL AND cancellation IS NOT TRUE)"
@@ -19,16 +21,46 @@ HOTEL_COST = f"({hundredths('hotel_per_room_usd')} * rooms)"
 TRIP_PRICE = f"(coalesce({FARE}, 0D) + coalesce({HOTEL_COST}, 0D))"
 
 
+def flight_facts(flights: DataFrame) -> DataFrame:
+    """The columns of the flights that metrics use."""
+    return flights.select("trip_id", "base_fare_usd", "checked_bags", *DESTINATION)
+
+
+def fares(flights: DataFrame) -> DataFrame:
+    """The column of the flights that a price uses."""
+    return flights.select("trip_id", "base_fare_usd")
+
+
+def hotel_facts(hotels: DataFrame) -> DataFrame:
+    """The columns of the hotel stays that metrics use."""
+    return hotels.select("trip_id", "hotel_per_room_usd", "rooms")
+
+
+def trip_sessions(sessions: DataFrame, *tables: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """The sessions that name a trip, each beside that trip's row in ``tables`` (flights, hotels or both), if any."""
+    travelling = sessions.where(HAS_TRIP)
+    probed = travelling if keys_from is None else keys_from.where(HAS_TRIP)
+    details = [one_per_key(table) for table in tables]
+    return lookup(travelling, details, "trip_id", "left", spread_by="session_id", keys_from=probed)
+
+
 def with_trip_details(sessions: DataFrame, *tables: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Put each session beside its trip's row in ``tables`` (flights, hotels or both), if there is one."""
-    return lookup(sessions, tables, "trip_id", "left", spread_by="session_id", keys_from=keys_from)
+    """All sessions beside their trips' rows. Browsing sessions, the majority, pass by the join's shuffle."""
+    if all(fits_broadcast(table) for table in tables):
+        return lookup(sessions, tables, "trip_id", "left", spread_by="session_id")
+    browsing = sessions.where("trip_id IS NULL")
+    return trip_sessions(sessions, *tables, keys_from=keys_from).unionByName(browsing, allowMissingColumns=True)
 
 
-def with_trip_price(user_trips: DataFrame, flights: DataFrame, hotels: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the undiscounted ``trip_cents`` to rows that were condensed from ``sessions``; 0 without a trip."""
-    prices = [flights.select("trip_id", "base_fare_usd"), hotels.select("trip_id", "hotel_per_room_usd", "rooms")]
-    priced = lookup(user_trips, prices, "trip_id", "left", spread_by="user_id", keys_from=sessions)
-    return priced.selectExpr(*user_trips.columns, f"{TRIP_PRICE} AS trip_cents")
+def priced_sessions(
+    sessions: DataFrame, flights: DataFrame, hotels: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The sessions that name a trip, with its undiscounted ``trip_cents``.
+
+    Unless a trip is hot, they come partitioned by trip, so grouping them by trip takes no further shuffle.
+    """
+    priced = trip_sessions(sessions, fares(flights), hotel_facts(hotels), keys_from=keys_from)
+    return priced.selectExpr(*sessions.columns, f"{TRIP_PRICE} AS trip_cents")
 
 
 def trip_ledger(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -39,10 +71,10 @@ def trip_ledger(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> D
         "cancelled_at": f"min(session_start) FILTER (WHERE {IS_CANCELLING})",
         "cancelled": f"bool_or({IS_CANCELLING})",
     }
-    trips = sessions.where("trip_id IS NOT NULL").groupBy("trip_id").agg(*named(history))
+    trips = sessions.where(HAS_TRIP).groupBy("trip_id").agg(*named(history))
     return (
-        trips.join(flights, "trip_id", "left")
-        .join(hotels, "trip_id", "left")
+        trips.join(one_per_key(fares(flights)), "trip_id", "left")
+        .join(one_per_key(hotel_facts(hotels)), "trip_id", "left")
         .selectExpr("trip_id", *history, f"{dollars(FARE)} AS flight_usd", f"{dollars(HOTEL_COST)} AS hotel_usd")
     )
 
@@ -51,26 +83,24 @@ def net_spend(
     users: DataFrame, sessions: DataFrame, flights: DataFrame, hotels: DataFrame, settings: Settings
 ) -> DataFrame:
     """Each active user's spending counted per session row, per trip, and split by cancellation."""
-    mentions = {
-        "session_rows": "count(*)",
-        "recent_sessions": f"count_if({is_recent(settings)})",
-        "cancelled": f"bool_or({IS_CANCELLING})",
-    }
-    amounts = {
-        "reported_usd": total_dollars("sum(trip_cents * session_rows)"),
-        "booked_usd": total_dollars("sum(trip_cents)"),
-        "cancelled_usd": total_dollars("sum(trip_cents) FILTER (WHERE cancelled)"),
-        "net_usd": total_dollars("sum(trip_cents) FILTER (WHERE NOT cancelled)"),
+    per_trip = {"logged": "sum(trip_cents)", "price": "max(trip_cents)", "called_off": f"bool_or({IS_CANCELLING})"}
+    cents = {
+        "reported": "sum(logged)",
+        "booked": "sum(price)",
+        "cancelled": "sum(price) FILTER (WHERE called_off)",
+        "net": "sum(price) FILTER (WHERE NOT called_off)",
     }
-    user_trips = sessions.groupBy("user_id", "trip_id").agg(*named(mentions))
-    return (
-        with_trip_price(user_trips, flights, hotels, sessions)
-        .groupBy("user_id")
-        .agg(*named(amounts | {"recent_sessions": "sum(recent_sessions)"}))
-        .where(is_eligible(settings))
-        .join(users, "user_id", "left_semi")
-        .select("user_id", *amounts)
-    )
+    visits = sessions.select("session_id", "user_id", "trip_id", "cancellation")
+    user_trips = priced_sessions(visits, flights, hotels).groupBy("user_id", "trip_id").agg(*named(per_trip))
+    spending = user_trips.groupBy("user_id").agg(*named(cents))
+    everyone = active_users(users, sessions, settings).join(spending, "user_id", "left")
+    return everyone.select("user_id", *named({f"{name}_usd": total_dollars(name) for name in cents}))
+
+
+def cancelled_trips(sessions: DataFrame) -> DataFrame:
+    """Each user's cancelled trips, once each."""
+    cancelling = sessions.where(f"{IS_CANCELLING} AND {HAS_TRIP} AND user_id IS NOT NULL")
+    return cancelling.select("user_id", "trip_id").distinct()
 
 
 def cancellation_pairs(bookings_in: DataFrame, cancellations_in: DataFrame, within_days: int) -> DataFrame:

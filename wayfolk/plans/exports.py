@@ -12,6 +12,7 @@ from wayfolk.plans.stages import Stages
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.literals import literal_frame
+from wayfolk.sources.scratch import checkpoint
 from wayfolk.sources.tables import Table
 
 PAGE_SIZE = 25_000
@@ -85,7 +86,7 @@ def raw_logs_to_perks(
     on file. The labels have no other influence.
     """
     stages = Stages(spark, data_dir, output_dir, settings)
-    segmented = stages.segmented_users.selectExpr("user_id", "cluster AS segment")
+    segmented = checkpoint(stages.segmented_users.selectExpr("user_id", "cluster AS segment"))
     pairs = match_by_labels(segmented, stages.tables.tribe_labels, settings.clusters, list(tribes))
     matching = literal_frame(spark, sorted(pairs.items()), "segment int, cluster int")
     stages.outputs.report("segment_tribes", with_tribe(matching, tribes))

@@ -4,46 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.operators import features, profiles
 from wayfolk.operators.correlation import HIGH_CORRELATION, Correlations
-from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES
+from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES, features_and_scaler
 from wayfolk.operators.scaling import Scaler
 from wayfolk.plans.stages import Z_SCORE_SCHEMA
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 
 
-def load_features(tables: Warehouse, settings: Settings, *more_columns: str) -> DataFrame:
-    """The features of the warehouse's active users."""
-    return features.feature_table(tables.users, tables.sessions, tables.flights, tables.hotels, settings, *more_columns)
-
-
-def load_features_and_scaler(tables: Warehouse, settings: Settings) -> tuple[DataFrame, Scaler]:
-    """The features, and the scaler fitted on them."""
-    users = load_features(tables, settings)
-    return users, Scaler.fit(users, FEATURES)
-
-
 def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assemble the 17 unscaled features of every active user. Only age can be null."""
-    return load_features(Warehouse(spark, data_dir), settings)
+    return features.feature_table(Warehouse(spark, data_dir), settings)
 
 
 def feature_scaler_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and store the features' scaling parameters, so that later users can be scaled alike."""
-    _, scaler = load_features_and_scaler(Warehouse(spark, data_dir), settings)
+    _, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
     return Outputs(spark, output_dir).table("feature_scaler").replace(scaler.to_frame(spark))
 
 
 def features_minmax(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Scale each feature to the range 0 to 1."""
-    users, scaler = load_features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
     return scaler.with_min_max(users).drop(*FEATURES)
 
 
 def features_zscore(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Standardise each feature, so that all weigh alike in clustering."""
-    users, scaler = load_features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
     return scaler.with_z_scores(users).drop(*FEATURES)
 
 

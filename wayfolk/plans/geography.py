@@ -6,6 +6,7 @@ from wayfolk.operators import distances, extract, geofences, metrics
 from wayfolk.operators.scaling import Scaler
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Warehouse
+from wayfolk.sources.schemas import DESTINATION, HOME
 from wayfolk.sources.scratch import checkpoint
 
 
@@ -18,15 +19,14 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_distances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every session of the active users the distance of its flight, null if it has none."""
     tables = Warehouse(spark, data_dir)
-    wide = extract.wide_sessions(tables.users, tables.sessions, tables.flights, settings=settings)
+    homes, destinations = tables.users.select("user_id", *HOME), tables.flights.select("trip_id", *DESTINATION)
+    wide = extract.wide_sessions(homes, tables.sessions, destinations, settings=settings)
     return distances.with_flight_distance(wide).select("user_id", "session_id", "trip_id", "distance_km")
 
 
 def user_ads_per_km(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure each active user's flight discount dollars per kilometre, also scaled over all of them."""
-    tables = Warehouse(spark, data_dir)
-    rows = distances.with_trips_and_distance(tables.sessions, tables.users, tables.flights)
-    measured = metrics.measure(tables.users, rows, metrics.FLIGHT_SAVINGS, settings)
+    measured = metrics.measure(Warehouse(spark, data_dir), metrics.FLIGHT_SAVINGS, settings)
     savings = checkpoint(measured.select("user_id", *metrics.FLIGHT_SAVINGS.derived))
     return Scaler.fit(savings, ["ads_per_km"]).with_min_max(savings)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
 from wayfolk.functions.dates import midnight
-from wayfolk.operators import activity, metrics, perk_offers, perk_sheet, redemption, trips
+from wayfolk.operators import activity, metrics, perk_offers, perk_sheet, redemption
+from wayfolk.operators.features import features_and_scaler
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.redemption import RedemptionModel
-from wayfolk.plans.features import load_features_and_scaler
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.scratch import materialize
@@ -123,7 +123,7 @@ def perk_redemption_model(
     A report compares the model on those later grants with the plain rate per perk and tribe.
     """
     tables = Warehouse(spark, data_dir)
-    features, scaler = load_features_and_scaler(tables, settings)
+    features, scaler = features_and_scaler(tables, settings)
     users = redemption.describe_users(features, scaler, tables.tribe_labels)
     examples = redemption.examples(tables.perk_grants, users, redemption.describe_perks(tables.perks))
     earlier, later = redemption.split_by_time(examples, first_test_day)
@@ -141,7 +141,7 @@ def perk_recommendations(
     Only valid perks that are on offer today are recommended.
     """
     tables = Warehouse(spark, data_dir)
-    features, scaler = load_features_and_scaler(tables, settings)
+    features, scaler = features_and_scaler(tables, settings)
     users = redemption.describe_users(features, scaler, tables.tribe_labels)
     history = redemption.examples(tables.perk_grants, users, redemption.describe_perks(tables.perks))
     model = RedemptionModel.fit(history, scaler)
@@ -155,6 +155,5 @@ def _assigned(tables: Warehouse, perks: DataFrame, settings: Settings) -> DataFr
 
 
 def _spenders(tables: Warehouse, settings: Settings) -> DataFrame:
-    rows = trips.with_trip_details(tables.sessions, tables.flights, tables.hotels)
-    measured = metrics.measure(tables.users, rows, metrics.SPENDING, settings)
+    measured = metrics.measure(tables, metrics.SPENDING, settings)
     return measured.select("user_id", "total_usd_spent").join(tables.tribe_labels, "user_id")

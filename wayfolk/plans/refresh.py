@@ -9,7 +9,6 @@ from wayfolk.operators import metrics, profiles
 from wayfolk.operators.incremental import RunningTotals
 from wayfolk.operators.profiles import HOTEL_HUNTER
 from wayfolk.operators.scaling import Scaler
-from wayfolk.operators.trips import with_trip_details
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 
@@ -33,8 +32,7 @@ class StoredProfile:
         """Upsert a batch of sessions. Numbers must rise; a batch that is already applied changes nothing."""
         if self.table.holds(number):
             return
-        detailed = with_trip_details(sessions, self._tables.flights, self._tables.hotels)
-        changed = self._totals.add(sessions, detailed, number)
+        changed = self._totals.add(self._tables.replacing(sessions=sessions), number)
         savings = self._savings(number)
         if earlier := self.table.versions(before=number):
             # A new least or greatest saving moves the index of users who had no session in this batch.

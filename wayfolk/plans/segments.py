@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from wayfolk.operators import classifier, perk_offers, perk_sheet, points, segment_naming, segments
 from wayfolk.operators.correlation import Correlations
-from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES
+from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES, features_and_scaler
 from wayfolk.operators.kmeans import best_of
 from wayfolk.operators.segments import SegmentModel
-from wayfolk.plans.features import load_features_and_scaler
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 
@@ -17,7 +16,7 @@ def elbow_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, most_clusters: int = 14
 ) -> DataFrame:
     """Compare k-means inertia for one cluster up to ``most_clusters``, to choose the number of segments."""
-    users, scaler = load_features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
     return segments.elbow(users, scaler, settings, most_clusters)
 
 
@@ -25,7 +24,7 @@ def kmeans_restarts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the centres and inertia of every k-means start, and store the best start as a model."""
-    users, scaler = load_features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
     results = segments.fit_starts(users, scaler, settings)
     Outputs(spark, output_dir).table("segment_model").replace(SegmentModel.of(scaler, best_of(results)).to_frame(spark))
     return segments.describe_starts(spark, results)
@@ -34,7 +33,7 @@ def kmeans_restarts(
 def kmeans_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refit the segments starting from the tribes on file, so that tribe numbers keep their meaning."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = load_features_and_scaler(tables, settings)
+    users, scaler = features_and_scaler(tables, settings)
     return segments.warm_start(users, scaler, tables.tribe_labels).select("user_id", "cluster", "squared_distance")
 
 
@@ -45,7 +44,7 @@ def tribe_migration(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def kmeans_pruned_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Segment the users without the redundant features, so that no behaviour counts double."""
-    users, scaler = load_features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
     redundant = Correlations.fit(users, BEHAVIOUR_FEATURES).redundant()
     kept = [feature for feature in FEATURES if feature not in redundant]
     segmented = segments.segment(users, scaler.only(kept), settings)
@@ -57,7 +56,7 @@ def nearest_tribe_scoring(
 ) -> DataFrame:
     """Store the centres of the tribes on file as a model, load it, and place every active user with it."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = load_features_and_scaler(tables, settings)
+    users, scaler = features_and_scaler(tables, settings)
     stored = Outputs(spark, output_dir).table("tribe_model")
     stored.replace(SegmentModel.from_labels(users, scaler, tables.tribe_labels).to_frame(spark))
     placed = SegmentModel.from_frame(stored.read()).place(users, "nearest_cluster")
@@ -69,7 +68,7 @@ def nearest_tribe_scoring(
 def tribe_silhouette(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how well each tribe on file is separated from the others, from -1 (not at all) to 1."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = load_features_and_scaler(tables, settings)
+    users, scaler = features_and_scaler(tables, settings)
     members = points.with_point(users, scaler).join(tables.tribe_labels, "user_id")
     return points.silhouettes(members, points.axes(scaler))
 
@@ -79,7 +78,7 @@ def tribe_classifier(
 ) -> DataFrame:
     """Learn the tribes on file from behaviour, predict one for every active user, and report the accuracy."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = load_features_and_scaler(tables, settings)
+    users, scaler = features_and_scaler(tables, settings)
     predictions = classifier.classify(users, scaler, tables.tribe_labels, settings.seed)
     Outputs(spark, output_dir).report("tribe_classifier_accuracy", classifier.accuracy(predictions))
     return predictions
@@ -92,6 +91,6 @@ def segment_perk_matching(spark: SparkSession, data_dir: str, settings: Settings
     perks that are on offer today.
     """
     tables = Warehouse(spark, data_dir)
-    users, scaler = load_features_and_scaler(tables, settings)
+    users, scaler = features_and_scaler(tables, settings)
     perks = perk_offers.on_offer(perk_sheet.valid_perks(perk_sheet.check_perks(tables.perks)), settings.as_of)
     return segment_naming.name_segments(best_of(segments.fit_starts(users, scaler, settings)), FEATURES, perks)

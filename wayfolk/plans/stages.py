@@ -85,11 +85,11 @@ class Stages:
         return table.replace(output, tag)
 
     def _build_profile(self) -> DataFrame:
-        users, sessions, flights, hotels = map(self.tables.read, BOOKING_LOGS)
+        trip_tables = {"flights": self.tables.flights, "hotels": self.tables.hotels}
         _, profile = side_by_side(
             self.spark,
-            lambda: quality.require_unique({"flights": flights, "hotels": hotels}, "trip_id"),
-            lambda: profiles.user_profile(users, sessions, flights, hotels, self.settings),
+            lambda: quality.require_unique(trip_tables, "trip_id"),
+            lambda: profiles.user_profile(self.tables, self.settings),
         )
         return profile.orderBy("user_id")
 

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
-from wayfolk.operators import activity, features, metrics, profiles, tribe_reports, trips
+from wayfolk.operators import activity, features, metrics, profiles, tribe_reports
+from wayfolk.operators.features import feature_table, features_and_scaler
 from wayfolk.operators.tribes import LABEL_RULES, TRIBES, LabelRule, Tribe, auto_labels, with_tribe
-from wayfolk.plans.features import load_features, load_features_and_scaler
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.scratch import checkpoint
@@ -38,7 +38,7 @@ def tribe_report_pack(
     The reports cover preferences, behaviour, spending, discounts, size and age, and engagement.
     """
     tables, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    profile = profiles.user_profile(tables.users, tables.sessions, tables.flights, tables.hotels, settings)
+    profile = profiles.user_profile(tables, settings)
     members = features.with_age(profile, settings).join(tables.tribe_labels, "user_id")
     handed_off = outputs.csv("tribe_members", MEMBER_SCHEMA).replace(members)
     figures = checkpoint(tribe_reports.report_figures(handed_off, tribes).orderBy("cluster"))
@@ -53,7 +53,7 @@ def tribe_report_pack(
 def tribe_feature_means(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile each tribe by the mean z-score of every feature."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = load_features_and_scaler(tables, settings)
+    users, scaler = features_and_scaler(tables, settings)
     return tribe_reports.feature_means(users.join(tables.tribe_labels, "user_id"), scaler)
 
 
@@ -62,7 +62,7 @@ def tribe_heatmap_table(
 ) -> DataFrame:
     """Lay out the tribes' mean z-scores as features by named tribes, ready for a heat map."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = load_features_and_scaler(tables, settings)
+    users, scaler = features_and_scaler(tables, settings)
     return tribe_reports.heatmap(users.join(tables.tribe_labels, "user_id"), scaler, tribes)
 
 
@@ -71,8 +71,7 @@ def tribe_auto_labels(
 ) -> DataFrame:
     """Label each tribe by adjustable threshold rules on its members' mean scaled metrics."""
     tables = Warehouse(spark, data_dir)
-    rows = trips.with_trip_details(tables.sessions, tables.flights, tables.hotels)
-    measured = metrics.measure(tables.users, rows, metrics.PROFILE, settings)
+    measured = metrics.measure(tables, metrics.PROFILE, settings)
     tested = features.with_age_and_recency(measured, settings).select("user_id", *{rule.metric: None for rule in rules})
     return auto_labels(checkpoint(tested), tables.tribe_labels, rules)
 
@@ -81,7 +80,7 @@ def tribe_extra_metrics(spark: SparkSession, data_dir: str, settings: Settings =
     """Report per tribe the luggage, bargain hunting, recency and activity that the six reports leave out."""
     tables = Warehouse(spark, data_dir)
     more = [metric for metric in tribe_reports.EXTRA_METRICS if metric not in features.FEATURES]
-    return tribe_reports.extra_metrics(load_features(tables, settings, *more).join(tables.tribe_labels, "user_id"))
+    return tribe_reports.extra_metrics(feature_table(tables, settings, *more).join(tables.tribe_labels, "user_id"))
 
 
 def tribe_demographics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

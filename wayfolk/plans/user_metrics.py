@@ -14,8 +14,7 @@ from wayfolk.sources import Warehouse
 
 def user_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Condense the booking logs into one row of demographics and metrics per active user."""
-    tables = Warehouse(spark, data_dir)
-    return profiles.user_profile(tables.users, tables.sessions, tables.flights, tables.hotels, settings)
+    return profiles.user_profile(Warehouse(spark, data_dir), settings)
 
 
 def eligible_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,20 +33,21 @@ def activity_threshold_sweep(
 def wide_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put each session of an active user beside its flight and hotel, without losing or multiplying rows."""
     tables = Warehouse(spark, data_dir)
-    flights = tables.flights.selectExpr("*", "true AS flight_found")
-    hotels = tables.hotels.selectExpr("*", "true AS hotel_found")
-    wide = extract.wide_sessions(tables.users, tables.sessions, flights, hotels, settings=settings).selectExpr(
+    users = tables.users.select("user_id", "home_country")
+    flights = tables.flights.selectExpr("trip_id", "true AS flown", "destination", "checked_bags", "base_fare_usd")
+    hotels = tables.hotels.selectExpr("trip_id", "true AS lodged", "hotel_name", "rooms", "hotel_per_room_usd")
+    wide = extract.wide_sessions(users, tables.sessions, flights, hotels, settings=settings).selectExpr(
         "user_id",
         "session_id",
         "trip_id",
         "session_start",
         "cancellation",
         "home_country",
-        "flight_found IS TRUE AS has_flight",
+        "flown IS TRUE AS has_flight",
         "destination",
         "checked_bags",
         "base_fare_usd",
-        "hotel_found IS TRUE AS has_hotel",
+        "lodged IS TRUE AS has_hotel",
         "hotel_name",
         "rooms",
         "hotel_per_room_usd",
@@ -57,49 +57,41 @@ def wide_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def user_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each active user's sessions, trips and clicks."""
-    tables = Warehouse(spark, data_dir)
-    measured = metrics.measure(tables.users, tables.sessions, metrics.VOLUME, settings)
+    measured = metrics.measure(Warehouse(spark, data_dir), metrics.VOLUME, settings)
     return measured.select("user_id", "total_sessions", "total_trips", "total_clicks", "average_clicks")
 
 
 def user_bookings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count what each active user books and cancels, and how many bags they check."""
-    tables = Warehouse(spark, data_dir)
-    counts = metrics.BOOKINGS | metrics.CANCELLATIONS
-    rows = trips.with_trip_details(tables.sessions, tables.flights)
-    measured = metrics.measure(tables.users, rows, counts | metrics.LUGGAGE, settings)
-    return measured.select("user_id", *counts.totals, "average_checked_bags")
+    wanted = metrics.BOOKINGS | metrics.CANCELLATIONS | metrics.LUGGAGE
+    measured = metrics.measure(Warehouse(spark, data_dir), wanted, settings)
+    return measured.select("user_id", *metrics.BOOKINGS.totals, "total_cancellations", "average_checked_bags")
 
 
 def user_discounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how often and how deeply each active user is offered discounts."""
-    tables = Warehouse(spark, data_dir)
-    measured = metrics.measure(tables.users, tables.sessions, metrics.DISCOUNTS, settings)
+    measured = metrics.measure(Warehouse(spark, data_dir), metrics.DISCOUNTS, settings)
     return measured.select("user_id", *metrics.DISCOUNTS.derived)
 
 
 def user_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each active user's hotel and flight spending, and average the dollars they save on hotels."""
-    tables = Warehouse(spark, data_dir)
-    rows = trips.with_trip_details(tables.sessions, tables.flights, tables.hotels)
     wanted = metrics.SPENDING | metrics.PACKAGE_SPENDING | metrics.HOTEL_SAVINGS
-    return metrics.measure(tables.users, rows, wanted, settings).select(
+    return metrics.measure(Warehouse(spark, data_dir), wanted, settings).select(
         "user_id", "ads_hotel", "total_hotel_usd_spent", "total_flight_usd_spent", "total_usd_spent_both"
     )
 
 
 def user_behaviour(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive each active user's conversion, cancellation, preference, engagement and discount ratios."""
-    tables = Warehouse(spark, data_dir)
-    measured = metrics.measure(tables.users, tables.sessions, metrics.BEHAVIOUR, settings)
+    measured = metrics.measure(Warehouse(spark, data_dir), metrics.BEHAVIOUR, settings)
     return measured.select("user_id", *metrics.RATIOS.derived)
 
 
 def user_hotel_hunter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Scale hotel savings over all active users and derive each one's index of hotel bargain hunting."""
-    tables, index = Warehouse(spark, data_dir), profiles.HOTEL_HUNTER
-    rows = trips.with_trip_details(tables.sessions, tables.hotels)
-    measured = metrics.measure(tables.users, rows, metrics.DISCOUNTS | metrics.HOTEL_SAVINGS, settings)
+    index = profiles.HOTEL_HUNTER
+    measured = metrics.measure(Warehouse(spark, data_dir), metrics.DISCOUNTS | metrics.HOTEL_SAVINGS, settings)
     indexed = profiles.index_hunters(measured.select("user_id", index.savings, index.share, index.depth), index)
     return indexed.select("user_id", index.savings, index.scaled_savings, index.name)
 
@@ -118,8 +110,7 @@ def trip_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_age_recency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each active user's age and the days since their last session."""
-    tables = Warehouse(spark, data_dir)
-    measured = metrics.measure(tables.users, tables.sessions, metrics.RECENCY, settings)
+    measured = metrics.measure(Warehouse(spark, data_dir), metrics.RECENCY, settings)
     aged = features.with_age_and_recency(measured, settings)
     return aged.select("user_id", "age", "latest_session", "days_since_last_session")
 

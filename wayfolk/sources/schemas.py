@@ -121,6 +121,11 @@ TABLES: Mapping[str, Schema] = {
 
 BOOKING_LOGS = ("users", "sessions", "flights", "hotels")
 
+# The latitude and longitude columns of users, flights and partner sites.
+HOME = ("home_airport_lat", "home_airport_lon")
+DESTINATION = ("destination_airport_lat", "destination_airport_lon")
+SITE = ("site_lat", "site_lon")
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""

@@ -1,5 +1,7 @@
 """The folder of Parquet tables that the jobs start from."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.sources.schemas import TABLES, ddl
@@ -11,6 +13,15 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
+class BookingLogs(Protocol):
+    """The four tables that users are measured from: a ``Warehouse``, or any object with these attributes."""
+
+    users: DataFrame
+    sessions: DataFrame
+    flights: DataFrame
+    hotels: DataFrame
+
+
 def _declared(name: str) -> property:
     return property(lambda warehouse: warehouse.read(name), doc=f"The {name} table.")
 
@@ -45,6 +56,12 @@ class Warehouse:
             self._opened[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
         return self._opened[name]
 
+    def replacing(self, **tables: DataFrame) -> "Warehouse":
+        """This warehouse with other rows for some tables, such as one batch in place of all sessions."""
+        other = Warehouse(self.spark, self.folder)
+        other._opened = self._opened | tables
+        return other
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files, in batches of bounded size."""
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.functions.dates import day
 from wayfolk.functions.formulas import with_formulas
-from wayfolk.operators import activity, metrics, perk_offers, trips
-from wayfolk.operators.distances import with_trips_and_distance
+from wayfolk.operators import activity, metrics, perk_offers
 from wayfolk.operators.incremental import RunningTotals, accumulate
 from wayfolk.operators.live_segments import LiveSegments
 from wayfolk.plans.refresh import HISTORY_END
@@ -52,19 +51,15 @@ def stream_user_totals(
 ) -> DataFrame:
     """Maintain every user's running session, trip, cancellation, click and spending totals."""
     outputs = Outputs(spark, output_dir).within("running_totals")
-    totals = RunningTotals(outputs, metrics.VOLUME | metrics.SPENDING | metrics.RECENCY, DEFAULTS)
+    wanted = metrics.VOLUME | metrics.CANCELLATIONS | metrics.SPENDING | metrics.RECENCY
+    totals = RunningTotals(outputs, wanted, DEFAULTS)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        tables = Warehouse(spark, data_dir)
-        totals.add(batch, trips.with_trip_details(batch, tables.flights, tables.hotels), number)
+        totals.add(Warehouse(spark, data_dir).replacing(sessions=batch), number)
 
-    arriving = (
-        Warehouse(spark, data_dir)
-        .stream("sessions", pace.files_per_batch)
-        .select("session_id", "user_id", "trip_id", "session_start", "session_end", "page_clicks", "cancellation")
-    )
+    arriving = Warehouse(spark, data_dir).stream("sessions", pace.files_per_batch)
     stored = follow(arriving, store_batch, totals.table, outputs, pace)
-    return with_formulas(stored, metrics.SPENDING.derived).select(
+    return with_formulas(stored, wanted.derived).select(
         "user_id",
         "total_sessions",
         "total_trips",
@@ -118,9 +113,7 @@ def stream_segment_updates(
     segments = LiveSegments(outputs, settings)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        tables = Warehouse(spark, data_dir)
-        detailed = with_trips_and_distance(batch, tables.users, tables.flights, tables.hotels)
-        segments.add(batch, detailed, tables.users, number)
+        segments.add(Warehouse(spark, data_dir).replacing(sessions=batch), number)
 
     warehouse = Warehouse(spark, data_dir)
     store_batch(warehouse.sessions.where(f"load_date < {day(history_end)}"), 0)
