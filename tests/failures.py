@@ -12,14 +12,18 @@ class Crash(RuntimeError):
 
 
 @contextmanager
-def crash_at_write(doomed):
-    """Let the n-th write to a stored table, counting from 1, leave its files unmarked and raise."""
+def crash_at_write(doomed, table_name=""):
+    """Let the n-th write, counting from 1, leave about half its rows unmarked and raise.
+
+    With ``table_name``, only the writes to that table count.
+    """
     write, writes = Table._write, count(1)
 
-    def write_or_crash(table, frame, number, kind, *rest):
-        if next(writes) != doomed:
-            return write(table, frame, number, kind, *rest)
-        write(table, frame, number, kind, complete=False)
+    def write_or_crash(table, frame, number, kind, tag=""):
+        if not table.path.endswith(table_name) or next(writes) != doomed:
+            return write(table, frame, number, kind, tag)
+        writer = table._writer(frame.sample(0.5, 0)).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.save(table._new_folder(number, kind, tag))
         raise Crash(f"Crashed while writing {table.path}")
 
     with patch.object(Table, "_write", write_or_crash):

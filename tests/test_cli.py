@@ -13,7 +13,7 @@ from wayfolk.sources import Outputs
 
 @pytest.fixture
 def data(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, config: spark)
     return write_warehouse(tmp_path / "in", users=[{"user_id": 4321}], sessions=browsing(4321, 3))
 
 
@@ -41,6 +41,17 @@ def test_without_an_output_folder_rows_are_shown(data, capsys):
     assert "4321" in capsys.readouterr().out
 
 
+def test_sql_sees_the_tables_and_the_jobs_it_names(data, capsys):
+    statement = "SELECT count(*) * 1000 + max(total_sessions) FROM sessions JOIN user_volume USING (user_id)"
+    cli.main(["sql", statement, "--using", "user_volume", "--input", data, "--session-threshold", "2"])
+    assert "3003" in capsys.readouterr().out
+
+
+def test_spark_settings_may_hold_an_equals_sign():
+    options = cli.build_parser().parse_args(["trip_ledger", "--input", "in", "--conf", "a=-Db=c", "--conf", "d=e"])
+    assert dict(options.conf) == {"a": "-Db=c", "d": "e"}
+
+
 @pytest.mark.parametrize("wrong", [{"clusters": 0}, {"starts": 0}, {"session_threshold": -1}, {"seed": -1}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):

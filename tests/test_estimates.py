@@ -40,6 +40,17 @@ def test_monthly_summaries_can_be_combined_later(spark, data, tmp_path):
     assert_estimates(by_key(combined, "period"), by_key(duck(data, exact), "period"))
 
 
+def test_neither_order_nor_repeats_change_the_estimates(spark):
+    def estimated(sessions):
+        months = sketches.monthly_summaries(sessions)
+        summaries = months.unionByName(sketches.combine_months(months, "all"))
+        return rows(sketches.visitor_estimates(summaries).drop("session_rows"))
+
+    start = "make_timestamp_ntz(2023, if(id < 9000, 1, 2 + id % 6), 1, 0, 0, 0) AS session_start"
+    sessions = spark.range(12_000, numPartitions=1).selectExpr("id AS user_id", "string(id) AS trip_id", start)
+    assert estimated(sessions.union(sessions).repartition(13)) == estimated(sessions)
+
+
 def test_quantiles_are_values_of_the_right_rank(spark, data):
     features = duck(data, FEATURE_TABLE).to_pandas()
     quantiles = rows(estimates.approx_feature_quantiles(spark, data))

@@ -7,13 +7,14 @@ from datetime import date
 import pytest
 
 from tests.comparing import assert_same, configured, duck, rows, snapshot
+from tests.failures import Crash, crash_at_write
 from tests.warehouses import browsing, write_warehouse
 from wayfolk import Settings
 from wayfolk.operators.extract import EXTRACT_SCHEMA
 from wayfolk.operators.profiles import PROFILE_SCHEMA
 from wayfolk.operators.quality import RepeatedKey
 from wayfolk.plans import exports
-from wayfolk.plans.exports_sql import STAGED_RUN_RESTART
+from wayfolk.plans.exports_sql import STAGED_RUN
 from wayfolk.plans.stages import Stages
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -67,8 +68,8 @@ def test_a_trip_with_two_hotels_stops_the_profile(spark, tmp_path):
 
 @pytest.mark.parametrize("stop_in", ["user_profile", "session_extract", "enriched_profile", "z_scores"])
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, small_dir, tmp_path, stop_in):
-    with pytest.raises(exports.RehearsedStop):
-        exports.StoppingStages(spark, small_dir, str(tmp_path), Settings(), stop_in).z_scores.count()
+    with crash_at_write(1, stop_in), pytest.raises(Crash):
+        exports.staged_run(spark, small_dir, str(tmp_path))
     assert list(tmp_path.glob(f"{stop_in}/*/*.csv")) and not list(tmp_path.glob(f"{stop_in}/*/_SUCCESS"))
     stopped = snapshot(tmp_path)
 
@@ -77,7 +78,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, small_dir,
     assert finished.items() > stopped.items()
     assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == 4
 
-    assert_same(exports.staged_run_restart(spark, small_dir, str(tmp_path)), duck(small_dir, STAGED_RUN_RESTART))
+    assert_same(exports.staged_run(spark, small_dir, str(tmp_path)), duck(small_dir, STAGED_RUN))
     assert snapshot(tmp_path) == finished
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from tests.brute_force import lloyd, squared_distances
 from wayfolk.operators import kmeans
 from wayfolk.operators.kmeans import PointSet, best_of
-from wayfolk.operators.points import with_nearest
+from wayfolk.operators.points import with_distance_to_own, with_nearest
 
 AXES = ["x", "y", "z"]
 
@@ -76,6 +76,18 @@ def test_refitting_follows_lloyds_algorithm_exactly(spark):
     assert list(result.members) == list(np.bincount(labels, minlength=4))
 
 
+@pytest.mark.parametrize("count", [2, 300])
+def test_points_find_the_nearest_of_few_or_many_centres(spark, count):
+    points, centres = np.split(np.random.default_rng(5).normal(0, 1, (200 + count, 3)), [200])
+    placed = with_nearest(frame_of(spark, points), AXES, dict(enumerate(centres)))
+    moved = with_distance_to_own(placed, AXES, dict(enumerate(centres + 1)))
+    nearest = squared_distances(points, centres).argmin(axis=1)
+    for result, targets in ((placed, centres), (moved, centres + 1)):
+        found = result.toArrow().sort_by("user_id")
+        assert found["cluster"].to_pylist() == list(nearest)
+        np.testing.assert_allclose(found["squared_distance"], np.square(points - targets[nearest]).sum(axis=1))
+
+
 def test_a_tie_goes_to_the_lowest_cluster(spark):
     centres = {7: [1, 0, 0], -2: [-1, 0, 0], 3: [0, 5, 0]}
     placed = with_nearest(frame_of(spark, [[0, 0, 0], [0, 4, 0]]), AXES, centres).orderBy("user_id").collect()

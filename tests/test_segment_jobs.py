@@ -13,7 +13,9 @@ from wayfolk import Settings
 from wayfolk.jobs import JOBS
 from wayfolk.operators.features import FEATURES
 from wayfolk.operators.segments import SegmentModel
-from wayfolk.plans import exports, segments
+from wayfolk.operators.tribe_reports import REPORTS
+from wayfolk.operators.tribes import TRIBES
+from wayfolk.plans import exports, segments, tribes
 from wayfolk.plans.features_sql import FEATURE_PRUNING, FEATURES_ZSCORE
 from wayfolk.plans.segments_sql import NEAREST_TRIBE_SCORING
 from wayfolk.plans.stages import SEGMENTED_SCHEMA
@@ -90,6 +92,23 @@ def test_raw_logs_to_perks(spark, data, points, labels, tmp_path):
     assert written > {"user_profile", "session_extract", "enriched_profile", "segmented_users", "user_perks"}
 
 
+def test_the_reports_on_fresh_segments_describe_the_stored_segments(spark, awkward_dir, tmp_path):
+    figures = tribes.segment_report_pack(spark, awkward_dir, str(tmp_path)).toArrow().sort_by("cluster").to_pandas()
+    stored = per_user(Outputs(spark, str(tmp_path)).csv("segmented_users", SEGMENTED_SCHEMA).read()).groupby("cluster")
+    assert sorted(figures.tribe) == sorted(tribe.name for tribe in TRIBES.values())
+    assert figures.cluster_label.str.startswith("Cluster Type:").all()
+    for name, columns in REPORTS.items():
+        report = read_report(tmp_path / "segment_reports", name)
+        np.testing.assert_allclose(report[list(columns)], figures[list(columns)])
+    for column in figures.filter(regex="^(sum|mean)_"):
+        statistic, metric = column.split("_", 1)
+        np.testing.assert_allclose(figures[column], stored[metric].agg(statistic))
+
+    heat_map = read_report(tmp_path / "segment_reports", "heat_map").set_index("feature")
+    loyalists = stored.get_group(figures.set_index("tribe").cluster["Hotel Loyalists"])
+    np.testing.assert_allclose(heat_map.hotel_loyalists, loyalists[heat_map.index].mean(), atol=1e-9)
+
+
 def test_segmentation_without_redundant_features(spark, data, points):
     kept = [name for name, verdict in by_key(duck(data, FEATURE_PRUNING), "feature").items() if verdict["kept"]]
     result = per_user(segments.kmeans_pruned_features(spark, data))
@@ -124,6 +143,35 @@ def test_every_start_is_reported_and_the_best_is_stored(spark, data, points, tmp
     assert model.centres == {cluster: list(centre) for cluster, centre in zip(best.cluster, best.centre)}
 
 
+def test_the_elbow_is_found_at_the_number_of_kinds_of_user(spark, tmp_path):
+    flags = [(False, True), (True, False), (True, True)]
+    kinds = [{"trip_id": "trip", "flight_booked": flight, "hotel_booked": hotel} for flight, hotel in flags]
+    data = write_warehouse(
+        tmp_path,
+        users=[{"user_id": user_id} for user_id in range(12)],
+        sessions=[row for user_id in range(12) for row in browsing(user_id, **kinds[user_id % 3])],
+    )
+    scores = rows(segments.segment_count_scores(spark, data, most_clusters=5))
+    assert scores[:3] == [
+        (1, 0, None, 1, False),
+        pytest.approx((2, 0.5, 10, 1 / 3, False)),
+        pytest.approx((3, 1, None, 1 / 3, True)),
+    ]
+
+
+def test_stability_is_the_overlap_with_the_most_similar_cluster_of_each_other_start(spark, data, points):
+    starts, memberships = segments.kmeans_restarts(spark, data).toArrow().sort_by("cluster").to_pandas(), {}
+    for (start_no, is_best), start in starts.groupby(["start_no", "is_best"]):
+        nearest = squared_distances(points.to_numpy(), np.stack(start.centre)).argmin(axis=1)
+        memberships["best" if is_best else start_no] = [set(np.flatnonzero(nearest == n)) for n in start.cluster]
+
+    expected = []
+    for segment in memberships.pop("best"):
+        scores = [max(len(segment & other) / len(segment | other) for other in start) for start in memberships.values()]
+        expected.append((len(segment), np.mean(scores), min(scores), np.mean(np.array(scores) >= 0.75)))
+    np.testing.assert_allclose(rows(segments.segment_stability(spark, data).drop("segment")), sorted(expected))
+
+
 def test_warm_start_and_migration_match_lloyds_algorithm(spark, data, points, labels):
     start = points.groupby(labels).mean()
     places, centres = lloyd(points.to_numpy(), start.to_numpy())

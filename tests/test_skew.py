@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import NO_BROADCASTS, assert_same, configured, rows
-from wayfolk.operators.joins import fits_broadcast, lookup, one_per_key
+from wayfolk import sizing
+from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import latest_per_key, number_rows, number_rows_within, sort_evenly
 from wayfolk.operators.trips import with_trip_details
+from wayfolk.sizing import fits_broadcast
 from wayfolk.sources.scratch import checkpoint
 
 ROWS = 24_000
@@ -80,12 +82,15 @@ def test_only_details_under_the_limit_are_broadcast(spark, details):
 
 
 @pytest.mark.parametrize(
-    ("limit", "join"), [("1m", "BroadcastHashJoin"), ("100k", "ShuffledHashJoin"), ("10k", "SortMergeJoin")]
+    ("limit", "heap_share", "join"),
+    [("1MB", 0.01, "BroadcastHashJoin"), ("10k", 0.01, "ShuffledHashJoin"), ("10k", 1e-6, "SortMergeJoin")],
 )
-def test_details_are_hashed_only_while_a_tasks_share_is_under_the_limit(spark, facts, capsys, limit, join):
+def test_details_are_hashed_only_while_the_tasks_can_hold_them(
+    spark, facts, capsys, monkeypatch, limit, heap_share, join
+):
+    monkeypatch.setattr(sizing, "HEAP_SHARE_ON_DISK", heap_share)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        unique = spark.range(ROWS).toDF("key")
-        joined = lookup(facts, one_per_key(unique), "key", "left", spread_by="id")
+        joined = lookup(facts, one_per_key(spark.range(ROWS).toDF("key")), "key", "left", spread_by="id")
         joined.explain()
         assert join in capsys.readouterr().out
         assert_same(joined, facts)

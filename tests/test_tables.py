@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import rows
+from tests.failures import Crash, crash_at_write
 from wayfolk.sources import Outputs
 from wayfolk.sources.literals import literal_frame
 from wayfolk.sources.scratch import checkpoint, materialize, shared_folder
@@ -29,7 +30,8 @@ def test_a_failed_write_leaves_the_earlier_table(outputs, pairs):
     table.replace(pairs((1, "first")))
     with pytest.raises(Exception, match="disk full"):
         table.replace(outputs.spark.range(9).selectExpr("int(id)", "if(id < 8, 'x', raise_error('disk full')) label"))
-    table.leave_unfinished(pairs((2, "half")))
+    with crash_at_write(1), pytest.raises(Crash):
+        table.replace(pairs(*[(2, "half")] * 20))
     assert rows(outputs.table("things").read()) == [(1, "first")]
 
     table.replace(pairs((3, "third")))
@@ -58,6 +60,9 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(outputs, pairs,
         history.append(sorted(expected.items()))
         assert len(table.live_versions()) <= 3
     assert [rows(table.read(before=number + 1)) for number in range(8)] == history
+    wanted = pairs((1, "twice"), (1, "twice"), (10, "oldest"), (99, "absent"))
+    assert rows(table.rows_for(wanted)) == [(1, "v7"), (10, None)]
+    assert rows(table.rows_for(wanted, before=3)) == [(1, "v1"), (10, None)]
     assert rows(table.upsert(pairs((0, "replayed")), 3)) == [(0, "v3"), (13, None)]
 
 

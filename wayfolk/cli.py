@@ -1,64 +1,110 @@
-"""Run a job from the command line: ``python -m wayfolk JOB --input FOLDER``."""
+"""The command line: ``python -m wayfolk JOB --input FOLDER``."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wayfolk.jobs import JOBS
+from wayfolk.jobs import JOBS, register_views, run_job
 from wayfolk.session import build_session
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs
+from wayfolk.sources.dumps import import_dumps
 from wayfolk.streaming import Pace
 
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("wayfolk").setLevel(logging.INFO)
+    options.run(build_session(options.master, dict(options.conf)), options)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, whose options are the job's own parameters."""
+    """One command per job, whose options are the job's own parameters, besides ``import`` and ``sql``."""
     parser = argparse.ArgumentParser(prog="wayfolk", description="Customer segmentation and perk targeting on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+
+    def add_command(name: str, run: Callable, description: str) -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", required=True, help="folder of the warehouse tables")
-        command.add_argument("--output", help="folder for the job's tables and its result; without it, rows are shown")
+        command.set_defaults(run=run)
         command.add_argument("--master", help="Spark master, if not set by spark-submit")
-        parameters = inspect.signature(job).parameters
-        for option, default in (_plain_options(job) | (asdict(DEFAULTS) if "settings" in parameters else {})).items():
-            _add_option(command, option, default)
+        command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting as KEY=VALUE")
+        return command
+
+    command = add_command("import", _import, inspect.getdoc(_import))
+    command.add_argument("--dumps", required=True, help="folder of files or folders named <table>.csv")
+    command.add_argument("--warehouse", required=True, help="folder for the tables")
+    _add_option(command, "load_date", date.today())
+
+    command = add_command("sql", _query, inspect.getdoc(_query))
+    command.add_argument("statement")
+    command.add_argument("--using", nargs="*", default=[], choices=JOBS, metavar="JOB", help="jobs that it reads")
+    _add_job_options(command, asdict(DEFAULTS))
+
+    for name, job in JOBS.items():
+        command, parameters = add_command(name, _run, inspect.getdoc(job)), inspect.signature(job).parameters
+        _add_job_options(command, _plain_options(job) | (asdict(DEFAULTS) if "settings" in parameters else {}))
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help="keep running and look for new files this often, e.g. '1 minute'")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job, then store its result under ``results/`` in the output folder or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("wayfolk").setLevel(logging.INFO)
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a warehouse from CSV dumps of the booking site's database."""
+    imported = import_dumps(spark, options.dumps, options.warehouse, options.load_date)
+    print(f"Imported {', '.join(imported) or 'nothing'}")
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the warehouse's tables and the results of jobs."""
+    register_views(spark, options.input, options.using, output_dir=options.output, settings=_settings(options))
+    _deliver(spark.sql(options.statement), options)
 
-    job = JOBS[options["job"]]
-    available = options | {
-        "output_dir": options["output"],
-        "settings": Settings(**{name: options.get(name, default) for name, default in asdict(DEFAULTS).items()}),
-        "pace": Pace(options.get("files_per_batch"), options.get("interval")),
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    given = vars(options)
+    composed = {
+        "output_dir": options.output,
+        "settings": _settings(options),
+        "pace": Pace(given.get("files_per_batch"), given.get("interval")),
     }
-    spark = build_session(options["master"])
-    wanted = {name: available[name] for name in inspect.signature(job).parameters if name in available}
-    result = job(spark, options["input"], **wanted)
-    if options["output"]:
-        Outputs(spark, options["output"]).within("results").table(options["job"]).replace(result)
+    _deliver(run_job(spark, options.command, options.input, **given, **composed), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    """Store a result under ``results/`` in the output folder, or else show its first rows."""
+    if options.output:
+        Outputs(result.sparkSession, options.output).within("results").table(options.command).replace(result)
     else:
         result.show()
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings(**{name: getattr(options, name, default) for name, default in asdict(DEFAULTS).items()})
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _add_job_options(command: argparse.ArgumentParser, defaults: Mapping[str, object]) -> None:
+    command.add_argument("--input", required=True, help="folder of the warehouse tables")
+    command.add_argument("--output", help="folder for stored tables and the result; without it, rows are shown")
+    for name, default in defaults.items():
+        _add_option(command, name, default)
+
+
 def _plain_options(job: Callable[..., DataFrame]) -> dict[str, object]:
     """The job's parameters that text can express, with their defaults."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}

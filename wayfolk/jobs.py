@@ -1,9 +1,12 @@
-"""All jobs by name, for the command line."""
+"""All jobs by name, for the command line and for SQL.
+
+A job is any function of the modules below whose first parameters are ``spark`` and ``data_dir``.
+"""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.plans import (
     engagement,
@@ -20,6 +23,7 @@ from wayfolk.plans import (
     tribes,
     user_metrics,
 )
+from wayfolk.sources import Warehouse
 from wayfolk.streaming import sessions, users
 
 _MODULES = (
@@ -46,3 +50,19 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, **options: object) -> DataFrame:
+    """Run a job by name, giving it those of ``options`` that it takes."""
+    job = JOBS[name]
+    taken = inspect.signature(job).parameters
+    return job(spark, data_dir, **{option: value for option, value in options.items() if option in taken})
+
+
+def register_views(spark: SparkSession, data_dir: str, jobs: Sequence[str] = (), **options: object) -> None:
+    """Let SQL see the warehouse's tables, and the results of ``jobs``, as temporary views under their own names."""
+    warehouse = Warehouse(spark, data_dir)
+    for table in warehouse.names():
+        warehouse.read(table).createOrReplaceTempView(table)
+    for name in jobs:
+        run_job(spark, name, data_dir, **options).createOrReplaceTempView(name)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import month_start
-from wayfolk.functions.formulas import named, with_formulas
+from wayfolk.functions.formulas import named, quotient, with_formulas
 from wayfolk.functions.money import total_dollars
 from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import latest_per_key
-from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING, priced_sessions
+from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING, TRIP_PRICE, priced_sessions, standing_trips
 
 PRODUCTS = ("flight", "hotel")
 
@@ -99,6 +99,56 @@ def promoter_score(surveys: DataFrame, labels: DataFrame) -> DataFrame:
     return with_formulas(_per_tribe(counted, labels, [], totals), score)
 
 
+def peak_seasons(
+    sessions: DataFrame, flights: DataFrame, hotels: DataFrame, labels: DataFrame, peak_months: int
+) -> DataFrame:
+    """Uncancelled trips and their price per tribe and month of travel, with each tribe's busiest months marked.
+
+    A trip begins with its departure or check-in, whichever is first. ``season_index`` is 1 in an average
+    month of those in which the tribe travels.
+    """
+    departures = one_per_key(flights.select("trip_id", "departure_time", "base_fare_usd"))
+    stays = one_per_key(hotels.select("trip_id", "check_in_time", "hotel_per_room_usd", "rooms"))
+    trips = standing_trips(sessions).join(departures, "trip_id", "left").join(stays, "trip_id", "left")
+    dated = with_formulas(trips, {"travel_month": month_start("least(departure_time, check_in_time)")})
+    totals = {"trips": "count(*)", "cents": f"sum({TRIP_PRICE})"}
+    figures = {
+        "booked_usd": total_dollars("cents"),
+        "season_index": "trips / avg(trips) OVER (PARTITION BY cluster)",
+        "is_peak": f"row_number() OVER (PARTITION BY cluster ORDER BY trips DESC, travel_month) <= {peak_months}",
+    }
+    monthly = _per_tribe(dated.where("travel_month IS NOT NULL"), labels, ["travel_month"], totals)
+    return with_formulas(monthly, figures).drop("cents")
+
+
+def grant_impact(sessions: DataFrame, grants: DataFrame, perks: DataFrame, days: int) -> DataFrame:
+    """Per perk, its holders' sessions and bookings in the ``days`` before they first got it and from that day on.
+
+    Grants are not paired with sessions. Both go on one timeline per user, which has at most a row per
+    day and a row per perk, and each grant reads the sums of the days around it.
+    """
+    dated = sessions.where("user_id IS NOT NULL AND session_start IS NOT NULL")
+    facts = {"day": "unix_date(date(session_start))", "booking": IS_BOOKING}
+    counts = {"sessions": "count(*)", "bookings": "count_if(booking)"}
+    visits = dated.select("session_id", "user_id", *named(facts)).distinct()
+    daily = visits.groupBy("user_id", "day").agg(*named(counts))
+
+    usable = grants.where("user_id IS NOT NULL AND granted_at IS NOT NULL")
+    known = lookup(usable, perks.selectExpr("id AS perk_id"), "perk_id", "left_semi", spread_by="user_id")
+    firsts = known.groupBy("user_id", "perk_id").agg(F.expr("unix_date(date(min(granted_at))) AS day"))
+
+    periods = {"before": f"{days} PRECEDING AND 1 PRECEDING", "after": f"CURRENT ROW AND {days - 1} FOLLOWING"}
+    around = {
+        f"{count}_{period}": f"sum({count}) OVER (PARTITION BY user_id ORDER BY day RANGE BETWEEN {bounds})"
+        for period, bounds in periods.items()
+        for count in counts
+    }
+    timeline = with_formulas(daily.unionByName(firsts, allowMissingColumns=True), around)
+    sums = {"holders": "count(*)"} | {name: f"coalesce(sum({name}), 0)" for name in around}
+    rates = {f"booking_rate_{period}": quotient(f"bookings_{period}", f"sessions_{period}") for period in periods}
+    return with_formulas(timeline.where("perk_id IS NOT NULL").groupBy("perk_id").agg(*named(sums)), rates)
+
+
 def _per_tribe(rows: DataFrame, labels: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     """Aggregate per user and ``by``, then add up the users of each tribe."""
     per_user = rows.groupBy("user_id", *by).agg(*named(totals))

@@ -29,16 +29,15 @@ def accumulate(table: KeyedTable, batch: DataFrame, number: int, rules: Mapping[
     Columns are added up unless ``rules`` names another way.
     """
     if table.exists(before=number) and not table.holds(number):
-        # Once its size is known, a small batch picks out its stored rows without the table being shuffled.
+        # The batch is read twice, and its true size decides how it meets the table.
         batch = materialize(batch)
         types = {name: data_type for name, data_type in batch.dtypes if name not in table.key}
-        stored = table.read(before=number).selectExpr(*table.key, *(f"{name} AS _{name}" for name in types))
+        stored = table.rows_for(batch, before=number).selectExpr(*table.key, *(f"{name} AS _{name}" for name in types))
         folded = (
             f"CAST({(rules or {}).get(name, ADD).format(stored=f'_{name}', new=name)} AS {data_type}) AS {name}"
             for name, data_type in types.items()
         )
-        touched = stored.join(batch.select(table.key), table.key, "left_semi")
-        batch = batch.join(touched, table.key, "left").selectExpr(*table.key, *folded)
+        batch = batch.join(stored, table.key, "left").selectExpr(*table.key, *folded)
     return table.upsert(batch, number)
 
 
@@ -49,8 +48,7 @@ def merge(table: KeyedTable, source: DataFrame) -> DataFrame:
     """
     stored, source = table.read(), materialize(source)
     row = f"struct({', '.join(stored.columns)})"
-    touched = stored.join(source.select(table.key), table.key, "left_semi")
-    compared = source.join(touched.selectExpr(*table.key, f"{row} AS _stored"), table.key, "left")
+    compared = source.join(table.rows_for(source).selectExpr(*table.key, f"{row} AS _stored"), table.key, "left")
     action = "if(_stored IS NULL, 'inserted', 'updated') AS merge_action"
     changes = materialize(compared.where(f"NOT _stored <=> {row}").selectExpr(*stored.columns, action))
     table.upsert(changes.drop("merge_action"))

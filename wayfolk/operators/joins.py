@@ -7,9 +7,11 @@ third of a table. A plain shuffle join hands each such group to a single task.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfolk.sizing import fits_broadcast, fits_tasks, shuffle_partitions
+
 # Hot keys are looked for in this share of the rows. Missing one costs time, never a result.
 PROBE_FRACTION = 0.01
 # A key is hot if it alone fills a quarter of an average shuffle partition, and holds at least
@@ -73,31 +75,10 @@ def lookup(
 def one_per_key(details: DataFrame) -> DataFrame:
     """Mark a table as having one row per join key, so that a shuffle deals it evenly to the tasks.
 
-    If a task's share is then under the broadcast limit, the join hashes it instead of sorting both
-    sides, which takes less than half the time. Larger tables are sorted, since a sort can spill.
+    If each task can then hold its share, the join hashes it instead of sorting both sides, which takes
+    less than half the time. Larger tables are sorted, since a sort can spill.
     """
-    spark = details.sparkSession
-    limit = _broadcast_limit(spark)
-    fits_by_share = limit < _estimated_bytes(details) <= limit * shuffle_partitions(spark)
-    return details.hint("shuffle_hash") if fits_by_share else details
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark sizes the frame under ``spark.sql.autoBroadcastJoinThreshold`` and so will broadcast it."""
-    return _estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return details.hint("shuffle_hash") if fits_tasks(details) and not fits_broadcast(details) else details
 
 
 def _join_all(rows: DataFrame, tables: list[DataFrame], keys: list[str], how: str) -> DataFrame:

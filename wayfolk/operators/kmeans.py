@@ -104,6 +104,10 @@ class PointSet:
         """Assign all points to each set of centres, in one pass."""
         return [Clustering.from_totals(*pair) for pair in zip(centre_sets, self._totals(centre_sets))]
 
+    def overlaps(self, centre_sets: Sequence[np.ndarray], against: np.ndarray) -> list[np.ndarray]:
+        """Per set, how many points each of its clusters (rows) shares with each of ``against`` (columns)."""
+        return self._add_up(partial(kmeans_tasks.cross_tally, against=against), centre_sets, len(against))
+
     def fit(
         self,
         cluster_counts: Sequence[int],
@@ -186,9 +190,13 @@ class PointSet:
         return self.frame.select().rdd.getNumPartitions()
 
     def _totals(self, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+        return self._add_up(kmeans_tasks.tally, centre_sets, len(self.columns) + 2)
+
+    def _add_up(self, task: Callable, centre_sets: Sequence[np.ndarray], width: int) -> list[np.ndarray]:
+        """Run a task that yields ``width`` numbers per centre on every partition, and sum its results."""
         sizes = [len(centres) for centres in centre_sets]
-        flat = np.zeros(sum(sizes) * (len(self.columns) + 2))
-        tallies = self._blocks.mapInArrow(partial(kmeans_tasks.tally, centre_sets=centre_sets), "totals array<double>")
+        flat = np.zeros(sum(sizes) * width)
+        tallies = self._blocks.mapInArrow(partial(task, centre_sets=centre_sets), "totals array<double>")
         if self._partitions <= MOST_TALLIES_COLLECTED:
             for (totals,) in tallies.collect():
                 flat += totals

@@ -27,12 +27,22 @@ def tally(batches: Iterable[pa.RecordBatch], centre_sets: Sequence[np.ndarray])
     """For every centre of every set, add up the terms of the packed points nearest to it."""
     width = centre_sets[0].shape[1] + 2
     totals = [np.zeros((len(centres), width)) for centres in centre_sets]
-    for batch in batches:
-        for block in batch.column(0):
-            terms = np.frombuffer(block.as_buffer()).reshape(width, -1)
-            for total, centres in zip(totals, centre_sets):
-                total += _membership(terms[2:], centres) @ terms.T
-    yield pa.record_batch([pa.array([np.concatenate(totals).ravel()])], ["totals"])
+    for terms in _unpack(batches, width):
+        for total, centres in zip(totals, centre_sets):
+            total += _membership(terms[2:], centres) @ terms.T
+    yield _one_row(totals)
+
+
+def cross_tally(
+    batches: Iterable[pa.RecordBatch], centre_sets: Sequence[np.ndarray], against: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For every centre of every set, count the packed points that it shares with each centre of ``against``."""
+    totals = [np.zeros((len(centres), len(against))) for centres in centre_sets]
+    for terms in _unpack(batches, against.shape[1] + 2):
+        sides = _membership(terms[2:], against).T
+        for total, centres in zip(totals, centre_sets):
+            total += _membership(terms[2:], centres) @ sides
+    yield _one_row(totals)
 
 
 def propose_centres(coreset: pa.Table, cluster_counts: Sequence[int], seed: int) -> pa.Table:
@@ -48,6 +58,16 @@ def propose_centres(coreset: pa.Table, cluster_counts: Sequence[int], seed: int)
     return pa.table({"start": [start] * len(proposals), "clusters": list(cluster_counts), "centres": proposals})
 
 
+def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for block in batch.column(0):
+            yield np.frombuffer(block.as_buffer()).reshape(width, -1)
+
+
+def _one_row(totals: Sequence[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([np.concatenate(totals).ravel()])], ["totals"])
+
+
 def _membership(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A centres-by-points matrix with a 1 at each point's nearest centre; ties go to the first."""
     scores = centres @ points

@@ -18,7 +18,7 @@ from wayfolk.operators.scaling import Scaler
 from wayfolk.operators.segments import SegmentModel, fit_starts
 from wayfolk.settings import Settings
 from wayfolk.sources import BookingLogs, Outputs
-from wayfolk.sources.scratch import checkpoint
+from wayfolk.sources.scratch import checkpoint, materialize
 
 _SCALED = (*FEATURES, *(index.savings for index in HUNTERS))
 
@@ -73,17 +73,16 @@ class LiveSegments:
         return features, SegmentModel.of(scaler, best_of(fit_starts(features, scaler, self._settings)))
 
     def _move(self, placed: DataFrame, columns: list[str], number: int) -> None:
-        earlier = self.placements.read(before=number) if self.placements.exists(before=number) else None
-        if earlier is None:
-            placed = placed.withColumn("first_cluster", F.col("cluster"))
-        else:
-            placed = placed.join(earlier.select("user_id", "first_cluster"), "user_id", "left")
-        first_cluster = "coalesce(first_cluster, cluster) AS first_cluster"
-        rows = placed.selectExpr("user_id", "cluster", first_cluster, f"{number}L AS last_batch", *columns)
+        rows = placed.selectExpr("user_id", "cluster", "cluster AS first_cluster", f"{number}L AS last_batch", *columns)
+        departures = rows.where("false")
+        if self.placements.exists(before=number):
+            rows = materialize(rows)
+            departures = self.placements.rows_for(rows, before=number)
+            origins = departures.selectExpr("user_id", "first_cluster AS origin")
+            first = F.expr("coalesce(origin, cluster)")
+            rows = rows.join(origins, "user_id", "left").withColumn("first_cluster", first).drop("origin")
         arrivals = self.placements.upsert(rows, number)
 
-        moves = arrivals.withColumn("sign", F.lit(1))
-        if earlier is not None:
-            moves = moves.unionByName(earlier.join(arrivals, "user_id", "left_semi").withColumn("sign", F.lit(-1)))
+        moves = arrivals.withColumn("sign", F.lit(1)).unionByName(departures.withColumn("sign", F.lit(-1)))
         sums = {"members": "sum(sign)"} | {column: f"sum(sign * {column})" for column in columns}
         accumulate(self._cluster_sums, moves.groupBy("cluster").agg(*named(sums)), number)

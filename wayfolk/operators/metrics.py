@@ -19,9 +19,9 @@ from wayfolk.functions.money import hundredths, total_dollars
 from wayfolk.operators import trips
 from wayfolk.operators.activity import is_eligible, is_recent
 from wayfolk.operators.distances import with_flight_distance, with_home
-from wayfolk.operators.joins import fits_broadcast
 from wayfolk.operators.trips import FARE, HOTEL_COST
 from wayfolk.settings import Settings
+from wayfolk.sizing import fits_broadcast
 from wayfolk.sources import BookingLogs
 
 

@@ -105,7 +105,7 @@ def enrich_profile(profile: DataFrame, extract: DataFrame) -> DataFrame:
     """Add the flight hunter index, measuring discounts and distances in the session extract."""
     flown = with_flight_distance(extract.where("base_fare_usd != 0 OR destination_airport_lat IS NOT NULL"))
     savings = flown.withColumnRenamed("fd_amount", "flight_discount_amount").groupBy("user_id")
-    joined = profile.join(savings.agg(*named(metrics.FLIGHT_SAVINGS.totals)), "user_id", "left")
+    joined = profile.join(savings.agg(*named(metrics.FLIGHT_SAVINGS.trip_totals)), "user_id", "left")
     measured = with_formulas(joined, metrics.FLIGHT_SAVINGS.derived).selectExpr(*PROFILE_SCHEMA, FLIGHT_HUNTER.savings)
     return index_hunters(measured, FLIGHT_HUNTER).selectExpr(*ENRICHED_SCHEMA)
 

@@ -38,12 +38,16 @@ def combine_months(summaries: DataFrame, period: str) -> DataFrame:
 
 
 def visitor_estimates(summaries: DataFrame) -> DataFrame:
-    """The distinct users and trips of each summary."""
+    """The distinct users and trips of each summary.
+
+    A sketch's estimate depends on the order in which it saw its values until it has been through a
+    union, so each is united with itself.
+    """
     return summaries.selectExpr(
         "period",
         "session_rows",
-        "hll_sketch_estimate(visitor_sketch) AS visitors",
-        "hll_sketch_estimate(trip_sketch) AS trips",
+        "hll_sketch_estimate(hll_union(visitor_sketch, visitor_sketch)) AS visitors",
+        "hll_sketch_estimate(hll_union(trip_sketch, trip_sketch)) AS trips",
     )
 
 

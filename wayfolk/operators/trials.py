@@ -1,6 +1,7 @@
 """A/B trials of perks: who is in which arm, what they did, and whether the perks made a difference."""
 
 from functools import partial
+from statistics import NormalDist
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -74,6 +75,28 @@ def effects(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def sample_sizes(outcomes: DataFrame, members: DataFrame, lift: float, power: float) -> DataFrame:
+    """Per cluster and metric, the size of trial that finds a relative ``lift`` with probability ``power``.
+
+    The control arm of ``outcomes`` shows how the metric varies. ``detectable_lift`` is the least lift
+    that splitting the cluster's present ``members`` in two would find as reliably.
+    """
+    if not (lift > 0 and 0.5 <= power < 1):
+        raise ValueError("lift must be positive, and power at least 0.5 and under 1")
+    # Equal values must give exactly 0, as in ``effects``.
+    moments = {"control_mean": "avg(value)", "control_std": "stddev_samp(value) * int(min(value) < max(value))"}
+    control = per_feature(outcomes.where("arm = 'control'"), OUTCOME_METRICS, moments, by=["cluster"], name="metric")
+    sizes = members.groupBy("cluster").agg(F.expr("count(*) AS members"))
+    # The difference of two means of n users each must be this many standard errors, std * sqrt(2 / n).
+    margin = double(CRITICAL_VALUE + NormalDist().inv_cdf(power))
+    variation = quotient("control_std", "abs(control_mean)")
+    plan = {
+        "users_per_arm": f"ceil(2 * pow({margin} * {variation} / {double(lift)}, 2))",
+        "detectable_lift": quotient(f"2 * {margin} * {variation}", "sqrt(members)"),
+    }
+    return with_formulas(control.join(sizes, "cluster", "left").fillna({"members": 0}), plan)
+
+
 def spend_intervals(outcomes: DataFrame, seed: int, resamples: int = RESAMPLES) -> DataFrame:
     """Per cluster, the effect on spending with its 95% bootstrap percentile interval.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfolk.functions.formulas import named
+from wayfolk.functions.formulas import double, named
 from wayfolk.operators.points import Centres
 from wayfolk.operators.scaling import Scaler
 from wayfolk.sources.literals import literal_frame
@@ -78,13 +78,30 @@ def with_tribe(frame: DataFrame, tribes: Mapping[int, Tribe] = TRIBES) -> DataFr
     return frame.join(F.broadcast(names), "cluster", "left")
 
 
-def auto_labels(measured: DataFrame, labels: DataFrame, rules: Sequence[LabelRule] = LABEL_RULES) -> DataFrame:
-    """Describe each cluster by the rules that its members meet on average. Scaling covers all of ``measured``."""
+def perk_affinities(users: DataFrame, scaler: Scaler, tribes: Mapping[int, Tribe] = TRIBES) -> DataFrame:
+    """One row per user and main perk: how far the user bears out the signature of that perk's tribe, and its rank."""
+    choices = []
+    for cluster, tribe in tribes.items():
+        terms = [f"{double(weight)} * coalesce({scaler.z_score(name)}, 0D)" for name, weight in tribe.signature.items()]
+        affinity = f"({' + '.join(['0D', *terms])}) / {max(len(terms), 1)}"
+        # Rounding keeps differences in the last bits from deciding between equal perks.
+        choices.append(f"struct(0D - round({affinity}, 9) AS distaste, {cluster} AS cluster, {affinity} AS affinity)")
+    ranked = users.selectExpr("user_id", f"posexplode(sort_array(array({', '.join(choices)}))) AS (place, choice)")
+    scored = ranked.selectExpr("user_id", "choice.cluster", "choice.affinity", "place + 1 AS affinity_rank")
+    return with_tribe(scored, tribes).select("user_id", "main_perk", "affinity", "affinity_rank")
+
+
+def auto_labels(measured: DataFrame, labels: DataFrame | None, rules: Sequence[LabelRule] = LABEL_RULES) -> DataFrame:
+    """Describe each cluster by the rules that its members meet on average.
+
+    Scaling covers all of ``measured``. Without ``labels``, it must carry the ``cluster`` itself.
+    """
+    members = measured if labels is None else measured.join(labels, "user_id")
     scaler = Scaler.fit(measured, list(dict.fromkeys(rule.metric for rule in rules)))
     means = {rule.column: f"avg({scaler.min_max(rule.metric)})" for rule in rules}
     tags = F.concat_ws(", ", *(F.when(F.col(rule.column) > rule.threshold, rule.tag) for rule in rules))
     label = F.concat_ws(" ", F.lit(LABEL_PREFIX), F.nullif(tags, F.lit("")))
-    return measured.join(labels, "user_id").groupBy("cluster").agg(*named(means)).withColumn("cluster_label", label)
+    return members.groupBy("cluster").agg(*named(means)).withColumn("cluster_label", label)
 
 
 def match_by_labels(segmented: DataFrame, labels: DataFrame, segments: int, tribes: Sequence[int]) -> dict[int, int]:

@@ -6,8 +6,9 @@ from wayfolk.functions.dates import day, seconds_between
 from wayfolk.functions.formulas import named
 from wayfolk.functions.money import dollars, hundredths, total_dollars
 from wayfolk.operators.activity import active_users
-from wayfolk.operators.joins import fits_broadcast, lookup, one_per_key
+from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.settings import Settings
+from wayfolk.sizing import fits_broadcast
 from wayfolk.sources.schemas import DESTINATION
 
 HAS_TRIP = "(trip_id IS NOT NULL)"
@@ -103,6 +104,12 @@ def cancelled_trips(sessions: DataFrame) -> DataFrame:
     return cancelling.select("user_id", "trip_id").distinct()
 
 
+def standing_trips(sessions: DataFrame) -> DataFrame:
+    """The trips that no session cancels, once each, with the smallest ``user_id`` that names them."""
+    history = {"user_id": "min(user_id)", "cancelled": f"bool_or({IS_CANCELLING})"}
+    return sessions.where(HAS_TRIP).groupBy("trip_id").agg(*named(history)).where("NOT cancelled").drop("cancelled")
+
+
 def cancellation_pairs(bookings_in: DataFrame, cancellations_in: DataFrame, within_days: int) -> DataFrame:
     """Each booking with each cancellation of its trip that starts up to ``within_days`` days after it.
 

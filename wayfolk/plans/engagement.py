@@ -28,3 +28,18 @@ def tribe_promoter_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each tribe's net promoter score from the surveys answered after trips."""
     tables = Warehouse(spark, data_dir)
     return engagement.promoter_score(tables.trip_surveys, tables.tribe_labels)
+
+
+def tribe_peak_seasons(spark: SparkSession, data_dir: str, peak_months: int = 3) -> DataFrame:
+    """Find the months in which each tribe travels most, to time its seasonal perks and its trials."""
+    tables = Warehouse(spark, data_dir)
+    return engagement.peak_seasons(tables.sessions, tables.flights, tables.hotels, tables.tribe_labels, peak_months)
+
+
+def perk_grant_impact(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Compare how often the holders of each perk visited and booked just before and just after getting it.
+
+    This is a first look between trials: without a control group, the season moves these figures too.
+    """
+    tables = Warehouse(spark, data_dir)
+    return engagement.grant_impact(tables.sessions, tables.perk_grants, tables.perks, days)

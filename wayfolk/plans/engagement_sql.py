@@ -1,6 +1,6 @@
 """The reviews of the perks in DuckDB SQL."""
 
-from wayfolk.plans.user_metrics_sql import TRIP_PRICES
+from wayfolk.plans.user_metrics_sql import STANDING_TRIPS, TRIP_PRICES
 
 LABELLED_VISITS = """
 SELECT DISTINCT *, trip_id IS NOT NULL AND cancellation IS NOT TRUE AS booking
@@ -63,3 +63,44 @@ SELECT cluster, count(*) AS answers,
 FROM counted
 GROUP BY cluster
 """
+
+TRIBE_PEAK_SEASONS = f"""
+WITH beginnings AS (
+    SELECT trip_id, date_trunc('month', min(moment))::DATE AS travel_month
+    FROM (SELECT trip_id, departure_time AS moment FROM flights UNION ALL SELECT trip_id, check_in_time FROM hotels)
+    WHERE moment IS NOT NULL
+    GROUP BY trip_id
+),
+monthly AS (
+    SELECT cluster, travel_month, count(*) AS trips, sum(price)::DOUBLE AS booked_usd
+    FROM ({STANDING_TRIPS})
+    JOIN beginnings USING (trip_id) JOIN ({TRIP_PRICES}) USING (trip_id) JOIN tribe_labels USING (user_id)
+    GROUP BY ALL
+)
+SELECT *, trips / avg(trips) OVER (PARTITION BY cluster) AS season_index,
+       rank() OVER (PARTITION BY cluster ORDER BY trips DESC, travel_month) <= 3 AS is_peak
+FROM monthly
+"""
+
+PERK_GRANT_IMPACT = """
+WITH firsts AS (
+    SELECT user_id, perk_id, min(granted_at)::DATE AS granted_on
+    FROM perk_grants
+    WHERE user_id IS NOT NULL AND granted_at IS NOT NULL AND perk_id IN (SELECT id FROM perks)
+    GROUP BY ALL
+),
+paired AS (
+    SELECT user_id, perk_id, session_start::DATE - granted_on AS gap,
+           trip_id IS NOT NULL AND cancellation IS NOT TRUE AS booking
+    FROM firsts LEFT JOIN (SELECT DISTINCT * FROM sessions) USING (user_id)
+)
+SELECT perk_id, count(DISTINCT user_id) AS holders,
+       count(*) FILTER (gap BETWEEN -30 AND -1) AS sessions_before,
+       count(*) FILTER (gap BETWEEN -30 AND -1 AND booking) AS bookings_before,
+       count(*) FILTER (gap BETWEEN 0 AND 29) AS sessions_after,
+       count(*) FILTER (gap BETWEEN 0 AND 29 AND booking) AS bookings_after,
+       bookings_before / nullif(sessions_before, 0) AS booking_rate_before,
+       bookings_after / nullif(sessions_after, 0) AS booking_rate_after
+FROM paired
+GROUP BY perk_id
+"""

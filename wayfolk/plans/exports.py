@@ -1,7 +1,6 @@
 """Jobs that hand their results on as CSV, up to the whole run from raw logs to perks."""
 
 from collections.abc import Mapping
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.literals import literal_frame
 from wayfolk.sources.scratch import checkpoint
-from wayfolk.sources.tables import Table
 
 PAGE_SIZE = 25_000
 
@@ -98,43 +96,15 @@ def raw_logs_to_perks(
     )
 
 
-class RehearsedStop(RuntimeError):
-    """Ends the first attempt of a restart rehearsal."""
-
-
-class StoppingStages(Stages):
-    """An attempt that stops halfway through writing the output named ``stop_in``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, stop_in: str):
-        super().__init__(spark, data_dir, output_dir, settings)
-        self._stop_in = stop_in
-
-    def _store(self, table: Table, output: DataFrame, tag: str) -> DataFrame:
-        if table.path != self.outputs.path(self._stop_in):
-            return super()._store(table, output, tag)
-        table.leave_unfinished(output.sample(0.5, self.settings.seed), tag)
-        raise RehearsedStop(f"Stopped while writing {table.path}")
-
-
-def staged_run_restart(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    stop_in: str = "enriched_profile",
+def staged_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rehearse recovery: stop the chain of hand-offs in the middle of a write, then resume it.
+    """Run the chain of hand-offs up to the z-scores, or resume it where an earlier run in ``output_dir`` stopped.
 
-    The second attempt reuses the finished stages and ignores the half-written one, so it returns what
-    an uninterrupted run would. Use it to check a new output file system before relying on it.
+    Finished stages are reused and a half-written one is never read. Returns each active user's hunter
+    indices, raw and standardised, from the stored outputs.
     """
-    first = StoppingStages(spark, data_dir, output_dir, settings, stop_in)
-    with suppress(RehearsedStop):
-        return _hunter_scores(first)
-    return _hunter_scores(Stages(spark, data_dir, first.outputs.folder, settings))
-
-
-def _hunter_scores(stages: Stages) -> DataFrame:
+    stages = Stages(spark, data_dir, output_dir, settings)
     indices = stages.enriched_profile.select("user_id", "total_sessions", "hotel_hunter_index", "flight_hunter_index")
     scores = stages.z_scores.select(
         "user_id", "hotel_hunter_index_zscaled", "flight_hunter_index_zscaled", "age_zscaled"

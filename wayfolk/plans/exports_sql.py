@@ -30,7 +30,7 @@ SELECT row_number() OVER (ORDER BY user_id, session_id) AS row_no, (row_no + 249
 FROM ({ACTIVE_SESSIONS})
 """
 
-STAGED_RUN_RESTART = f"""
+STAGED_RUN = f"""
 SELECT user_id, total_sessions, hotel_hunter_index, flight_hunter_index,
        hotel_hunter_index_zscaled, flight_hunter_index_zscaled, age_zscaled
 FROM ({ENRICHED_PROFILE}) JOIN ({FEATURES_ZSCORE}) USING (user_id)

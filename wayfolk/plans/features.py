@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfolk.operators import features, profiles
 from wayfolk.operators.correlation import HIGH_CORRELATION, Correlations
 from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES, features_and_scaler
-from wayfolk.operators.scaling import Scaler
 from wayfolk.plans.stages import Z_SCORE_SCHEMA
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse

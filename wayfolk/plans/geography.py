@@ -1,8 +1,8 @@
-"""Jobs about distance. All distances are shortest paths on the WGS-84 ellipsoid, in kilometres."""
+"""Jobs about places. All distances are shortest paths on the WGS-84 ellipsoid, in kilometres."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfolk.operators import distances, extract, geofences, metrics
+from wayfolk.operators import distances, extract, geofences, hotels, metrics
 from wayfolk.operators.scaling import Scaler
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Warehouse
@@ -40,3 +40,15 @@ def geofenced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match travellers with the partner sites whose promotion area covers their destination airport."""
     tables = Warehouse(spark, data_dir)
     return geofences.offers(tables.sessions, tables.flights, tables.partner_sites)
+
+
+def hotel_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put hotels, which have no coordinates on file, on the map at the airport that their guests fly to."""
+    tables = Warehouse(spark, data_dir)
+    return hotels.locations(tables.flights, tables.hotels)
+
+
+def hotel_recommendations(spark: SparkSession, data_dir: str, per_trip: int = 3) -> DataFrame:
+    """Suggest to travellers who booked only a flight the hotels that their tribe prefers at the destination."""
+    tables = Warehouse(spark, data_dir)
+    return hotels.recommendations(tables.sessions, tables.flights, tables.hotels, tables.tribe_labels, per_trip)

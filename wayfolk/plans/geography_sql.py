@@ -1,6 +1,6 @@
-"""The distance jobs in DuckDB SQL, for the default settings."""
+"""The jobs about places in DuckDB SQL, for the default settings."""
 
-from wayfolk.plans.user_metrics_sql import ACTIVE_SESSIONS
+from wayfolk.plans.user_metrics_sql import ACTIVE_SESSIONS, STANDING_TRIPS
 
 
 def with_distance(rows: str, lat1: str, lon1: str, lat2: str, lon2: str) -> str:
@@ -115,3 +115,32 @@ JOIN ({with_distance(_SITES_IN_REACH, *_ROUTE[2:], "site_lat", "site_lon")})
 ANTI JOIN (SELECT trip_id FROM sessions WHERE cancellation) USING (trip_id)
 WHERE user_id IS NOT NULL AND distance_km <= radius_km
 """
+
+_ARRIVALS = """
+SELECT trip_id, destination_airport_lat AS airport_lat, destination_airport_lon AS airport_lon
+FROM flights
+WHERE abs(airport_lat) <= 90 AND isfinite(airport_lon)
+"""
+
+HOTEL_LOCATIONS = f"""
+SELECT hotel_name, airport_lat, airport_lon,
+       sum(count(*)) OVER (PARTITION BY hotel_name)::BIGINT AS stays, count(*) / stays AS airport_share
+FROM hotels JOIN ({_ARRIVALS}) USING (trip_id)
+WHERE hotel_name != ''
+GROUP BY 1, 2, 3
+QUALIFY row_number() OVER (PARTITION BY hotel_name ORDER BY count(*) DESC, airport_lat DESC, airport_lon DESC) = 1
+"""
+
+HOTEL_RECOMMENDATIONS = f"""
+WITH flown AS (FROM ({STANDING_TRIPS}) JOIN ({_ARRIVALS}) USING (trip_id) JOIN tribe_labels USING (user_id)),
+ranked AS (
+    SELECT cluster, airport_lat, airport_lon, hotel_name, count(*) AS tribe_stays,
+           rank() OVER (PARTITION BY cluster, airport_lat, airport_lon ORDER BY count(*) DESC, hotel_name) AS place
+    FROM flown JOIN hotels USING (trip_id)
+    WHERE hotel_name != ''
+    GROUP BY 1, 2, 3, 4
+)
+SELECT user_id, trip_id, cluster, place::INT AS hotel_rank, hotel_name, tribe_stays
+FROM flown JOIN ranked USING (cluster, airport_lat, airport_lon)
+WHERE place <= 3 AND trip_id NOT IN (SELECT trip_id FROM hotels)
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfolk.operators import classifier, perk_offers, perk_sheet, points, segment_naming, segments
+from wayfolk.operators import classifier, perk_offers, perk_sheet, points, segment_checks, segment_naming, segments
 from wayfolk.operators.correlation import Correlations
 from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES, features_and_scaler
 from wayfolk.operators.kmeans import best_of
@@ -17,7 +17,15 @@ def elbow_table(
 ) -> DataFrame:
     """Compare k-means inertia for one cluster up to ``most_clusters``, to choose the number of segments."""
     users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
-    return segments.elbow(users, scaler, settings, most_clusters)
+    return segment_checks.elbow(spark, segment_checks.best_fits(users, scaler, settings, most_clusters))
+
+
+def segment_count_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, most_clusters: int = 14
+) -> DataFrame:
+    """Score each number of segments and mark the elbow, so that the choice needs no look at a chart."""
+    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    return segment_checks.count_scores(spark, segment_checks.best_fits(users, scaler, settings, most_clusters))
 
 
 def kmeans_restarts(
@@ -27,7 +35,12 @@ def kmeans_restarts(
     users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
     results = segments.fit_starts(users, scaler, settings)
     Outputs(spark, output_dir).table("segment_model").replace(SegmentModel.of(scaler, best_of(results)).to_frame(spark))
-    return segments.describe_starts(spark, results)
+    return segment_checks.describe_starts(spark, results)
+
+
+def segment_stability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell real segments from accidents of one start, by how well the other starts find the same users."""
+    return segment_checks.stability(*features_and_scaler(Warehouse(spark, data_dir), settings), settings)
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

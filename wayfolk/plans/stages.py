@@ -79,10 +79,7 @@ class Stages:
         tag = hashlib.sha256(repr((self.tables.folder, dependencies)).encode()).hexdigest()[:12]
         if any(version.tag == tag for version in table.live_versions()):
             return table.read()
-        return self._store(table, build(), tag)
-
-    def _store(self, table: Table, output: DataFrame, tag: str) -> DataFrame:
-        return table.replace(output, tag)
+        return table.replace(build(), tag)
 
     def _build_profile(self) -> DataFrame:
         trip_tables = {"flights": self.tables.flights, "hotels": self.tables.hotels}

@@ -7,6 +7,15 @@ from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 
 
+def trial_sample_sizes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, lift: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """Size the next trial: how many users of each tribe it takes to show a given lift, and how many there are."""
+    tables = Warehouse(spark, data_dir)
+    members = activity.tribe_members(tables.tribe_labels, tables.users, tables.sessions, settings)
+    return trials.sample_sizes(trial_user_outcomes(spark, data_dir), members, lift, power)
+
+
 def trial_arm_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The evaluation of a trial in DuckDB SQL."""
 
-from wayfolk.plans.user_metrics_sql import TRIP_PRICES
+from wayfolk.plans.user_metrics_sql import TRIBE_MEMBERS, TRIP_PRICES
 
 
 def _activity(period: str) -> str:
@@ -49,3 +49,21 @@ TRIAL_USER_OUTCOMES = _activity("session_start >= enrolled_on")
 TRIAL_EFFECTS = _comparison(TRIAL_USER_OUTCOMES)
 
 TRIAL_BALANCE = _comparison(_activity("session_start < enrolled_on"))
+
+# For a 5% lift. The normal distribution's 80% point is 0.8416.
+TRIAL_SAMPLE_SIZES = f"""
+WITH control AS (
+    SELECT cluster, metric, avg(value) AS control_mean, stddev_samp(value) AS control_std
+    FROM (UNPIVOT ({TRIAL_USER_OUTCOMES}) ON session_count, conversion_rate, usd_spent INTO NAME metric VALUE value)
+    WHERE arm = 'control'
+    GROUP BY ALL
+),
+planned AS (
+    SELECT *, (SELECT count(*) FROM ({TRIBE_MEMBERS}) present WHERE present.cluster = control.cluster) AS members,
+           2 * ((1.96 + 0.8416212335729143) * control_std / nullif(control_mean, 0)) ** 2 AS users_to_show_doubling
+    FROM control
+)
+SELECT * EXCLUDE (users_to_show_doubling), ceil(users_to_show_doubling / 0.05 ** 2)::BIGINT AS users_per_arm,
+       sqrt(users_to_show_doubling / nullif(members / 2, 0)) AS detectable_lift
+FROM planned
+"""

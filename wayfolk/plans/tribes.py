@@ -1,4 +1,4 @@
-"""Jobs that describe the tribes on file. A tribe's members are its labelled users who are active."""
+"""Jobs that describe the tribes. The members of a tribe on file are its labelled users who are active."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -7,13 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
 from wayfolk.operators import activity, features, metrics, profiles, tribe_reports
-from wayfolk.operators.features import feature_table, features_and_scaler
-from wayfolk.operators.tribes import LABEL_RULES, TRIBES, LabelRule, Tribe, auto_labels, with_tribe
+from wayfolk.operators.features import FEATURES, feature_table, features_and_scaler
+from wayfolk.operators.points import axes, cluster_means, with_point
+from wayfolk.operators.scaling import Scaler
+from wayfolk.operators.tribes import (
+    LABEL_RULES,
+    TRIBES,
+    LabelRule,
+    Tribe,
+    auto_labels,
+    match_by_profile,
+    perk_affinities,
+    with_tribe,
+)
+from wayfolk.plans.stages import Stages
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.scratch import checkpoint
 
 MEMBER_SCHEMA = profiles.PROFILE_SCHEMA | {"age": "int", "cluster": "int"}
+SEGMENT_MEMBER_COLUMNS = (*profiles.ENRICHED_SCHEMA, "age", "days_since_last_session", "cluster")
 
 
 def tribe_assignment(
@@ -41,13 +54,42 @@ def tribe_report_pack(
     profile = profiles.user_profile(tables, settings)
     members = features.with_age(profile, settings).join(tables.tribe_labels, "user_id")
     handed_off = outputs.csv("tribe_members", MEMBER_SCHEMA).replace(members)
-    figures = checkpoint(tribe_reports.report_figures(handed_off, tribes).orderBy("cluster"))
-    writes = (
-        partial(outputs.report, name, figures.select("cluster", "tribe", *columns))
-        for name, columns in tribe_reports.REPORTS.items()
+    return _write_reports(handed_off, tribes, outputs)
+
+
+def segment_report_pack(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    tribes: Mapping[int, Tribe] = TRIBES,
+    rules: Sequence[LabelRule] = LABEL_RULES,
+) -> DataFrame:
+    """Write the six reports and the heat map for freshly fitted segments, where no labels are on file.
+
+    It reads the output of ``user_segmentation_export``, which is built unless ``output_dir`` holds it. Each
+    segment is named after the tribe it resembles. Returns all figures with each segment's automatic label.
+    """
+    stages = Stages(spark, data_dir, output_dir, settings)
+    members = checkpoint(stages.segmented_users.select(*SEGMENT_MEMBER_COLUMNS))
+    scaler = Scaler.fit(members, FEATURES)
+    centres = cluster_means(with_point(members, scaler), axes(scaler))
+    names = {segment: tribes[cluster] for segment, cluster in match_by_profile(centres, FEATURES, tribes).items()}
+
+    outputs = stages.outputs.within("segment_reports")
+    figures, _ = side_by_side(
+        spark,
+        lambda: _write_reports(members, names, outputs),
+        lambda: outputs.report("heat_map", tribe_reports.heatmap(members, scaler, names)),
     )
-    side_by_side(spark, *writes)
-    return figures
+    return figures.join(auto_labels(members, None, rules).select("cluster", "cluster_label"), "cluster")
+
+
+def user_perk_affinity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, tribes: Mapping[int, Tribe] = TRIBES
+) -> DataFrame:
+    """Rank the five main perks for every active user by their own behaviour, whatever their tribe."""
+    return perk_affinities(*features_and_scaler(Warehouse(spark, data_dir), settings), tribes)
 
 
 def tribe_feature_means(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,7 +121,7 @@ def tribe_auto_labels(
 def tribe_extra_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report per tribe the luggage, bargain hunting, recency and activity that the six reports leave out."""
     tables = Warehouse(spark, data_dir)
-    more = [metric for metric in tribe_reports.EXTRA_METRICS if metric not in features.FEATURES]
+    more = [metric for metric in tribe_reports.EXTRA_METRICS if metric not in FEATURES]
     return tribe_reports.extra_metrics(feature_table(tables, settings, *more).join(tables.tribe_labels, "user_id"))
 
 
@@ -88,3 +130,13 @@ def tribe_demographics(spark: SparkSession, data_dir: str, settings: Settings =
     tables = Warehouse(spark, data_dir)
     active = activity.active_users(tables.users, tables.sessions, settings)
     return tribe_reports.demographics(active.join(tables.tribe_labels, "user_id"))
+
+
+def _write_reports(members: DataFrame, tribes: Mapping[int, Tribe], outputs: Outputs) -> DataFrame:
+    figures = checkpoint(tribe_reports.report_figures(members, tribes).orderBy("cluster"))
+    writes = (
+        partial(outputs.report, name, figures.select("cluster", "tribe", *columns))
+        for name, columns in tribe_reports.REPORTS.items()
+    )
+    side_by_side(outputs.spark, *writes)
+    return figures

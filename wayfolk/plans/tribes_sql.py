@@ -93,3 +93,14 @@ FROM (
 )
 GROUP BY 1, 2, 3
 """
+
+_SIGNATURES = ", ".join(str((cluster, *term)) for cluster, tribe in TRIBES.items() for term in tribe.signature.items())
+
+USER_PERK_AFFINITY = f"""
+SELECT user_id, main_perk, avg(weight * ifnull(value, 0)) AS affinity,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(affinity, 9) DESC, cluster)::INT AS affinity_rank
+FROM ({one_row_per_value(FEATURES_ZSCORE, "_zscaled")})
+JOIN (VALUES {_SIGNATURES}) AS signatures(cluster, feature, weight) USING (feature)
+JOIN ({_TRIBE_NAMES}) USING (cluster)
+GROUP BY user_id, cluster, main_perk
+"""

@@ -25,6 +25,14 @@ SELECT trip_id, coalesce(base_fare_usd, 0) + coalesce(hotel_per_room_usd::DECIMA
 FROM flights FULL JOIN hotels USING (trip_id)
 """
 
+STANDING_TRIPS = """
+SELECT trip_id, min(user_id) AS user_id
+FROM sessions
+WHERE trip_id IS NOT NULL
+GROUP BY trip_id
+HAVING count(*) FILTER (cancellation) = 0
+"""
+
 ACTIVITY_THRESHOLD_SWEEP = """
 WITH counted AS (
     SELECT count(*) FILTER (session_start >= TIMESTAMP '2023-01-04') AS recent,

@@ -43,6 +43,14 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).options(**_DIALECT, **_READING).csv(path)
 
 
+def read_csv_as_text(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
+    """Read CSV files with the columns that their header names, all as text.
+
+    Without line breaks in fields, a large file is read by many tasks.
+    """
+    return spark.read.options(**(_DIALECT | _READING | {"multiLine": line_breaks_in_fields})).csv(path)
+
+
 def nan_as_missing(frame: DataFrame) -> DataFrame:
     """Treat NaN like an empty field. Other tools write it for a missing number, and it would poison sums."""
     return frame.selectExpr(

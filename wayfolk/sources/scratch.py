@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfolk.sizing import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,7 +44,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def _own_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} share")
     folder = tempfile.mkdtemp(prefix="wayfolk-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -73,18 +73,16 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the write with a given number."""
-        versions = self.live_versions(before)
-        if not versions:
-            raise MissingOutput(f"No complete output in {self.path}")
-        return self._combine(versions)
+        return self._combine(self._readable_versions(before))
 
     def replace(self, frame: DataFrame, tag: str = "") -> DataFrame:
         """Make ``frame`` the whole table and return it as stored. ``tag`` records what it was built from."""
         return self._load(self._write(frame, self._next_number(), FULL, tag))
 
-    def leave_unfinished(self, frame: DataFrame, tag: str = "") -> None:
-        """Leave behind what a write that is killed halfway does, to rehearse recovery."""
-        self._write(frame, self._next_number(), FULL, tag, complete=False)
+    def _readable_versions(self, before: int | None) -> list[Version]:
+        if versions := self.live_versions(before):
+            return versions
+        raise MissingOutput(f"No complete output in {self.path}")
 
     def _next_number(self) -> int:
         return max((version.number + 1 for version in self.versions()), default=0)
@@ -96,13 +94,16 @@ class Table:
             raise ValueError(f"Batch {number} comes too late: {self.path} already holds batch {stored[0].number}")
         return self._load(stored[0].path if stored else self._write(frame, number, BATCH))
 
-    def _write(self, frame: DataFrame, number: int, kind: str, tag: str = "", complete: bool = True) -> str:
-        folder = f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
-        self._writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete).save(folder)
+    def _write(self, frame: DataFrame, number: int, kind: str, tag: str = "") -> str:
+        folder = self._new_folder(number, kind, tag)
+        self._writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
         self._written_schema = frame.schema
         logger.info("Wrote %s", folder)
         return folder
 
+    def _new_folder(self, number: int, kind: str, tag: str) -> str:
+        return f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
+
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
         return frame.write.format("parquet")
 
@@ -168,14 +169,25 @@ class KeyedTable(Table):
             self._write(self._combine(versions), versions[-1].number, FULL)
         return batch
 
+    def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read(before)`` whose key is in ``wanted``.
+
+        Each version is narrowed first, so few enough keys are found without the table being shuffled.
+        """
+        keys = wanted.select(self.key)
+        versions = self._readable_versions(before)
+        return self._newest_rows([self._load(version.path).join(keys, self.key, "left_semi") for version in versions])
+
     def _combine(self, versions: list[Version]) -> DataFrame:
         base, *batches = (self._load(version.path) for version in versions)
         if not batches:
             return base
-        changes = batches[0] if len(batches) == 1 else self._newest_rows(batches)
+        changes = self._newest_rows(batches)
         return changes.unionByName(base.join(changes.select(self.key), self.key, "left_anti"))
 
     def _newest_rows(self, batches: list[DataFrame]) -> DataFrame:
+        if len(batches) == 1:
+            return batches[0]
         rows = reduce(DataFrame.unionByName, (batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches)))
         recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_batch")))
         return rows.withColumn("_recency", recency).where("_recency = 1").drop("_batch", "_recency")

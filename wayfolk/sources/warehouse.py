@@ -4,6 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfolk.sources import files
 from wayfolk.sources.schemas import TABLES, ddl
 
 BYTES_PER_BATCH = 256 * 2**30
@@ -50,6 +51,10 @@ class Warehouse:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def names(self) -> list[str]:
+        """The declared tables that the folder holds."""
+        return [name for name in TABLES if files.glob(self.spark, self.path(name))]
+
     def read(self, name: str) -> DataFrame:
         """A table. Its files are listed once, so all steps of a job see the same rows."""
         if name not in self._opened:

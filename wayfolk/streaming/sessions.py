@@ -11,7 +11,7 @@ from wayfolk.operators.incremental import accumulate, admit_new_sessions
 from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.schemas import SESSION_FIELDS
-from wayfolk.sources.scratch import checkpoint
+from wayfolk.sources.scratch import checkpoint, materialize
 from wayfolk.streaming.runner import CATCH_UP, Pace, follow
 
 
@@ -39,7 +39,8 @@ def stream_feed_upsert(
         parsed = checkpoint(feed.parse(lines))
         newest = feed.latest_versions(parsed)
         if stored.exists(before=number):
-            held = stored.read(before=number).selectExpr("session_id", "line_id AS stored_line")
+            newest = materialize(newest)
+            held = stored.rows_for(newest, before=number).selectExpr("session_id", "line_id AS stored_line")
             newest = newest.join(held, "session_id", "left").where("(stored_line >= line_id) IS NOT TRUE")
         side_by_side(
             lines.sparkSession,
