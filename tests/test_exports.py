@@ -13,8 +13,9 @@ from wayfolk import Settings
 from wayfolk.operators.extract import EXTRACT_SCHEMA
 from wayfolk.operators.profiles import PROFILE_SCHEMA
 from wayfolk.operators.quality import RepeatedKey
-from wayfolk.plans import exports
+from wayfolk.plans import exports, features, segments
 from wayfolk.plans.exports_sql import STAGED_RUN
+from wayfolk.plans.segments_sql import TRIBE_SILHOUETTE
 from wayfolk.plans.stages import Stages
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -82,6 +83,17 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, small_dir,
     assert snapshot(tmp_path) == finished
 
 
+def test_jobs_in_one_folder_share_the_feature_table_until_the_day_changes(spark, small_dir, tmp_path):
+    ages = rows(features.feature_table(spark, small_dir, str(tmp_path)).select("user_id", "age"))
+    stored = snapshot(tmp_path)
+    assert_same(segments.tribe_silhouette(spark, small_dir, str(tmp_path)), duck(small_dir, TRIBE_SILHOUETTE))
+    assert snapshot(tmp_path) == stored
+
+    later = features.feature_table(spark, small_dir, str(tmp_path), Settings(as_of=date(2027, 9, 1)))
+    assert all(str(tmp_path) in path for path in later.inputFiles())
+    assert rows(later.selectExpr("user_id", "age - 4")) == ages
+
+
 def test_a_stage_is_rebuilt_when_its_inputs_or_settings_change(spark, tmp_path):
     users, out = [{"user_id": 1}, {"user_id": 2}], str(tmp_path / "out")
     data = write_warehouse(tmp_path / "in", users=users, sessions=browsing(1) + browsing(2, 3))

@@ -1,11 +1,13 @@
 """Joins and numbering give whole results, and spread a dominant key over the tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import NO_BROADCASTS, assert_same, configured, rows
 from wayfolk import sizing
-from wayfolk.operators.joins import lookup, one_per_key
+from wayfolk.operators.joins import join_evenly, lookup, one_per_key
 from wayfolk.operators.ordering import latest_per_key, number_rows, number_rows_within, sort_evenly
 from wayfolk.operators.trips import with_trip_details
 from wayfolk.sizing import fits_broadcast
@@ -60,6 +62,28 @@ def test_no_task_gets_a_whole_hot_group(plain_shuffles, facts, details, dominant
     assert largest_share(lookup(group, details, "key", "left", spread_by="id")) < 0.3
 
 
+def test_a_key_may_be_hot_on_either_side_of_a_join_or_on_both(spark, plain_shuffles, facts, details):
+    hot = facts.where("key IN (1, 2)").selectExpr("int(nullif(key, id + 99)) AS key", "id")
+    for left, right in [(hot, details), (details, hot)]:
+        joined = checkpoint(join_evenly(left, right, ["key"], (left.columns[1], right.columns[1])))
+        assert_same(joined, left.join(right, "key"))
+        assert largest_share(joined) < 0.3
+
+    crowd = spark.range(1050).selectExpr("int(id < 1000) AS key", "id AS detail")
+    joined = join_evenly(crowd, crowd.toDF("key", "other"), ["key"], ("detail", "other"))
+    assert rows(joined.selectExpr("count(*)", "count(DISTINCT detail, other)")) == [(1000**2 + 50**2,) * 2]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_small_batch_picks_out_its_details_before_they_are_shuffled(spark, details, capsys, how):
+    batch = spark.sql("VALUES (1, 1), (1, 2), (3, 3), (7, 4), (NULL, 5) AS batch(key, id)")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = lookup(batch, one_per_key(details), "key", how, spread_by="id")
+        joined.explain()
+        assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+        assert_same(joined, batch.join(details, "key", how))
+
+
 def test_sessions_without_a_trip_stay_where_they_are(plain_shuffles, facts, details):
     sessions, trips = facts.toDF("trip_id", "session_id"), details.toDF("trip_id", "detail")
     joined = checkpoint(with_trip_details(sessions, trips))

@@ -5,12 +5,13 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import best_inertia
-from tests.comparing import assert_same, by_key, duck, rows, sql_of
+from tests.comparing import assert_same, by_key, configured, duck, rows, sql_of
 from tests.failures import crash_at_write
 from tests.warehouses import arrow_table, browsing, session, write_warehouse
 from wayfolk import Settings
@@ -65,6 +66,24 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, awkward_dir, tmp_
         assert_same(quarantine.read(), duck(awkward_dir, SESSION_FEED_REJECTS))
 
 
+@pytest.mark.parametrize("name", ["stream_user_totals", "stream_perk_awards", "stream_session_ingest"])
+def test_a_small_batch_meets_stored_tables_that_are_too_large_to_broadcast(spark, sample_dir, tmp_path, name):
+    inbox = Inbox(sample_dir, tmp_path, "sessions")
+    few, *most = inbox.shuffled_parts(400)
+    inbox.deliver(pa.concat_tables(most))
+    JOBS[name](spark, inbox.data, inbox.output)
+
+    inbox.deliver(few)
+    batch_bytes = (Path(inbox.data) / "sessions.parquet" / "1.parquet").stat().st_size
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": str(batch_bytes)}):
+        assert_same(JOBS[name](spark, inbox.data, inbox.output), duck(sample_dir, sql_of(name)))
+
+
+def test_a_stream_names_the_table_that_is_missing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sessions.parquet"):
+        stream_perk_awards(spark, str(tmp_path))
+
+
 def test_perks_are_awarded_in_the_batch_that_activates_the_user(spark, tmp_path):
     static = write_warehouse(
         tmp_path / "static",

@@ -6,7 +6,6 @@ from wayfolk.functions.dates import age_in_years, days_since
 from wayfolk.functions.formulas import with_formulas
 from wayfolk.operators import metrics
 from wayfolk.operators.profiles import FLIGHT_HUNTER, HOTEL_HUNTER, index_hunters
-from wayfolk.operators.scaling import Scaler
 from wayfolk.settings import Settings
 from wayfolk.sources import BookingLogs
 
@@ -66,9 +65,3 @@ def feature_table(logs: BookingLogs, settings: Settings, *more_columns: str) ->
     """
     inputs = feature_inputs(metrics.measure(logs, FEATURE_METRICS, settings), settings, *more_columns)
     return index_hunters(inputs, *HUNTERS).selectExpr("user_id", *FEATURES, *more_columns)
-
-
-def features_and_scaler(logs: BookingLogs, settings: Settings) -> tuple[DataFrame, Scaler]:
-    """The feature table, and the scaler fitted on it."""
-    users = feature_table(logs, settings)
-    return users, Scaler.fit(users, FEATURES)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import day
+from wayfolk.operators.joins import narrowed
 from wayfolk.operators.metrics import CANCELLATIONS, Metrics, user_totals
 from wayfolk.operators.trips import cancelled_trips
 from wayfolk.settings import Settings
@@ -68,7 +69,7 @@ def admit_new_sessions(ledger: LogTable, batch: DataFrame, number: int) -> DataF
         ((first, last),) = batch.agg(F.min("load_date"), F.max("load_date")).collect()
         if first is not None:
             earlier = ledger.read(before=number).where(f"load_date BETWEEN {day(first)} AND {day(last)}")
-            new = new.join(earlier.select("session_id"), "session_id", "left_anti")
+            new = new.join(narrowed(earlier.select("session_id"), batch, ["session_id"]), "session_id", "left_anti")
     return ledger.append(new, number)
 
 
@@ -89,7 +90,8 @@ class RunningTotals:
         """Add logs whose sessions are one batch, and return the new totals of that batch's users."""
         cancelled = cancelled_trips(batch.sessions)
         if self._cancelled_trips.exists(before=number):
-            cancelled = cancelled.join(self._cancelled_trips.read(before=number), cancelled.columns, "left_anti")
+            counted = narrowed(self._cancelled_trips.read(before=number), cancelled, cancelled.columns)
+            cancelled = cancelled.join(counted, cancelled.columns, "left_anti")
         newly_cancelled = self._cancelled_trips.append(cancelled, number)
         counts = newly_cancelled.groupBy("user_id").agg(F.expr("count(*) AS cancelled_trips"))
         totals = user_totals(batch, self._metrics, self._settings).join(counts, "user_id", "left")

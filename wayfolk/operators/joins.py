@@ -5,7 +5,7 @@ third of a table. A plain shuffle join hands each such group to a single task.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,6 @@ MOST_HOT_KEYS = 1000
 _LEAST_PROBED_ROWS = 5
 
 
-class _HotKeys(NamedTuple):
-    hashes: list[int]
-    has_copies: bool
-
-
 def lookup(
     rows: DataFrame,
     details: DataFrame | Sequence[DataFrame],
@@ -37,39 +32,56 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows`` with one or more tables of details, giving what ``join`` gives.
 
-    Details under the session's broadcast limit are joined in place. Otherwise the rows of each hot key,
-    null included, are salted over many tasks, each of which gets a copy of that key's details.
+    Details under the session's broadcast limit are joined in place. If instead the rows are under it, as
+    a stream's batch often is, they pick out their details first. Otherwise the rows of each hot key, null
+    included, are salted over many tasks, each of which gets a copy of that key's details.
 
     Args:
         how: ``inner``, ``left`` or ``left_semi``.
         spread_by: a column of ``rows``, or a formula, that usually varies within a key.
-        keys_from: a frame that is cheaper to read than ``rows``, with like keys and ``spread_by``.
+        keys_from: a frame from which ``rows`` stem, with all their keys and ``spread_by``, that is cheaper to read.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"Unsupported join type: {how}")
     tables = [details] if isinstance(details, DataFrame) else list(details)
     keys = [on] if isinstance(on, str) else list(on)
+    source = rows if keys_from is None else keys_from
     if all(fits_broadcast(table) for table in tables):
         return _join_all(rows, tables, keys, how)
+    if fits_broadcast(source):
+        return _join_all(rows, [narrowed(table, source, keys) for table in tables], keys, how)
 
-    types = dict(rows.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    probed = rows if keys_from is None else keys_from
-    if how != "left":
-        probed = probed.dropna(subset=keys)
-    hot = _find_hot_keys(probed, key_hash, spread_by, min(pieces, MOST_HOT_KEYS))
-    if not hot.hashes:
+    hot = _HotKeys.find(source if how == "left" else source.dropna(subset=keys), keys, spread_by)
+    if not hot:
         return _join_all(rows, tables, keys, how)
-
-    if hot.has_copies:
-        # Only their position tells copies apart. Sorting makes it the same when a lost task runs again.
-        rows, spread_by = rows.sortWithinPartitions(spread_by, *rows.columns), "monotonically_increasing_id()"
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot.hashes)})"
-    salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {pieces}), 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {pieces - 1}, 0)))")
-    salted = [table.withColumn("_salt", every_salt) for table in tables]
-    return _join_all(rows.withColumn("_salt", salt), salted, [*keys, "_salt"], how).drop("_salt")
+    copies = [hot.with_every_salt(table, "_salt") for table in tables]
+    return _join_all(hot.with_one_salt(rows, "_salt"), copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_evenly(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. ``spread_by`` names a column of each."""
+    keys = list(on)
+    if not (fits_broadcast(left) or fits_broadcast(right)):
+        hot_left = _HotKeys.find(left.dropna(subset=keys), keys, spread_by[0])
+        hot_right = _HotKeys.find(right.dropna(subset=keys), keys, spread_by[1])
+        if hot_left:
+            left, right = hot_left.with_one_salt(left, "_left"), hot_left.with_every_salt(right, "_left")
+            keys.append("_left")
+        if hot_right:
+            left, right = hot_right.with_every_salt(left, "_right"), hot_right.with_one_salt(right, "_right")
+            keys.append("_right")
+    return left.join(right, keys).drop("_left", "_right")
+
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` that share a key with ``batch``.
+
+    A batch under the broadcast limit picks out just those, so that the join that follows doesn't shuffle
+    a large table for the sake of a few rows. Spark does not do this for outer, semi and anti joins.
+    """
+    if fits_broadcast(batch) and not fits_broadcast(table):
+        return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    return table
 
 
 def one_per_key(details: DataFrame) -> DataFrame:
@@ -87,10 +99,37 @@ def _join_all(rows: DataFrame, tables: list[DataFrame], keys: list[str], how: st
     return rows
 
 
-def _find_hot_keys(rows: DataFrame, key_hash: str, spread_by: str, pieces: int) -> _HotKeys:
-    """The keys that hold more than ``1 / pieces`` of the rows."""
-    probed = rows.selectExpr(f"{key_hash} AS key", f"xxhash64({spread_by}) AS spread").sample(PROBE_FRACTION, seed=0)
-    # The rollup counts all rows, which sorts first, each key, and each value of spread_by within a key.
-    largest = probed.rollup("key", "spread").count().orderBy(F.desc("count"), "key").take(2 * pieces + 1)
-    hot = [group for group in largest[1:] if group["count"] >= max(largest[0]["count"] / pieces, _LEAST_PROBED_ROWS)]
-    return _HotKeys(sorted({group.key for group in hot}), any(group.spread is not None for group in hot))
+@dataclass(frozen=True)
+class _HotKeys:
+    """The keys that are too large for one task, and how to cut each into ``pieces``."""
+
+    is_hot: str
+    pieces: int
+    spread_by: str
+    has_copies: bool
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> "_HotKeys | None":
+        types = dict(rows.dtypes)
+        key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        most = min(pieces, MOST_HOT_KEYS)
+
+        probed = rows.selectExpr(f"{key_hash} AS key", f"xxhash64({spread_by}) AS spread").sample(PROBE_FRACTION, 0)
+        # The rollup counts all rows, which sorts first, each key, and each value of spread_by within a key.
+        largest = probed.rollup("key", "spread").count().orderBy(F.desc("count"), "key").take(2 * most + 1)
+        hot = [group for group in largest[1:] if group["count"] >= max(largest[0]["count"] / most, _LEAST_PROBED_ROWS)]
+        if not hot:
+            return None
+        hashes = ", ".join(f"{value}L" for value in sorted({group.key for group in hot}))
+        return cls(f"{key_hash} IN ({hashes})", pieces, spread_by, any(group.spread is not None for group in hot))
+
+    def with_one_salt(self, rows: DataFrame, name: str) -> DataFrame:
+        spread_by = self.spread_by
+        if self.has_copies:
+            # Only their position tells copies apart. Sorting makes it the same when a lost task runs again.
+            rows, spread_by = rows.sortWithinPartitions(rows.columns), "monotonically_increasing_id()"
+        return rows.withColumn(name, F.expr(f"if({self.is_hot}, pmod(hash({spread_by}), {self.pieces}), 0)"))
+
+    def with_every_salt(self, details: DataFrame, name: str) -> DataFrame:
+        return details.withColumn(name, F.expr(f"explode(sequence(0, if({self.is_hot}, {self.pieces - 1}, 0)))"))

@@ -186,23 +186,21 @@ def measure(logs: BookingLogs, metrics: Metrics, settings: Settings) -> DataFram
 def user_totals(logs: BookingLogs, metrics: Metrics, settings: Settings) -> DataFrame:
     """The totals of every user id in the sessions, with the count of ``recent_sessions``.
 
-    If flights and hotels can be joined in place, one scan yields everything. Otherwise only the rows with
-    a trip, and only a few of their columns, are shuffled to meet them; the two sets of totals then join
+    If nothing has to be shuffled to meet its details, one scan yields everything. Otherwise only the rows
+    with a trip, and only a few of their columns, go through the joins; the two sets of totals then meet
     already partitioned by user.
     """
     sessions = logs.sessions.where("user_id IS NOT NULL")
     totals = {"recent_sessions": f"count_if({is_recent(settings)})", **metrics.totals}
     details = _trip_details(logs, metrics.needs)
+    if Needs.DISTANCES not in metrics.needs and all(fits_broadcast(table) for table in details):
+        return _per_user(trips.with_trip_details(sessions, *details), {**totals, **metrics.trip_totals})
 
-    def with_distance(rows: DataFrame, keys_from: DataFrame) -> DataFrame:
-        wanted = Needs.DISTANCES in metrics.needs
-        return with_flight_distance(with_home(rows, logs.users, keys_from)) if wanted else rows
-
-    if all(fits_broadcast(table) for table in details):
-        rows = with_distance(trips.with_trip_details(sessions, *details), sessions)
-        return _per_user(rows, {**totals, **metrics.trip_totals})
     travelling = sessions.where(trips.HAS_TRIP).selectExpr(*_TRIP_COLUMNS)
-    rows = with_distance(trips.trip_sessions(travelling, *details), travelling)
+    rows = trips.trip_sessions(travelling, *details)
+    if Needs.DISTANCES in metrics.needs:
+        # Homes are joined last, so that the totals can reuse that join's partitioning.
+        rows = with_flight_distance(with_home(rows, logs.users, keys_from=travelling))
     return _per_user(sessions, totals).join(_per_user(rows, metrics.trip_totals), "user_id", "left")
 
 

@@ -6,7 +6,7 @@ from wayfolk.functions.dates import day, seconds_between
 from wayfolk.functions.formulas import named
 from wayfolk.functions.money import dollars, hundredths, total_dollars
 from wayfolk.operators.activity import active_users
-from wayfolk.operators.joins import lookup, one_per_key
+from wayfolk.operators.joins import join_evenly, lookup, one_per_key
 from wayfolk.settings import Settings
 from wayfolk.sizing import fits_broadcast
 from wayfolk.sources.schemas import DESTINATION
@@ -126,7 +126,7 @@ def cancellation_pairs(bookings_in: DataFrame, cancellations_in: DataFrame, with
         "session_start AS cancelled_at",
         f"explode(array({span}, {span} - 1)) AS span",
     )
-    candidates = lookup(bookings, cancellations, ["trip_id", "span"], spread_by="booking_session_id")
+    candidates = join_evenly(bookings, cancellations, ["trip_id", "span"], ("booking_session_id", "cancel_session_id"))
     return candidates.where(f"cancelled_at BETWEEN booked_at AND booked_at + INTERVAL {within_days} DAYS").selectExpr(
         "booking_session_id",
         "cancel_session_id",

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.operators import sketches
-from wayfolk.operators.features import FEATURES, feature_table
+from wayfolk.operators.features import FEATURES
+from wayfolk.plans.stages import Stages
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 
@@ -21,10 +22,14 @@ def approx_monthly_visitors(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, percents: Sequence[int] = (1, 25, 50, 75, 99)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    percents: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
     """Estimate the spread and tails of the features, to spot outliers that would distort scaling."""
-    return sketches.quantiles(feature_table(Warehouse(spark, data_dir), settings), FEATURES, percents)
+    return sketches.quantiles(Stages(spark, data_dir, output_dir, settings).features, FEATURES, percents)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

@@ -1,43 +1,54 @@
-"""Jobs that assemble, scale and check the segmentation features."""
+"""Jobs that assemble, scale and check the segmentation features.
+
+Given an ``output_dir``, they share one stored feature table for as long as the logs and settings stay the same.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfolk.operators import features, profiles
+from wayfolk.operators import profiles
 from wayfolk.operators.correlation import HIGH_CORRELATION, Correlations
-from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES, features_and_scaler
-from wayfolk.plans.stages import Z_SCORE_SCHEMA
+from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES
+from wayfolk.plans.stages import Z_SCORE_SCHEMA, Stages
 from wayfolk.settings import DEFAULTS, Settings
-from wayfolk.sources import Outputs, Warehouse
+from wayfolk.sources import Outputs
 
 
-def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Assemble the 17 unscaled features of every active user. Only age can be null."""
-    return features.feature_table(Warehouse(spark, data_dir), settings)
+    return Stages(spark, data_dir, output_dir, settings).features
 
 
 def feature_scaler_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and store the features' scaling parameters, so that later users can be scaled alike."""
-    _, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    _, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return Outputs(spark, output_dir).table("feature_scaler").replace(scaler.to_frame(spark))
 
 
-def features_minmax(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def features_minmax(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Scale each feature to the range 0 to 1."""
-    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return scaler.with_min_max(users).drop(*FEATURES)
 
 
-def features_zscore(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def features_zscore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Standardise each feature, so that all weigh alike in clustering."""
-    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return scaler.with_z_scores(users).drop(*FEATURES)
 
 
-def feature_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_correlation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Correlate the 16 behavioural features with each other."""
-    return Correlations.fit(feature_table(spark, data_dir, settings), BEHAVIOUR_FEATURES).matrix(spark)
+    return Correlations.fit(feature_table(spark, data_dir, output_dir, settings), BEHAVIOUR_FEATURES).matrix(spark)
 
 
 def high_correlation_pairs(
@@ -49,22 +60,27 @@ def high_correlation_pairs(
 ) -> DataFrame:
     """List the redundant pairs in a hand-off of the z-scored features, and write their full correlation matrix."""
     outputs = Outputs(spark, output_dir)
-    handed_off = outputs.csv("z_scores", Z_SCORE_SCHEMA).replace(features_zscore(spark, data_dir, settings))
+    z_scores = features_zscore(spark, data_dir, output_dir, settings)
+    handed_off = outputs.csv("correlated_z_scores", Z_SCORE_SCHEMA).replace(z_scores)
     correlations = Correlations.fit(handed_off.toDF("user_id", *FEATURES), BEHAVIOUR_FEATURES)
     outputs.report("correlation_matrix", correlations.square(spark))
     return correlations.high_pairs(spark, threshold)
 
 
 def feature_pruning(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, threshold: float = HIGH_CORRELATION
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    threshold: float = HIGH_CORRELATION,
 ) -> DataFrame:
     """Decide which features to drop before clustering because an earlier one says nearly the same."""
-    correlations = Correlations.fit(feature_table(spark, data_dir, settings), BEHAVIOUR_FEATURES)
+    correlations = Correlations.fit(feature_table(spark, data_dir, output_dir, settings), BEHAVIOUR_FEATURES)
     return correlations.pruning(spark, FEATURES, threshold)
 
 
 def top_bargain_hunters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, places: int = 100
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, places: int = 100
 ) -> DataFrame:
     """Rank the keenest flight and hotel bargain hunters, to target deals at them."""
-    return profiles.top_hunters(feature_table(spark, data_dir, settings), places)
+    return profiles.top_hunters(feature_table(spark, data_dir, output_dir, settings), places)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfolk.concurrency import side_by_side
 from wayfolk.functions.dates import midnight
 from wayfolk.operators import activity, metrics, perk_offers, perk_sheet, redemption
-from wayfolk.operators.features import features_and_scaler
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.redemption import RedemptionModel
+from wayfolk.plans.stages import Stages
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.scratch import materialize
@@ -123,7 +123,7 @@ def perk_redemption_model(
     A report compares the model on those later grants with the plain rate per perk and tribe.
     """
     tables = Warehouse(spark, data_dir)
-    features, scaler = features_and_scaler(tables, settings)
+    features, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     users = redemption.describe_users(features, scaler, tables.tribe_labels)
     examples = redemption.examples(tables.perk_grants, users, redemption.describe_perks(tables.perks))
     earlier, later = redemption.split_by_time(examples, first_test_day)
@@ -134,14 +134,14 @@ def perk_redemption_model(
 
 
 def perk_recommendations(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, per_user: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, per_user: int = 3
 ) -> DataFrame:
     """Recommend to each active user the perks that they don't hold yet and are most likely to redeem.
 
     Only valid perks that are on offer today are recommended.
     """
     tables = Warehouse(spark, data_dir)
-    features, scaler = features_and_scaler(tables, settings)
+    features, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     users = redemption.describe_users(features, scaler, tables.tribe_labels)
     history = redemption.examples(tables.perk_grants, users, redemption.describe_perks(tables.perks))
     model = RedemptionModel.fit(history, scaler)

@@ -5,26 +5,35 @@ from pyspark.sql import functions as F
 
 from wayfolk.operators import classifier, perk_offers, perk_sheet, points, segment_checks, segment_naming, segments
 from wayfolk.operators.correlation import Correlations
-from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES, features_and_scaler
+from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES
 from wayfolk.operators.kmeans import best_of
 from wayfolk.operators.segments import SegmentModel
+from wayfolk.plans.stages import Stages
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
 
 
 def elbow_table(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, most_clusters: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    most_clusters: int = 14,
 ) -> DataFrame:
     """Compare k-means inertia for one cluster up to ``most_clusters``, to choose the number of segments."""
-    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return segment_checks.elbow(spark, segment_checks.best_fits(users, scaler, settings, most_clusters))
 
 
 def segment_count_scores(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, most_clusters: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    most_clusters: int = 14,
 ) -> DataFrame:
     """Score each number of segments and mark the elbow, so that the choice needs no look at a chart."""
-    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return segment_checks.count_scores(spark, segment_checks.best_fits(users, scaler, settings, most_clusters))
 
 
@@ -32,32 +41,42 @@ def kmeans_restarts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the centres and inertia of every k-means start, and store the best start as a model."""
-    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     results = segments.fit_starts(users, scaler, settings)
     Outputs(spark, output_dir).table("segment_model").replace(SegmentModel.of(scaler, best_of(results)).to_frame(spark))
     return segment_checks.describe_starts(spark, results)
 
 
-def segment_stability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_stability(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tell real segments from accidents of one start, by how well the other starts find the same users."""
-    return segment_checks.stability(*features_and_scaler(Warehouse(spark, data_dir), settings), settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
+    return segment_checks.stability(users, scaler, settings)
 
 
-def kmeans_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kmeans_warm_start(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Refit the segments starting from the tribes on file, so that tribe numbers keep their meaning."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = features_and_scaler(tables, settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return segments.warm_start(users, scaler, tables.tribe_labels).select("user_id", "cluster", "squared_distance")
 
 
-def tribe_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tribe_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count how users move between tribes when the segments are refitted on current behaviour."""
-    return segments.migration(Warehouse(spark, data_dir).tribe_labels, kmeans_warm_start(spark, data_dir, settings))
+    refitted = kmeans_warm_start(spark, data_dir, output_dir, settings)
+    return segments.migration(Warehouse(spark, data_dir).tribe_labels, refitted)
 
 
-def kmeans_pruned_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kmeans_pruned_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Segment the users without the redundant features, so that no behaviour counts double."""
-    users, scaler = features_and_scaler(Warehouse(spark, data_dir), settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     redundant = Correlations.fit(users, BEHAVIOUR_FEATURES).redundant()
     kept = [feature for feature in FEATURES if feature not in redundant]
     segmented = segments.segment(users, scaler.only(kept), settings)
@@ -69,7 +88,7 @@ def nearest_tribe_scoring(
 ) -> DataFrame:
     """Store the centres of the tribes on file as a model, load it, and place every active user with it."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = features_and_scaler(tables, settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     stored = Outputs(spark, output_dir).table("tribe_model")
     stored.replace(SegmentModel.from_labels(users, scaler, tables.tribe_labels).to_frame(spark))
     placed = SegmentModel.from_frame(stored.read()).place(users, "nearest_cluster")
@@ -78,10 +97,12 @@ def nearest_tribe_scoring(
     )
 
 
-def tribe_silhouette(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tribe_silhouette(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure how well each tribe on file is separated from the others, from -1 (not at all) to 1."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = features_and_scaler(tables, settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     members = points.with_point(users, scaler).join(tables.tribe_labels, "user_id")
     return points.silhouettes(members, points.axes(scaler))
 
@@ -91,19 +112,21 @@ def tribe_classifier(
 ) -> DataFrame:
     """Learn the tribes on file from behaviour, predict one for every active user, and report the accuracy."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = features_and_scaler(tables, settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     predictions = classifier.classify(users, scaler, tables.tribe_labels, settings.seed)
     Outputs(spark, output_dir).report("tribe_classifier_accuracy", classifier.accuracy(predictions))
     return predictions
 
 
-def segment_perk_matching(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_perk_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit fresh segments, then name each and choose its perk from its feature profile, without any labels.
 
     ``main_perk`` is the tribe's standard perk, and ``perk_id`` the best fit among the tribe's valid
     perks that are on offer today.
     """
     tables = Warehouse(spark, data_dir)
-    users, scaler = features_and_scaler(tables, settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     perks = perk_offers.on_offer(perk_sheet.valid_perks(perk_sheet.check_perks(tables.perks)), settings.as_of)
     return segment_naming.name_segments(best_of(segments.fit_starts(users, scaler, settings)), FEATURES, perks)

@@ -7,11 +7,14 @@
 A stage reads only the stored output of the stages before it. Its own output is tagged with the state
 of the inputs and the settings it depends on, so a later run in the same folder reuses what is complete
 and still current, and rebuilds the rest.
+
+Beside the chain stands the feature table, which models and checks start from. It is kept in the same
+way, so of all such jobs that share an output folder only the first reads the logs.
 """
 
 import hashlib
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +50,22 @@ class Stages:
         self.tables = Warehouse(spark, data_dir)
         self.outputs = Outputs(spark, output_dir)
         self.settings = settings
+        self._has_own_folder = output_dir is not None
         self._input_state = [files.stamp(spark, self.tables.path(name)) for name in BOOKING_LOGS]
 
+    @cached_property
+    def features(self) -> DataFrame:
+        """The unscaled features. They are stored only in a folder where a later run can find them."""
+        build = partial(features.feature_table, self.tables, self.settings)
+        if not self._has_own_folder:
+            return build()
+        return self._stage(self.outputs.table("features"), build, self.settings.as_of)
+
+    @cached_property
+    def features_and_scaler(self) -> tuple[DataFrame, Scaler]:
+        """The features, and the scaler fitted on them."""
+        return self.features, Scaler.fit(self.features, FEATURES)
+
     @cached_property
     def profile(self) -> DataFrame:
         """One metric row per active user."""

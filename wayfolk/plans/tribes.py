@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
 from wayfolk.operators import activity, features, metrics, profiles, tribe_reports
-from wayfolk.operators.features import FEATURES, feature_table, features_and_scaler
+from wayfolk.operators.features import FEATURES, feature_table
 from wayfolk.operators.points import axes, cluster_means, with_point
 from wayfolk.operators.scaling import Scaler
 from wayfolk.operators.tribes import (
@@ -86,25 +86,36 @@ def segment_report_pack(
 
 
 def user_perk_affinity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, tribes: Mapping[int, Tribe] = TRIBES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    tribes: Mapping[int, Tribe] = TRIBES,
 ) -> DataFrame:
     """Rank the five main perks for every active user by their own behaviour, whatever their tribe."""
-    return perk_affinities(*features_and_scaler(Warehouse(spark, data_dir), settings), tribes)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
+    return perk_affinities(users, scaler, tribes)
 
 
-def tribe_feature_means(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tribe_feature_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Profile each tribe by the mean z-score of every feature."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = features_and_scaler(tables, settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return tribe_reports.feature_means(users.join(tables.tribe_labels, "user_id"), scaler)
 
 
 def tribe_heatmap_table(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, tribes: Mapping[int, Tribe] = TRIBES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    tribes: Mapping[int, Tribe] = TRIBES,
 ) -> DataFrame:
     """Lay out the tribes' mean z-scores as features by named tribes, ready for a heat map."""
     tables = Warehouse(spark, data_dir)
-    users, scaler = features_and_scaler(tables, settings)
+    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
     return tribe_reports.heatmap(users.join(tables.tribe_labels, "user_id"), scaler, tribes)
 
 

@@ -69,6 +69,8 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files, in batches of bounded size."""
+        if not files.glob(self.spark, self.path(name)):
+            raise FileNotFoundError(f"There is no table to follow at {self.path(name)}")
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # The file source takes a pattern or a folder but no plain file; the braces make a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"

@@ -4,6 +4,7 @@ Each batch looks up users, trips, labels and perks as the warehouse holds them a
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from wayfolk.functions.dates import day
 from wayfolk.functions.formulas import with_formulas
 from wayfolk.operators import activity, metrics, perk_offers
 from wayfolk.operators.incremental import RunningTotals, accumulate
+from wayfolk.operators.joins import narrowed
 from wayfolk.operators.live_segments import LiveSegments
 from wayfolk.plans.refresh import HISTORY_END
 from wayfolk.settings import DEFAULTS, Settings
@@ -84,13 +86,14 @@ def stream_perk_awards(
 
     def store_batch(eligible: DataFrame, number: int) -> None:
         # Spark commits its running counts only if the whole batch is read, even one that is already stored.
-        eligible = materialize(eligible)
+        eligible, tables = materialize(eligible), Warehouse(spark, data_dir)
+        theirs = partial(narrowed, batch=eligible, keys=["user_id"])
+        active = eligible.join(theirs(tables.users.select("user_id")), "user_id", "left_semi")
         if awards.exists(before=number):
-            eligible = eligible.join(awards.read(before=number), "user_id", "left_anti")
-        tables = Warehouse(spark, data_dir)
-        members = eligible.join(tables.users, "user_id", "left_semi").join(tables.tribe_labels, "user_id")
-        due = perk_offers.tribe_perks(members, tables.perks).select(*key, "cluster")
-        awards.append(due.join(tables.perk_grants.select(key).distinct(), key, "left_anti"), number)
+            active = active.join(theirs(awards.read(before=number)), "user_id", "left_anti")
+        due = perk_offers.tribe_perks(active.join(tables.tribe_labels, "user_id"), tables.perks)
+        held = theirs(tables.perk_grants.select(key)).distinct()
+        awards.append(due.join(held, key, "left_anti").select(*key, "cluster"), number)
 
     arriving = Warehouse(spark, data_dir).stream("sessions", pace.files_per_batch)
     return follow(activity.eligible_users(arriving, settings), store_batch, awards, outputs, pace)
