@@ -1,5 +1,6 @@
 """Stored tables survive failed and repeated writes."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,6 +51,16 @@ def test_a_replayed_batch_is_stored_once(outputs, pairs):
         log.append(pairs((3, "c")), 4)
 
 
+def test_only_the_batches_that_cover_the_days_are_opened(outputs, pairs):
+    log, first, second, third = outputs.log("events"), date(1, 1, 1), date(2023, 5, 31), date(2023, 6, 1)
+    log.append(pairs((1, "early")), days=(first, second))
+    log.append(pairs((2, "late")), days=(third, third))
+    log.append(pairs())
+    assert rows(log.covering((second, second))) == [(1, "early")]
+    assert rows(log.covering((second, third))) == [(1, "early"), (2, "late")]
+    assert log.covering((third, third), before=1) is None
+
+
 def test_upserts_keep_the_newest_row_per_key_through_compaction(outputs, pairs, monkeypatch):
     monkeypatch.setattr(KeyedTable, "BATCHES_PER_COMPACTION", 3)
     table, expected, history = outputs.keyed("state", "id"), {}, []

@@ -1 +1,12 @@
-"""The steps of the analysis. Each takes DataFrames and leaves reading and writing to the jobs."""
+"""The steps of the analysis. They take DataFrames and return DataFrames or small fitted models.
+
+Building blocks: joins, ordering, incremental, sketches
+The logs: feed, quality, activity, trips, extract
+Places: distances, geofences, hotels
+Users: metrics, profiles, features, scaling, correlation
+Segments: points, kmeans, segments, segment_checks, segment_naming, live_segments, classifier
+Tribes: tribes, tribe_reports, engagement, trials
+Perks: perk_sheet, perk_offers, redemption
+
+The two ``*_tasks`` modules are the only Python that runs on executors.
+"""

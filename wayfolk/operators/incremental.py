@@ -61,16 +61,17 @@ def admit_new_sessions(ledger: LogTable, batch: DataFrame, number: int) -> DataF
     """Store and return, once each, the sessions of a batch that no earlier batch had.
 
     Copies of a session are equal in every column, ``load_date`` included. So a batch is compared only
-    with the stored sessions of its own load dates, which Parquet's statistics pick out. That needs
-    neither a watermark, which would drop late sessions, nor state that grows with the whole history.
+    with the stored batches that overlap its own load dates. That needs neither a watermark, which would
+    drop late sessions, nor state that grows with the whole history.
     """
-    new = batch.distinct()
-    if ledger.exists(before=number):
-        ((first, last),) = batch.agg(F.min("load_date"), F.max("load_date")).collect()
-        if first is not None:
-            earlier = ledger.read(before=number).where(f"load_date BETWEEN {day(first)} AND {day(last)}")
-            new = new.join(narrowed(earlier.select("session_id"), batch, ["session_id"]), "session_id", "left_anti")
-    return ledger.append(new, number)
+    ((first, last),) = batch.agg(F.min("load_date"), F.max("load_date")).collect()
+    if first is None:
+        return ledger.append(batch, number)
+    new, earlier = batch.distinct(), ledger.covering((first, last), before=number)
+    if earlier is not None:
+        seen = earlier.where(f"load_date BETWEEN {day(first)} AND {day(last)}").select("session_id")
+        new = new.join(narrowed(seen, batch, ["session_id"]), "session_id", "left_anti")
+    return ledger.append(new, number, (first, last))
 
 
 class RunningTotals:

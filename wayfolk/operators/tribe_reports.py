@@ -62,13 +62,15 @@ def feature_means(members: DataFrame, scaler: Scaler) -> DataFrame:
 
 def heatmap(members: DataFrame, scaler: Scaler, tribes: Mapping[int, Tribe] = TRIBES) -> DataFrame:
     """Mean z-scores with a row for every feature and a column for every tribe, even an empty one."""
+    names = [(feature, z_score_name(feature)) for feature in scaler.features]
+    rows = literal_frame(members.sparkSession, names, "name string, feature string")
+    if not tribes:
+        return rows.drop("name")
     means = {
         re.sub(r"\W+", "_", tribe.name.lower()): f"avg(value) FILTER (WHERE cluster = {cluster})"
         for cluster, tribe in tribes.items()
     }
     cells = per_feature(_z_scores(members, scaler), scaler.features, means, name="name")
-    names = [(feature, z_score_name(feature)) for feature in scaler.features]
-    rows = literal_frame(members.sparkSession, names, "name string, feature string")
     return rows.join(F.broadcast(cells), "name", "left").drop("name")
 
 

@@ -30,6 +30,9 @@ from wayfolk.sources.schemas import BOOKING_LOGS
 from wayfolk.sources.scratch import checkpoint
 from wayfolk.sources.tables import Table
 
+# Raise this when a stage's formulas or columns change, so that outputs stored before then are rebuilt.
+DEFINITIONS_VERSION = 1
+
 Z_SCORE_SCHEMA = {"user_id": "bigint"} | {z_score_name(feature): "double" for feature in FEATURES}
 SEGMENTED_SCHEMA = (
     profiles.ENRICHED_SCHEMA
@@ -93,7 +96,7 @@ class Stages:
 
     def _stage(self, table: Table, build: Callable[[], DataFrame], *more_dependencies: object) -> DataFrame:
         dependencies = (self._input_state, self.settings.cutoff, self.settings.session_threshold, more_dependencies)
-        tag = hashlib.sha256(repr((self.tables.folder, dependencies)).encode()).hexdigest()[:12]
+        tag = hashlib.sha256(repr((DEFINITIONS_VERSION, self.tables.folder, dependencies)).encode()).hexdigest()[:12]
         if any(version.tag == tag for version in table.live_versions()):
             return table.read()
         return table.replace(build(), tag)

@@ -10,6 +10,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -87,12 +88,12 @@ class Table:
     def _next_number(self) -> int:
         return max((version.number + 1 for version in self.versions()), default=0)
 
-    def _add_batch(self, frame: DataFrame, number: int | None) -> DataFrame:
+    def _add_batch(self, frame: DataFrame, number: int | None, tag: str = "") -> DataFrame:
         number = self._next_number() if number is None else number
         stored = [version for version in self.versions() if version.number >= number]
         if stored and stored[0].number > number:
             raise ValueError(f"Batch {number} comes too late: {self.path} already holds batch {stored[0].number}")
-        return self._load(stored[0].path if stored else self._write(frame, number, BATCH))
+        return self._load(stored[0].path if stored else self._write(frame, number, BATCH, tag))
 
     def _write(self, frame: DataFrame, number: int, kind: str, tag: str = "") -> str:
         folder = self._new_folder(number, kind, tag)
@@ -146,9 +147,21 @@ class JsonLinesTable(Table):
 class LogTable(Table):
     """A table that only grows."""
 
-    def append(self, frame: DataFrame, number: int | None = None) -> DataFrame:
-        """Add a batch, unless its number is already stored, and return the batch as stored."""
-        return self._add_batch(frame, number)
+    def append(self, frame: DataFrame, number: int | None = None, days: tuple[date, date] | None = None) -> DataFrame:
+        """Add a batch, unless its number is already stored, and return the batch as stored.
+
+        ``days`` records the first and the last day that the batch covers.
+        """
+        return self._add_batch(frame, number, "to".join(day.isoformat().replace("-", "") for day in days or ()))
+
+    def covering(self, days: tuple[date, date], before: int | None = None) -> DataFrame | None:
+        """The batches recorded as covering any of ``days``, without opening the others; None if there are none."""
+        paths = []
+        for version in self.versions(before):
+            covered = [date.fromisoformat(day) for day in version.tag.split("to") if day]
+            if covered and covered[0] <= days[1] and days[0] <= covered[1]:
+                paths.append(version.path)
+        return self._load(*paths) if paths else None
 
 
 class KeyedTable(Table):
