@@ -1,5 +1,6 @@
 """The stored profile, kept current batch by batch, equals one computed from scratch."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from tests.warehouses import browsing, session, write_warehouse
 from wayfolk.plans.refresh import user_profile_refresh
 from wayfolk.plans.user_metrics_sql import USER_PROFILE
 from wayfolk.sources import Outputs
+from wayfolk.sources.tables import KeyedTable
 
 JULY, AUGUST = date(2023, 7, 31), date(2023, 8, 1)
 
@@ -54,3 +56,15 @@ def test_batches_survive_a_crash_at_each_of_their_writes(spark, data, tmp_path):
     finished = snapshot(out)
     assert_same(user_profile_refresh(spark, data, out), result)
     assert snapshot(out) == finished
+
+
+def test_a_rerun_needs_only_the_live_versions(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "BATCHES_PER_COMPACTION", 2)
+    first = user_profile_refresh(spark, data, str(tmp_path / "out"))
+    (live,) = Outputs(spark, str(tmp_path / "out")).keyed("stored_profile", "user_id").live_versions()
+    kept = f"stored_profile/{live.path.rsplit('/', 1)[1]}"
+    shutil.copytree(tmp_path / "out" / kept, tmp_path / "expired" / kept)
+
+    again = user_profile_refresh(spark, data, str(tmp_path / "expired"))
+    assert_same(again.drop("refresh_action"), first.drop("refresh_action"))
+    assert [path.name for path in (tmp_path / "expired").iterdir()] == ["stored_profile"]

@@ -21,7 +21,7 @@ from wayfolk.plans.loading_sql import SESSION_FEED_REJECTS
 from wayfolk.plans.user_metrics_sql import ACTIVE_USERS
 from wayfolk.sources import Outputs
 from wayfolk.streaming import Pace
-from wayfolk.streaming.sessions import stream_trip_cancellations
+from wayfolk.streaming.sessions import stream_session_ingest, stream_trip_cancellations
 from wayfolk.streaming.users import stream_perk_awards, stream_segment_updates
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -79,6 +79,16 @@ def test_a_small_batch_meets_stored_tables_that_are_too_large_to_broadcast(spark
         assert_same(JOBS[name](spark, inbox.data, inbox.output), duck(sample_dir, sql_of(name)))
 
 
+def test_sessions_may_lie_in_a_folder_per_load_date(spark, empty_dir, tmp_path):
+    inbox, first = Inbox(empty_dir, tmp_path, "sessions"), session(1, load_date=date(2023, 2, 1))
+    second = session(1, load_date=date(2023, 2, 2))
+    for delivery in ([first, first], [first, second]):
+        pq.write_to_dataset(arrow_table("sessions", delivery), f"{inbox.data}/sessions.parquet", ["load_date"])
+        stored = stream_session_ingest(spark, inbox.data, inbox.output)
+    expected = [(row["session_id"], row["load_date"]) for row in (first, second)]
+    assert rows(stored.select("session_id", "load_date")) == expected
+
+
 def test_a_stream_names_the_table_that_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="sessions.parquet"):
         stream_perk_awards(spark, str(tmp_path))

@@ -65,13 +65,11 @@ def admit_new_sessions(ledger: LogTable, batch: DataFrame, number: int) -> DataF
     drop late sessions, nor state that grows with the whole history.
     """
     ((first, last),) = batch.agg(F.min("load_date"), F.max("load_date")).collect()
-    if first is None:
-        return ledger.append(batch, number)
-    new, earlier = batch.distinct(), ledger.covering((first, last), before=number)
-    if earlier is not None:
+    new, days = batch.distinct(), (first, last) if first else None
+    if days and (earlier := ledger.covering(days, before=number)) is not None:
         seen = earlier.where(f"load_date BETWEEN {day(first)} AND {day(last)}").select("session_id")
         new = new.join(narrowed(seen, batch, ["session_id"]), "session_id", "left_anti")
-    return ledger.append(new, number, (first, last))
+    return ledger.append(new, number, days)
 
 
 class RunningTotals:

@@ -49,7 +49,7 @@ def session_extract_pages(
     pages = extract.paginate(extract.session_extract(wide), page_size)
     schema = extract.EXTRACT_SCHEMA | {"page_no": "bigint"}
     stored = Outputs(spark, output_dir).csv("session_extract_pages", schema, split_by=["page_no"])
-    stored.replace(pages.sortWithinPartitions("page_no", "row_no"))
+    stored.publish(pages.sortWithinPartitions("page_no", "row_no"))
     return pages.select("row_no", "page_no", "user_id", "session_id", "trip_id", "h_hotel", "f_destination")
 
 

@@ -62,7 +62,7 @@ def user_profile_refresh(
     """Store the profile of the sessions loaded before ``history_end``, then upsert each later month of loads.
 
     A month is applied once, so run the job when the month's loads are complete. Returns the main stored
-    metrics and whether the months inserted, updated or kept each user.
+    metrics and whether the months inserted, updated or kept each user, compared with the oldest stored state.
     """
     tables = Warehouse(spark, data_dir)
     profile = StoredProfile(tables, Outputs(spark, output_dir), settings)
@@ -73,7 +73,8 @@ def user_profile_refresh(
         batch = later.where(f"load_date BETWEEN {day(month)} AND last_day({day(month)})")
         profile.apply(batch, 100 * month.year + month.month)
 
-    at_start = profile.table.read(before=1).selectExpr("user_id", "total_sessions AS sessions_at_start")
+    oldest = profile.table.read(before=profile.table.versions()[0].number + 1)
+    at_start = oldest.selectExpr("user_id", "total_sessions AS sessions_at_start")
     compared = profile.table.read().join(at_start, "user_id", "left")
     return compared.selectExpr(
         "user_id",

@@ -9,6 +9,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a folder, as opposed to a file or nothing."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
 def stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
     """Bytes, files and modification time of a file or folder: cheap evidence that it has changed."""
     file_system, path = _locate(spark, location)

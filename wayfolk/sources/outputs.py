@@ -50,4 +50,4 @@ class Outputs:
 
     def report(self, name: str, frame: DataFrame) -> None:
         """Write a result for people to read, as CSV under ``reports/``."""
-        self.csv(f"reports/{name}", dict(frame.dtypes)).replace(frame)
+        self.csv(f"reports/{name}", dict(frame.dtypes)).publish(frame)

@@ -69,8 +69,11 @@ class Table:
         return bool(self.versions(before))
 
     def holds(self, number: int) -> bool:
-        """Whether the write with this number is complete."""
-        return any(version.number == number for version in self.versions())
+        """Whether the write with this number is complete, or has been folded into a later one."""
+        return any(
+            version.number == number or (version.kind == FULL and version.number > number)
+            for version in self.versions()
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the write with a given number."""
@@ -78,7 +81,11 @@ class Table:
 
     def replace(self, frame: DataFrame, tag: str = "") -> DataFrame:
         """Make ``frame`` the whole table and return it as stored. ``tag`` records what it was built from."""
-        return self._load(self._write(frame, self._next_number(), FULL, tag))
+        return self._load(self.publish(frame, tag))
+
+    def publish(self, frame: DataFrame, tag: str = "") -> str:
+        """Like ``replace`` for output that only others read: its files are not listed, and its folder is returned."""
+        return self._write(frame, self._next_number(), FULL, tag)
 
     def _readable_versions(self, before: int | None) -> list[Version]:
         if versions := self.live_versions(before):

@@ -28,7 +28,7 @@ def _declared(name: str) -> property:
 
 
 class Warehouse:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a possibly partitioned folder, with the declared schema."""
 
     users = _declared("users")
     sessions = _declared("sessions")
@@ -69,12 +69,14 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files, in batches of bounded size."""
-        if not files.glob(self.spark, self.path(name)):
-            raise FileNotFoundError(f"There is no table to follow at {self.path(name)}")
+        path = self.path(name)
+        if not files.glob(self.spark, path):
+            raise FileNotFoundError(f"There is no table to follow at {path}")
+        if not files.is_folder(self.spark, path):
+            # The file source takes a pattern or a folder but no plain file; the braces make a pattern.
+            path = f"{self.folder}/{{{name}.parquet}}"
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-        # The file source takes a pattern or a folder but no plain file; the braces make a pattern.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(ddl(TABLES[name])).options(**pace).parquet(pattern)
+        return self.spark.readStream.schema(ddl(TABLES[name])).options(**pace).parquet(path)
 
     def check_schemas(self, *names: str) -> None:
         """Raise unless the tables are stored as declared; a missing column would read as all null."""
