@@ -1,4 +1,4 @@
-"""Making a job die in the middle of a write."""
+"""Making a job die in the middle of a write, or lose what its executors hold."""
 
 from contextlib import contextmanager
 from itertools import count
@@ -28,3 +28,11 @@ def crash_at_write(doomed, table_name=""):
 
     with patch.object(Table, "_write", write_or_crash):
         yield
+
+
+def lose_executors(spark):
+    """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
+    environment, context = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext._jsc
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

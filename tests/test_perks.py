@@ -7,14 +7,15 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same, by_key, duck, read_report, rows
-from tests.warehouses import browsing, write_warehouse
+from tests.comparing import NO_BROADCASTS, assert_same, by_key, configured, duck, read_report, rows
+from tests.warehouses import arrow_table, browsing, write_warehouse
 from wayfolk import Settings
-from wayfolk.operators import perk_sheet
+from wayfolk.operators import perk_sheet, redemption
 from wayfolk.operators.tribes import TRIBES
 from wayfolk.plans import perks
 from wayfolk.plans.user_metrics_sql import ACTIVE_USERS
 from wayfolk.sources import Outputs, Warehouse
+from wayfolk.sources.literals import literal_frame
 
 USABLE_GRANTS = f"""
 SELECT DISTINCT perk_grants.*, ifnull(cluster, -99) AS tribe, granted_at >= TIMESTAMP '2023-06-01' AS later
@@ -106,6 +107,33 @@ def test_recommendations_follow_the_tribes_tastes_and_skip_what_is_held_or_inact
     assert 4 not in set(recommended.perk_id)
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_recommendations_are_the_best_of_all_perks_on_the_menu_that_are_not_held(spark, settings):
+    rng = random.Random(1)
+    tribe_of = {user_id: rng.choice(["0", "0", "1", "none", "7"]) for user_id in range(60)}
+    meant_for = {perk_id: rng.choice([0, 1, None]) for perk_id in range(9)}
+    tried = [(perk_id, tribe) for perk_id in range(11) for tribe in ("0", "1", "none") if rng.random() < 0.5]
+    offsets = {pair: rng.choice([-1.0, 0.0, 0.5]) for pair in tried}
+    held = [(rng.choice([None, 99, *range(30)]), rng.choice([None, *range(11)])) for _ in range(200)]
+
+    expected = []
+    for user_id, tribe in tribe_of.items():
+        menu = [perk_id for perk_id in meant_for if str(meant_for[perk_id]) == tribe or (perk_id, tribe) in offsets]
+        new = sorted((-offsets.get((perk_id, tribe), 0), perk_id) for perk_id in menu if (user_id, perk_id) not in held)
+        expected += [(user_id, perk_id, rank) for rank, (_, perk_id) in enumerate(new[:3], start=1)]
+
+    learned = [(*pair, 0.5, offset) for pair, offset in offsets.items()]
+    model = redemption.RedemptionModel(
+        "0D", literal_frame(spark, learned, "perk_id bigint, tribe string, rate double, offset double"), 0.5
+    )
+    users = literal_frame(spark, tribe_of.items(), "user_id bigint, tribe string")
+    sheet = spark.createDataFrame(arrow_table("perks", [{"id": n, "cluster": tribe} for n, tribe in meant_for.items()]))
+    grants = literal_frame(spark, held, "user_id bigint, perk_id bigint")
+    with configured(spark, settings):
+        recommended = redemption.recommend(model, users, redemption.describe_perks(sheet), grants, per_user=3)
+        assert rows(recommended.drop("probability")) == sorted(expected)
+
+
 def test_the_learned_jobs_cope_with_awkward_grants(spark, awkward_dir):
     expected = duck(awkward_dir, f"SELECT DISTINCT user_id, perk_id FROM ({USABLE_GRANTS}) WHERE later")
     predicted = perks.perk_redemption_model(spark, awkward_dir).where("probability BETWEEN 0 AND 1")

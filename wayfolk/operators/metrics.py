@@ -159,10 +159,13 @@ HOTEL_SAVINGS = Metrics(
     needs=Needs.HOTELS,
 )
 
+# Distances are summed in whole steps of about a micrometre so that, like cents, they add up alike in any order.
+_STEPS_PER_KM = 2**30
+
 FLIGHT_SAVINGS = Metrics(
     trip_totals={
         "flight_saving_sum": f"sum({hundredths('flight_discount_amount')} * {FARE})",
-        "km_sum": "sum(distance_km)",
+        "km_sum": f"sum(rint(distance_km * {_STEPS_PER_KM})) / {_STEPS_PER_KM}",
     },
     derived={
         "total_discount_usd": ratio("flight_saving_sum", "1e4"),
