@@ -1,6 +1,6 @@
 """The steps of the analysis. They take DataFrames and return DataFrames or small fitted models.
 
-Building blocks: joins, ordering, incremental, sketches
+Building blocks: joins, hot_keys, ordering, incremental, sketches
 The logs: feed, quality, activity, trips, extract
 Places: distances, geofences, hotels
 Users: metrics, profiles, features, scaling, correlation

@@ -4,24 +4,13 @@ A crawling account, a placeholder trip id, a popular destination or a tribe can
 third of a table. A plain shuffle join hands each such group to a single task.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfolk.sizing import fits_broadcast, fits_tasks, shuffle_partitions
-
-# Hot keys are looked for in this share of the rows. Missing one costs time, never a result.
-PROBE_FRACTION = 0.01
-# A key is hot if this many like it would fill an average shuffle partition, and it holds at least
-# 1 / MOST_HOT_KEYS of the rows, so there cannot be more hot keys than that.
-HOT_KEYS_PER_PARTITION = 4
-MOST_HOT_KEYS = 1000
-# Hot keys are cut into pieces of which about this many fill a partition, which bounds the copies of details.
-PIECES_PER_PARTITION = 16
-_LEAST_PROBED_ROWS = 5
+from wayfolk.operators.hot_keys import HotKeys
+from wayfolk.sizing import fits_broadcast, fits_tasks
 
 
 def lookup(
@@ -54,7 +43,7 @@ def lookup(
     if fits_broadcast(source):
         return _join_all(rows, [narrowed(table, source, keys) for table in tables], keys, how)
 
-    hot = _HotKeys.find(source if how == "left" else source.dropna(subset=keys), keys, spread_by)
+    hot = HotKeys.find(source if how == "left" else source.dropna(subset=keys), keys, spread_by)
     if not hot:
         return _join_all(rows, tables, keys, how)
     copies = [hot.with_every_salt(table, "_salt") for table in tables]
@@ -65,8 +54,8 @@ def join_evenly(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by:
     """An inner join in which a key may be hot on either side. ``spread_by`` names a column of each."""
     keys = list(on)
     if not (fits_broadcast(left) or fits_broadcast(right)):
-        hot_left = _HotKeys.find(left.dropna(subset=keys), keys, spread_by[0])
-        hot_right = _HotKeys.find(right.dropna(subset=keys), keys, spread_by[1])
+        hot_left = HotKeys.find(left.dropna(subset=keys), keys, spread_by[0])
+        hot_right = HotKeys.find(right.dropna(subset=keys), keys, spread_by[1])
         if hot_left:
             left, right = hot_left.with_one_salt(left, "_left"), hot_left.with_every_salt(right, "_left")
             keys.append("_left")
@@ -100,44 +89,3 @@ def _join_all(rows: DataFrame, tables: list[DataFrame], keys: list[str], how: st
     for table in tables:
         rows = rows.join(table, keys, how)
     return rows
-
-
-@dataclass(frozen=True)
-class _HotKeys:
-    """The keys that are too large for one task. ``pieces`` is the formula for the number that a key is cut into."""
-
-    pieces: str
-    spread_by: str
-    has_copies: bool
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> "_HotKeys | None":
-        types, partitions = dict(rows.dtypes), shuffle_partitions(rows.sparkSession)
-        key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
-        most = min(HOT_KEYS_PER_PARTITION * partitions, MOST_HOT_KEYS)
-
-        probed = rows.selectExpr(f"{key_hash} AS key", f"xxhash64({spread_by}) AS spread").sample(PROBE_FRACTION, 0)
-        # The rollup counts all rows, which sorts first, each key, and each value of spread_by within a key.
-        groups = probed.rollup("key", "spread").agg(F.expr("count(*) AS size"))
-        largest = groups.orderBy(F.desc("size"), "key", "spread").take(2 * most + 1)
-        hot = [group for group in largest[1:] if group.size >= max(largest[0].size / most, _LEAST_PROBED_ROWS)]
-        if not hot:
-            return None
-        piece_size = largest[0].size / (PIECES_PER_PARTITION * partitions)
-        # Rounding up to a power of two keeps the probe's noise from changing the plan between most runs.
-        counts = {
-            f"{group.key}L": 2 ** math.ceil(math.log2(group.size / piece_size)) for group in hot if group.spread is None
-        }
-        by_hash = ", ".join(f"{key}, {count}" for key, count in counts.items())
-        pieces = f"if({key_hash} IN ({', '.join(counts)}), map({by_hash})[{key_hash}], 1)"
-        return cls(pieces, spread_by, has_copies=len(hot) > len(counts))
-
-    def with_one_salt(self, rows: DataFrame, name: str) -> DataFrame:
-        spread_by = self.spread_by
-        if self.has_copies:
-            # Only their position tells copies apart. Sorting makes it the same when a lost task runs again.
-            rows, spread_by = rows.sortWithinPartitions(rows.columns), "monotonically_increasing_id()"
-        return rows.withColumn(name, F.expr(f"pmod(hash({spread_by}), {self.pieces})"))
-
-    def with_every_salt(self, details: DataFrame, name: str) -> DataFrame:
-        return details.withColumn(name, F.expr(f"explode(sequence(0, {self.pieces} - 1))"))

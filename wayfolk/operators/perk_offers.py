@@ -10,6 +10,7 @@ from wayfolk.functions.formulas import named, quotient
 from wayfolk.functions.money import hundredths, total_dollars
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.ordering import number_rows_within
+from wayfolk.operators.perk_sheet import check_perks, valid_perks
 
 # The one requirement that can be checked automatically; any other text needs a person.
 MINIMUM_SPEND_PATTERN = r"\AMinimum spend of \$([0-9]{1,9})\z"
@@ -19,8 +20,9 @@ _MINIMUM_USD = f"int(nullif(regexp_extract(min_requirements, r'{MINIMUM_SPEND_PA
 
 
 def on_offer(perks: DataFrame, as_of: date) -> DataFrame:
-    """The perks that are active, within their dates and not out of stock."""
-    return perks.where(f"NOT ({_IS_INACTIVE} OR {_is_out_of_dates(as_of)}) AND (quantity_available <= 0) IS NOT TRUE")
+    """The perks that are valid, active, within their dates and not out of stock."""
+    valid = valid_perks(check_perks(perks))
+    return valid.where(f"NOT ({_IS_INACTIVE} OR {_is_out_of_dates(as_of)}) AND (quantity_available <= 0) IS NOT TRUE")
 
 
 def tribe_perks(members: DataFrame, perks: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:

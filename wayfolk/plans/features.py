@@ -24,8 +24,9 @@ def feature_scaler_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and store the features' scaling parameters, so that later users can be scaled alike."""
-    _, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    return Outputs(spark, output_dir).table("feature_scaler").replace(scaler.to_frame(spark))
+    stages = Stages(spark, data_dir, output_dir, settings)
+    _, scaler = stages.features_and_scaler
+    return stages.outputs.table("feature_scaler").replace(scaler.to_frame(spark))
 
 
 def features_minmax(

@@ -122,14 +122,15 @@ def perk_redemption_model(
 
     A report compares the model on those later grants with the plain rate per perk and tribe.
     """
-    tables = Warehouse(spark, data_dir)
-    features, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
+    stages = Stages(spark, data_dir, output_dir, settings)
+    tables = stages.tables
+    features, scaler = stages.features_and_scaler
     users = redemption.describe_users(features, scaler, tables.tribe_labels)
     examples = redemption.examples(tables.perk_grants, users, redemption.describe_perks(tables.perks))
     earlier, later = redemption.split_by_time(examples, first_test_day)
     model = RedemptionModel.fit(earlier, scaler)
     scored = model.predict(later)
-    Outputs(spark, output_dir).report("redemption_quality", redemption.quality(scored))
+    stages.outputs.report("redemption_quality", redemption.quality(scored))
     return scored.select("user_id", "perk_id", "probability").distinct()
 
 
@@ -140,12 +141,13 @@ def perk_recommendations(
 
     Only valid perks that are on offer today are recommended.
     """
-    tables = Warehouse(spark, data_dir)
-    features, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
+    stages = Stages(spark, data_dir, output_dir, settings)
+    tables = stages.tables
+    features, scaler = stages.features_and_scaler
     users = redemption.describe_users(features, scaler, tables.tribe_labels)
     history = redemption.examples(tables.perk_grants, users, redemption.describe_perks(tables.perks))
     model = RedemptionModel.fit(history, scaler)
-    offered = perk_offers.on_offer(perk_sheet.valid_perks(perk_sheet.check_perks(tables.perks)), settings.as_of)
+    offered = perk_offers.on_offer(tables.perks, settings.as_of)
     return redemption.recommend(model, users, redemption.describe_perks(offered), tables.perk_grants, per_user)
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfolk.operators import classifier, perk_offers, perk_sheet, points, segment_checks, segment_naming, segments
+from wayfolk.operators import classifier, perk_offers, points, segment_checks, segment_naming, segments
 from wayfolk.operators.correlation import Correlations
 from wayfolk.operators.features import BEHAVIOUR_FEATURES, FEATURES
 from wayfolk.operators.kmeans import best_of
 from wayfolk.operators.segments import SegmentModel
 from wayfolk.plans.stages import Stages
 from wayfolk.settings import DEFAULTS, Settings
-from wayfolk.sources import Outputs, Warehouse
+from wayfolk.sources import Warehouse
 
 
 def elbow_table(
@@ -41,9 +41,10 @@ def kmeans_restarts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the centres and inertia of every k-means start, and store the best start as a model."""
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
+    stages = Stages(spark, data_dir, output_dir, settings)
+    users, scaler = stages.features_and_scaler
     results = segments.fit_starts(users, scaler, settings)
-    Outputs(spark, output_dir).table("segment_model").replace(SegmentModel.of(scaler, best_of(results)).to_frame(spark))
+    stages.outputs.table("segment_model").replace(SegmentModel.of(scaler, best_of(results)).to_frame(spark))
     return segment_checks.describe_starts(spark, results)
 
 
@@ -59,9 +60,10 @@ def kmeans_warm_start(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refit the segments starting from the tribes on file, so that tribe numbers keep their meaning."""
-    tables = Warehouse(spark, data_dir)
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    return segments.warm_start(users, scaler, tables.tribe_labels).select("user_id", "cluster", "squared_distance")
+    stages = Stages(spark, data_dir, output_dir, settings)
+    users, scaler = stages.features_and_scaler
+    refitted = segments.warm_start(users, scaler, stages.tables.tribe_labels)
+    return refitted.select("user_id", "cluster", "squared_distance")
 
 
 def tribe_migration(
@@ -87,9 +89,10 @@ def nearest_tribe_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the centres of the tribes on file as a model, load it, and place every active user with it."""
-    tables = Warehouse(spark, data_dir)
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    stored = Outputs(spark, output_dir).table("tribe_model")
+    stages = Stages(spark, data_dir, output_dir, settings)
+    tables = stages.tables
+    users, scaler = stages.features_and_scaler
+    stored = stages.outputs.table("tribe_model")
     stored.replace(SegmentModel.from_labels(users, scaler, tables.tribe_labels).to_frame(spark))
     placed = SegmentModel.from_frame(stored.read()).place(users, "nearest_cluster")
     return placed.join(tables.tribe_labels, "user_id", "left").selectExpr(
@@ -101,9 +104,9 @@ def tribe_silhouette(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure how well each tribe on file is separated from the others, from -1 (not at all) to 1."""
-    tables = Warehouse(spark, data_dir)
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    members = points.with_point(users, scaler).join(tables.tribe_labels, "user_id")
+    stages = Stages(spark, data_dir, output_dir, settings)
+    users, scaler = stages.features_and_scaler
+    members = points.with_point(users, scaler).join(stages.tables.tribe_labels, "user_id")
     return points.silhouettes(members, points.axes(scaler))
 
 
@@ -111,10 +114,10 @@ def tribe_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn the tribes on file from behaviour, predict one for every active user, and report the accuracy."""
-    tables = Warehouse(spark, data_dir)
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    predictions = classifier.classify(users, scaler, tables.tribe_labels, settings.seed)
-    Outputs(spark, output_dir).report("tribe_classifier_accuracy", classifier.accuracy(predictions))
+    stages = Stages(spark, data_dir, output_dir, settings)
+    users, scaler = stages.features_and_scaler
+    predictions = classifier.classify(users, scaler, stages.tables.tribe_labels, settings.seed)
+    stages.outputs.report("tribe_classifier_accuracy", classifier.accuracy(predictions))
     return predictions
 
 
@@ -126,7 +129,7 @@ def segment_perk_matching(
     ``main_perk`` is the tribe's standard perk, and ``perk_id`` the best fit among the tribe's valid
     perks that are on offer today.
     """
-    tables = Warehouse(spark, data_dir)
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    perks = perk_offers.on_offer(perk_sheet.valid_perks(perk_sheet.check_perks(tables.perks)), settings.as_of)
+    stages = Stages(spark, data_dir, output_dir, settings)
+    users, scaler = stages.features_and_scaler
+    perks = perk_offers.on_offer(stages.tables.perks, settings.as_of)
     return segment_naming.name_segments(best_of(segments.fit_starts(users, scaler, settings)), FEATURES, perks)

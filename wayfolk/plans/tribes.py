@@ -101,9 +101,9 @@ def tribe_feature_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Profile each tribe by the mean z-score of every feature."""
-    tables = Warehouse(spark, data_dir)
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    return tribe_reports.feature_means(users.join(tables.tribe_labels, "user_id"), scaler)
+    stages = Stages(spark, data_dir, output_dir, settings)
+    users, scaler = stages.features_and_scaler
+    return tribe_reports.feature_means(users.join(stages.tables.tribe_labels, "user_id"), scaler)
 
 
 def tribe_heatmap_table(
@@ -114,9 +114,9 @@ def tribe_heatmap_table(
     tribes: Mapping[int, Tribe] = TRIBES,
 ) -> DataFrame:
     """Lay out the tribes' mean z-scores as features by named tribes, ready for a heat map."""
-    tables = Warehouse(spark, data_dir)
-    users, scaler = Stages(spark, data_dir, output_dir, settings).features_and_scaler
-    return tribe_reports.heatmap(users.join(tables.tribe_labels, "user_id"), scaler, tribes)
+    stages = Stages(spark, data_dir, output_dir, settings)
+    users, scaler = stages.features_and_scaler
+    return tribe_reports.heatmap(users.join(stages.tables.tribe_labels, "user_id"), scaler, tribes)
 
 
 def tribe_auto_labels(

@@ -10,8 +10,6 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark split a skewed join even when the next join reuses its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Placeholder birthdates may lie before 1582, which Parquet writers refuse by default.
-    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     # Per-user streaming state outgrows the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
