@@ -62,9 +62,10 @@ def test_a_rerun_needs_only_the_live_versions(spark, data, tmp_path, monkeypatch
     monkeypatch.setattr(KeyedTable, "BATCHES_PER_COMPACTION", 2)
     first = user_profile_refresh(spark, data, str(tmp_path / "out"))
     (live,) = Outputs(spark, str(tmp_path / "out")).keyed("stored_profile", "user_id").live_versions()
-    kept = f"stored_profile/{live.path.rsplit('/', 1)[1]}"
-    shutil.copytree(tmp_path / "out" / kept, tmp_path / "expired" / kept)
+    for kept in (f"stored_profile/{live.path.rsplit('/', 1)[1]}", "stored_profile_state/_settings"):
+        shutil.copytree(tmp_path / "out" / kept, tmp_path / "expired" / kept)
+    remaining = snapshot(tmp_path / "expired")
 
     again = user_profile_refresh(spark, data, str(tmp_path / "expired"))
     assert_same(again.drop("refresh_action"), first.drop("refresh_action"))
-    assert [path.name for path in (tmp_path / "expired").iterdir()] == ["stored_profile"]
+    assert snapshot(tmp_path / "expired") == remaining

@@ -20,6 +20,7 @@ from wayfolk.operators.live_segments import LiveSegments
 from wayfolk.plans.loading_sql import SESSION_FEED_REJECTS
 from wayfolk.plans.user_metrics_sql import ACTIVE_USERS
 from wayfolk.sources import Outputs
+from wayfolk.sources.outputs import ChangedSettings
 from wayfolk.streaming import Pace
 from wayfolk.streaming.sessions import stream_session_ingest, stream_trip_cancellations
 from wayfolk.streaming.users import stream_perk_awards, stream_segment_updates
@@ -89,6 +90,13 @@ def test_sessions_may_lie_in_a_folder_per_load_date(spark, empty_dir, tmp_path):
     assert rows(stored.select("session_id", "load_date")) == expected
 
 
+def test_a_stream_refuses_to_resume_under_another_definition_of_activity(spark, empty_dir, tmp_path):
+    stream_perk_awards(spark, empty_dir, str(tmp_path))
+    assert stream_perk_awards(spark, empty_dir, str(tmp_path), Settings(seed=9)).count() == 0
+    with pytest.raises(ChangedSettings, match="session_threshold=7, not .*session_threshold=3"):
+        stream_perk_awards(spark, empty_dir, str(tmp_path), Settings(session_threshold=3))
+
+
 def test_a_stream_names_the_table_that_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="sessions.parquet"):
         stream_perk_awards(spark, str(tmp_path))

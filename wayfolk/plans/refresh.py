@@ -14,6 +14,8 @@ from wayfolk.sources import Outputs, Warehouse
 
 HISTORY_END = date(2023, 7, 1)
 
+_STATE_FOLDER = "stored_profile_state"
+
 
 class StoredProfile:
     """The profile table, with the running totals behind it.
@@ -23,7 +25,7 @@ class StoredProfile:
 
     def __init__(self, tables: Warehouse, outputs: Outputs, settings: Settings = DEFAULTS):
         self.table = outputs.keyed("stored_profile", "user_id")
-        self._totals = RunningTotals(outputs.within("stored_profile_state"), metrics.PROFILE, settings)
+        self._totals = RunningTotals(outputs.within(_STATE_FOLDER), metrics.PROFILE, settings)
         self._tables = tables
         self._settings = settings
         self._savings_after: dict[int, Scaler] = {}
@@ -64,8 +66,9 @@ def user_profile_refresh(
     A month is applied once, so run the job when the month's loads are complete. Returns the main stored
     metrics and whether the months inserted, updated or kept each user, compared with the oldest stored state.
     """
-    tables = Warehouse(spark, data_dir)
-    profile = StoredProfile(tables, Outputs(spark, output_dir), settings)
+    tables, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
+    outputs.within(_STATE_FOLDER).pinned_to(history_end=history_end, **settings.activity)
+    profile = StoredProfile(tables, outputs, settings)
     profile.apply(tables.sessions.where(f"load_date < {day(history_end)}"), 0)
 
     later = tables.sessions.where(f"load_date >= {day(history_end)}")

@@ -95,10 +95,13 @@ class Stages:
         return self._stage(self.outputs.csv("segmented_users", SEGMENTED_SCHEMA), self._build_segments, self.settings)
 
     def _stage(self, table: Table, build: Callable[[], DataFrame], *more_dependencies: object) -> DataFrame:
-        dependencies = (self._input_state, self.settings.cutoff, self.settings.session_threshold, more_dependencies)
-        tag = hashlib.sha256(repr((DEFINITIONS_VERSION, self.tables.folder, dependencies)).encode()).hexdigest()[:12]
-        if any(version.tag == tag for version in table.live_versions()):
-            return table.read()
+        inputs = (self.tables.folder, self._input_state)
+        dependencies = (DEFINITIONS_VERSION, inputs, self.settings.activity, more_dependencies)
+        tag = hashlib.sha256(repr(dependencies).encode()).hexdigest()[:12]
+        for version in table.live_versions():
+            if version.tag == tag:
+                # Another job in the same folder may have written a newer version meanwhile.
+                return table.read(before=version.number + 1)
         return table.replace(build(), tag)
 
     def _build_profile(self) -> DataFrame:

@@ -32,5 +32,10 @@ class Settings:
         if self.seed < 0:
             raise ValueError("seed must not be negative")
 
+    @property
+    def activity(self) -> dict[str, object]:
+        """The settings that decide who is active."""
+        return {"cutoff": self.cutoff, "session_threshold": self.session_threshold}
+
 
 DEFAULTS = Settings()

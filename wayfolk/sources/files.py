@@ -1,4 +1,4 @@
-"""Listing files on whatever file system Spark is connected to."""
+"""Listing and marking files on whatever file system Spark is connected to."""
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
 def stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
     """Bytes, files and modification time of a file or folder: cheap evidence that it has changed."""
     file_system, path = _locate(spark, location)

@@ -4,11 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfolk.sources import files
 from wayfolk.sources.schemas import Schema
 from wayfolk.sources.scratch import fresh_folder
 from wayfolk.sources.tables import CsvTable, JsonLinesTable, KeyedTable, LogTable, PartitionedTable, Table
 
 
+class ChangedSettings(ValueError):
+    """A job was resumed with other settings than its stored state was built with."""
+
+
 class Outputs:
     """Names the tables inside an output folder. Without a folder, a fresh shared one is used."""
 
@@ -24,6 +29,18 @@ class Outputs:
         """The outputs in a subfolder."""
         return Outputs(self.spark, self.path(name))
 
+    def pinned_to(self, **choices: object) -> "Outputs":
+        """These outputs, which from now on may only be added to under the same ``choices``.
+
+        State that grows batch by batch would otherwise silently mix two definitions.
+        """
+        wanted = ",".join(f"{name}={value}" for name, value in sorted(choices.items()))
+        pinned = [path.rsplit("/", 1)[1] for path in files.glob(self.spark, self.path("_settings/*"))]
+        if pinned and pinned != [wanted]:
+            raise ChangedSettings(f"{self.folder} was built with {pinned[0]}, not {wanted}; use another output folder")
+        files.touch(self.spark, self.path(f"_settings/{wanted}"))
+        return self
+
     def table(self, name: str) -> Table:
         """A Parquet table that is replaced as a whole."""
         return Table(self.spark, self.path(name))

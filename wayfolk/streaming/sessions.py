@@ -56,7 +56,7 @@ def stream_tribe_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, days_allowed: int = 7
 ) -> DataFrame:
     """Keep each tribe's daily sessions, bookings and cancellations current, counting late sessions apart."""
-    outputs = Outputs(spark, output_dir).within("tribe_daily")
+    outputs = Outputs(spark, output_dir).within("tribe_daily").pinned_to(days_allowed=days_allowed)
     seen, figures = outputs.log("sessions_seen"), outputs.keyed("figures", "cluster", "session_date")
 
     def store_batch(batch: DataFrame, number: int) -> None:
@@ -87,7 +87,7 @@ def stream_trip_cancellations(
 
     A pair is stored in the batch that brings the later of its two sessions, and so only once.
     """
-    outputs = Outputs(spark, output_dir).within("trip_cancellations")
+    outputs = Outputs(spark, output_dir).within("trip_cancellations").pinned_to(within_days=within_days)
     seen, pairs = outputs.log("sessions_seen"), outputs.log("pairs")
 
     def store_batch(batch: DataFrame, number: int) -> None:

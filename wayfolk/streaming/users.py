@@ -32,7 +32,7 @@ def stream_eligible_users(
 
     A late session can move that time earlier, so each user's few earliest starts are kept.
     """
-    outputs = Outputs(spark, output_dir).within("eligible_users")
+    outputs = Outputs(spark, output_dir).within("eligible_users").pinned_to(**settings.activity)
     progress, eligible = outputs.keyed("progress", "user_id"), outputs.keyed("users", "user_id")
     needed = settings.session_threshold + 1
     rules = {"earliest_starts": f"slice(sort_array(concat(coalesce({{stored}}, array()), {{new}})), 1, {needed})"}
@@ -81,8 +81,8 @@ def stream_perk_awards(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Award a tribe's perks in the batch where a user becomes active, but none that they already hold."""
-    outputs, key = Outputs(spark, output_dir).within("perk_awards"), ["user_id", "perk_id"]
-    awards = outputs.log("awards")
+    outputs = Outputs(spark, output_dir).within("perk_awards").pinned_to(**settings.activity)
+    awards, key = outputs.log("awards"), ["user_id", "perk_id"]
 
     def store_batch(eligible: DataFrame, number: int) -> None:
         # Spark commits its running counts only if the whole batch is read, even one that is already stored.
@@ -112,7 +112,8 @@ def stream_segment_updates(
     Returns each active user's current cluster, the cluster they were first given, their squared distance
     to the current centre, and the last batch that placed them (0 for the history).
     """
-    outputs = Outputs(spark, output_dir).within("segment_updates")
+    fixed = {"history_end": history_end, "clusters": settings.clusters, **settings.activity}
+    outputs = Outputs(spark, output_dir).within("segment_updates").pinned_to(**fixed)
     segments = LiveSegments(outputs, settings)
 
     def store_batch(batch: DataFrame, number: int) -> None:
