@@ -15,6 +15,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same to a process that lacks Spark's settings."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, path = _locate(spark, location)
