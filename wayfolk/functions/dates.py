@@ -15,12 +15,18 @@ def midnight(value: date) -> str:
     return f"TIMESTAMP_NTZ '{value.isoformat()} 00:00:00'"
 
 
-def days_since(moment: str, as_of: date) -> str:
-    """Days from a date to ``as_of``, negative if it lies later."""
-    return f"datediff({day(as_of)}, {moment})"
+def widened(days: tuple[date, date], margin: int) -> tuple[date, date]:
+    """A period with ``margin`` more days at each end, as far as the calendar goes."""
+    first, last = days[0].toordinal() - margin, days[1].toordinal() + margin
+    return date.fromordinal(max(first, 1)), date.fromordinal(min(last, date.max.toordinal()))
 
 
-def age_in_years(birthdate: str, as_of: date) -> str:
+def days_since(moment: str, as_of: date | str) -> str:
+    """Days from a date to ``as_of``, a day or a column, negative if it lies later."""
+    return f"datediff({day(as_of) if isinstance(as_of, date) else as_of}, {moment})"
+
+
+def age_in_years(birthdate: str, as_of: date | str) -> str:
     """Whole years of average length lived by ``as_of``, negative for a future birthdate."""
     return f"int(floor({days_since(birthdate, as_of)} / {DAYS_PER_YEAR}D))"
 
@@ -35,6 +41,12 @@ def month_start(moment: str) -> str:
     return f"trunc(date({moment}), 'MM')"
 
 
+def is_in_month(moment: str, label: str) -> str:
+    """Whether a timestamp falls in the month written as yyyy-MM, as a range that a scan can use."""
+    start = midnight(date.fromisoformat(f"{label}-01"))
+    return f"({moment} >= {start} AND {moment} < {start} + INTERVAL 1 MONTH)"
+
+
 def month_label(moment: str) -> str:
     """The month written as yyyy-MM."""
     return f"date_format(date({moment}), 'yyyy-MM')"

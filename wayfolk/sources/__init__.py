@@ -1,6 +1,6 @@
 """Reading the warehouse tables, and storing what the jobs produce."""
 
 from wayfolk.sources.outputs import Outputs
-from wayfolk.sources.warehouse import BookingLogs, Warehouse
+from wayfolk.sources.warehouse import BookingLogs, DataDir, Warehouse
 
-__all__ = ["BookingLogs", "Outputs", "Warehouse"]
+__all__ = ["BookingLogs", "DataDir", "Outputs", "Warehouse"]

@@ -43,12 +43,15 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).options(**_DIALECT, **_READING).csv(path)
 
 
-def read_csv_as_text(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, path: str | list[str], line_breaks_in_fields: bool = True, line_end: str = "\n"
+) -> DataFrame:
     """Read CSV files with the columns that their header names, all as text.
 
     Without line breaks in fields, a large file is read by many tasks.
     """
-    return spark.read.options(**(_DIALECT | _READING | {"multiLine": line_breaks_in_fields})).csv(path)
+    layout = {"multiLine": line_breaks_in_fields, "lineSep": line_end}
+    return spark.read.options(**(_DIALECT | _READING | layout)).csv(path)
 
 
 def nan_as_missing(frame: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ A dump is what PostgreSQL's ``COPY ... TO ... CSV HEADER`` writes: a header, an
 for the empty string, and ``t`` and ``f`` for flags. Columns are found by name, and undeclared ones are ignored.
 """
 
+from collections import defaultdict
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfolk.sources import files
-from wayfolk.sources.csv_files import read_csv_as_text
-from wayfolk.sources.schemas import TABLES
+from wayfolk.sources.csv_files import nan_as_missing, read_csv_as_text
+from wayfolk.sources.schemas import TABLES, Schema
 from wayfolk.sources.warehouse import SchemaMismatch, Warehouse
 
 # These tables hold no free text, so their dumps can be split at any line break.
@@ -39,11 +41,30 @@ def read_dump(spark: SparkSession, path: str, table: str, load_date: date) -> Da
     text = read_csv_as_text(spark, path, line_breaks_in_fields=table not in _ONE_LINE_PER_ROW)
     if "load_date" not in text.columns:
         text = text.withColumn("load_date", F.lit(load_date.isoformat()))
-    if missing := [column for column in TABLES[table] if column not in text.columns]:
+    return _declared(text, TABLES[table], path, f"{table}.")
+
+
+def read_by_header(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The columns of ``schema`` from CSV files, each of which may order its columns and end its lines in its own way."""
+    by_header = defaultdict(list)
+    for file in files.listing(spark, path).collect():
+        by_header[files.first_line(spark, file.path)].append(file.path)
+    if not by_header:
+        raise FileNotFoundError(f"There are no files in {path}")
+    parts = (
+        _declared(read_csv_as_text(spark, paths, line_end="\r\n" if header.endswith("\r") else "\n"), schema, paths[0])
+        for header, paths in by_header.items()
+    )
+    return nan_as_missing(reduce(DataFrame.union, parts))
+
+
+def _declared(text: DataFrame, schema: Schema, path: str, prefix: str = "") -> DataFrame:
+    if missing := [column for column in schema if column not in text.columns]:
         raise SchemaMismatch(f"{path} lacks {', '.join(missing)}")
-    return text.selectExpr(*(_typed(table, column, data_type) for column, data_type in TABLES[table].items()))
+    return text.selectExpr(*(_typed(prefix, column, data_type) for column, data_type in schema.items()))
 
 
-def _typed(table: str, column: str, data_type: str) -> str:
-    complaint = f"raise_error(concat('{table}.{column} is no {data_type}: ', {column}))"
-    return f"coalesce(try_cast({column} AS {data_type}), if({column} IS NULL, NULL, {complaint})) AS {column}"
+def _typed(prefix: str, column: str, data_type: str) -> str:
+    complaint = f"raise_error(concat('{prefix}{column} is no {data_type}: ', {column}))"
+    is_missing = f"coalesce(lower({column}), '') IN ('', 'nan')"
+    return f"coalesce(try_cast({column} AS {data_type}), if({is_missing}, NULL, {complaint})) AS {column}"

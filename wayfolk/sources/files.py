@@ -1,6 +1,8 @@
 """Listing and marking files on whatever file system Spark is connected to."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -27,11 +29,32 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
-    """Bytes, files and modification time of a file or folder: cheap evidence that it has changed."""
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a folder, if it is there. Only for a folder that the caller has made itself."""
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, True)
+
+
+def first_line(spark: SparkSession, location: str) -> str:
+    """A text file up to its first line feed, decompressed if its name says so."""
     file_system, path = _locate(spark, location)
-    content = file_system.getContentSummary(path)
-    return content.getLength(), content.getFileCount(), file_system.getFileStatus(path).getModificationTime()
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    stream, line = file_system.open(path), hadoop.io.Text()
+    with closing(hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, b"\n")) as reader:
+        reader.readLine(line)
+    return line.toString()
+
+
+def listing(spark: SparkSession, *locations: str) -> DataFrame:
+    """The path, length and modification time of every data file in some files or folders. None is opened."""
+    found = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    return found.select("path", "length", "modificationTime")
+
+
+def stamp(spark: SparkSession, *locations: str) -> tuple[int, int | None]:
+    """The number of data files and a hash of their listing, which changes when any is added, removed or rewritten."""
+    return tuple(listing(spark, *locations).selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
 
 
 def _locate(spark: SparkSession, location: str):

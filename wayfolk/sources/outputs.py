@@ -1,6 +1,7 @@
 """The folder into which a job writes its tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,16 @@ class Outputs:
         """The outputs in a subfolder."""
         return Outputs(self.spark, self.path(name))
 
+    @contextmanager
+    def releasing(self, name: str) -> Iterator["Outputs"]:
+        """A place for tables that must agree. Readers of ``released`` see none of them until the block has ended."""
+        with self.table(name).filling() as folder:
+            yield Outputs(self.spark, folder)
+
+    def released(self, name: str) -> "Outputs":
+        """The tables of the last complete ``releasing`` block."""
+        return Outputs(self.spark, self.table(name).newest_folder())
+
     def pinned_to(self, **choices: object) -> "Outputs":
         """These outputs, which from now on may only be added to under the same ``choices``.
 

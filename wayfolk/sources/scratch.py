@@ -4,13 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.sizing import is_local
+from wayfolk.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_passing_folders: ContextVar[list[str] | None] = ContextVar("passing_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -39,10 +45,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once as Parquet, after which its true size is known when joins are planned."""
     path = fresh_folder(frame.sparkSession)
+    if (passing := _passing_folders.get()) is not None:
+        passing.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` has made in it, and nothing else."""
+    made: list[str] = []
+    outer = _passing_folders.set(made)
+    try:
+        yield
+    finally:
+        _passing_folders.reset(outer)
+        for folder in made:
+            files.remove(spark, folder)
+
+
 def _own_folder(master: str) -> str:
     if not is_local(master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} share")

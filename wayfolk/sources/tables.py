@@ -8,7 +8,8 @@ number is already stored is skipped, which makes replays harmless. Each table ha
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -48,15 +49,13 @@ class Table:
         self.spark = spark
         self.path = path
         self._written_schema: StructType | None = None
+        # The one writer knows what it has written, so a stream need not list all its batches again for each new one.
+        self._known_versions: list[Version] | None = None
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The complete writes, oldest first, optionally only those numbered below ``before``."""
-        found = {}
-        for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, tag, _ = folder.rsplit("/", 1)[1].split("-")
-            found.setdefault((number, kind), Version(int(number), kind, tag, folder))
-        return sorted(version for version in found.values() if before is None or version.number < before)
+        versions = self._known_versions or self._listed_versions()
+        return [version for version in versions if before is None or version.number < before]
 
     def live_versions(self, before: int | None = None) -> list[Version]:
         """The writes that make up the table. A retention policy may expire all other subfolders."""
@@ -79,6 +78,10 @@ class Table:
         """The table as it is, or as it was before the write with a given number."""
         return self._combine(self._readable_versions(before))
 
+    def newest_folder(self) -> str:
+        """Where the last complete write lies."""
+        return self._readable_versions(None)[-1].path
+
     def replace(self, frame: DataFrame, tag: str = "") -> DataFrame:
         """Make ``frame`` the whole table and return it as stored. ``tag`` records what it was built from."""
         return self._load(self.publish(frame, tag))
@@ -87,6 +90,26 @@ class Table:
         """Like ``replace`` for output that only others read: its files are not listed, and its folder is returned."""
         return self._write(frame, self._next_number(), FULL, tag)
 
+    def start_over(self, frame: DataFrame, number: int) -> None:
+        """Make ``frame`` the whole table as the write with a given number, unless that number is already stored."""
+        if not self.holds(number):
+            self._write(frame, number, FULL)
+
+    @contextmanager
+    def filling(self) -> Iterator[str]:
+        """The folder of a new version, for the caller to fill. It counts once the block has ended without an error."""
+        folder = self._new_folder(self._next_number(), FULL, "")
+        yield folder
+        files.touch(self.spark, f"{folder}/_SUCCESS")
+
+    def _listed_versions(self) -> list[Version]:
+        found = {}
+        for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, kind, tag, _ = folder.rsplit("/", 1)[1].split("-")
+            found.setdefault((number, kind), Version(int(number), kind, tag, folder))
+        return sorted(found.values())
+
     def _readable_versions(self, before: int | None) -> list[Version]:
         if versions := self.live_versions(before):
             return versions
@@ -106,6 +129,8 @@ class Table:
         folder = self._new_folder(number, kind, tag)
         self._writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
         self._written_schema = frame.schema
+        written = Version(number, kind, tag, folder)
+        self._known_versions = [*self._known_versions, written] if self._known_versions else self._listed_versions()
         logger.info("Wrote %s", folder)
         return folder
 
@@ -189,14 +214,14 @@ class KeyedTable(Table):
             self._write(self._combine(versions), versions[-1].number, FULL)
         return batch
 
-    def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of ``read(before)`` whose key is in ``wanted``.
+    def rows_for(self, wanted: DataFrame, before: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``read(before)`` whose key, or the part of it named in ``by``, is in ``wanted``.
 
         Each version is narrowed first, so few enough keys are found without the table being shuffled.
         """
-        keys = wanted.select(self.key)
-        versions = self._readable_versions(before)
-        return self._newest_rows([self._load(version.path).join(keys, self.key, "left_semi") for version in versions])
+        keys = wanted.select(list(by) or self.key)
+        versions = (self._load(version.path) for version in self._readable_versions(before))
+        return self._newest_rows([rows.join(keys, keys.columns, "left_semi") for rows in versions])
 
     def _combine(self, versions: list[Version]) -> DataFrame:
         base, *batches = (self._load(version.path) for version in versions)
@@ -220,9 +245,15 @@ class PartitionedTable(Table):
         super().__init__(spark, path)
         self.column = column
 
-    def replace_partitions(self, frame: DataFrame) -> DataFrame:
-        """Replace the partitions that ``frame`` has rows for, all at once, and return them as stored."""
-        return self._add_batch(frame, None)
+    def replace_partitions(self, frame: DataFrame, also: Sequence[date] = ()) -> DataFrame:
+        """Replace the partitions that ``frame`` has rows for, all at once, and return them as stored.
+
+        The days in ``also`` are replaced even if that leaves them empty.
+        """
+        folder = self._write(frame, self._next_number(), BATCH)
+        for value in also:
+            files.touch(self.spark, f"{folder}/{self.column}={value}/_replaced")
+        return self._load(folder)
 
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.

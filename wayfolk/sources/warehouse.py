@@ -1,5 +1,6 @@
 """The folder of Parquet tables that the jobs start from."""
 
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,17 @@ class BookingLogs(Protocol):
     hotels: DataFrame
 
 
+class DataDir(str):
+    """A warehouse's folder, with the paths of those tables that lie ``elsewhere``. Every job takes one."""
+
+    elsewhere: Mapping[str, str]
+
+    def __new__(cls, folder: str, **elsewhere: str):
+        located = super().__new__(cls, str(folder).rstrip("/"))
+        located.elsewhere = {**getattr(folder, "elsewhere", {}), **elsewhere}
+        return located
+
+
 def _declared(name: str) -> property:
     return property(lambda warehouse: warehouse.read(name), doc=f"The {name} table.")
 
@@ -44,12 +56,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = DataDir(folder)
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        return f"{self.folder}/{name}.parquet"
+        return self.folder.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
     def names(self) -> list[str]:
         """The declared tables that the folder holds."""
@@ -61,6 +73,11 @@ class Warehouse:
             self._opened[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
         return self._opened[name]
 
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        partitions = {"basePath": self.path(name)} if files.is_folder(self.spark, self.path(name)) else {}
+        return self.spark.read.schema(ddl(TABLES[name])).options(**partitions).parquet(*paths)
+
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """This warehouse with other rows for some tables, such as one batch in place of all sessions."""
         other = Warehouse(self.spark, self.folder)
@@ -74,7 +91,7 @@ class Warehouse:
             raise FileNotFoundError(f"There is no table to follow at {path}")
         if not files.is_folder(self.spark, path):
             # The file source takes a pattern or a folder but no plain file; the braces make a pattern.
-            path = f"{self.folder}/{{{name}.parquet}}"
+            path = "{}/{{{}}}".format(*path.rsplit("/", 1))
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         return self.spark.readStream.schema(ddl(TABLES[name])).options(**pace).parquet(path)
 
