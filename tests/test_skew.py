@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import NO_BROADCASTS, assert_same, configured, rows
 from wayfolk import sizing
+from wayfolk.operators.hot_keys import HotKeys
 from wayfolk.operators.joins import join_evenly, lookup, one_per_key
 from wayfolk.operators.ordering import latest_per_key, number_rows, number_rows_within, sort_evenly
 from wayfolk.operators.trips import with_trip_details
@@ -62,6 +63,13 @@ def test_no_task_gets_a_whole_hot_group(plain_shuffles, facts, details, dominant
     assert largest_share(lookup(group, details, "key", "left", spread_by="id")) < 0.3
 
 
+def test_with_many_partitions_a_key_is_hot_at_a_small_share(spark):
+    sample = spark.range(100_000).selectExpr("if(id < 50, 0, id) AS key", "id")
+    assert HotKeys.find(sample, ["key"], "id") is None
+    with configured(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert list(HotKeys.find(sample, ["key"], "id").pieces.values()) == [8]
+
+
 def test_a_key_may_be_hot_on_either_side_of_a_join_or_on_both(spark, plain_shuffles, facts, details):
     hot = facts.where("key IN (1, 2)").selectExpr("int(nullif(key, id + 99)) AS key", "id")
     for left, right in [(hot, details), (details, hot)]:

@@ -35,10 +35,19 @@ def eligible_users(sessions: DataFrame, settings: Settings) -> DataFrame:
 def progress_to_eligibility(recent: DataFrame, settings: Settings) -> DataFrame:
     """Per user, the number of recent rows and as many of their earliest starts as it takes to qualify.
 
-    Spark applies the limit on the row number in every task before the shuffle, so no user's rows pile up.
+    Spark applies a small limit on the row number in every task before the shuffle, so no user's rows pile up.
+    A larger limit is first applied to each task's rows of a user as a group of their own.
     """
-    numbered = recent.selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY session_start) AS place")
-    earliest = numbered.where(f"place <= {settings.session_threshold + 1}").groupBy("user_id")
+    needed = settings.session_threshold + 1
+
+    def earliest_of(rows: DataFrame, group: str) -> DataFrame:
+        numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY session_start) AS place")
+        return numbered.where(f"place <= {needed}").drop("place")
+
+    candidates = recent
+    if needed > int(recent.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        candidates = earliest_of(recent.withColumn("origin", F.spark_partition_id()), "user_id, origin")
+    earliest = earliest_of(candidates, "user_id").groupBy("user_id")
     counts = recent.groupBy("user_id").agg(F.expr("count(*) AS recent_sessions"))
     return counts.join(earliest.agg(F.expr("sort_array(collect_list(session_start)) AS earliest_starts")), "user_id")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wayfolk.functions.formulas import named
 from wayfolk.functions.geodesy import great_circle_km, is_on_earth, with_geodesic_km
+from wayfolk.operators.hot_keys import Probe
 from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.trips import HAS_TRIP, trip_sessions
 from wayfolk.sources.schemas import DESTINATION, HOME
@@ -17,17 +18,18 @@ def with_flight_distance(rows: DataFrame) -> DataFrame:
     return with_geodesic_km(rows, HOME, DESTINATION)
 
 
-def with_home(sessions: DataFrame, users: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def with_home(sessions: DataFrame, users: DataFrame, probe: Probe) -> DataFrame:
     """Add the home airport of each session's user, null for an unknown user."""
     homes = one_per_key(users.select("user_id", *HOME))
-    return lookup(sessions, homes, "user_id", "left", spread_by="session_id", keys_from=keys_from)
+    return lookup(sessions, homes, "user_id", "left", spread_by="session_id", keys_from=probe)
 
 
 def routes(users: DataFrame, sessions: DataFrame, flights: DataFrame) -> DataFrame:
     """Every route that a known user flew, with its number of trips and its length."""
     visits = sessions.where(HAS_TRIP).select("session_id", "user_id", "trip_id")
-    flown = trip_sessions(visits, flights.select("trip_id", *DESTINATION)).where(is_on_earth(DESTINATION))
-    located = with_home(flown, users, visits).where(is_on_earth(HOME))
+    probe = Probe(visits, shared=True)
+    flown = trip_sessions(visits, flights.select("trip_id", *DESTINATION), keys_from=probe)
+    located = with_home(flown.where(is_on_earth(DESTINATION)), users, probe).where(is_on_earth(HOME))
     return with_flight_distance(located.groupBy(*HOME, *DESTINATION).agg(F.expr("count(DISTINCT trip_id) AS trips")))
 
 

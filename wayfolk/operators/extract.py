@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from wayfolk.functions.dates import seconds_between
 from wayfolk.operators.activity import active_users
+from wayfolk.operators.hot_keys import Probe
 from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import number_rows
-from wayfolk.operators.trips import with_trip_details
 from wayfolk.settings import Settings
 
 # The extract's layout: column, type, where its value comes from, and what stands in for null.
@@ -48,10 +48,16 @@ EXTRACT_ORDER = ("user_id", "session_id")
 
 
 def wide_sessions(users: DataFrame, sessions: DataFrame, *trip_tables: DataFrame, settings: Settings) -> DataFrame:
-    """One row per session row of an active user, with the columns of the user and of the trip tables."""
+    """One row per session row of an active user, with the columns of the user and of the trip tables.
+
+    The sessions are read to count activity, to probe for hot keys, and once to be joined. Those without a trip are
+    spread over the tasks of the trip join like any hot key.
+    """
+    probe = Probe(sessions.select("session_id", "user_id", "trip_id"), shared=True)
     active = one_per_key(active_users(users, sessions, settings))
-    of_active_users = lookup(sessions, active, "user_id", spread_by="session_id")
-    return with_trip_details(of_active_users, *trip_tables, keys_from=sessions)
+    of_active_users = lookup(sessions, active, "user_id", spread_by="session_id", keys_from=probe)
+    details = [one_per_key(table) for table in trip_tables]
+    return lookup(of_active_users, details, "trip_id", "left", spread_by="session_id", keys_from=probe)
 
 
 def session_extract(wide: DataFrame) -> DataFrame:

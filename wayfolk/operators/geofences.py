@@ -12,6 +12,7 @@ from wayfolk.functions.formulas import double, with_formulas
 from wayfolk.functions.geodesy import EQUATOR_RADIUS_KM, Place, cartesian_km, is_on_earth, with_geodesic_km
 from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.trips import HAS_TRIP, IS_CANCELLING
+from wayfolk.sizing import fits_broadcast
 from wayfolk.sources.schemas import DESTINATION, SITE
 from wayfolk.sources.scratch import materialize
 
@@ -41,7 +42,11 @@ def offers(sessions: DataFrame, flights: DataFrame, sites: DataFrame) -> DataFra
     going_ahead = flights.select("trip_id", *DESTINATION).join(cancelled, "trip_id", "left_anti")
     visits = sessions.where("user_id IS NOT NULL").select("session_id", "user_id", "trip_id")
     flown = lookup(visits, one_per_key(going_ahead), "trip_id", spread_by="session_id")
-    matched = lookup(flown.drop("session_id").distinct(), coverage, DESTINATION, spread_by="hash(user_id, trip_id)")
+    travellers = flown.drop("session_id").distinct()
+    if not fits_broadcast(coverage):
+        # The probe for popular destinations would otherwise run the join with the sessions a second time.
+        travellers = materialize(travellers)
+    matched = lookup(travellers, coverage, DESTINATION, spread_by="hash(user_id, trip_id)")
     return matched.select("user_id", "trip_id", "site_id", "distance_km")
 
 

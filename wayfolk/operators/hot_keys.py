@@ -1,26 +1,43 @@
 """Finding the join keys that are too large for one task, and salting them."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfolk.sizing import shuffle_partitions
+from wayfolk.sources.scratch import materialize
 
 # Hot keys are looked for in this share of the rows. Missing one costs time, never a result.
 PROBE_FRACTION = 0.01
-# A key is hot if this many like it would fill an average shuffle partition, and it holds at least
-# 1 / MOST_HOT_KEYS of the rows, so there cannot be more hot keys than that.
+# A key is hot if this many like it would fill an average shuffle partition, so there cannot be more per partition.
 HOT_KEYS_PER_PARTITION = 4
-MOST_HOT_KEYS = 1000
 # Hot keys are cut into pieces of which about this many fill a partition, which bounds the copies of details.
 PIECES_PER_PARTITION = 16
 
 _LEAST_PROBED_ROWS = 5
 
 
+class Probe:
+    """A sample of the ``rows`` in which to look for hot keys, drawn only if a join turns out to need it.
+
+    A ``shared`` one is stored, so that all joins which are given it read the rows once between them.
+    """
+
+    def __init__(self, rows: DataFrame, shared: bool = False):
+        self.rows = rows
+        self._shared = shared
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The sampled rows."""
+        sample = self.rows.sample(PROBE_FRACTION, 0)
+        return materialize(sample) if self._shared else sample
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """How to spread one side of a join.
@@ -38,12 +55,12 @@ class HotKeys:
     has_copies: bool
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> "HotKeys | None":
-        """Probe ``rows``; None if no key is hot."""
-        types, partitions = dict(rows.dtypes), shuffle_partitions(rows.sparkSession)
+    def find(cls, sample: DataFrame, keys: Sequence[str], spread_by: str) -> "HotKeys | None":
+        """The hot keys in a probe's ``sample``; None if there are none."""
+        types, partitions = dict(sample.dtypes), shuffle_partitions(sample.sparkSession)
         key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
-        probed = rows.selectExpr(f"{key_hash} AS key", f"xxhash64({spread_by}) AS spread").sample(PROBE_FRACTION, 0)
-        shares = _large_shares(probed, min(HOT_KEYS_PER_PARTITION * partitions, MOST_HOT_KEYS))
+        probed = sample.selectExpr(f"{key_hash} AS key", f"xxhash64({spread_by}) AS spread")
+        shares = _large_shares(probed, HOT_KEYS_PER_PARTITION * partitions)
         pieces = {key: _piece_count(share, partitions) for (key, spread), share in shares.items() if spread is None}
         return cls(key_hash, pieces, spread_by, has_copies=len(shares) > len(pieces)) if pieces else None
 
@@ -52,7 +69,8 @@ class HotKeys:
         spread_by = self.spread_by
         if self.has_copies:
             # Only their position tells copies apart. Sorting makes it the same when a lost task runs again.
-            rows, spread_by = rows.sortWithinPartitions(rows.columns), "monotonically_increasing_id()"
+            order = [F.to_json(name) if "map<" in data_type else name for name, data_type in rows.dtypes]
+            rows, spread_by = rows.sortWithinPartitions(order), "monotonically_increasing_id()"
         return rows.withColumn(name, F.expr(f"pmod(hash({spread_by}), {self._pieces_of_key})"))
 
     def with_every_salt(self, details: DataFrame, name: str) -> DataFrame:
@@ -61,10 +79,13 @@ class HotKeys:
 
     @property
     def _pieces_of_key(self) -> str:
-        # Spark searches a map entry by entry, so the ordinary keys are turned away first.
-        hashes = ", ".join(f"{key}L" for key in self.pieces)
-        counts = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
-        return f"if({self.key_hash} IN ({hashes}), map({counts})[{self.key_hash}], 1)"
+        def is_cut_into(counts: Container[int]) -> str:
+            return f"{self.key_hash} IN ({', '.join(f'{key}L' for key, own in self.pieces.items() if own in counts)})"
+
+        # Spark hashes the values of an IN but would search a map entry by entry. Ordinary keys are turned away first.
+        counts = sorted(set(self.pieces.values()), reverse=True)
+        cases = " ".join(f"WHEN {is_cut_into([count])} THEN {count}" for count in counts)
+        return f"if({is_cut_into(counts)}, CASE {cases} ELSE 1 END, 1)"
 
 
 def _large_shares(probed: DataFrame, most: int) -> dict[tuple[int, int | None], float]:

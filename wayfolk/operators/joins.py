@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfolk.operators.hot_keys import HotKeys
+from wayfolk.operators.hot_keys import HotKeys, Probe
 from wayfolk.sizing import fits_broadcast, fits_tasks
 
 
@@ -20,7 +20,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` with one or more tables of details, giving what ``join`` gives.
 
@@ -31,19 +31,20 @@ def lookup(
     Args:
         how: ``inner``, ``left`` or ``left_semi``.
         spread_by: a column of ``rows``, or a formula, that usually varies within a key.
-        keys_from: a frame from which ``rows`` stem, with all their keys and ``spread_by``, that is cheaper to read.
+        keys_from: a frame from which ``rows`` stem, with all their keys and ``spread_by``, that is cheaper to read;
+            or a probe of such a frame that several joins share.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"Unsupported join type: {how}")
     tables = [details] if isinstance(details, DataFrame) else list(details)
     keys = [on] if isinstance(on, str) else list(on)
-    source = rows if keys_from is None else keys_from
+    probe = keys_from if isinstance(keys_from, Probe) else Probe(rows if keys_from is None else keys_from)
     if all(fits_broadcast(table) for table in tables):
         return _join_all(rows, tables, keys, how)
-    if fits_broadcast(source):
-        return _join_all(rows, [narrowed(table, source, keys) for table in tables], keys, how)
+    if fits_broadcast(probe.rows):
+        return _join_all(rows, [narrowed(table, probe.rows, keys) for table in tables], keys, how)
 
-    hot = HotKeys.find(source if how == "left" else source.dropna(subset=keys), keys, spread_by)
+    hot = HotKeys.find(probe.sample if how == "left" else probe.sample.dropna(subset=keys), keys, spread_by)
     if not hot:
         return _join_all(rows, tables, keys, how)
     copies = [hot.with_every_salt(table, "_salt") for table in tables]
@@ -54,8 +55,8 @@ def join_evenly(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by:
     """An inner join in which a key may be hot on either side. ``spread_by`` names a column of each."""
     keys = list(on)
     if not (fits_broadcast(left) or fits_broadcast(right)):
-        hot_left = HotKeys.find(left.dropna(subset=keys), keys, spread_by[0])
-        hot_right = HotKeys.find(right.dropna(subset=keys), keys, spread_by[1])
+        hot_left = HotKeys.find(Probe(left).sample.dropna(subset=keys), keys, spread_by[0])
+        hot_right = HotKeys.find(Probe(right).sample.dropna(subset=keys), keys, spread_by[1])
         if hot_left:
             left, right = hot_left.with_one_salt(left, "_left"), hot_left.with_every_salt(right, "_left")
             keys.append("_left")

@@ -8,17 +8,20 @@ All of a user's rows count, earlier and repeated ones too. A cancelling session
 that trip and its price count twice; ``trips.net_spend`` shows the difference.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame
 
+from wayfolk.functions.dates import day
 from wayfolk.functions.formulas import named, quotient, ratio, with_formulas
 from wayfolk.functions.money import hundredths, total_dollars
 from wayfolk.operators import trips
 from wayfolk.operators.activity import is_eligible, is_recent
 from wayfolk.operators.distances import with_flight_distance, with_home
+from wayfolk.operators.hot_keys import Probe
 from wayfolk.operators.trips import FARE, HOTEL_COST
 from wayfolk.settings import Settings
 from wayfolk.sizing import fits_broadcast
@@ -186,25 +189,36 @@ def measure(logs: BookingLogs, metrics: Metrics, settings: Settings) -> DataFram
     return derive(user_totals(logs, metrics, settings), logs.users, metrics, settings)
 
 
-def user_totals(logs: BookingLogs, metrics: Metrics, settings: Settings) -> DataFrame:
+def measure_joined(wide: DataFrame, users: DataFrame, metrics: Metrics) -> DataFrame:
+    """What ``measure`` gives, from the sessions of the active users already joined with their user and trip."""
+    rows = with_flight_distance(wide) if Needs.DISTANCES in metrics.needs else wide
+    totals = _per_user(rows, {**metrics.totals, **metrics.trip_totals})
+    return with_formulas(totals.join(users, "user_id"), metrics.derived)
+
+
+def user_totals(logs: BookingLogs, metrics: Metrics, settings: Settings, known_on: Sequence[date] = ()) -> DataFrame:
     """The totals of every user id in the sessions, with the count of ``recent_sessions``.
 
     If nothing has to be shuffled to meet its details, one scan yields everything. Otherwise only the rows
     with a trip, and only a few of their columns, go through the joins; the two sets of totals then meet
     already partitioned by user.
+
+    Given days ``known_on``, the same scans yield a row per ``snapshot_date``, over the sessions loaded before it.
     """
     sessions = logs.sessions.where("user_id IS NOT NULL")
     totals = {"recent_sessions": f"count_if({is_recent(settings)})", **metrics.totals}
     details = _trip_details(logs, metrics.needs)
     if Needs.DISTANCES not in metrics.needs and all(fits_broadcast(table) for table in details):
-        return _per_user(trips.with_trip_details(sessions, *details), {**totals, **metrics.trip_totals})
+        return _per_user(trips.with_trip_details(sessions, *details), {**totals, **metrics.trip_totals}, known_on)
 
-    travelling = sessions.where(trips.HAS_TRIP).selectExpr(*_TRIP_COLUMNS)
-    rows = trips.trip_sessions(travelling, *details)
+    travelling = sessions.where(trips.HAS_TRIP).selectExpr(*_TRIP_COLUMNS, *(["load_date"] if known_on else []))
+    probe = Probe(travelling.select("session_id", "user_id", "trip_id"), shared=Needs.DISTANCES in metrics.needs)
+    rows = trips.trip_sessions(travelling, *details, keys_from=probe)
     if Needs.DISTANCES in metrics.needs:
         # Homes are joined last, so that the totals can reuse that join's partitioning.
-        rows = with_flight_distance(with_home(rows, logs.users, keys_from=travelling))
-    return _per_user(sessions, totals).join(_per_user(rows, metrics.trip_totals), "user_id", "left")
+        rows = with_flight_distance(with_home(rows, logs.users, probe))
+    key = ["user_id", "snapshot_date"] if known_on else ["user_id"]
+    return _per_user(sessions, totals, known_on).join(_per_user(rows, metrics.trip_totals, known_on), key, "left")
 
 
 def derive(totals: DataFrame, users: DataFrame, metrics: Metrics, settings: Settings) -> DataFrame:
@@ -221,5 +235,8 @@ def _trip_details(logs: BookingLogs, needs: Needs) -> list[DataFrame]:
     return details
 
 
-def _per_user(rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-    return rows.groupBy("user_id").agg(*named(totals))
+def _per_user(rows: DataFrame, totals: Mapping[str, str], known_on: Sequence[date] = ()) -> DataFrame:
+    if not known_on:
+        return rows.groupBy("user_id").agg(*named(totals))
+    dated = rows.selectExpr("*", f"explode(array({', '.join(map(day, known_on))})) AS snapshot_date")
+    return dated.where("load_date < snapshot_date").groupBy("user_id", "snapshot_date").agg(*named(totals))
