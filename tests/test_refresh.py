@@ -61,11 +61,13 @@ def test_batches_survive_a_crash_at_each_of_their_writes(spark, data, tmp_path):
 def test_a_rerun_needs_only_the_live_versions(spark, data, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "BATCHES_PER_COMPACTION", 2)
     first = user_profile_refresh(spark, data, str(tmp_path / "out"))
-    (live,) = Outputs(spark, str(tmp_path / "out")).keyed("stored_profile", "user_id").live_versions()
-    for kept in (f"stored_profile/{live.path.rsplit('/', 1)[1]}", "stored_profile_state/_settings"):
+    tables = [f"stored_profile_state/{name}" for name in ("user_totals", "cancelled_trips", "deliveries")]
+    for table in ("stored_profile", *tables):
+        (live,) = Outputs(spark, str(tmp_path / "out")).table(table).live_versions()
+        kept = f"{table}/{live.path.rsplit('/', 1)[1]}"
         shutil.copytree(tmp_path / "out" / kept, tmp_path / "expired" / kept)
+    shutil.copytree(*(tmp_path / folder / "stored_profile_state/_settings" for folder in ("out", "expired")))
     remaining = snapshot(tmp_path / "expired")
 
-    again = user_profile_refresh(spark, data, str(tmp_path / "expired"))
-    assert_same(again.drop("refresh_action"), first.drop("refresh_action"))
+    assert_same(user_profile_refresh(spark, data, str(tmp_path / "expired")), first)
     assert snapshot(tmp_path / "expired") == remaining

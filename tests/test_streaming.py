@@ -1,6 +1,5 @@
 """Streams end in the same state whatever the order of arrival, the batch boundaries and the restarts."""
 
-import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.brute_force import best_inertia
 from tests.comparing import assert_same, by_key, configured, duck, rows, sql_of
 from tests.failures import crash_at_write
-from tests.warehouses import arrow_table, browsing, session, write_warehouse
+from tests.warehouses import Inbox, arrow_table, browsing, session, write_warehouse
 from wayfolk import Settings
 from wayfolk.jobs import JOBS
 from wayfolk.operators.live_segments import LiveSegments
@@ -21,34 +20,15 @@ from wayfolk.plans.loading_sql import SESSION_FEED_REJECTS
 from wayfolk.plans.user_metrics_sql import ACTIVE_USERS
 from wayfolk.sources import Outputs
 from wayfolk.sources.outputs import ChangedSettings
-from wayfolk.streaming import Pace
+from wayfolk.sources.scratch import passing_scratch
+from wayfolk.sources.tables import KeyedTable, Table
+from wayfolk.streaming import Pace, runner
 from wayfolk.streaming.sessions import stream_session_ingest, stream_trip_cancellations
 from wayfolk.streaming.users import stream_perk_awards, stream_segment_updates
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
-class Inbox:
-    """A copy of a warehouse in which one table starts empty and is delivered file by file."""
-
-    def __init__(self, source, folder, table):
-        self.data, self.output = str(folder / "inbox"), str(folder / "out")
-        self.rows = pq.read_table(Path(source) / f"{table}.parquet")
-        self._table = table
-        self._files = Path(self.data) / f"{table}.parquet"
-        self._files.mkdir(parents=True)
-        for other in {"users", "flights", "hotels", "tribe_labels", "perks", "perk_grants"}:
-            shutil.copyfile(Path(source) / f"{other}.parquet", Path(self.data) / f"{other}.parquet")
-
-    def deliver(self, delivery):
-        table = arrow_table(self._table, delivery) if isinstance(delivery, list) else delivery
-        pq.write_table(table, self._files / f"{len(list(self._files.iterdir()))}.parquet")
-
-    def shuffled_parts(self, parts):
-        order = np.random.default_rng(0).permutation(self.rows.num_rows)
-        return [self.rows.take(some) for some in np.array_split(order, parts)]
-
-
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_") and sql_of(name)])
 def test_shuffled_deliveries_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, name):
     inbox = Inbox(awkward_dir, tmp_path, "session_feed" if name == "stream_feed_upsert" else "sessions")
@@ -80,6 +60,51 @@ def test_a_small_batch_meets_stored_tables_that_are_too_large_to_broadcast(spark
         assert_same(JOBS[name](spark, inbox.data, inbox.output), duck(sample_dir, sql_of(name)))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_an_empty_inbox_gives_no_rows_and_loses_none_that_come_later(spark, small_dir, tmp_path, name):
+    inbox = Inbox(small_dir, tmp_path, "session_feed" if name == "stream_feed_upsert" else "sessions")
+    nothing = JOBS[name](spark, inbox.data, inbox.output).toArrow()
+    inbox.deliver(inbox.rows)
+    result = JOBS[name](spark, inbox.data, inbox.output).toArrow()
+    assert_same(nothing, result[:0])
+    assert result.num_rows == duck(small_dir, sql_of(name) or ACTIVE_USERS).num_rows
+
+
+@pytest.mark.parametrize("name", ["stream_user_totals", "stream_trip_cancellations", "stream_perk_awards"])
+def test_later_batches_open_no_more_folders_and_leave_no_scratch(spark, tmp_path, monkeypatch, name):
+    user_ids = range(10)
+    static = write_warehouse(
+        tmp_path / "static",
+        users=[{"user_id": user_id} for user_id in user_ids],
+        tribe_labels=[{"user_id": user_id, "cluster": 0} for user_id in user_ids],
+        perks=[{"id": 1, "cluster": 0}],
+    )
+    inbox = Inbox(static, tmp_path, "sessions")
+    for user_id in user_ids:
+        trip = {"trip_id": str(user_id), "session_start": datetime(2023, 2, 1) + timedelta(days=20 * user_id)}
+        inbox.deliver([*browsing(user_id), session(user_id, **trip), session(user_id, cancellation=True, **trip)])
+
+    opened, load = [set()], Table._load
+
+    def counted_load(table, *paths, **options):
+        opened[-1].update(paths)
+        return load(table, *paths, **options)
+
+    def next_batch(session):
+        opened.append(set())
+        return passing_scratch(session)
+
+    monkeypatch.setattr(KeyedTable, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(Table, "_load", counted_load)
+    monkeypatch.setattr(runner, "passing_scratch", next_batch)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("wayfolk-*"))
+    assert JOBS[name](spark, inbox.data, inbox.output, pace=FILE_BY_FILE).count() == len(user_ids)
+    # The last count includes reading the whole result.
+    assert max(map(len, opened[6:-1])) <= max(map(len, opened[:6]))
+    assert set(shared.glob("wayfolk-*")) == scratch
+
+
 def test_sessions_may_lie_in_a_folder_per_load_date(spark, empty_dir, tmp_path):
     inbox, first = Inbox(empty_dir, tmp_path, "sessions"), session(1, load_date=date(2023, 2, 1))
     second = session(1, load_date=date(2023, 2, 2))

@@ -1,10 +1,12 @@
 """Building small warehouses from rows written out in the tests."""
 
+import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -61,3 +63,24 @@ def session(user_id, **columns):
 def browsing(user_id, sessions=8, **columns):
     """Enough sessions to make a user active."""
     return [session(user_id, **columns) for _ in range(sessions)]
+
+
+class Inbox:
+    """A copy of a warehouse in which one table starts empty and is delivered file by file."""
+
+    def __init__(self, source, folder, table):
+        self.data, self.output = str(folder / "inbox"), str(folder / "out")
+        self.rows = pq.read_table(Path(source) / f"{table}.parquet")
+        self._table = table
+        self._files = Path(self.data) / f"{table}.parquet"
+        self._files.mkdir(parents=True)
+        for other in TABLES.keys() - {table}:
+            shutil.copyfile(Path(source) / f"{other}.parquet", Path(self.data) / f"{other}.parquet")
+
+    def deliver(self, delivery):
+        table = arrow_table(self._table, delivery) if isinstance(delivery, list) else delivery
+        pq.write_table(table, self._files / f"{len(list(self._files.iterdir()))}.parquet")
+
+    def shuffled_parts(self, parts):
+        order = np.random.default_rng(0).permutation(self.rows.num_rows)
+        return [self.rows.take(some) for some in np.array_split(order, parts)]

@@ -6,6 +6,7 @@ that is replayed after a stop therefore finishes the writes it had not made and
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,22 +53,36 @@ def merge(table: KeyedTable, source: DataFrame) -> DataFrame:
     compared = source.join(table.rows_for(source).selectExpr(*table.key, f"{row} AS _stored"), table.key, "left")
     action = "if(_stored IS NULL, 'inserted', 'updated') AS merge_action"
     changes = materialize(compared.where(f"NOT _stored <=> {row}").selectExpr(*stored.columns, action))
-    table.upsert(changes.drop("merge_action"))
+    if not changes.isEmpty():
+        table.upsert(changes.drop("merge_action"))
     unchanged = stored.join(changes.select(table.key), table.key, "left_anti")
     return changes.unionByName(unchanged.withColumn("merge_action", F.lit("unchanged")))
 
 
-def admit_new_sessions(ledger: LogTable, batch: DataFrame, number: int) -> DataFrame:
+def insert_missing(table: KeyedTable, rows: DataFrame) -> None:
+    """Store, once each, the ``rows`` whose key the table lacks. Stored rows stay as they are."""
+    if not table.exists():
+        table.publish(rows.distinct())
+    elif not (new := materialize(rows.join(table.read(), table.key, "left_anti").distinct())).isEmpty():
+        table.upsert(new)
+
+
+def day_range(rows: DataFrame, column: str) -> tuple[date, date] | None:
+    """The first and the last value of a date column; None without any."""
+    ((first, last),) = rows.agg(F.min(column), F.max(column)).collect()
+    return (first, last) if first else None
+
+
+def admit_new_sessions(ledger: LogTable, batch: DataFrame, number: int, dated_by: str = "load_date") -> DataFrame:
     """Store and return, once each, the sessions of a batch that no earlier batch had.
 
-    Copies of a session are equal in every column, ``load_date`` included. So a batch is compared only
-    with the stored batches that overlap its own load dates. That needs neither a watermark, which would
-    drop late sessions, nor state that grows with the whole history.
+    Copies of a session are equal in every column, the non-null date ``dated_by`` included. So a batch is
+    compared only with the stored batches that overlap its own dates. That needs neither a watermark, which
+    would drop late sessions, nor state that grows with the whole history.
     """
-    ((first, last),) = batch.agg(F.min("load_date"), F.max("load_date")).collect()
-    new, days = batch.distinct(), (first, last) if first else None
+    new, days = batch.distinct(), day_range(batch, dated_by)
     if days and (earlier := ledger.covering(days, before=number)) is not None:
-        seen = earlier.where(f"load_date BETWEEN {day(first)} AND {day(last)}").select("session_id")
+        seen = earlier.where(f"{dated_by} BETWEEN {day(days[0])} AND {day(days[1])}").select("session_id")
         new = new.join(narrowed(seen, batch, ["session_id"]), "session_id", "left_anti")
     return ledger.append(new, number, days)
 
@@ -80,18 +95,25 @@ class RunningTotals:
 
     def __init__(self, outputs: Outputs, metrics: Metrics, settings: Settings):
         self.table = outputs.keyed("user_totals", "user_id")
-        self._cancelled_trips = outputs.log("cancelled_trips")
+        self._cancelled_trips = outputs.keyed("cancelled_trips", "user_id", "trip_id")
         additive = {name: sql for name, sql in metrics.trip_totals.items() if name not in CANCELLATIONS.trip_totals}
         self._metrics = replace(metrics, trip_totals=additive)
         self._settings = settings
 
+    def clear(self, number: int) -> None:
+        """Forget all batches before ``number``."""
+        for table in (self.table, self._cancelled_trips):
+            if table.exists(before=number):
+                table.start_over(table.read(before=number).limit(0), number)
+
     def add(self, batch: BookingLogs, number: int) -> DataFrame:
         """Add logs whose sessions are one batch, and return the new totals of that batch's users."""
         cancelled = cancelled_trips(batch.sessions)
         if self._cancelled_trips.exists(before=number):
-            counted = narrowed(self._cancelled_trips.read(before=number), cancelled, cancelled.columns)
+            cancelled = materialize(cancelled)
+            counted = self._cancelled_trips.rows_for(cancelled, before=number)
             cancelled = cancelled.join(counted, cancelled.columns, "left_anti")
-        newly_cancelled = self._cancelled_trips.append(cancelled, number)
+        newly_cancelled = self._cancelled_trips.upsert(cancelled, number)
         counts = newly_cancelled.groupBy("user_id").agg(F.expr("count(*) AS cancelled_trips"))
         totals = user_totals(batch, self._metrics, self._settings).join(counts, "user_id", "left")
         return accumulate(self.table, totals, number, {"latest_session": GREATEST})

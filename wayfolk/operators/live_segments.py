@@ -18,7 +18,7 @@ from wayfolk.operators.scaling import Scaler
 from wayfolk.operators.segments import SegmentModel, fit_starts
 from wayfolk.settings import Settings
 from wayfolk.sources import BookingLogs, Outputs
-from wayfolk.sources.scratch import checkpoint, materialize
+from wayfolk.sources.scratch import materialize
 
 _SCALED = (*FEATURES, *(index.savings for index in HUNTERS))
 
@@ -65,7 +65,7 @@ class LiveSegments:
 
     def _fit(self, users: DataFrame, number: int) -> tuple[DataFrame, SegmentModel]:
         """Fit on everyone. This recurs only while some cluster has no members."""
-        inputs = checkpoint(self._inputs(self._totals.table.read(before=number + 1), users))
+        inputs = materialize(self._inputs(self._totals.table.read(before=number + 1), users))
         savings = profiles.fit_savings(inputs, *HUNTERS)
         features = profiles.with_hunter_indices(inputs, savings, *HUNTERS)
         scaler = Scaler.fit(features, FEATURES)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from wayfolk.functions.dates import day, seconds_between
+from wayfolk.functions.dates import seconds_between
 from wayfolk.functions.formulas import named
 from wayfolk.functions.money import dollars, hundredths, total_dollars
 from wayfolk.operators.activity import active_users
+from wayfolk.operators.hot_keys import Probe
 from wayfolk.operators.joins import join_evenly, lookup, one_per_key
 from wayfolk.settings import Settings
 from wayfolk.sizing import fits_broadcast
@@ -37,20 +38,19 @@ def hotel_facts(hotels: DataFrame) -> DataFrame:
     return hotels.select("trip_id", "hotel_per_room_usd", "rooms")
 
 
-def trip_sessions(sessions: DataFrame, *tables: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def trip_sessions(sessions: DataFrame, *tables: DataFrame, keys_from: DataFrame | Probe | None = None) -> DataFrame:
     """The sessions that name a trip, each beside that trip's row in ``tables`` (flights, hotels or both), if any."""
-    travelling = sessions.where(HAS_TRIP)
-    probed = travelling if keys_from is None else keys_from.where(HAS_TRIP)
+    probed = keys_from.where(HAS_TRIP) if isinstance(keys_from, DataFrame) else keys_from
     details = [one_per_key(table) for table in tables]
-    return lookup(travelling, details, "trip_id", "left", spread_by="session_id", keys_from=probed)
+    return lookup(sessions.where(HAS_TRIP), details, "trip_id", "left", spread_by="session_id", keys_from=probed)
 
 
-def with_trip_details(sessions: DataFrame, *tables: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def with_trip_details(sessions: DataFrame, *tables: DataFrame) -> DataFrame:
     """All sessions beside their trips' rows. Browsing sessions, the majority, pass by the join's shuffle."""
     if all(fits_broadcast(table) for table in tables):
         return lookup(sessions, tables, "trip_id", "left", spread_by="session_id")
     browsing = sessions.where("trip_id IS NULL")
-    return trip_sessions(sessions, *tables, keys_from=keys_from).unionByName(browsing, allowMissingColumns=True)
+    return trip_sessions(sessions, *tables).unionByName(browsing, allowMissingColumns=True)
 
 
 def priced_sessions(
@@ -134,12 +134,3 @@ def cancellation_pairs(bookings_in: DataFrame, cancellations_in: DataFrame, with
         "user_id",
         f"{seconds_between('booked_at', 'cancelled_at')} AS seconds_to_cancel",
     )
-
-
-def starting_near(sessions: DataFrame, others: DataFrame, days: int) -> DataFrame:
-    """Narrow ``sessions`` to the period of ``others`` widened by ``days``, as a filter that reaches the scan."""
-    ((first, last),) = others.selectExpr("date(min(session_start))", "date(max(session_start))").collect()
-    if first is None:
-        return sessions.where("false")
-    start, end = f"CAST({day(first)} - {days} AS timestamp_ntz)", f"CAST({day(last)} + {days + 1} AS timestamp_ntz)"
-    return sessions.where(f"session_start >= {start} AND session_start < {end}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfolk.concurrency import side_by_side
-from wayfolk.functions.dates import month_label
+from wayfolk.functions.dates import is_in_month, month_label
 from wayfolk.functions.formulas import decimals_as_doubles, named, with_formulas
 from wayfolk.operators import feed, incremental
 from wayfolk.sources import Outputs, Warehouse
@@ -42,13 +42,12 @@ def session_feed_rejects(spark: SparkSession, data_dir: str, output_dir: str | N
 def session_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected sessions from the exports into the stored sessions; the last good line wins.
 
-    The first run in a folder stores the warehouse's sessions, once each. Returns the merged table with
-    what the merge did to each row.
+    Every run first adds the warehouse's sessions that are not stored yet, which undoes no correction. Returns
+    the merged table with what the exports did to each row.
     """
     tables = Warehouse(spark, data_dir)
     stored = Outputs(spark, output_dir).keyed("stored_sessions", "session_id")
-    if not stored.exists():
-        stored.replace(tables.sessions.select(*SESSION_FIELDS).distinct())
+    incremental.insert_missing(stored, tables.sessions.select(*SESSION_FIELDS))
     changes = feed.latest_versions(feed.parse(tables.session_feed)).drop("line_id")
     return decimals_as_doubles(incremental.merge(stored, changes))
 
@@ -64,7 +63,8 @@ def session_archive_load(
     month = {"session_month": f"coalesce({month_label('session_start')}, 'unknown')"}
     rows = with_formulas(Warehouse(spark, data_dir).sessions, month)
     if months:
-        rows = rows.where(F.col("session_month").isin(*months))
+        tests = ("session_start IS NULL" if own == "unknown" else is_in_month("session_start", own) for own in months)
+        rows = rows.where(" OR ".join(tests))
     stored = Outputs(spark, output_dir).partitioned("session_archive", *month).replace_partitions(rows.distinct())
 
     kept = {

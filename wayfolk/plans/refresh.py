@@ -6,42 +6,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.functions.dates import day, month_start
 from wayfolk.operators import metrics, profiles
+from wayfolk.operators.activity import is_recent
 from wayfolk.operators.incremental import RunningTotals
 from wayfolk.operators.profiles import HOTEL_HUNTER
 from wayfolk.operators.scaling import Scaler
 from wayfolk.settings import DEFAULTS, Settings
-from wayfolk.sources import Outputs, Warehouse
+from wayfolk.sources import Outputs, Warehouse, files
+from wayfolk.sources.scratch import materialize
+from wayfolk.sources.tables import FULL, Version
 
 HISTORY_END = date(2023, 7, 1)
 
-_STATE_FOLDER = "stored_profile_state"
+# A batch's number is that of its delivery followed by six digits: its month as yyyyMM, or 1 for history.
+_NUMBERS_PER_DELIVERY = 10**6
 
 
 class StoredProfile:
-    """The profile table, with the running totals behind it.
+    """The profile table, the running totals behind it, and the list of the session files that they cover.
 
     Totals are kept for inactive users too, so a user who becomes active brings their whole history.
     """
 
-    def __init__(self, tables: Warehouse, outputs: Outputs, settings: Settings = DEFAULTS):
+    def __init__(self, tables: Warehouse, outputs: Outputs, settings: Settings, history_end: date):
+        state = outputs.within("stored_profile_state").pinned_to(history_end=history_end, **settings.activity)
+        self._is_history = f"load_date < {day(history_end)}"
+        origins = {
+            "recent_in_history": f"count_if({self._is_history} AND {is_recent(settings)})",
+            "later_sessions": f"count_if(NOT {self._is_history})",
+        }
         self.table = outputs.keyed("stored_profile", "user_id")
-        self._totals = RunningTotals(outputs.within(_STATE_FOLDER), metrics.PROFILE, settings)
+        self._totals = RunningTotals(state, metrics.PROFILE | metrics.Metrics(totals=origins), settings)
+        self._deliveries = state.log("deliveries")
         self._tables = tables
         self._settings = settings
         self._savings_after: dict[int, Scaler] = {}
 
-    def apply(self, sessions: DataFrame, number: int) -> None:
+    def catch_up(self) -> None:
+        """Finish the last delivery, then apply the files that have come since as a further one.
+
+        If an applied file has been rewritten or removed, its rows cannot be taken back, and the profile is rebuilt.
+        """
+        present = materialize(files.listing(self._tables.spark, self._tables.path("sessions")))
+        if self._deliveries.exists() and self._deliveries.read().subtract(present).isEmpty():
+            self._apply_delivery(self._deliveries.versions()[-1])
+            if (new := present.subtract(self._deliveries.read())).isEmpty():
+                return
+            self._deliveries.append(new)
+        else:
+            self._deliveries.publish(present)
+        self._apply_delivery(self._deliveries.versions()[-1])
+
+    def actions(self) -> DataFrame:
+        """Per user, what the months have done to the profile of the history."""
+        return self._totals.table.read().selectExpr(
+            "user_id",
+            f"""CASE WHEN recent_in_history <= {self._settings.session_threshold} THEN 'inserted'
+                     WHEN later_sessions > 0 THEN 'updated'
+                     ELSE 'kept' END AS refresh_action""",
+        )
+
+    def _apply_delivery(self, delivery: Version) -> None:
+        paths = [file.path for file in self._tables.spark.read.parquet(delivery.path).collect()]
+        sessions, first = self._tables.read_files("sessions", paths), delivery.number * _NUMBERS_PER_DELIVERY
+        if delivery.kind == FULL:
+            self._totals.clear(first)
+        self._apply(sessions.where(self._is_history), first + 1, starts_over=delivery.kind == FULL)
+
+        later = sessions.where(f"NOT {self._is_history}")
+        for (month,) in sorted(later.selectExpr(month_start("load_date")).distinct().collect()):
+            batch = later.where(f"load_date BETWEEN {day(month)} AND last_day({day(month)})")
+            self._apply(batch, first + 100 * month.year + month.month)
+
+    def _apply(self, sessions: DataFrame, number: int, starts_over: bool = False) -> None:
         """Upsert a batch of sessions. Numbers must rise; a batch that is already applied changes nothing."""
         if self.table.holds(number):
             return
         changed = self._totals.add(self._tables.replacing(sessions=sessions), number)
         savings = self._savings(number)
-        if earlier := self.table.versions(before=number):
+        if not starts_over:
             # A new least or greatest saving moves the index of users who had no session in this batch.
-            if self._savings(earlier[-1].number).min_max(HOTEL_HUNTER.savings) != savings.min_max(HOTEL_HUNTER.savings):
+            earlier = self._savings(self.table.versions(before=number)[-1].number)
+            if earlier.min_max(HOTEL_HUNTER.savings) != savings.min_max(HOTEL_HUNTER.savings):
                 changed = self._totals.table.read(before=number + 1)
         indexed = profiles.with_hunter_indices(self._active(changed), savings, HOTEL_HUNTER)
-        self.table.upsert(profiles.profile_columns(indexed), number)
+        store = self.table.start_over if starts_over else self.table.upsert
+        store(profiles.profile_columns(indexed), number)
 
     def _active(self, totals: DataFrame) -> DataFrame:
         return metrics.derive(totals, self._tables.users, metrics.PROFILE, self._settings)
@@ -63,23 +112,12 @@ def user_profile_refresh(
 ) -> DataFrame:
     """Store the profile of the sessions loaded before ``history_end``, then upsert each later month of loads.
 
-    A month is applied once, so run the job when the month's loads are complete. Returns the main stored
-    metrics and whether the months inserted, updated or kept each user, compared with the oldest stored state.
+    Run it at any time: each run applies the session files that are new, whatever days they hold. Returns the main
+    stored metrics and whether the months inserted, updated or kept each user.
     """
-    tables, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    outputs.within(_STATE_FOLDER).pinned_to(history_end=history_end, **settings.activity)
-    profile = StoredProfile(tables, outputs, settings)
-    profile.apply(tables.sessions.where(f"load_date < {day(history_end)}"), 0)
-
-    later = tables.sessions.where(f"load_date >= {day(history_end)}")
-    for (month,) in sorted(later.selectExpr(month_start("load_date")).distinct().collect()):
-        batch = later.where(f"load_date BETWEEN {day(month)} AND last_day({day(month)})")
-        profile.apply(batch, 100 * month.year + month.month)
-
-    oldest = profile.table.read(before=profile.table.versions()[0].number + 1)
-    at_start = oldest.selectExpr("user_id", "total_sessions AS sessions_at_start")
-    compared = profile.table.read().join(at_start, "user_id", "left")
-    return compared.selectExpr(
+    profile = StoredProfile(Warehouse(spark, data_dir), Outputs(spark, output_dir), settings, history_end)
+    profile.catch_up()
+    shown = profile.table.read().select(
         "user_id",
         "latest_session",
         "total_sessions",
@@ -88,7 +126,5 @@ def user_profile_refresh(
         "conversion_rate",
         "total_usd_spent",
         "hotel_hunter_index",
-        """CASE WHEN sessions_at_start IS NULL THEN 'inserted'
-                WHEN sessions_at_start < total_sessions THEN 'updated'
-                ELSE 'kept' END AS refresh_action""",
     )
+    return shown.join(profile.actions(), "user_id")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wayfolk.sources.outputs import Outputs
+from wayfolk.sources.scratch import passing_scratch
 from wayfolk.sources.tables import Table
 
 
@@ -29,16 +30,24 @@ CATCH_UP = Pace()
 def follow(
     stream: DataFrame, store_batch: Callable[[DataFrame, int], object], result: Table, outputs: Outputs, pace: Pace
 ) -> DataFrame:
-    """Hand each batch and its number to ``store_batch``, then return the ``result`` table.
+    """Hand each batch and its number, from 1, to ``store_batch``, then return the ``result`` table.
 
     Spark replays a batch that was cut short with the same rows and number, and the tables skip the
     numbers they hold. The offsets lie beside the tables, so the two are kept or discarded together.
+    If no file has ever arrived, an empty batch 0 creates the tables.
     """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with passing_scratch(batch.sparkSession):
+            store_batch(batch, batch_id + 1)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
     query = writer.start(checkpointLocation=outputs.path("offsets"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not result.exists():
+        store_batch(stream.sparkSession.createDataFrame([], stream.schema), 0)
     return result.read()

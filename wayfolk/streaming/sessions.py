@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
+from wayfolk.functions.dates import day, widened
 from wayfolk.functions.formulas import decimals_as_doubles
 from wayfolk.operators import engagement, feed, trips
-from wayfolk.operators.incremental import accumulate, admit_new_sessions
+from wayfolk.operators.incremental import accumulate, admit_new_sessions, day_range
 from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING
 from wayfolk.sources import Outputs, Warehouse
 from wayfolk.sources.schemas import SESSION_FIELDS
-from wayfolk.sources.scratch import checkpoint, materialize
+from wayfolk.sources.scratch import materialize
 from wayfolk.streaming.runner import CATCH_UP, Pace, follow
 
 
@@ -36,7 +37,7 @@ def stream_feed_upsert(
     stored, quarantine = outputs.keyed("sessions", "session_id"), outputs.log("quarantine")
 
     def store_batch(lines: DataFrame, number: int) -> None:
-        parsed = checkpoint(feed.parse(lines))
+        parsed = materialize(feed.parse(lines))
         newest = feed.latest_versions(parsed)
         if stored.exists(before=number):
             newest = materialize(newest)
@@ -85,16 +86,17 @@ def stream_trip_cancellations(
 ) -> DataFrame:
     """Pair cancellations with their bookings, whichever arrives first, to see how quickly trips are cancelled.
 
-    A pair is stored in the batch that brings the later of its two sessions, and so only once.
+    A pair is stored in the batch that brings the later of its two sessions, and so only once. A batch opens
+    only those earlier ones whose sessions start within ``within_days`` of its own.
     """
     outputs = Outputs(spark, output_dir).within("trip_cancellations").pinned_to(within_days=within_days)
     seen, pairs = outputs.log("sessions_seen"), outputs.log("pairs")
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        new = admit_new_sessions(seen, batch, number)
-        found = trips.cancellation_pairs(new, new, within_days)
-        if seen.exists(before=number):
-            earlier = trips.starting_near(seen.read(before=number), new, within_days)
+        new = admit_new_sessions(seen, batch, number, dated_by="session_date")
+        found, days = trips.cancellation_pairs(new, new, within_days), day_range(new, "session_date")
+        if days and (earlier := seen.covering(near := widened(days, within_days), before=number)) is not None:
+            earlier = earlier.where(f"session_date BETWEEN {day(near[0])} AND {day(near[1])}")
             found = found.union(trips.cancellation_pairs(new, earlier, within_days))
             found = found.union(trips.cancellation_pairs(earlier, new, within_days))
         pairs.append(found, number)
@@ -103,6 +105,7 @@ def stream_trip_cancellations(
         Warehouse(spark, data_dir)
         .stream("sessions", pace.files_per_batch)
         .where("trip_id IS NOT NULL AND session_start IS NOT NULL")
-        .select("session_id", "user_id", "trip_id", "session_start", "cancellation", "load_date")
+        .select("session_id", "user_id", "trip_id", "session_start", "cancellation")
+        .selectExpr("*", "date(session_start) AS session_date")
     )
     return follow(arriving, store_batch, pairs, outputs, pace)

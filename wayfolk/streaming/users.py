@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import day
 from wayfolk.functions.formulas import with_formulas
@@ -82,7 +83,8 @@ def stream_perk_awards(
 ) -> DataFrame:
     """Award a tribe's perks in the batch where a user becomes active, but none that they already hold."""
     outputs = Outputs(spark, output_dir).within("perk_awards").pinned_to(**settings.activity)
-    awards, key = outputs.log("awards"), ["user_id", "perk_id"]
+    key = ["user_id", "perk_id"]
+    awards = outputs.keyed("awards", *key)
 
     def store_batch(eligible: DataFrame, number: int) -> None:
         # Spark commits its running counts only if the whole batch is read, even one that is already stored.
@@ -90,7 +92,7 @@ def stream_perk_awards(
         theirs = partial(narrowed, batch=eligible, keys=["user_id"])
         active = eligible.join(theirs(tables.users.select("user_id")), "user_id", "left_semi")
         if awards.exists(before=number):
-            active = active.join(theirs(awards.read(before=number)), "user_id", "left_anti")
+            active = active.join(awards.rows_for(eligible, before=number, by=["user_id"]), "user_id", "left_anti")
         due = perk_offers.tribe_perks(active.join(tables.tribe_labels, "user_id"), tables.perks)
         held = theirs(tables.perk_grants.select(key)).distinct()
         awards.append(due.join(held, key, "left_anti").select(*key, "cluster"), number)
@@ -109,6 +111,7 @@ def stream_segment_updates(
 ) -> DataFrame:
     """Fit the segments on the sessions loaded before ``history_end``, then let later sessions move them.
 
+    The fit takes the history that the first batch brings; any that arrives afterwards moves the segments too.
     Returns each active user's current cluster, the cluster they were first given, their squared distance
     to the current centre, and the last batch that placed them (0 for the history).
     """
@@ -117,10 +120,13 @@ def stream_segment_updates(
     segments = LiveSegments(outputs, settings)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        segments.add(Warehouse(spark, data_dir).replacing(sessions=batch), number)
+        tables, is_history = Warehouse(spark, data_dir), f"load_date < {day(history_end)}"
+        if number <= 1:
+            segments.add(tables.replacing(sessions=batch.where(is_history)), number)
+            batch = batch.where(f"NOT {is_history}")
+        if number >= 1:
+            segments.add(tables.replacing(sessions=batch), number + 1)
 
-    warehouse = Warehouse(spark, data_dir)
-    store_batch(warehouse.sessions.where(f"load_date < {day(history_end)}"), 0)
-    arriving = warehouse.stream("sessions", pace.files_per_batch).where(f"load_date >= {day(history_end)}")
-    follow(arriving, lambda batch, number: store_batch(batch, number + 1), segments.placements, outputs, pace)
-    return segments.current()
+    arriving = Warehouse(spark, data_dir).stream("sessions", pace.files_per_batch)
+    follow(arriving, store_batch, segments.placements, outputs, pace)
+    return segments.current().withColumn("last_batch", F.col("last_batch") - 1)
