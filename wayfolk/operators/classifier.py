@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfolk.functions.draws import uniform
 from wayfolk.functions.formulas import double, named, with_formulas
-from wayfolk.operators.points import axes, cluster_means, with_point
+from wayfolk.operators.points import axes, with_point
 from wayfolk.operators.scaling import Scaler
 from wayfolk.sources.scratch import checkpoint
 
@@ -21,7 +21,7 @@ def classify(features: DataFrame, scaler: Scaler, labels: DataFrame, seed: int)
     users = _with_split(points, seed).withColumn("features", array_to_vector(F.array(*axes(scaler))))
     training = users.where("data_split = 'train'").withColumnRenamed("known_cluster", "cluster")
 
-    clusters = sorted(cluster_means(training, axes(scaler)))
+    clusters = sorted(cluster for (cluster,) in training.select("cluster").distinct().collect())
     choices = f"CAST(array({', '.join(map(str, clusters))}) AS array<int>)"
     if len(clusters) > 1:
         examples = training.selectExpr("features", f"double(array_position({choices}, cluster) - 1) AS label")

@@ -69,11 +69,6 @@ def centres_settled(result: Clustering) -> bool:
     return result.shift <= TOLERANCE
 
 
-def inertia_settled(result: Clustering) -> bool:
-    """Whether moving the centres would gain next to nothing. Enough where only the inertia is wanted."""
-    return result.members @ np.square(result.means - result.centres).sum(axis=1) <= TOLERANCE * result.inertia
-
-
 class PointSet:
     """Points held in executor memory for repeated passes. Use it as a context manager.
 
@@ -108,13 +103,7 @@ class PointSet:
         """Per set, how many points each of its clusters (rows) shares with each of ``against`` (columns)."""
         return self._add_up(partial(kmeans_tasks.cross_tally, against=against), centre_sets, len(against))
 
-    def fit(
-        self,
-        cluster_counts: Sequence[int],
-        starts: int,
-        seed: int,
-        converged: Callable[[Clustering], bool] = centres_settled,
-    ) -> dict[int, list[Clustering]]:
+    def fit(self, cluster_counts: Sequence[int], starts: int, seed: int) -> dict[int, list[Clustering]]:
         """Run ``starts`` independent starts for each cluster count, each to convergence or 300 iterations.
 
         No cluster is empty. With fewer distinct points than clusters, each point is a cluster.
@@ -126,7 +115,7 @@ class PointSet:
                 break
             latest = dict(zip(running, self.tally(list(running.values()))))
             results |= latest
-            following = {run: self._next_centres(result, run[0], converged(result)) for run, result in latest.items()}
+            following = {run: self._next_centres(result, run[0]) for run, result in latest.items()}
             running = {run: centres for run, centres in following.items() if centres is not None}
         return {count: [results[run] for run in sorted(results) if run[0] == count] for count in cluster_counts}
 
@@ -140,12 +129,12 @@ class PointSet:
             centres = result.means
         return result
 
-    def _next_centres(self, result: Clustering, count: int, converged: bool) -> np.ndarray | None:
+    def _next_centres(self, result: Clustering, count: int) -> np.ndarray | None:
         """Where a run goes on from, or None if it is finished."""
         occupied = result.means[result.members > 0]
         if len(occupied) < count and result.inertia > 0:
             return np.vstack([occupied, self._farthest_point(occupied)])
-        if len(occupied) < len(result.centres) or not (converged or result.inertia == 0):
+        if len(occupied) < len(result.centres) or not (centres_settled(result) or result.inertia == 0):
             return occupied
         return None
 

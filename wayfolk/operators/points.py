@@ -1,5 +1,6 @@
 """Users as points in z-score space, and their distances to cluster centres."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,8 +13,6 @@ from wayfolk.operators.scaling import Scaler
 Centres = Mapping[int, Sequence[float]]
 """The coordinates of each cluster's centre, by cluster number."""
 
-# Centres are collected and every point is compared with each, so their number needs a bound.
-MOST_CLUSTERS = 1000
 # Distances are spelled out term by term up to this many terms, beyond which the JVM no longer compiles them.
 MOST_TERMS_SPELLED_OUT = 140
 
@@ -49,7 +48,7 @@ def squared_distances(columns: Sequence[str], centres: Iterable[Sequence[float]]
     if len(centres) * len(columns) <= MOST_TERMS_SPELLED_OUT:
         return f"array({', '.join(squared_distance(columns, centre) for centre in centres)})"
     distance = " + ".join(f"pow({column} - centre[{axis}], 2D)" for axis, column in enumerate(columns))
-    return f"transform(array({', '.join(map(_doubles, centres))}), centre -> {distance})"
+    return f"transform({_constant([list(centre) for centre in centres], 'array<double>')}, centre -> {distance})"
 
 
 def with_distance_to_own(placed: DataFrame, columns: Sequence[str], centres: Centres) -> DataFrame:
@@ -57,9 +56,10 @@ def with_distance_to_own(placed: DataFrame, columns: Sequence[str], centres: Cen
     placed = placed.drop("squared_distance")
     if not centres:
         return placed.selectExpr("*", "double(NULL) AS squared_distance")
-    by_cluster = ", ".join(f"{cluster}, {_doubles(centre)}" for cluster, centre in centres.items())
+    listed = _constant([list(centre) for centre in centres.values()], "array<double>")
+    own = f"element_at({listed}, int(array_position({_constant(centres, 'int')}, cluster)))"
     distance = " + ".join(f"pow({column} - _centre[{axis}], 2D)" for axis, column in enumerate(columns))
-    formulas = {"_centre": f"map({by_cluster})[cluster]", "squared_distance": distance}
+    formulas = {"_centre": own, "squared_distance": distance}
     return with_formulas(placed, formulas).drop("_centre")
 
 
@@ -72,21 +72,19 @@ def with_nearest(points: DataFrame, columns: Sequence[str], centres: Centres, na
         return points.selectExpr("*", f"int(NULL) AS {name}", "double(NULL) AS squared_distance").where("false")
     clusters = sorted(centres)
     distances = {"_distances": squared_distances(columns, (centres[cluster] for cluster in clusters))}
-    nearest = f"element_at(array({', '.join(map(str, clusters))}), int(array_position(_distances, _least)))"
+    nearest = f"element_at({_constant(clusters, 'int')}, int(array_position(_distances, _least)))"
     measured = with_formulas(with_formulas_once(points, distances), {"_least": "array_min(_distances)"})
     return measured.selectExpr(*points.columns, f"{nearest} AS {name}", "_least AS squared_distance")
 
 
 def cluster_shapes(labelled: DataFrame, columns: Sequence[str]) -> dict[int, ClusterShape]:
-    """Describe the clusters that the ``cluster`` column forms, in one pass."""
+    """Describe the clusters that the ``cluster`` column forms, in one pass that collects a row for each."""
     moments = {
         "members": "count(*)",
         "centre": "array({})".format(", ".join(f"avg({column})" for column in columns)),
         "mean_square": f"avg({squared_distance(columns, [0.0] * len(columns))})",
     }
-    rows = labelled.groupBy("cluster").agg(*named(moments)).orderBy("cluster").take(MOST_CLUSTERS + 1)
-    if len(rows) > MOST_CLUSTERS:
-        raise ValueError(f"The labels name more than {MOST_CLUSTERS} clusters, which is no segmentation")
+    rows = sorted(labelled.groupBy("cluster").agg(*named(moments)).collect())
     return {
         cluster: ClusterShape(members, centre, max(0.0, mean_square - sum(at * at for at in centre)))
         for cluster, members, centre, mean_square in rows
@@ -108,9 +106,9 @@ def silhouettes(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     if len(shapes) < 2:
         return labelled.groupBy("cluster").agg(F.expr("count(*) AS members"), F.expr("0D AS mean_silhouette"))
 
-    clusters = f"array({', '.join(map(str, shapes))})"
-    size = f"{_doubles(shape.members for shape in shapes.values())}[own_place]"
-    variances = _doubles(shape.variance for shape in shapes.values())
+    clusters = _constant(shapes, "int")
+    size = f"{_constant(shape.members for shape in shapes.values())}[own_place]"
+    variances = _constant(shape.variance for shape in shapes.values())
     distances = {"to_centres": squared_distances(columns, (shape.centre for shape in shapes.values()))}
     means = {
         "own_place": f"int(array_position({clusters}, cluster)) - 1",
@@ -125,5 +123,6 @@ def silhouettes(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     return compared.groupBy("cluster").agg(*named({"members": "count(*)", "mean_silhouette": f"avg({score})"}))
 
 
-def _doubles(values: Iterable[float]) -> str:
-    return f"array({', '.join(map(double, values))})"
+def _constant(values: Iterable, element_type: str = "double") -> str:
+    """An array that is a single literal in the plan, however many clusters it describes."""
+    return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"

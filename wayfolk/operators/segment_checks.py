@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfolk.operators.kmeans import Clustering, PointSet, best_of, inertia_settled
+from wayfolk.operators.kmeans import Clustering, PointSet, best_of
 from wayfolk.operators.points import axes, with_point
 from wayfolk.operators.scaling import Scaler
 from wayfolk.settings import Settings
@@ -18,7 +18,7 @@ RECOVERED = 0.75
 def best_fits(features: DataFrame, scaler: Scaler, settings: Settings, most: int) -> dict[int, Clustering | None]:
     """The best start for each number of clusters from 1 to ``most``; None if there are no users."""
     with PointSet(with_point(features, scaler), axes(scaler)) as points:
-        results = points.fit(range(1, most + 1), settings.starts, settings.seed, inertia_settled)
+        results = points.fit(range(1, most + 1), settings.starts, settings.seed)
     return {count: best_of(starts) for count, starts in results.items()}
 
 
