@@ -41,7 +41,7 @@ def test_the_loaded_database_breaks_no_rule_and_accounts_for_every_row(spark, aw
     first = rows(perks.perk_database_load(spark, awkward_dir, str(tmp_path)))
     assert rows(perks.perk_database_load(spark, awkward_dir, str(tmp_path))) == first
 
-    source, database = Warehouse(spark, awkward_dir), Outputs(spark, str(tmp_path)).within("perk_database")
+    source, database = Warehouse(spark, awkward_dir), Outputs(spark, str(tmp_path)).released("perk_database")
     loaded, pairs = database.table("perks").read(), database.table("user_perks").read()
     assert perk_sheet.violations(loaded, pairs, source.users).count() == 0
     assert loaded.count() + database.table("perk_quarantine").read().count() == source.perks.count()
@@ -107,8 +107,20 @@ def test_recommendations_follow_the_tribes_tastes_and_skip_what_is_held_or_inact
     assert 4 not in set(recommended.perk_id)
 
 
+def test_an_unlabelled_user_is_recommended_even_a_perk_that_was_never_granted(spark, tmp_path):
+    data = write_warehouse(
+        tmp_path,
+        users=[{"user_id": 1}, {"user_id": 2}],
+        sessions=browsing(1) + browsing(2),
+        tribe_labels=[{"user_id": 1, "cluster": 0}],
+        perks=[{"id": perk_id, "name": "Perk", "status": "Active"} for perk_id in (5, 6)],
+        perk_grants=[{"user_id": 1, "perk_id": 5, "redeemed": True}],
+    )
+    assert rows(perks.perk_recommendations(spark, data)["user_id", "perk_id"]) == [(1, 6), (2, 5), (2, 6)]
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
-def test_recommendations_are_the_best_of_all_perks_on_the_menu_that_are_not_held(spark, settings):
+def test_recommendations_are_the_best_of_all_perks_that_are_not_held(spark, settings):
     rng = random.Random(1)
     tribe_of = {user_id: rng.choice(["0", "0", "1", "none", "7"]) for user_id in range(60)}
     meant_for = {perk_id: rng.choice([0, 1, None]) for perk_id in range(9)}
@@ -118,8 +130,7 @@ def test_recommendations_are_the_best_of_all_perks_on_the_menu_that_are_not_held
 
     expected = []
     for user_id, tribe in tribe_of.items():
-        menu = [perk_id for perk_id in meant_for if str(meant_for[perk_id]) == tribe or (perk_id, tribe) in offsets]
-        new = sorted((-offsets.get((perk_id, tribe), 0), perk_id) for perk_id in menu if (user_id, perk_id) not in held)
+        new = sorted((-offsets.get((perk, tribe), 0), perk) for perk in meant_for if (user_id, perk) not in held)
         expected += [(user_id, perk_id, rank) for rank, (_, perk_id) in enumerate(new[:3], start=1)]
 
     learned = [(*pair, 0.5, offset) for pair, offset in offsets.items()]

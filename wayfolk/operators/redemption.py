@@ -113,24 +113,45 @@ def quality(scored: DataFrame) -> DataFrame:
 def recommend(
     model: RedemptionModel, users: DataFrame, perks: DataFrame, held: DataFrame, per_user: int
 ) -> DataFrame:
-    """Each user's most promising perks among those they don't hold.
-
-    A tribe is considered for the perks meant for it and for those it has been seen to redeem or ignore,
-    which is where the model has something to go on.
-    """
-    meant = perks.where("meant_for IS NOT NULL").selectExpr("meant_for AS tribe", "perk_id")
-    menus = materialize(meant.union(model.offsets.select("tribe", "perk_id")).distinct().join(perks, "perk_id"))
+    """Each user's most promising perks among all that they don't hold. ``perks`` is a sheet that staff keep by hand."""
     # A user's holdings, at most one entry per perk, meet the user before the candidates multiply the rows.
     # The candidates are then scored and ranked where they arise.
     on_menu = lookup(held, perks.select("perk_id"), "perk_id", "left_semi", spread_by="user_id")
     holdings = on_menu.groupBy("user_id").agg(F.expr("collect_set(perk_id) AS held_perks"))
-    candidates = lookup(users.join(holdings, "user_id", "left"), menus, "tribe", spread_by="user_id", keys_from=users)
+    menu = perks.agg(F.collect_list(F.struct("*"))).scalar()
+    with_menu = users.join(holdings, "user_id", "left").withColumn("menu", menu)
+    candidates = with_menu.select("*", F.inline("menu")).drop("menu")
     not_held = candidates.where("array_contains(held_perks, perk_id) IS NOT TRUE").drop("held_perks")
     new = model.predict(not_held).select("user_id", "perk_id", "probability")
     rank = "row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, perk_id)"
     return with_formulas(new, {"perk_rank": rank}).where(f"perk_rank <= {per_user}")
 
 
+def review(grants: DataFrame, users: DataFrame, labels: DataFrame, perks: DataFrame) -> DataFrame:
+    """Per perk and tribe of its holders, how many redeemed it and at what cost. Unlabelled holders are one group.
+
+    A known user holds a perk once, however often it was granted, and has redeemed it if any of those grants was.
+    """
+    holdings = grants.groupBy("user_id", "perk_id").agg(F.expr("bool_or(redeemed) AS redeemed"))
+    labelled = holdings.join(users, "user_id", "left_semi").join(labels, "user_id", "left")
+    counts = {"holders": "count(*)", "known_outcomes": "count(redeemed)", "redeemers": "count_if(redeemed)"}
+    terms = perks.selectExpr("id AS perk_id", "cluster AS meant_for", "cost_to_agency")
+    return (
+        labelled.groupBy("perk_id", "cluster")
+        .agg(*named(counts))
+        .join(terms, "perk_id")
+        .selectExpr(
+            "perk_id",
+            "cluster",
+            "(cluster = meant_for) IS TRUE AS own_tribe",
+            *counts,
+            f"{quotient('redeemers', 'known_outcomes')} AS redemption_rate",
+            "double(holders * cost_to_agency) AS cost_usd",
+            f"{quotient('cost_usd', 'redeemers')} AS cost_per_redeemer",
+        )
+    )
+
+
 def _probability(log_odds: str) -> str:
     return f"(1D / (1D + exp(-({log_odds}))))"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
 from wayfolk.functions.dates import midnight
-from wayfolk.operators import activity, metrics, perk_offers, perk_sheet, redemption
+from wayfolk.operators import activity, incremental, metrics, perk_offers, perk_sheet, redemption
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.redemption import RedemptionModel
 from wayfolk.plans.stages import Stages
@@ -31,18 +31,20 @@ def perk_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def perk_database_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the ``perks`` and ``user_perks`` tables so that all their constraints hold; quarantine the rest.
 
-    A rerun replaces the tables. Returns ``user_perks`` with each perk's name.
+    A run replaces all tables at once, or none; read them through ``Outputs.released("perk_database")``.
+    Returns ``user_perks`` with each perk's name.
     """
-    tables, database = Warehouse(spark, data_dir), Outputs(spark, output_dir).within("perk_database")
+    tables = Warehouse(spark, data_dir)
     sheet = materialize(perk_sheet.check_perks(tables.perks))
     grants = materialize(perk_sheet.check_grants(tables.perk_grants, tables.users, sheet))
-    perks, user_perks, _, _ = side_by_side(
-        spark,
-        lambda: database.table("perks").replace(perk_sheet.valid_perks(sheet)),
-        lambda: database.table("user_perks").replace(perk_sheet.grant_pairs(grants.where("reason IS NULL"))),
-        lambda: database.table("perk_quarantine").replace(sheet.where("size(broken_rules) > 0")),
-        lambda: database.table("grant_quarantine").replace(grants.where("reason IS NOT NULL")),
-    )
+    with Outputs(spark, output_dir).releasing("perk_database") as database:
+        perks, user_perks, _, _ = side_by_side(
+            spark,
+            lambda: database.table("perks").replace(perk_sheet.valid_perks(sheet)),
+            lambda: database.table("user_perks").replace(perk_sheet.grant_pairs(grants.where("reason IS NULL"))),
+            lambda: database.table("perk_quarantine").replace(sheet.where("size(broken_rules) > 0")),
+            lambda: database.table("grant_quarantine").replace(grants.where("reason IS NOT NULL")),
+        )
     names = perks.selectExpr("id AS perk_id", "name AS perk_name")
     held = lookup(user_perks, names, "perk_id", spread_by="user_id")
     return held.select("user_id", "perk_id", "perk_name", "granted_at", "grant_rows")
@@ -54,7 +56,7 @@ def user_perk_assignment(
     """Link every active, labelled user to all perks meant for their tribe, and store the pairs."""
     tables = Warehouse(spark, data_dir)
     pairs = _assigned(tables, tables.perks, settings).select("user_id", "perk_id", "cluster", "perk_name")
-    return Outputs(spark, output_dir).table("user_perks").replace(pairs)
+    return Outputs(spark, output_dir).within("perk_assignment").table("user_perks").replace(pairs)
 
 
 def standard_perk_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,13 +73,16 @@ def user_perks_merge(
 ) -> DataFrame:
     """Add the tribes' perks to those that users already hold, without granting anything twice.
 
-    The first run in a folder stores the past grants. Returns every pair as inserted, confirmed (held
-    and assigned) or kept (held only).
+    Every run first brings the stored table up to date with the grants on file. Returns every pair as inserted,
+    confirmed (held and assigned) or kept (held only).
     """
     tables, key = Warehouse(spark, data_dir), ["user_id", "perk_id"]
     stored = Outputs(spark, output_dir).within("held_perks").keyed("user_perks", *key)
-    if not stored.exists():
-        stored.replace(perk_sheet.grant_pairs(tables.perk_grants.dropna(subset=key)).drop("grant_rows"))
+    granted = perk_sheet.grant_pairs(tables.perk_grants.dropna(subset=key)).drop("grant_rows")
+    if stored.exists():
+        incremental.merge(stored, granted)
+    else:
+        stored.publish(granted)
 
     assigned = _assigned(tables, tables.perks, settings).selectExpr(*key, "true AS assigned")
     both = stored.read().selectExpr("*", "true AS held").join(assigned, key, "full")
@@ -111,6 +116,12 @@ def perk_cost_by_tribe(spark: SparkSession, data_dir: str, settings: Settings =
     return perk_offers.programme_cost(_spenders(tables, settings), tables.perks)
 
 
+def perk_redemption_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each perk and tribe how many of the holders redeem it, and what a redemption costs."""
+    tables = Warehouse(spark, data_dir)
+    return redemption.review(tables.perk_grants, tables.users, tables.tribe_labels, tables.perks)
+
+
 def perk_redemption_model(
     spark: SparkSession,
     data_dir: str,

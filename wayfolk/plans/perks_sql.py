@@ -98,3 +98,14 @@ SELECT cluster, count(*) AS members, sum(perk_count)::BIGINT AS offers, sum(unpr
 FROM per_member
 GROUP BY cluster
 """
+
+PERK_REDEMPTION_REVIEW = """
+SELECT perk_id, tribe_labels.cluster, ifnull(tribe_labels.cluster = perks.cluster, false) AS own_tribe,
+       count(DISTINCT user_id) AS holders,
+       count(DISTINCT user_id) FILTER (redeemed IS NOT NULL) AS known_outcomes,
+       count(DISTINCT user_id) FILTER (redeemed) AS redeemers,
+       redeemers / nullif(known_outcomes, 0) AS redemption_rate,
+       holders * cost_to_agency::DOUBLE AS cost_usd, cost_usd / nullif(redeemers, 0) AS cost_per_redeemer
+FROM perk_grants JOIN users USING (user_id) LEFT JOIN tribe_labels USING (user_id) JOIN perks ON perk_id = id
+GROUP BY 1, 2, 3, cost_to_agency
+"""
