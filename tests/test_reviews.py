@@ -11,7 +11,7 @@ SOUTH = {"destination_airport_lat": -30.0, "destination_airport_lon": 20.0}
 
 
 def test_hotels_lie_at_their_usual_airport_and_are_suggested_within_the_tribe(spark, tmp_path):
-    # The user, the airport and the hotel of each trip. The last is cancelled.
+    # The user, the airport and the hotel of each trip. The last but one is cancelled, and user 4 has no tribe.
     trips = [
         (1, NORTH, "Aurora"),
         (1, NORTH, "Birch"),
@@ -21,6 +21,7 @@ def test_hotels_lie_at_their_usual_airport_and_are_suggested_within_the_tribe(sp
         (3, NORTH, None),
         (4, NORTH, None),
         (1, NORTH, "Birch"),
+        (2, SOUTH, None),
     ]
     data = write_warehouse(
         tmp_path,
@@ -36,8 +37,12 @@ def test_hotels_lie_at_their_usual_airport_and_are_suggested_within_the_tribe(sp
         ("Cedar", 60, 10, 1, 1),
     ]
     assert rows(geography.hotel_recommendations(spark, data)) == [
-        (3, "5", 1, 1, "Birch", 2),
-        (3, "5", 1, 2, "Aurora", 1),
+        (2, "8", 0, 1, "Birch", 1, False),
+        (3, "5", 1, 1, "Birch", 2, True),
+        (3, "5", 1, 2, "Aurora", 1, True),
+        (4, "6", None, 1, "Birch", 2, False),
+        (4, "6", None, 2, "Aurora", 1, False),
+        (4, "6", None, 3, "Cedar", 1, False),
     ]
 
 
@@ -70,4 +75,18 @@ def test_a_grant_is_judged_by_equally_long_periods_around_its_first_day(spark, t
             {"user_id": 1, "perk_id": 99, "granted_at": granted},
         ],
     )
-    assert rows(engagement.perk_grant_impact(spark, data, days=2)) == [(5, 2, 2, 0, 2, 2, 0, 1)]
+    assert rows(engagement.perk_grant_impact(spark, data, days=2)) == [(5, True, 2, 2, 0, 2, 2, 0, 1)]
+
+
+def test_a_grant_five_days_before_the_log_ends_is_reported_apart(spark, tmp_path):
+    days = [datetime(2023, 1, 1) + timedelta(days=number) for number in range(60)]
+    data = write_warehouse(
+        tmp_path,
+        sessions=[session(user_id, session_start=day) for user_id in (1, 2) for day in days],
+        perks=[{"id": 5}],
+        perk_grants=[{"user_id": n, "perk_id": 5, "granted_at": day} for n, day in ((1, days[30]), (2, days[-5]))],
+    )
+    assert rows(engagement.perk_grant_impact(spark, data)) == [
+        (5, False, 1, 30, 0, 5, 0, 0, 0),
+        (5, True, 1, 30, 0, 30, 0, 0, 0),
+    ]

@@ -15,6 +15,7 @@ from wayfolk.functions.money import total_dollars
 from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import latest_per_key
 from wayfolk.operators.trips import IS_BOOKING, IS_CANCELLING, TRIP_PRICE, priced_sessions, standing_trips
+from wayfolk.sources.scratch import materialize
 
 PRODUCTS = ("flight", "hotel")
 
@@ -126,12 +127,16 @@ def grant_impact(sessions: DataFrame, grants: DataFrame, perks: DataFrame, days:
 
     Grants are not paired with sessions. Both go on one timeline per user, which has at most a row per
     day and a row per perk, and each grant reads the sums of the days around it.
+
+    Holders for whom the log begins or ends within those periods get a row of their own, with ``periods_complete``
+    false, since their counts before and after cannot be compared.
     """
     dated = sessions.where("user_id IS NOT NULL AND session_start IS NOT NULL")
     facts = {"day": "unix_date(date(session_start))", "booking": IS_BOOKING}
     counts = {"sessions": "count(*)", "bookings": "count_if(booking)"}
     visits = dated.select("session_id", "user_id", *named(facts)).distinct()
-    daily = visits.groupBy("user_id", "day").agg(*named(counts))
+    daily = materialize(visits.groupBy("user_id", "day").agg(*named(counts)))
+    first_day, last_day = map(F.lit, daily.agg(F.min("day"), F.max("day")).first())
 
     usable = grants.where("user_id IS NOT NULL AND granted_at IS NOT NULL")
     known = lookup(usable, perks.selectExpr("id AS perk_id"), "perk_id", "left_semi", spread_by="user_id")
@@ -146,7 +151,9 @@ def grant_impact(sessions: DataFrame, grants: DataFrame, perks: DataFrame, days:
     timeline = with_formulas(daily.unionByName(firsts, allowMissingColumns=True), around)
     sums = {"holders": "count(*)"} | {name: f"coalesce(sum({name}), 0)" for name in around}
     rates = {f"booking_rate_{period}": quotient(f"bookings_{period}", f"sessions_{period}") for period in periods}
-    return with_formulas(timeline.where("perk_id IS NOT NULL").groupBy("perk_id").agg(*named(sums)), rates)
+    is_complete = F.coalesce(F.col("day").between(first_day + days, last_day - days + 1), F.lit(False))
+    holders = timeline.where("perk_id IS NOT NULL").groupBy("perk_id", is_complete.alias("periods_complete"))
+    return with_formulas(holders.agg(*named(sums)), rates)
 
 
 def _per_tribe(rows: DataFrame, labels: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

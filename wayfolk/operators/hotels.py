@@ -4,6 +4,8 @@ The logs hold no hotel coordinates. But a trip with both a flight and a hotel sh
 hotel is reached from. A hotel is known by its exact name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,23 +39,32 @@ def recommendations(
 ) -> DataFrame:
     """For each flight booked without a hotel, the hotels that the traveller's tribe stays in most at that airport.
 
-    Cancelled trips and unlabelled travellers neither vote nor get suggestions.
+    If the traveller has no tribe, or the tribe has never stayed there, they get the favourites of all travellers,
+    and ``from_own_tribe`` is false. Cancelled trips neither vote nor get suggestions.
     """
     flown = standing_trips(sessions).join(one_per_key(_arrivals(flights)), "trip_id")
     stays = one_per_key(hotels.selectExpr("trip_id", "hotel_name", "true AS has_hotel"))
     trips = flown.join(stays, "trip_id", "left")
     labelled = materialize(
-        lookup(trips, one_per_key(labels), "user_id", spread_by="trip_id", keys_from=sessions.where(HAS_TRIP))
+        lookup(trips, one_per_key(labels), "user_id", "left", spread_by="trip_id", keys_from=sessions.where(HAS_TRIP))
     )
 
     market = ["cluster", *DESTINATION]
-    votes = labelled.where(_IS_NAMED).groupBy(*market, "hotel_name").agg(F.expr("count(*) AS tribe_stays"))
+    of_tribes, of_all = _favourites(labelled, market, per_trip), _favourites(labelled, DESTINATION, per_trip)
+    unhoused = labelled.where("has_hotel IS NULL AND user_id IS NOT NULL").select("user_id", "trip_id", *market)
+    tried = materialize(lookup(unhoused, of_tribes, market, "left", spread_by="trip_id"))
+    unanswered = tried.where("hotel_rank IS NULL").select(*unhoused.columns)
+    own = tried.where("hotel_rank IS NOT NULL").selectExpr("*", "true AS from_own_tribe")
+    general = lookup(unanswered, of_all, DESTINATION, spread_by="trip_id").selectExpr("*", "false AS from_own_tribe")
+    suggested = own.unionByName(general)
+    return suggested.select("user_id", "trip_id", "cluster", "hotel_rank", "hotel_name", "stays", "from_own_tribe")
+
+
+def _favourites(trips: DataFrame, market: Sequence[str], count: int) -> DataFrame:
+    votes = trips.where(_IS_NAMED).groupBy(*market, "hotel_name").agg(F.expr("count(*) AS stays"))
     # Spark applies the limit on the rank in every task before the shuffle, so no airport's hotels pile up.
-    rank = f"row_number() OVER (PARTITION BY {', '.join(market)} ORDER BY tribe_stays DESC, hotel_name)"
-    favourites = materialize(with_formulas(votes, {"hotel_rank": rank}).where(f"hotel_rank <= {per_trip}"))
-    unhoused = labelled.where("has_hotel IS NULL").select("user_id", "trip_id", *market)
-    suggested = lookup(unhoused, favourites, market, spread_by="trip_id")
-    return suggested.select("user_id", "trip_id", "cluster", "hotel_rank", "hotel_name", "tribe_stays")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(market)} ORDER BY stays DESC, hotel_name)"
+    return materialize(with_formulas(votes, {"hotel_rank": rank}).where(f"hotel_rank <= {count}"))
 
 
 def _arrivals(flights: DataFrame) -> DataFrame:

@@ -89,12 +89,15 @@ WITH firsts AS (
     WHERE user_id IS NOT NULL AND granted_at IS NOT NULL AND perk_id IN (SELECT id FROM perks)
     GROUP BY ALL
 ),
+logged AS (SELECT session_start::DATE AS day FROM sessions WHERE user_id IS NOT NULL),
 paired AS (
     SELECT user_id, perk_id, session_start::DATE - granted_on AS gap,
+           (granted_on - 30 >= (SELECT min(day) FROM logged) AND granted_on + 29 <= (SELECT max(day) FROM logged))
+               IS TRUE AS periods_complete,
            trip_id IS NOT NULL AND cancellation IS NOT TRUE AS booking
     FROM firsts LEFT JOIN (SELECT DISTINCT * FROM sessions) USING (user_id)
 )
-SELECT perk_id, count(DISTINCT user_id) AS holders,
+SELECT perk_id, periods_complete, count(DISTINCT user_id) AS holders,
        count(*) FILTER (gap BETWEEN -30 AND -1) AS sessions_before,
        count(*) FILTER (gap BETWEEN -30 AND -1 AND booking) AS bookings_before,
        count(*) FILTER (gap BETWEEN 0 AND 29) AS sessions_after,
@@ -102,5 +105,5 @@ SELECT perk_id, count(DISTINCT user_id) AS holders,
        bookings_before / nullif(sessions_before, 0) AS booking_rate_before,
        bookings_after / nullif(sessions_after, 0) AS booking_rate_after
 FROM paired
-GROUP BY perk_id
+GROUP BY perk_id, periods_complete
 """

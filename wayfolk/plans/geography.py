@@ -49,6 +49,6 @@ def hotel_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotel_recommendations(spark: SparkSession, data_dir: str, per_trip: int = 3) -> DataFrame:
-    """Suggest to travellers who booked only a flight the hotels that their tribe prefers at the destination."""
+    """Suggest to travellers who booked only a flight the hotels that their tribe, or else everyone, prefers there."""
     tables = Warehouse(spark, data_dir)
     return hotels.recommendations(tables.sessions, tables.flights, tables.hotels, tables.tribe_labels, per_trip)

@@ -132,15 +132,17 @@ QUALIFY row_number() OVER (PARTITION BY hotel_name ORDER BY count(*) DESC, airpo
 """
 
 HOTEL_RECOMMENDATIONS = f"""
-WITH flown AS (FROM ({STANDING_TRIPS}) JOIN ({_ARRIVALS}) USING (trip_id) JOIN tribe_labels USING (user_id)),
-ranked AS (
-    SELECT cluster, airport_lat, airport_lon, hotel_name, count(*) AS tribe_stays,
-           rank() OVER (PARTITION BY cluster, airport_lat, airport_lon ORDER BY count(*) DESC, hotel_name) AS place
-    FROM flown JOIN hotels USING (trip_id)
-    WHERE hotel_name != ''
-    GROUP BY 1, 2, 3, 4
+WITH flown AS (FROM ({STANDING_TRIPS}) JOIN ({_ARRIVALS}) USING (trip_id) LEFT JOIN tribe_labels USING (user_id)),
+stays AS (FROM flown JOIN hotels USING (trip_id) WHERE hotel_name != ''),
+votes AS (
+    SELECT flown.user_id, flown.trip_id, flown.cluster, hotel_name, (flown.cluster = stays.cluster) IS TRUE AS own
+    FROM flown JOIN stays USING (airport_lat, airport_lon)
+    WHERE flown.user_id IS NOT NULL AND flown.trip_id NOT IN (SELECT trip_id FROM hotels)
+    QUALIFY own = max(own) OVER (PARTITION BY flown.trip_id)
 )
-SELECT user_id, trip_id, cluster, place::INT AS hotel_rank, hotel_name, tribe_stays
-FROM flown JOIN ranked USING (cluster, airport_lat, airport_lon)
-WHERE place <= 3 AND trip_id NOT IN (SELECT trip_id FROM hotels)
+SELECT user_id, trip_id, cluster, rank() OVER (PARTITION BY trip_id ORDER BY count(*) DESC, hotel_name)::INT AS hotel_rank,
+       hotel_name, count(*) AS stays, own AS from_own_tribe
+FROM votes
+GROUP BY user_id, trip_id, cluster, hotel_name, own
+QUALIFY hotel_rank <= 3
 """
