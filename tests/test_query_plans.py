@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.comparing import NO_BROADCASTS, configured
+from tests.comparing import NO_BROADCASTS, assert_same, configured
+from wayfolk.jobs import JOBS
 from wayfolk.operators import activity, metrics
 from wayfolk.operators.features import FEATURE_METRICS
-from wayfolk.plans import geography, user_metrics
+from wayfolk.plans import geography, loading, user_metrics
 from wayfolk.settings import DEFAULTS
 from wayfolk.sources import Warehouse
 
@@ -53,3 +54,32 @@ def test_a_filter_on_distance_does_not_repeat_the_geodesic(spark, sample_dir, pl
 def test_earliest_sessions_are_picked_before_the_shuffle(tables, plan):
     text = plan(activity.progress_to_eligibility(tables.sessions, DEFAULTS))
     assert re.search(r"row_number\(\), 8, Partial", text)
+
+
+def test_a_threshold_too_large_for_that_gives_the_same_starts(spark, tables):
+    usual = activity.progress_to_eligibility(tables.sessions, DEFAULTS).toArrow()
+    with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "3"}):
+        assert_same(activity.progress_to_eligibility(tables.sessions.repartition(5), DEFAULTS), usual)
+
+
+@pytest.mark.parametrize(
+    "name", ["feature_table", "wide_sessions", "session_extract_export", "geofenced_offers", "raw_logs_to_perks"]
+)
+def test_large_tables_of_sessions_are_read_at_most_three_times_probes_included(spark, tables, monkeypatch, name):
+    rows_read, read = spark.sparkContext.accumulator(0), Warehouse.read
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    size, sessions = tables.sessions.count(), tables.sessions.mapInArrow(counted, tables.sessions.schema)
+    monkeypatch.setattr(Warehouse, "read", lambda own, table: sessions if table == "sessions" else read(own, table))
+    with configured(spark, NO_BROADCASTS):
+        JOBS[name](spark, tables.folder).write.format("noop").mode("append").save()
+    assert size <= rows_read.value <= 3 * size
+
+
+def test_reloading_a_month_pushes_its_bounds_into_the_scan(spark, sample_dir, plan):
+    text = plan(loading.session_archive_load(spark, sample_dir, months=["2022-12"]))
+    assert "GreaterThanOrEqual(session_start,2022-12-01T00:00), LessThan(session_start,2023-01-01T00:00)" in text

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import best_inertia, lloyd, squared_distances
-from tests.comparing import by_key, duck, read_report, rows, sql_of
+from tests.comparing import assert_same, by_key, duck, read_report, rows, snapshot, sql_of
 from tests.warehouses import browsing, write_warehouse
 from wayfolk import Settings
 from wayfolk.jobs import JOBS
@@ -89,7 +89,36 @@ def test_raw_logs_to_perks(spark, data, points, labels, tmp_path):
         if cluster == tribe_of[segment]
     ]
     written = {path.name for path in tmp_path.iterdir()}
-    assert written > {"user_profile", "session_extract", "enriched_profile", "segmented_users", "user_perks"}
+    assert written > {"user_profile", "session_extract", "enriched_profile", "segmented_users", "segment_perks"}
+
+    finished = snapshot(tmp_path)
+    for name in ("user_profile_export", "session_extract_export", "flight_hunter_export"):
+        assert_same(JOBS[name](spark, data, str(tmp_path)), duck(data, sql_of(name)))
+    assert snapshot(tmp_path) == finished
+
+
+def test_the_elbow_at_five_is_the_best_of_the_restarts(spark, sample_dir, tmp_path):
+    elbow = dict(rows(segments.elbow_table(spark, sample_dir, str(tmp_path))))
+    best = segments.kmeans_restarts(spark, sample_dir, str(tmp_path)).where("is_best").first()
+    assert elbow[5] == pytest.approx(best.inertia)
+
+
+def test_the_labels_may_name_any_number_of_clusters(spark, tmp_path):
+    """Each cluster is a pair of users who differ from all others in what they spend."""
+    user_ids, options = range(2200), (str(tmp_path / "out"), Settings(session_threshold=0))
+    data = write_warehouse(
+        tmp_path / "in",
+        users=[{"user_id": user_id} for user_id in user_ids],
+        sessions=[row for user_id in user_ids for row in browsing(user_id, 1, trip_id=str(user_id))],
+        flights=[{"trip_id": str(user_id), "base_fare_usd": user_id // 2} for user_id in user_ids],
+        tribe_labels=[{"user_id": user_id, "cluster": user_id // 2} for user_id in user_ids],
+    )
+    labelled = [(user_id, user_id // 2) for user_id in user_ids]
+    assert rows(segments.kmeans_warm_start(spark, data, *options)["user_id", "cluster"]) == labelled
+    assert rows(segments.nearest_tribe_scoring(spark, data, *options)["user_id", "nearest_cluster"]) == labelled
+    assert rows(segments.tribe_migration(spark, data, *options)) == [(n, n, 2, 1) for n in range(1100)]
+    assert segments.tribe_silhouette(spark, data, *options).where("mean_silhouette > 0.99").count() == 1100
+    assert segments.tribe_classifier(spark, data, *options).dropna().count() == 2200
 
 
 def test_the_reports_on_fresh_segments_describe_the_stored_segments(spark, awkward_dir, tmp_path):

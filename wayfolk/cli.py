@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.jobs import JOBS, register_views, run_job
+from wayfolk.plans.brought_files import segment_files
+from wayfolk.plans.labels import with_published_labels
 from wayfolk.session import build_session
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs
@@ -28,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, whose options are the job's own parameters, besides ``import`` and ``sql``."""
+    """One command per job, whose options are the job's own parameters, and three that are no jobs."""
     parser = argparse.ArgumentParser(prog="wayfolk", description="Customer segmentation and perk targeting on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
@@ -45,6 +47,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--warehouse", required=True, help="folder for the tables")
     _add_option(command, "load_date", date.today())
 
+    command = add_command("segment-files", _segment_files, inspect.getdoc(segment_files))
+    command.add_argument("--profile", required=True, help="CSV file or folder with a row per user")
+    command.add_argument("--extract", help="CSV file or folder with a row per session")
+    command.add_argument("--output", required=True, help="folder for the results")
+    for name, default in asdict(DEFAULTS).items():
+        _add_option(command, name, default)
+
     command = add_command("sql", _query, inspect.getdoc(_query))
     command.add_argument("statement")
     command.add_argument("--using", nargs="*", default=[], choices=JOBS, metavar="JOB", help="jobs that it reads")
@@ -53,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command, parameters = add_command(name, _run, inspect.getdoc(job)), inspect.signature(job).parameters
         _add_job_options(command, _plain_options(job) | (asdict(DEFAULTS) if "settings" in parameters else {}))
+        if "model_dir" in parameters:
+            command.add_argument("--model-dir", required=True, help="the model's table, such as <output>/fitted_model")
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help="keep running and look for new files this often, e.g. '1 minute'")
@@ -65,9 +76,14 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Imported {', '.join(imported) or 'nothing'}")
 
 
+def _segment_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    segment_files(spark, options.profile, options.extract, options.output, _settings(options))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the warehouse's tables and the results of jobs."""
-    register_views(spark, options.input, options.using, output_dir=options.output, settings=_settings(options))
+    data_dir = _data_dir(spark, options)
+    register_views(spark, data_dir, options.using, output_dir=options.output, settings=_settings(options))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -78,7 +94,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         "settings": _settings(options),
         "pace": Pace(given.get("files_per_batch"), given.get("interval")),
     }
-    _deliver(run_job(spark, options.command, options.input, **given, **composed), options)
+    _deliver(run_job(spark, options.command, _data_dir(spark, options), **given, **composed), options)
+
+
+def _data_dir(spark: SparkSession, options: argparse.Namespace) -> str:
+    if options.labels_from:
+        return with_published_labels(Outputs(spark, options.labels_from), options.input)
+    return options.input
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -101,6 +123,7 @@ def _setting(text: str) -> tuple[str, str]:
 def _add_job_options(command: argparse.ArgumentParser, defaults: Mapping[str, object]) -> None:
     command.add_argument("--input", required=True, help="folder of the warehouse tables")
     command.add_argument("--output", help="folder for stored tables and the result; without it, rows are shown")
+    command.add_argument("--labels-from", help="output folder of tribe_labels_publish, whose labels are to be used")
     for name, default in defaults.items():
         _add_option(command, name, default)
 

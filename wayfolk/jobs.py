@@ -14,9 +14,11 @@ from wayfolk.plans import (
     exports,
     features,
     geography,
+    labels,
     loading,
     perks,
     refresh,
+    scoring,
     segments,
     source_checks,
     trials,
@@ -33,6 +35,8 @@ _MODULES = (
     geography,
     features,
     segments,
+    scoring,
+    labels,
     tribes,
     perks,
     engagement,

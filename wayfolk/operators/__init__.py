@@ -3,7 +3,7 @@
 Building blocks: joins, hot_keys, ordering, incremental, sketches
 The logs: feed, quality, activity, trips, extract
 Places: distances, geofences, hotels
-Users: metrics, profiles, features, scaling, correlation
+Users: metrics, profiles, features, snapshots, scaling, correlation
 Segments: points, kmeans, segments, segment_checks, segment_naming, live_segments, classifier
 Tribes: tribes, tribe_reports, engagement, trials
 Perks: perk_sheet, perk_offers, redemption

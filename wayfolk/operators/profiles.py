@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from wayfolk.functions.formulas import named, with_formulas
 from wayfolk.operators import metrics
 from wayfolk.operators.distances import with_flight_distance
-from wayfolk.operators.scaling import Scaler
+from wayfolk.operators.scaling import Scaler, ScalerPerDay
 from wayfolk.settings import Settings
 from wayfolk.sources import BookingLogs
-from wayfolk.sources.scratch import checkpoint
+from wayfolk.sources.schemas import Schema
+from wayfolk.sources.scratch import checkpoint, materialize
 
 PROFILE_SCHEMA = {
     "user_id": "bigint",
@@ -71,7 +72,7 @@ def fit_savings(measured: DataFrame, *indices: HunterIndex) -> Scaler:
     return Scaler.fit(measured, [index.savings for index in indices])
 
 
-def with_hunter_indices(measured: DataFrame, savings: Scaler, *indices: HunterIndex) -> DataFrame:
+def with_hunter_indices(measured: DataFrame, savings: Scaler | ScalerPerDay, *indices: HunterIndex) -> DataFrame:
     """Add each index and its scaled savings. A user without savings gets 0."""
     formulas = {}
     for index in indices:
@@ -87,10 +88,10 @@ def index_hunters(measured: DataFrame, *indices: HunterIndex) -> DataFrame:
     return with_hunter_indices(measured, fit_savings(measured, *indices), *indices)
 
 
-def profile_columns(indexed: DataFrame) -> DataFrame:
+def profile_columns(indexed: DataFrame, schema: Schema = PROFILE_SCHEMA) -> DataFrame:
     """The profile's columns in order, with the empty string for missing text."""
     return indexed.selectExpr(
-        *(f"coalesce({name}, '') AS {name}" if kind == "string" else name for name, kind in PROFILE_SCHEMA.items())
+        *(f"coalesce({name}, '') AS {name}" if kind == "string" else name for name, kind in schema.items())
     )
 
 
@@ -101,13 +102,23 @@ def user_profile(logs: BookingLogs, settings: Settings) -> DataFrame:
     return profile_columns(index_hunters(measured.selectExpr(*needed), HOTEL_HUNTER))
 
 
+def enriched_profile(measured: DataFrame) -> DataFrame:
+    """The profile with the flight hunter index, from users whose flight savings have been measured too."""
+    own = (name for name in PROFILE_SCHEMA if name != HOTEL_HUNTER.name)
+    needed = measured.select(HOTEL_HUNTER.savings, FLIGHT_HUNTER.savings, *own)
+    return profile_columns(index_hunters(needed, HOTEL_HUNTER, FLIGHT_HUNTER), ENRICHED_SCHEMA)
+
+
 def enrich_profile(profile: DataFrame, extract: DataFrame) -> DataFrame:
-    """Add the flight hunter index, measuring discounts and distances in the session extract."""
-    flown = with_flight_distance(extract.where("base_fare_usd != 0 OR destination_airport_lat IS NOT NULL"))
-    savings = flown.withColumnRenamed("fd_amount", "flight_discount_amount").groupBy("user_id")
-    joined = profile.join(savings.agg(*named(metrics.FLIGHT_SAVINGS.trip_totals)), "user_id", "left")
-    measured = with_formulas(joined, metrics.FLIGHT_SAVINGS.derived).selectExpr(*PROFILE_SCHEMA, FLIGHT_HUNTER.savings)
-    return index_hunters(measured, FLIGHT_HUNTER).selectExpr(*ENRICHED_SCHEMA)
+    """Add the flight hunter index, measuring discounts and distances in the session extract.
+
+    Savings are scaled over all users of the extract. A user of the profile who is absent from it gets 0.
+    """
+    rows = extract.where("user_id IS NOT NULL").withColumnRenamed("fd_amount", "flight_discount_amount")
+    totals = with_flight_distance(rows).groupBy("user_id").agg(*named(metrics.FLIGHT_SAVINGS.trip_totals))
+    savings = materialize(with_formulas(totals, metrics.FLIGHT_SAVINGS.derived).select("user_id", FLIGHT_HUNTER.savings))
+    joined = profile.join(savings, "user_id", "left")
+    return with_hunter_indices(joined, fit_savings(savings, FLIGHT_HUNTER), FLIGHT_HUNTER).selectExpr(*ENRICHED_SCHEMA)
 
 
 def top_hunters(indexed: DataFrame, places: int) -> DataFrame:

@@ -6,9 +6,11 @@ divide by the sample deviation and cannot keep nulls.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfolk.functions.dates import day
 from wayfolk.functions.formulas import double, named, with_formulas
 from wayfolk.sources.literals import literal_frame
 
@@ -17,6 +19,15 @@ SCALER_SCHEMA = (
     "min_value double, max_value double, mean_value double, std_value double"
 )
 
+_STATISTICS = {
+    "value_count": "count(value)",
+    "null_count": "count(*) - count(value)",
+    "min_value": "min(value)",
+    "max_value": "max(value)",
+    "mean_value": "avg(value)",
+    "std_value": "if(min(value) = max(value), 0D, stddev_pop(value))",
+}
+
 # Values this close, relative to their size, differ by rounding only; stretching them would amplify noise.
 _ROUNDING = 1e-13
 
@@ -72,15 +83,7 @@ class Scaler:
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
         """Measure the features in one pass; one row per feature is collected."""
-        statistics = {
-            "value_count": "count(value)",
-            "null_count": "count(*) - count(value)",
-            "min_value": "min(value)",
-            "max_value": "max(value)",
-            "mean_value": "avg(value)",
-            "std_value": "if(min(value) = max(value), 0D, stddev_pop(value))",
-        }
-        return cls.from_frame(per_feature(frame, features, statistics), features)
+        return cls.from_frame(per_feature(frame, features, _STATISTICS), features)
 
     @classmethod
     def from_frame(cls, stored: DataFrame, features: Sequence[str]) -> "Scaler":
@@ -125,5 +128,25 @@ class Scaler:
         return with_formulas(frame, {z_score_name(feature): self.z_score(feature) for feature in self.spreads})
 
 
+@dataclass(frozen=True)
+class ScalerPerDay:
+    """Min-max scaling with parameters of their own for the rows of each day in a date ``column``."""
+
+    column: str
+    spreads: Mapping[tuple[date, str], Spread]
+
+    @classmethod
+    def fit(cls, frame: DataFrame, features: Sequence[str], column: str) -> "ScalerPerDay":
+        """Measure the features in one pass; one row per day and feature is collected."""
+        found = per_feature(frame, features, _STATISTICS, [column]).collect()
+        return cls(column, {(on, feature): Spread(*values) for on, feature, *values in found})
+
+    def min_max(self, feature: str) -> str:
+        """The formula that maps the feature's range on each day to 0..1."""
+        scalers = {on: Scaler({feature: spread}) for (on, own), spread in self.spreads.items() if own == feature}
+        cases = (f"if({self.column} = {day(on)}, {scaler.min_max(feature)}, NULL)" for on, scaler in scalers.items())
+        return f"coalesce({', '.join([*cases, 'double(NULL)'])})"
+
+
 def _flattened(feature: str) -> str:
     return f"if({feature} IS NULL, NULL, 0D)"

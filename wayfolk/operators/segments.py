@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfolk.operators.features import FEATURES
 from wayfolk.operators.kmeans import Clustering, PointSet, best_of
 from wayfolk.operators.points import Centres, axes, cluster_means, with_distance_to_own, with_nearest, with_point
 from wayfolk.operators.scaling import SCALER_SCHEMA, Scaler, Spread
@@ -14,6 +15,10 @@ from wayfolk.settings import Settings
 from wayfolk.sources.literals import literal_frame
 
 
+class UnusableModel(ValueError):
+    """A stored model is incomplete, or was fitted on other features."""
+
+
 @dataclass(frozen=True)
 class SegmentModel:
     """Scaling parameters and cluster centres: all that is needed to place a user without refitting."""
@@ -32,13 +37,17 @@ class SegmentModel:
         return cls(scaler, cluster_means(with_point(features, scaler).join(labels, "user_id"), axes(scaler)))
 
     @classmethod
-    def from_frame(cls, stored: DataFrame) -> "SegmentModel":
-        """The model that ``to_frame`` stored."""
+    def from_frame(cls, stored: DataFrame, features: Sequence[str] = FEATURES) -> "SegmentModel":
+        """The model that ``to_frame`` stored, which must describe exactly ``features``."""
         spreads, centres = {}, {}
         for _, feature, *spread, clusters, coordinates in sorted(stored.collect()):
             spreads[feature] = Spread(*spread)
             for cluster, coordinate in zip(clusters, coordinates):
                 centres.setdefault(cluster, []).append(coordinate)
+        if sorted(spreads) != sorted(features):
+            raise UnusableModel(f"The model and the users differ in {', '.join(sorted({*spreads} ^ {*features}))}")
+        if any(len(centre) != len(features) for centre in centres.values()):
+            raise UnusableModel("A centre of the model lacks a coordinate")
         return cls(Scaler(spreads), centres)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -3,15 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfolk.operators import extract, perk_offers
-from wayfolk.operators.tribes import TRIBES, Tribe, match_by_labels, with_tribe
-from wayfolk.plans.stages import Stages
+from wayfolk.operators.tribes import TRIBES, Tribe
+from wayfolk.plans.labels import match_tribes
+from wayfolk.plans.stages import Stages, WholeChain
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse
-from wayfolk.sources.literals import literal_frame
-from wayfolk.sources.scratch import checkpoint
 
 PAGE_SIZE = 25_000
 
@@ -83,17 +81,11 @@ def raw_logs_to_perks(
     Segment numbers are arbitrary, so segments are paired with the tribes that most of their users have
     on file. The labels have no other influence.
     """
-    stages = Stages(spark, data_dir, output_dir, settings)
-    segmented = checkpoint(stages.segmented_users.selectExpr("user_id", "cluster AS segment"))
-    pairs = match_by_labels(segmented, stages.tables.tribe_labels, settings.clusters, list(tribes))
-    matching = literal_frame(spark, sorted(pairs.items()), "segment int, cluster int")
-    stages.outputs.report("segment_tribes", with_tribe(matching, tribes))
-
-    members = segmented.join(F.broadcast(matching), "segment")
-    offers = perk_offers.tribe_perks(members, stages.tables.perks)
-    return stages.outputs.table("user_perks").replace(
-        offers.select("user_id", "perk_id", "segment", "cluster", "perk_name")
-    )
+    chain = WholeChain(spark, data_dir, output_dir, settings)
+    members = match_tribes(chain.run(), chain.tables.tribe_labels, chain.outputs, settings, tribes)
+    offers = perk_offers.tribe_perks(members, chain.tables.perks)
+    stored = chain.outputs.within("segment_perks").table("user_perks")
+    return stored.replace(offers.select("user_id", "perk_id", "segment", "cluster", "perk_name"))
 
 
 def staged_run(

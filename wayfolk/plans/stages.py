@@ -19,15 +19,15 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfolk.concurrency import side_by_side
-from wayfolk.operators import extract, features, profiles, quality, segments, tribe_reports
-from wayfolk.operators.features import FEATURES
+from wayfolk.operators import extract, features, metrics, profiles, quality, segments, tribe_reports
+from wayfolk.operators.features import FEATURE_METRICS, FEATURES
 from wayfolk.operators.ordering import sort_evenly
 from wayfolk.operators.scaling import Scaler, min_max_name, z_score_name
 from wayfolk.settings import DEFAULTS, Settings
 from wayfolk.sources import Outputs, Warehouse, files
 from wayfolk.sources.csv_files import nan_as_missing
 from wayfolk.sources.schemas import BOOKING_LOGS
-from wayfolk.sources.scratch import checkpoint
+from wayfolk.sources.scratch import checkpoint, materialize
 from wayfolk.sources.tables import Table
 
 # Raise this when a stage's formulas or columns change, so that outputs stored before then are rebuilt.
@@ -54,7 +54,8 @@ class Stages:
         self.outputs = Outputs(spark, output_dir)
         self.settings = settings
         self._has_own_folder = output_dir is not None
-        self._input_state = [files.stamp(spark, self.tables.path(name)) for name in BOOKING_LOGS]
+        # Only a folder that a later run can find needs to know what its outputs were made from.
+        self._input_state = files.stamp(spark, *map(self.tables.path, BOOKING_LOGS)) if self._has_own_folder else None
 
     @cached_property
     def features(self) -> DataFrame:
@@ -109,34 +110,71 @@ class Stages:
         _, profile = side_by_side(
             self.spark,
             lambda: quality.require_unique(trip_tables, "trip_id"),
-            lambda: profiles.user_profile(self.tables, self.settings),
+            self._measure_profile,
         )
         return profile.orderBy("user_id")
 
+    def _measure_profile(self) -> DataFrame:
+        return profiles.user_profile(self.tables, self.settings)
+
+    def _join_sessions(self) -> DataFrame:
+        return extract.wide_sessions(*map(self.tables.read, BOOKING_LOGS), settings=self.settings)
+
     def _build_extract(self) -> DataFrame:
-        wide = extract.wide_sessions(*map(self.tables.read, BOOKING_LOGS), settings=self.settings)
-        return sort_evenly(extract.session_extract(wide), extract.EXTRACT_ORDER)
+        return sort_evenly(extract.session_extract(self._join_sessions()), extract.EXTRACT_ORDER)
 
     def _build_enriched_profile(self) -> DataFrame:
         profile, sessions = side_by_side(self.spark, lambda: self.profile, lambda: self.extract)
         return profiles.enrich_profile(nan_as_missing(profile), nan_as_missing(sessions))
 
     def _build_z_scores(self) -> DataFrame:
-        users, scaler = self._scalable_users
+        users, scaler = _scalable_users(self.enriched_profile, self.settings)
         return scaler.with_z_scores(users)
 
     def _build_segments(self) -> DataFrame:
-        users, scaler = self._scalable_users
-        segmented = segments.segment(users, scaler, self.settings)
-        cluster_means = tribe_reports.feature_means(segmented, scaler).orderBy("cluster", "feature")
-        side_by_side(
-            self.spark,
-            lambda: self.outputs.report("mean_age", features.age_summary(users)),
-            lambda: self.outputs.report("cluster_means", cluster_means),
-        )
-        return scaler.with_z_scores(scaler.with_min_max(segmented))
+        return segment_profile(self.enriched_profile, self.outputs, self.settings)
+
+
+class WholeChain(Stages):
+    """The same stages for a run that wants them all. The logs are joined once, and no CSV extract is parsed."""
+
+    def run(self) -> DataFrame:
+        """Bring every hand-off up to date, and return the segmented users."""
+        # The profile comes first, so that the two branches after it find the join stored.
+        _ = self.profile
+        return side_by_side(self.spark, lambda: self.extract, lambda: self.segmented_users)[1]
+
+    @cached_property
+    def _joined(self) -> DataFrame:
+        return materialize(super()._join_sessions())
 
     @cached_property
-    def _scalable_users(self) -> tuple[DataFrame, Scaler]:
-        users = checkpoint(features.with_age_and_recency(nan_as_missing(self.enriched_profile), self.settings))
-        return users, Scaler.fit(users, FEATURES)
+    def _enriched(self) -> DataFrame:
+        return profiles.enriched_profile(metrics.measure_joined(self._joined, self.tables.users, FEATURE_METRICS))
+
+    def _join_sessions(self) -> DataFrame:
+        return self._joined
+
+    def _measure_profile(self) -> DataFrame:
+        return self._enriched
+
+    def _build_enriched_profile(self) -> DataFrame:
+        return self._enriched
+
+
+def segment_profile(enriched_profile: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
+    """Add age, recency, both scalings and the cluster; report the mean age and each cluster's mean z-scores."""
+    users, scaler = _scalable_users(enriched_profile, settings)
+    segmented = segments.segment(users, scaler, settings)
+    cluster_means = tribe_reports.feature_means(segmented, scaler).orderBy("cluster", "feature")
+    side_by_side(
+        outputs.spark,
+        lambda: outputs.report("mean_age", features.age_summary(users)),
+        lambda: outputs.report("cluster_means", cluster_means),
+    )
+    return scaler.with_z_scores(scaler.with_min_max(segmented))
+
+
+def _scalable_users(enriched_profile: DataFrame, settings: Settings) -> tuple[DataFrame, Scaler]:
+    users = checkpoint(features.with_age_and_recency(nan_as_missing(enriched_profile), settings))
+    return users, Scaler.fit(users, FEATURES)
