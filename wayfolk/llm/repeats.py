@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wayfolk.llm import rlz
+from wayfolk.llm.columns import count_words
 from wayfolk.sizing import shuffle_partitions
 
 # The windows of an anchor with more runs than this are spread over all tasks.
@@ -41,8 +42,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_words: int = 128) ->
     wanted = _blocks_wanted(texts, _repeated_runs(texts, window), window, block_words)
     referenced = texts.join(_references(texts, wanted, window, block_words), "doc", "left")
     parse = partial(rlz.parse, window=window, block_words=block_words)
-    everything = referenced.unionByName(rows.where("doc IS NULL"), allowMissingColumns=True)
-    return everything.mapInArrow(parse, from_arrow_schema(rlz.PARSED))
+    nameless = rows.where("doc IS NULL").select("doc", "text", count_words(F.col("text")), F.lit(0), F.array())
+    return referenced.mapInArrow(parse, from_arrow_schema(rlz.PARSED)).union(nameless)
 
 
 def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
@@ -57,17 +58,20 @@ def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
 
 def _blocks_wanted(texts: DataFrame, runs: DataFrame, window: int, block_words: int) -> DataFrame:
     """The pairs of a document and a block (source, block) that holds one of its windows at an earlier place."""
-    schema = "route int, fingerprint long, doc long, position long, source long, block long"
+    schema = "route int, doc long, start long, fingerprints array<long>, source long, block long"
     fingerprint = partial(rlz.fingerprints, window=window, block_words=block_words)
-    windows = _in_fixed_order(texts.join(runs, "doc")).mapInArrow(fingerprint, schema).repartition("route")
+    stretches = _in_fixed_order(texts.join(runs, "doc")).mapInArrow(fingerprint, schema).repartition("route")
+    single = stretches.select("*", F.posexplode_outer("fingerprints").alias("step", "fingerprint"))
+    windows = single.withColumn("position", F.col("start") + F.col("step"))
     equal = Window.partitionBy("fingerprint", "route").orderBy("doc", "position")
     so_far = equal.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = windows.withColumns({f"first_{name}": F.first(name).over(so_far) for name in ("doc", "position")})
     repeats = placed.where("source IS NOT NULL OR first_doc < doc OR first_position < position").selectExpr(
         "doc", "coalesce(source, first_doc) AS source", f"coalesce(block, first_position div {block_words}) AS block"
     )
-    # Each join below would add a part of this filter, and Spark would then compute the pairs once for each.
-    return repeats.where("doc IS NOT NULL AND source IS NOT NULL AND block IS NOT NULL").distinct()
+    # Spark would optimise a plain distinct differently for its two readers, and compute it twice.
+    wanted = F.collect_set(F.struct("source", "block")).alias("wanted")
+    return repeats.where("doc IS NOT NULL").groupBy("doc").agg(wanted).select("doc", F.inline("wanted"))
 
 
 def _references(texts: DataFrame, wanted: DataFrame, window: int, block_words: int) -> DataFrame:
@@ -79,7 +83,8 @@ def _references(texts: DataFrame, wanted: DataFrame, window: int, block_words: i
     cut = F.slice("words", F.col("block") * block_words + 1, block_words + window - 1)
     blocks = split.select("source", "words", F.inline("requests")).withColumn("words", F.concat_ws(" ", cut))
     delivered = salted.join(blocks, ["source", "block", "salt"])
-    return delivered.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("source", "block", "words"))).alias("blocks"))
+    earliest_first = F.sort_array(F.collect_set(F.struct("source", "block", "words")))
+    return delivered.groupBy("doc").agg(earliest_first.alias("blocks"))
 
 
 def _salt_mask(frame: DataFrame) -> int:

@@ -89,7 +89,7 @@ def anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.R
 def fingerprints(batches: Iterable[pa.RecordBatch], window: int, block_words: int) -> Iterator[pa.RecordBatch]:
     """The fingerprint of each window in the ``runs`` of each text, with a ``route`` that equal windows share.
 
-    Windows travel with their anchor, which keeps neighbours together, but alone if it is crowded. Of equal windows
+    The windows of an anchor travel together in one row, but singly if it is crowded. Of equal windows
     in a slice only the earliest travels. The others name its block as their ``source`` and ``block`` at once.
     """
     for batch in slices(batches):
@@ -106,16 +106,20 @@ def fingerprints(batches: Iterable[pa.RecordBatch], window: int, block_words: in
         _, first, which = np.unique(fingerprint, return_index=True, return_inverse=True)
         source, block = doc[first[which]], position[first[which]] // block_words
         travels = first[which] == np.arange(len(doc))
-        fingerprint = np.where(travels, fingerprint, _scattered(doc, position))
+        route = np.where(travels, np.where(route == 0, fingerprint, route), _scattered(doc, position)).astype(np.int32)
+
+        ends_stretch = changes(travels, doc, route, position - np.arange(len(doc)))
+        rows = np.flatnonzero(np.where(travels, ends_stretch, changes(travels, doc, source, block)))
+        bounds = offsets(travels)[np.append(rows, len(doc))].astype(np.int32)
         columns = {
-            "route": np.where(travels & (route != 0), route, fingerprint).astype(np.int32),
-            "fingerprint": fingerprint,
-            "doc": doc,
-            "position": position,
-            "source": pa.array(np.where(travels, 0, source), mask=travels),
-            "block": pa.array(np.where(travels, 0, block), mask=travels),
+            "route": route[rows],
+            "doc": doc[rows],
+            "start": position[rows],
+            "fingerprints": pa.ListArray.from_arrays(bounds, fingerprint[travels]),
+            "source": pa.array(source[rows], mask=travels[rows]),
+            "block": pa.array(block[rows], mask=travels[rows]),
         }
-        yield pa.record_batch(columns).filter(pa.array(travels | changes(travels, doc, source, block)))
+        yield pa.record_batch(columns)
 
 
 def parse(batches: Iterable[pa.RecordBatch], window: int, block_words: int) -> Iterator[pa.RecordBatch]:
