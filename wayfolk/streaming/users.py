@@ -95,7 +95,7 @@ def stream_perk_awards(
             active = active.join(awards.rows_for(eligible, before=number, by=["user_id"]), "user_id", "left_anti")
         due = perk_offers.tribe_perks(active.join(tables.tribe_labels, "user_id"), tables.perks)
         held = theirs(tables.perk_grants.select(key)).distinct()
-        awards.append(due.join(held, key, "left_anti").select(*key, "cluster"), number)
+        awards.upsert(due.join(held, key, "left_anti").select(*key, "cluster"), number)
 
     arriving = Warehouse(spark, data_dir).stream("sessions", pace.files_per_batch)
     return follow(activity.eligible_users(arriving, settings), store_batch, awards, outputs, pace)
