@@ -27,6 +27,7 @@ FEATURES = (
     "long_words",
     "capitalised_words",
     "symbol_words",
+    "words_repeated_at_once",
     "words_repeated_in_line",
     "triples_repeated_in_text",
     "line_repeated_in_text",
@@ -73,6 +74,7 @@ class Lines:
             sizes >= _LONG_WORD_BYTES,
             initials == _CLASS["upper"],
             initials == _CLASS["symbol"],
+            ~changes(words.hashes, line_of_word),
             _repeats(words.hashes, line_of_word),
             _repeats(np.where(place >= 2, triples, place.astype(np.uint64)), text_of_word),
         )

@@ -27,7 +27,8 @@ def fit_quality(
 
     The fit sees whole documents, drawn by a hash of their id: at most ``sample_documents``, with at most
     ``sample_lines`` lines between them. Lines take their document's label. Documents are chained in pairs,
-    or the field would learn that a good line is never followed by a bad one.
+    or the field would learn that a good line is never followed by a bad one. Each document's longest line is also
+    shown alone, or the field would lean on neighbours that a text of one line lacks.
 
     Labels that are null, lack a document or contradict each other are left out, and repeated rows count once.
     Without any labels, every line is as likely good as bad.
@@ -45,11 +46,7 @@ def fit_quality(
             lines += size
             chosen.append((draw,))
     rows = sorted(sample.join(F.broadcast(literal_frame(docs.sparkSession, chosen, "draw long")), "draw").collect())
-
-    features = np.frombuffer(b"".join(row.features for row in rows)).reshape(-1, len(FEATURES))
-    document = np.repeat(np.arange(len(rows)), [row.lines for row in rows])
-    states = np.array([row.good for row in rows], np.int64)[document]
-    return ChainModel.fit(features, changes(document // 2), states)
+    return _fit([np.frombuffer(row.features).reshape(-1, len(FEATURES)) for row in rows], [row.good for row in rows])
 
 
 def quality_score(model: ChainModel, text: Column) -> Column:
@@ -74,6 +71,16 @@ def drop_low_quality(docs: DataFrame, model: ChainModel, threshold: float = THRE
     return docs.where(quality_score(model, F.col("text")) >= threshold)
 
 
+def _fit(documents: list[np.ndarray], labels: list[float]) -> ChainModel:
+    examples = [(lines, int(label)) for lines, label in zip(documents, labels) if len(lines)]
+    wordiest = [(lines[[lines[:, FEATURES.index("reliability")].argmax()]], label) for lines, label in examples]
+    sizes = [len(lines) for lines, _ in examples + wordiest]
+    chain = np.repeat(np.concatenate([np.arange(len(examples)) // 2, -1 - np.arange(len(wordiest))]), sizes)
+    features = np.vstack([np.empty((0, len(FEATURES))), *(lines for lines, _ in examples + wordiest)])
+    states = np.repeat(np.array([label for _, label in examples + wordiest], np.int64), sizes)
+    return ChainModel.fit(features, changes(chain), states)
+
+
 def _scores(model: ChainModel, texts: pa.Array) -> np.ndarray:
     lines = Lines.of(texts)
     good = model.marginals(lines.features, changes(lines.text))
