@@ -77,7 +77,8 @@ def test_the_recurring_update_takes_new_sessions_and_a_failed_rerun_changes_noth
     tables = outputs.keyed("grants", "user_id", "perk_id"), outputs.table("profiles"), outputs.table("quarantine")
     grants, profiles, _ = stored = [rows(table.read()) for table in tables]
     pairs = [grant[:2] for grant in grants]
-    assert len(set(pairs)) == len(pairs) and set(pairs) >= set(rows(result.selectExpr("user_id", "explode(new_perk_ids)")))
+    assert len(set(pairs)) == len(pairs)
+    assert set(pairs) >= set(rows(result.selectExpr("user_id", "explode(new_perk_ids)")))
     assert len(profiles) == result.count()
     with crash_at_write(1, "profiles"), pytest.raises(Crash):
         scoring.feed_to_perks(spark, inbox.data, inbox.output)

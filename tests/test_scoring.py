@@ -87,7 +87,8 @@ def test_published_labels_feed_other_jobs_and_survive_a_failed_run(spark, small_
     assert_same(published.tribe_labels, result["user_id", "cluster"])
 
     monkeypatch.setattr(cli, "build_session", lambda master, config: spark)
-    cli.main(["trial_arm_assignment", "--input", small_dir, "--labels-from", outputs.folder, "--output", outputs.folder])
+    folders = ["--input", small_dir, "--labels-from", outputs.folder, "--output", outputs.folder]
+    cli.main(["trial_arm_assignment", *folders])
     assert_same(outputs.table("trial_arms").read(), active["user_id", "cluster", "arm"])
 
 
@@ -108,7 +109,10 @@ def test_rebuilding_snapshots_replaces_just_those_even_with_nothing(spark, tmp_p
 
 def test_brought_files_are_read_by_their_own_headers(spark, tmp_path):
     city, shares = ' Zürich, "old"\\\ntown ', {"flight_discount_proportion": 0.5, "average_flight_discount": 0.2}
-    people = [{"user_id": 1, "home_city": city, "married": "t", "total_clicks": "NaN"}, {"user_id": 2, "prefers_both": "NaN"}]
+    people = [
+        {"user_id": 1, "home_city": city, "married": "t", "total_clicks": "NaN"},
+        {"user_id": 2, "prefers_both": "NaN"},
+    ]
     profile = write_csv(tmp_path / "profile.csv", list(PROFILE_SCHEMA)[::-1], [person | shares for person in people])
 
     def trip(user_id, discount):

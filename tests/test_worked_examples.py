@@ -76,7 +76,7 @@ def test_the_ledger_takes_the_smallest_user_and_the_earliest_times(run):
             session(1),
         ],
         flights=[{"trip_id": "a", "base_fare_usd": "10.50"}],
-        hotels=[{"trip_id": "a", "hotel_per_room_usd": "7.00"}, {"trip_id": "b", "hotel_per_room_usd": "7", "rooms": 3}],
+        hotels=[{"trip_id": "a", "hotel_per_room_usd": "7"}, {"trip_id": "b", "hotel_per_room_usd": "7", "rooms": 3}],
     ) == [("a", 3, RECENT, RECENT - DAY, True, 10.5, None), ("b", None, None, None, True, None, 21)]
 
 
@@ -235,7 +235,8 @@ def test_the_first_obstacle_decides_eligibility(run):
 
 
 def test_stock_goes_to_the_highest_spenders_and_then_the_smallest_ids(run):
-    perks = [{"id": n, "cluster": 0, "status": "Active", "quantity_available": q} for n, q in enumerate([2, None, 0, -1])]
+    stocks = enumerate([2, None, 0, -1])
+    perks = [{"id": n, "cluster": 0, "status": "Active", "quantity_available": stock} for n, stock in stocks]
     served = run("perk_stock_allocation", **spenders("5", "5", "5.01"), tribe_labels=labels(0, 0, 0), perks=perks)
     assert served == [(0, 1, 2, 5), (0, 3, 1, 5.01), (1, 1, 2, 5), (1, 2, 3, 5), (1, 3, 1, 5.01)]
 
@@ -273,10 +274,11 @@ def test_outcomes_start_at_midnight_of_enrolment_and_price_a_trip_once(run):
 def test_balance_compares_only_what_came_before_enrolment(run):
     """Control had 0 and 2 sessions, treatment 4 and 6, so both variances are 2."""
     arms = {1: "control", 2: "control", 3: "treatment", 4: "treatment"}
+    enrolment = datetime(2023, 4, 1)
     _, by_sessions, by_spending = run(
         "trial_balance",
-        sessions=[row for n in arms for row in browsing(n, 2 * n - 2)] + browsing(1, session_start=datetime(2023, 4, 1)),
-        trial_members=[{"user_id": n, "arm": arm, "enrolled_on": date(2023, 4, 1)} for n, arm in arms.items()],
+        sessions=[row for n in arms for row in browsing(n, 2 * n - 2)] + browsing(1, session_start=enrolment),
+        trial_members=[{"user_id": n, "arm": arm, "enrolled_on": enrolment.date()} for n, arm in arms.items()],
         tribe_labels=labels(0, 0, 0, 0),
     )
     assert [by_sessions] == near((0, "session_count", 2, 2, 1, 5, 4, math.sqrt(2), math.sqrt(8), math.sqrt(8), True))

@@ -116,7 +116,8 @@ def enrich_profile(profile: DataFrame, extract: DataFrame) -> DataFrame:
     """
     rows = extract.where("user_id IS NOT NULL").withColumnRenamed("fd_amount", "flight_discount_amount")
     totals = with_flight_distance(rows).groupBy("user_id").agg(*named(metrics.FLIGHT_SAVINGS.trip_totals))
-    savings = materialize(with_formulas(totals, metrics.FLIGHT_SAVINGS.derived).select("user_id", FLIGHT_HUNTER.savings))
+    measured = with_formulas(totals, metrics.FLIGHT_SAVINGS.derived)
+    savings = materialize(measured.select("user_id", FLIGHT_HUNTER.savings))
     joined = profile.join(savings, "user_id", "left")
     return with_hunter_indices(joined, fit_savings(savings, FLIGHT_HUNTER), FLIGHT_HUNTER).selectExpr(*ENRICHED_SCHEMA)
 

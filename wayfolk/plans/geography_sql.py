@@ -140,7 +140,8 @@ votes AS (
     WHERE flown.user_id IS NOT NULL AND flown.trip_id NOT IN (SELECT trip_id FROM hotels)
     QUALIFY own = max(own) OVER (PARTITION BY flown.trip_id)
 )
-SELECT user_id, trip_id, cluster, rank() OVER (PARTITION BY trip_id ORDER BY count(*) DESC, hotel_name)::INT AS hotel_rank,
+SELECT user_id, trip_id, cluster,
+       rank() OVER (PARTITION BY trip_id ORDER BY count(*) DESC, hotel_name)::INT AS hotel_rank,
        hotel_name, count(*) AS stays, own AS from_own_tribe
 FROM votes
 GROUP BY user_id, trip_id, cluster, hotel_name, own

@@ -55,7 +55,8 @@ def segment_scoring(
     model = SegmentModel.from_frame(Table(spark, model_dir).read())
     stages = Stages(spark, data_dir, output_dir, settings)
     norm = points.squared_distance(points.axes(model.scaler), [0.0] * len(FEATURES))
-    scored = model.place(stages.features).selectExpr("user_id", "cluster", "squared_distance", f"{norm} AS squared_norm")
+    placed = model.place(stages.features)
+    scored = placed.selectExpr("user_id", "cluster", "squared_distance", f"{norm} AS squared_norm")
     return stages.outputs.table("scored_users").replace(scored)
 
 

@@ -45,7 +45,7 @@ def read_dump(spark: SparkSession, path: str, table: str, load_date: date) -> Da
 
 
 def read_by_header(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The columns of ``schema`` from CSV files, each of which may order its columns and end its lines in its own way."""
+    """The columns of ``schema`` from CSV files, each of which may have its own order of columns and line ends."""
     by_header = defaultdict(list)
     for file in files.listing(spark, path).collect():
         by_header[files.first_line(spark, file.path)].append(file.path)
