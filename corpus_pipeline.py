@@ -1,10 +1,11 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and resample.
 
-Each stage takes the documents that the one before has kept, and the folder of the corpus's tables.
+Each stage takes the documents that the one before has kept, and the folder of the corpus's tables. All of them
+carry extra columns along, turn no rows into no rows, and read every text whole. Rows with a null or a repeated id
+are judged by their text; only near-duplicate removal goes by the id, and keeps exact repeats of a row once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfolk.llm.corpus import read_table
 from wayfolk.llm.decontamination import drop_contaminated
@@ -14,6 +15,7 @@ from wayfolk.llm.near_duplicates import drop_near_duplicates
 from wayfolk.llm.quality import drop_low_quality, fit_quality
 from wayfolk.llm.secret_scan import redact_secrets
 from wayfolk.sources import Outputs
+from wayfolk.sources.scratch import passing_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the table ``documents``. Each is stored as Parquet under its name, and read back."""
     outputs, docs = Outputs(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = outputs.table(name).replace(stage(spark, docs, sf_dir))
+        with passing_scratch(spark):
+            docs = outputs.table(name).replace(stage(spark, docs, sf_dir))
     return docs

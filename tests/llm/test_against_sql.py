@@ -1,16 +1,13 @@
 """Every job runs on sample, odd and empty tables, and gives what DuckDB gives where SQL can state it."""
 
-import inspect
-
 import pytest
 
 from tests.comparing import NO_BROADCASTS, assert_same, configured
 from tests.failures import lose_executors
 from tests.llm.corpora import duck, prose, words, write_corpus
-from wayfolk.llm import jobs, jobs_sql
+from wayfolk.llm import jobs_sql
+from wayfolk.llm.jobs import JOBS
 
-JOBS = {name: job for name, job in vars(jobs).items() if inspect.isfunction(job) and job.__module__ == jobs.__name__}
-JOBS = {name: job for name, job in JOBS.items() if not name.startswith("_")}
 STATED_IN_SQL = [name for name in JOBS if hasattr(jobs_sql, name.upper())]
 
 
@@ -19,9 +16,11 @@ def odd_dir(tmp_path_factory):
     long = " ".join(words(1, 5000))
     texts = [None, "", " \t\n", "One", "one", "Über ÜBER", prose(1), prose(1).upper(), long, f"{long} end", "x " * 99]
     documents = [*enumerate(texts), (6, prose(1)), (7, prose(2)), (None, prose(1)), (-5, prose(2) + "\x0b\u00a0\x1f.")]
-    benchmark = [(1, None), (2, ""), (3, "ONE"), (10, prose(1)[40:200]), (9, prose(1)[40:200]), (None, "x x"), (3, "one")]
+    benchmark = [(1, None), (2, ""), (3, "ONE"), (3, "one"), (None, "x x")]
+    benchmark += [(item_id, prose(1)[40:200]) for item_id in (9, 10)]
     html = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, long, long, long]
-    pages = [*((number, None, page) for number, page in enumerate(html)), (8, "a", long), (None, "b", long), (6, None, long)]
+    pages = [(number, None, page) for number, page in enumerate(html)]
+    pages += [(8, "a", long), (None, "b", long), (6, None, long)]
     return write_corpus(tmp_path_factory.mktemp("odd"), documents=documents, benchmark=benchmark, pages=pages)
 
 

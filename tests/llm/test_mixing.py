@@ -49,7 +49,8 @@ def test_odd_rows_are_each_taken_as_planned(spark):
     odd = [(1, None, None, "blank"), (2, " \n", None, None), (3, "a b"), (3, "a b"), (3, "c"), (None, "w " * 100_000)]
     docs = cluttered(frame(spark, "documents", odd), "copy", "copies", "target")
     plan = plan_mix(docs, (1,), scale=2)
-    assert rows(plan["doc_id", "size", "copies"]) == [(None, 100_000, 2), (1, 0, 0), (2, 0, 0), (3, 1, 2), *[(3, 2, 2)] * 2]
+    planned = rows(plan["doc_id", "size", "copies"])
+    assert planned == [(None, 100_000, 2), (1, 0, 0), (2, 0, 0), (3, 1, 2), (3, 2, 2), (3, 2, 2)]
     mixed = apply_mix(docs, plan)
     assert set(mixed.columns) == set(docs.columns)
     assert rows(mixed.selectExpr("length(text)", "copy", "target")) == [

@@ -23,7 +23,8 @@ def brute_force(vectors, queries, k):
 
 def recall(found, truth):
     assert [row[:2] for row in found] == [row[:2] for row in truth]
-    return len({(query, *hit[:2]) for query, _, *hit in found} & {(query, *hit) for query, _, *hit in truth}) / len(truth)
+    got, wanted = ({(query, vec_id, score) for query, _, vec_id, score, *_ in own} for own in (found, truth))
+    return len(got & wanted) / len(wanted)
 
 
 def test_the_heap_walks_all_cells_by_summed_distance():
@@ -59,7 +60,8 @@ def test_full_recall_gives_the_exact_answer_with_ties_to_the_smaller_id(spark):
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0]), (2, [-2.0]), (2, [-2.0]), (3, [3.0]), (3, [4.0])]
-    odd = [(4, None), (5, []), (6, [0.0]), (7, [None]), (8, [math.nan]), (9, [math.inf]), (10, [1.0, 1.0]), (None, [9.0])]
+    odd = [(4, None), (5, []), (6, [0.0]), (7, [None]), (8, [math.nan]), (9, [math.inf])]
+    odd += [(10, [1.0, 1.0]), (None, [9.0])]
     table = cluttered(frame(spark, "embeddings", usable + odd), "id", "vector", "cell")
     assert rows(nearest_neighbours(table, table).drop("sample_recall")) == [
         (1, 1, 3, 3.0),

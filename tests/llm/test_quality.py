@@ -64,14 +64,17 @@ def test_a_score_is_the_share_of_the_whole_text_in_good_lines(spark, model):
     parts = [(prose(500, good), junk(501, bad)) for good, bad in ((30, 5), (5, 30), (100, 20_000))]
     docs = frame(spark, "documents", enumerate("\n".join(pair) for pair in parts))
     shares = [len(good.encode()) / len((good + bad).encode()) for good, bad in parts]
-    assert [score for _, score in rows(score_documents(docs, model)["doc_id", "score"])] == pytest.approx(shares, abs=0.06)
+    scores = [score for _, score in rows(score_documents(docs, model)["doc_id", "score"])]
+    assert scores == pytest.approx(shares, abs=0.06)
 
 
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     odd = [(1, None), (2, ""), (3, " \n\n"), (None, prose(700)), (4, prose(701)), (4, prose(701)), (5, junk(702))]
     docs = cluttered(frame(spark, "documents", odd), "score", "predicted")
-    verdicts = score_documents(docs, model).selectExpr("doc_id", "predicted", "score = 0 AND doc_id < 4")
-    assert [row[:2] for row in rows(verdicts)] == [(None, 1), (1, 0), (2, 0), (3, 0), (4, 1), (4, 1), (5, 0)]
+    verdicts = score_documents(docs, model)
+    assert rows(verdicts.where("doc_id < 4").select("score")) == [(0,)] * 3
+    predicted = rows(verdicts["doc_id", "predicted"])
+    assert predicted == [(None, 1), (1, 0), (2, 0), (3, 0), (4, 1), (4, 1), (5, 0)]
     kept = drop_low_quality(docs, model)
     assert kept.schema == docs.schema and rows(kept["doc_id", "score"]) == [(None, "extra"), *[(4, "extra")] * 2]
 

@@ -37,7 +37,9 @@ def patchwork(seed, count):
     return list(zip(draw.sample(range(-100, 10**12), count), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("window", "block_words", "rows_at_once"), [(20, 128, 10_000), (20, 7, 1), (3, 16, 9), (1, 1, 50)])
+@pytest.mark.parametrize(
+    ("window", "block_words", "rows_at_once"), [(20, 128, 10_000), (20, 7, 1), (3, 16, 9), (1, 1, 50)]
+)
 def test_what_is_left_is_what_brute_force_leaves(spark, window, block_words, rows_at_once):
     docs = patchwork(window + block_words, 250)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_at_once)}):

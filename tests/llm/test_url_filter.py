@@ -52,7 +52,8 @@ def test_mined_rules_are_the_smallest_frequent_and_confident_combinations(spark)
     pages = cluttered(frame(spark, "pages", [*enumerate(urls), (None, urls[2]), (2, urls[2])]), "host", "listed")
     with configured(spark, NO_BROADCASTS):
         mined = mine_rules(cluttered(labelled, "held", "token"), least_urls=20)
-        judged = rows(judge_urls(pages, [ListedRule("allow", "org", "/ok/")], mined)["page_id", "verdict", "mined_rule"])
+        verdicts = judge_urls(pages, [ListedRule("allow", "org", "/ok/")], mined)
+        judged = rows(verdicts["page_id", "verdict", "mined_rule"])
     assert {tuple(rule.tokens): (rule.support, rule.confidence) for rule in mined.collect()} == expected
     assert judged == [
         (None, "block", "host:spam"),
@@ -73,7 +74,7 @@ def test_long_urls_with_many_tokens_in_common_do_not_explode_the_mining(spark):
 
 
 def test_a_site_whose_labelled_documents_are_unwanted_is_blocked_as_a_whole(spark, tmp_path):
-    pages = [(number, f"https://{'vile' if number % 2 else 'kind'}.example.org/de/{number}.html") for number in range(30)]
+    pages = [(n, f"https://{'vile' if n % 2 else 'kind'}.example.org/de/{n}.html") for n in range(30)]
     labels = [(number, 1, number % 2) for number in range(20)]
     judged = url_verdicts(spark, write_corpus(tmp_path, pages=pages, labels=labels))
     assert rows(judged["page_id", "verdict"]) == [(number, "block" if number % 2 else "allow") for number in range(30)]

@@ -1,9 +1,7 @@
-"""The tables of a corpus."""
+"""The tables of a corpus: documents, labels, benchmark, pages and embeddings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``, with whatever columns it has."""

@@ -124,6 +124,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        url_verdicts,
+        benchmark_contamination,
+        near_duplicate_groups,
+        repeated_passages,
+        license_notices,
+        secret_findings,
+        embedding_neighbours,
+        source_mix,
+        page_archives,
+    )
+}
+
+
 def _findings_of(*kinds: str) -> Column:
     return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 

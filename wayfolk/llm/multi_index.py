@@ -71,7 +71,7 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """For each of ``queries`` (id, vector, cells), its best ``k`` of the ``entries`` (id, vector, cell) in its cells."""
+    """For each of ``queries`` (id, vector, cells), the best ``k`` ``entries`` (id, vector, cell) in its cells."""
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
     if len(queries) and len(entries):
         entries = entries.sort_by([("cell", "ascending"), ("id", "ascending")])

@@ -13,9 +13,9 @@ SEED_WORDS = 7
 # An anchor that a task meets more often than this in one slice of its input is crowded.
 _LOCAL_CROWD = 3
 
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 PARSED = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(_SPAN)}
+    {"doc_id": pa.int64(), "text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": _SPANS}
 )
 
 
