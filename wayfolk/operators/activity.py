@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayfolk.functions.dates import midnight
 from wayfolk.functions.formulas import named
 from wayfolk.settings import Settings
+from wayfolk.sizing import largest_early_rank
 
 
 def is_recent(settings: Settings) -> str:
@@ -45,7 +46,7 @@ def progress_to_eligibility(recent: DataFrame, settings: Settings) -> DataFrame:
         return numbered.where(f"place <= {needed}").drop("place")
 
     candidates = recent
-    if needed > int(recent.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if needed > largest_early_rank(recent.sparkSession):
         candidates = earliest_of(recent.withColumn("origin", F.spark_partition_id()), "user_id, origin")
     earliest = earliest_of(candidates, "user_id").groupBy("user_id")
     counts = recent.groupBy("user_id").agg(F.expr("count(*) AS recent_sessions"))

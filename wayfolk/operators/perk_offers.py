@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfolk.functions.dates import day
@@ -11,6 +11,7 @@ from wayfolk.functions.money import hundredths, total_dollars
 from wayfolk.operators.joins import lookup
 from wayfolk.operators.ordering import number_rows_within
 from wayfolk.operators.perk_sheet import check_perks, valid_perks
+from wayfolk.sizing import largest_early_rank
 
 # The one requirement that can be checked automatically; any other text needs a person.
 MINIMUM_SPEND_PATTERN = r"\AMinimum spend of \$([0-9]{1,9})\z"
@@ -51,12 +52,16 @@ def eligibility(members: DataFrame, perks: DataFrame, as_of: date) -> DataFrame:
 def allocate_stock(verdicts: DataFrame) -> DataFrame:
     """Queue each perk's eligible users, highest spenders first, and serve as many as the stock allows.
 
-    A queue can hold a whole tribe, so it is numbered across tasks rather than in a window.
+    A queue can hold a whole tribe. For a small stock each task passes on only its own best; other queues are
+    numbered across tasks. ``verdicts`` is read once for each kind.
     """
     waiting = verdicts.where("verdict = 'eligible' AND (quantity_available <= 0) IS NOT TRUE")
-    queues = number_rows_within(
-        waiting.drop("verdict", "minimum_usd"), "perk_id", [F.desc("total_usd_spent"), "user_id"], "queue_no"
-    )
+    waiting, order = waiting.drop("verdict", "minimum_usd"), [F.desc("total_usd_spent"), "user_id"]
+    short = largest_early_rank(verdicts.sparkSession)
+    place = F.row_number().over(Window.partitionBy("perk_id").orderBy(*order))
+    heads = waiting.where(f"quantity_available <= {short}").withColumn("queue_no", place).where(f"queue_no <= {short}")
+    plentiful = waiting.where(f"(quantity_available <= {short}) IS NOT TRUE")
+    queues = number_rows_within(plentiful, "perk_id", order, "queue_no").union(heads)
     served = queues.where("quantity_available IS NULL OR queue_no <= quantity_available")
     return served.select("perk_id", "user_id", "queue_no", "total_usd_spent")
 

@@ -106,7 +106,7 @@ def perk_eligibility(spark: SparkSession, data_dir: str, settings: Settings = DE
 def perk_stock_allocation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand out each perk's limited stock to its eligible users, highest spenders first."""
     tables = Warehouse(spark, data_dir)
-    verdicts = perk_offers.eligibility(_spenders(tables, settings), tables.perks, settings.as_of)
+    verdicts = perk_offers.eligibility(materialize(_spenders(tables, settings)), tables.perks, settings.as_of)
     return perk_offers.allocate_stock(verdicts)
 
 

@@ -26,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def largest_early_rank(spark: SparkSession) -> int:
+    """The largest limit on a window's row number that Spark applies in every task before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def is_local(master: str) -> bool:
     """Whether all tasks run inside the process that started the session."""
     return master == "local" or master.startswith("local[")
