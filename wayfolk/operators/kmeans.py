@@ -27,8 +27,8 @@ cloudpickle.register_pickle_by_value(kmeans_tasks)
 
 MOST_ITERATIONS = 300
 TOLERANCE = 1e-4
-# The expected size of a start's coreset, whatever the number of points.
-CORESET_POINTS = 4096
+# The expected size of a start's coreset, whatever the number of points. A larger one saves passes over all of them.
+CORESET_POINTS = 16_384
 # With more partitions than this, their tallies are added up on the cluster before being collected.
 MOST_TALLIES_COLLECTED = 64
 
