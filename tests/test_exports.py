@@ -60,10 +60,11 @@ def test_pages_are_full_and_add_up_to_the_extract(spark, awkward_dir, tmp_path):
     ]
 
 
-def test_a_trip_with_two_hotels_stops_the_profile(spark, tmp_path):
+@pytest.mark.parametrize("job", [exports.user_profile_export, exports.raw_logs_to_perks])
+def test_a_trip_with_two_hotels_stops_the_profile(spark, tmp_path, job):
     data = write_warehouse(tmp_path / "in", flights=[{"trip_id": "t1"}], hotels=[{"trip_id": "t1"}] * 2)
     with pytest.raises(RepeatedKey, match=r"'t1' \(2 times in hotels\)"):
-        exports.user_profile_export(spark, data, str(tmp_path / "out"))
+        job(spark, data, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 

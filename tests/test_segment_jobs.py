@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import best_inertia, lloyd, squared_distances
-from tests.comparing import assert_same, by_key, duck, read_report, rows, snapshot, sql_of
+from tests.comparing import NO_BROADCASTS, assert_same, by_key, configured, duck, read_report, rows, snapshot, sql_of
 from tests.warehouses import browsing, write_warehouse
 from wayfolk import Settings
 from wayfolk.jobs import JOBS
@@ -69,8 +69,9 @@ def test_segmentation_export(spark, data, points, tmp_path):
     assert_lawful(per_user(exports.user_segmentation_export(spark, data, str(tmp_path), other)), points, clusters=3)
 
 
-def test_raw_logs_to_perks(spark, data, points, labels, tmp_path):
-    result = exports.raw_logs_to_perks(spark, data, str(tmp_path))
+def test_raw_logs_to_perks(spark, data, sample_dir, points, labels, tmp_path):
+    with configured(spark, {} if data == sample_dir else NO_BROADCASTS):
+        result = exports.raw_logs_to_perks(spark, data, str(tmp_path))
     stored = per_user(Outputs(spark, str(tmp_path)).csv("segmented_users", SEGMENTED_SCHEMA).read())
     assert_lawful(stored, points)
 

@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,3 +16,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """A step that several others may ask for at the same time. The first runs it, and the others wait for it."""
+    lock, remembered = Lock(), cache(step)
+
+    def shared() -> Any:
+        with lock:
+            return remembered()
+
+    return shared

@@ -18,12 +18,13 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfolk.concurrency import side_by_side
+from wayfolk.concurrency import once, side_by_side
 from wayfolk.operators import extract, features, metrics, profiles, quality, segments, tribe_reports
 from wayfolk.operators.features import FEATURE_METRICS, FEATURES
 from wayfolk.operators.ordering import sort_evenly
 from wayfolk.operators.scaling import Scaler, min_max_name, z_score_name
 from wayfolk.settings import DEFAULTS, Settings
+from wayfolk.sizing import fits_broadcast
 from wayfolk.sources import Outputs, Warehouse, files
 from wayfolk.sources.csv_files import nan_as_missing
 from wayfolk.sources.schemas import BOOKING_LOGS
@@ -105,17 +106,12 @@ class Stages:
                 return table.read(before=version.number + 1)
         return table.replace(build(), tag)
 
-    def _build_profile(self) -> DataFrame:
+    def _if_trips_are_unique(self, build: Callable[[], DataFrame]) -> DataFrame:
         trip_tables = {"flights": self.tables.flights, "hotels": self.tables.hotels}
-        _, profile = side_by_side(
-            self.spark,
-            lambda: quality.require_unique(trip_tables, "trip_id"),
-            self._measure_profile,
-        )
-        return profile.orderBy("user_id")
+        return side_by_side(self.spark, lambda: quality.require_unique(trip_tables, "trip_id"), build)[1]
 
-    def _measure_profile(self) -> DataFrame:
-        return profiles.user_profile(self.tables, self.settings)
+    def _build_profile(self) -> DataFrame:
+        return self._if_trips_are_unique(partial(profiles.user_profile, self.tables, self.settings)).orderBy("user_id")
 
     def _join_sessions(self) -> DataFrame:
         return extract.wide_sessions(*map(self.tables.read, BOOKING_LOGS), settings=self.settings)
@@ -138,28 +134,32 @@ class Stages:
 class WholeChain(Stages):
     """The same stages for a run that wants them all. The logs are joined once, and no CSV extract is parsed."""
 
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._joined = once(self._store_join)
+        self._enriched = once(self._measure_everything)
+
     def run(self) -> DataFrame:
         """Bring every hand-off up to date, and return the segmented users."""
-        # The profile comes first, so that the two branches after it find the join stored.
-        _ = self.profile
-        return side_by_side(self.spark, lambda: self.extract, lambda: self.segmented_users)[1]
+        return side_by_side(self.spark, lambda: self.segmented_users, lambda: self.profile, lambda: self.extract)[0]
 
-    @cached_property
-    def _joined(self) -> DataFrame:
-        return materialize(super()._join_sessions())
+    def _store_join(self) -> DataFrame:
+        wide = super()._join_sessions()
+        # With small details the join is part of the scan, and repeating it costs less than storing it.
+        is_cheap = all(map(fits_broadcast, (self.tables.users, self.tables.flights, self.tables.hotels)))
+        return self._if_trips_are_unique(lambda: wide if is_cheap else materialize(wide))
 
-    @cached_property
-    def _enriched(self) -> DataFrame:
-        return profiles.enriched_profile(metrics.measure_joined(self._joined, self.tables.users, FEATURE_METRICS))
+    def _measure_everything(self) -> DataFrame:
+        return profiles.enriched_profile(metrics.measure_joined(self._joined(), self.tables.users, FEATURE_METRICS))
 
     def _join_sessions(self) -> DataFrame:
-        return self._joined
+        return self._joined()
 
-    def _measure_profile(self) -> DataFrame:
-        return self._enriched
+    def _build_profile(self) -> DataFrame:
+        return self._enriched().orderBy("user_id")
 
     def _build_enriched_profile(self) -> DataFrame:
-        return self._enriched
+        return self._enriched()
 
 
 def segment_profile(enriched_profile: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
