@@ -26,7 +26,7 @@ def best_fit(spark, points, clusters, partitions=4, starts=5):
 
 def test_blobs_and_a_lone_outlier_are_recovered_from_more_points_than_a_coreset_holds(spark):
     random = np.random.default_rng(0)
-    sizes, middles = [15_000, 4_000, 300, 1], [[0, 0, 0], [30, 0, 0], [0, 30, 0], [0, 0, 900]]
+    sizes, middles = [60_000, 16_000, 1_200, 1], [[0, 0, 0], [30, 0, 0], [0, 30, 0], [0, 0, 900]]
     points = np.concatenate([random.normal(middle, 1, (size, 3)) for size, middle in zip(sizes, middles)])
     result = best_fit(spark, points, 4)
     assert sorted(result.members, reverse=True) == sizes
@@ -34,7 +34,7 @@ def test_blobs_and_a_lone_outlier_are_recovered_from_more_points_than_a_coreset_
 
 
 def test_the_fit_is_as_good_as_mllibs_on_shapeless_data(spark):
-    points = np.random.default_rng(1).exponential(1, (9_000, 3))
+    points = np.random.default_rng(1).exponential(1, (36_000, 3))
     vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(frame_of(spark, points))
     by_mllib = KMeans(k=6, seed=0, maxIter=60).fit(vectors).summary.trainingCost
     assert best_fit(spark, points, 6).inertia <= 1.01 * by_mllib

@@ -8,5 +8,5 @@ Segments: points, kmeans, segments, segment_checks, segment_naming, live_segment
 Tribes: tribes, tribe_reports, engagement, trials
 Perks: perk_sheet, perk_offers, redemption
 
-The two ``*_tasks`` modules are the only Python that runs on executors.
+The two ``*_tasks`` modules are the only Python here that runs on executors.
 """
