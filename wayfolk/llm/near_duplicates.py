@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfolk.functions.formulas import named
 from wayfolk.llm.columns import packed, unpacked
 from wayfolk.llm.components import connected_components
 from wayfolk.llm.minhash import Banding, shingle_sets, signatures
@@ -32,8 +33,8 @@ from wayfolk.sources.scratch import materialize
 # A band is as long as it can be while sets right at the threshold still agree in it this often.
 _BAND_AGREEMENT = 0.3
 _LONGEST_BAND = 16
-# Each further pass draws this many times more stars per bucket, up to what Spark can pick out before a shuffle.
-_HUB_GROWTH, _MOST_HUBS_AT_ONCE = 8, 512
+# Each further pass draws this many times more stars per bucket, so the passes are few however large it is.
+_HUB_GROWTH = 8
 
 
 def near_duplicate_classes(
@@ -136,27 +137,53 @@ def _rare_shingle_buckets(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _settle(members: DataFrame, classes: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Draw stars from each bucket's most promising members, which then leave it, until no bucket can link classes."""
+    """Draw stars from some members of each bucket, which then leave it, until no bucket can link classes."""
     hubs_at_once = _HUB_GROWTH
     while not (members := _linkable(members)).isEmpty():
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.expr("size - reach"), "doc", "size"))
-        hubs = materialize(members.withColumn("turn", turn).where(F.col("turn") <= hubs_at_once))
+        hubs = _hubs(members, hubs_at_once)
         centres = hubs.selectExpr("bucket", "doc AS hub", "struct(class, size, reach) AS centre")
         stars = lookup(members, centres, "bucket", spread_by="doc")
         possible = stars.where("class != centre.class AND size <= centre.reach AND centre.size <= reach")
         classes = connected_components(classes.union(_confirmed(possible, sets, least)))
         others = members.join(hubs, ["bucket", "doc", "size"], "left_anti")
-        members = _with_class(others.drop("class"), classes)
-        hubs_at_once = min(hubs_at_once * _HUB_GROWTH, _MOST_HUBS_AT_ONCE)
+        members = _with_class(others.select("bucket", "doc", "size", "reach"), classes)
+        hubs_at_once *= _HUB_GROWTH
     return classes
 
 
+def _hubs(members: DataFrame, most: int) -> DataFrame:
+    """Deal each bucket's outsiders into ``most`` lanes, and take from each lane the one that could link most widely.
+
+    The largest class gets one lane. Its members need no stars of their own once every outsider has had one.
+    """
+    lane = (
+        F.when(F.col("class") == F.col("largest"), None)
+        .when(F.col("outsiders") <= most, F.col("doc"))
+        .otherwise(F.pmod(F.xxhash64("doc"), F.lit(most)))
+    )
+    best = F.max(F.struct(F.expr("reach - size"), "doc", "class", "size", "reach")).alias("best")
+    lanes = members.groupBy("bucket", lane).agg(best)
+    return materialize(lanes.select("bucket", "best.doc", "best.class", "best.size", "best.reach"))
+
+
 def _linkable(members: DataFrame) -> DataFrame:
-    """The members whose bucket holds another class, and a set of a size that suits theirs."""
+    """The members whose bucket holds another class, and a set of a size that suits theirs.
+
+    Each gets its bucket's ``largest`` class and the number of ``outsiders``, the members of all others.
+    """
     members = materialize(members)
-    limits = _mixed(members, F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
-    within = lookup(members, limits, "bucket", spread_by="doc").where("smallest <= reach AND size <= farthest")
-    return materialize(within.drop("smallest", "farthest"))
+    per_class = members.groupBy("bucket", "class").agg(
+        *named({"members": "count(*)", "smallest": "min(size)", "farthest": "max(reach)"})
+    )
+    totals = {
+        "largest": "max_by(class, (members, class))",
+        "outsiders": "sum(members) - max(members)",
+        "smallest": "min(smallest)",
+        "farthest": "max(farthest)",
+    }
+    buckets = materialize(per_class.groupBy("bucket").agg(*named(totals)).where("outsiders > 0"))
+    compared = lookup(members, buckets, "bucket", spread_by="doc")
+    return materialize(compared.where("smallest <= reach AND size <= farthest").drop("smallest", "farthest"))
 
 
 def _mixed(members: DataFrame, *totals: Column) -> DataFrame:
