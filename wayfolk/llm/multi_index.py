@@ -75,7 +75,7 @@ def rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
     if len(queries) and len(entries):
         entries = entries.sort_by([("cell", "ascending"), ("id", "ascending")])
-        entries = entries.take(_first_copies(matrix(entries["vector"]), k + 1))
+        entries = entries.take(_first_copies(np.column_stack([entries["cell"], matrix(entries["vector"])]), k + 1))
         ids, cells, vectors = entries["id"].to_numpy(), entries["cell"].to_numpy(), matrix(entries["vector"])
         longest = np.linalg.norm(vectors, axis=1).max()
         for block in queries.combine_chunks().to_batches(max(_SCORES_AT_ONCE // len(ids), 1)):
