@@ -19,7 +19,7 @@ def count_words(text: Column) -> Column:
 
 def row_key(*content: str) -> Column:
     """A join key that is never null, and tells rows apart by ``content`` where their id is missing or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("content"))
+    return F.concat_ws(":", F.xxhash64(*content), F.col("doc_id"))
 
 
 def packed(frame: DataFrame, **working: Column) -> DataFrame:

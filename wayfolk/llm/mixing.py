@@ -43,7 +43,7 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, most_copies:
     # A struct is never null, so the null source joins and groups like any other.
     origin = F.struct(F.col("source").isNull().alias("is_null"), F.col("source").cast("string").alias("name"))
     sizes = origin.alias("origin"), row_key("text", "source").alias("key"), count_words(F.col("text")).alias("size")
-    sized = materialize(docs.select(*sizes))
+    sized = materialize(docs.select("doc_id", *sizes))
     sources = _weighted(materialize(sized.groupBy("origin").agg(F.sum("size").alias("source_size"))), weights)
     targets = materialize(_targets(materialize(sources), scale, most_copies))
 
@@ -55,7 +55,7 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, most_copies:
     offset = F.expr(f"pmod({random_key(seed, 'origin')}, {_ONE_COPY})")
     shifts = materialize(laid_out.groupBy("origin").agg((offset - F.min("before")).alias("shift")))
     return lookup(laid_out, shifts, "origin", spread_by="key").selectExpr(
-        "key.doc_id",
+        "doc_id",
         "size",
         "source_size",
         "target",
