@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 
 from wayfolk.llm.multi_index import Codebooks, matrix, rerank
 from wayfolk.llm.words import changes, mix, offsets, spread
+from wayfolk.sizing import shuffle_partitions
+from wayfolk.sources.literals import literal_frame
 from wayfolk.sources.scratch import materialize
 
 ENTRIES_PER_CELL = 16
 MOST_CENTROIDS = 512
-# A task holds about this many vector components of entries, and a quarter as many of queries.
+# A task holds about this many vector components of entries.
 COMPONENTS_PER_SHARD = 2**20
 
+# This many blocks of queries are as large as a shard.
+_BLOCKS_PER_SHARD_SIZE = 4
 _QUERIES_AT_ONCE = 256
 _CANDIDATES = "query_id long, vec_id long, cell long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double, sample_recall double"
@@ -60,7 +64,7 @@ def nearest_neighbours(
     dimension = commonest.length if commonest else 0
     entries, asked = _one_per_id(usable, dimension), _one_per_id(_usable(queries), dimension)
     if asked.isEmpty():
-        return vectors.sparkSession.createDataFrame([], _RESULT)
+        return literal_frame(vectors.sparkSession, [], _RESULT)
 
     index = _Index.build(entries, sample_vectors, max(components_per_shard // dimension, 1))
     depth, measured = index.calibrate(_sample(asked, sample_queries), k, recall)
@@ -105,18 +109,20 @@ class _Index:
         """Each query's best ``k`` among the nearest cells that hold ``depth`` entries."""
         layout = {"cell_sizes": self.cell_sizes, "shard_rows": self.shard_rows}
         schema = queries.selectExpr("*", "0L AS shard", "array(0) AS cells").schema
-        visits = queries.repartition("id").mapInArrow(
-            partial(_visits, codebooks=self.codebooks, depth=depth, **layout), schema
-        )
-        visits = materialize(visits)
-        loads = materialize(visits.groupBy("shard").agg(F.ceil(4 * F.count("*") / self.shard_rows).alias("blocks")))
+        walk = partial(_visits, codebooks=self.codebooks, depth=depth, **layout)
+        # Both steps cost far more than their bytes suggest, so Spark must not merge their partitions.
+        tasks = shuffle_partitions(queries.sparkSession)
+        visits = materialize(queries.repartition(tasks, "id").mapInArrow(walk, schema))
+        blocks = F.ceil(F.count("*") * _BLOCKS_PER_SHARD_SIZE / self.shard_rows)
+        loads = materialize(visits.groupBy("shard").agg(blocks.alias("blocks")))
         blocked = visits.join(loads, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
 
         schema = self.entries.selectExpr("*", "0L AS shard").schema
         sharded = self.entries.mapInArrow(partial(_with_shards, **layout), schema).join(loads, "shard")
         copied = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        met = blocked.drop("blocks").groupBy("shard", "block").cogroup(copied.drop("blocks").groupBy("shard", "block"))
-        return _best(met.applyInArrow(lambda asked, held: rerank(asked, held, k), _CANDIDATES), k)
+        key = ("shard", "block")
+        asking, holding = (side.drop("blocks").repartition(tasks, *key).groupBy(*key) for side in (blocked, copied))
+        return _best(asking.cogroup(holding).applyInArrow(lambda asked, held: rerank(asked, held, k), _CANDIDATES), k)
 
 
 def _usable(frame: DataFrame) -> DataFrame:
@@ -145,7 +151,9 @@ def _with_cells(batches: Iterable[pa.RecordBatch], codebooks: Codebooks) -> Iter
         yield batch.append_column("cell", pa.array(codebooks.cells(matrix(batch["vector"]))))
 
 
-def _with_shards(batches: Iterable[pa.RecordBatch], cell_sizes: np.ndarray, shard_rows: int) -> Iterator[pa.RecordBatch]:
+def _with_shards(
+    batches: Iterable[pa.RecordBatch], cell_sizes: np.ndarray, shard_rows: int
+) -> Iterator[pa.RecordBatch]:
     cell_starts = offsets(cell_sizes)
     for batch in batches:
         cells, draws = batch["cell"].to_numpy(), mix(batch["id"].to_numpy()).view(np.int64)
@@ -167,9 +175,8 @@ def _visits(
             shard = first_shard[cells[visit]] + step
             firsts = np.flatnonzero(changes(asker[visit], shard))
             lists = pa.ListArray.from_arrays(np.append(firsts, len(visit)), cells[visit].astype(np.int32))
-            yield block.take(asker[visit[firsts]]).append_column("shard", pa.array(shard[firsts])).append_column(
-                "cells", lists
-            )
+            visitors = block.take(asker[visit[firsts]])
+            yield visitors.append_column("shard", pa.array(shard[firsts])).append_column("cells", lists)
 
 
 def _brute_force(batches: Iterable[pa.RecordBatch], queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
