@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from wayfolk.llm.batches import in_small_batches
 from wayfolk.llm.license_templates import LICENSES, TERMS, License
 from wayfolk.llm.minhash import Banding
 from wayfolk.llm.words import ALPHANUMERIC, Words, hash_runs, mix, offsets, slice_bounds, spread
@@ -57,7 +58,7 @@ def scan_licenses(
         for terms in reversed(TERMS)
         if (names := [own.name for own in licenses if own.terms == terms])
     )
-    matched = docs.withColumn("matches", find(F.col("text").cast("string")))
+    matched = in_small_batches(docs).withColumn("matches", find(F.col("text").cast("string")))
     named = matched.withColumn("licenses", F.array_sort(F.array_distinct("matches.license")))
     return named.withColumn("terms", F.coalesce(*strictest_first, F.lit(None).cast("string")))
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfolk.functions.formulas import named
+from wayfolk.llm.batches import in_small_batches
 from wayfolk.llm.columns import packed, unpacked
 from wayfolk.llm.components import connected_components
 from wayfolk.llm.minhash import Banding, shingle_sets, signatures
@@ -76,7 +77,7 @@ def _classify(docs: DataFrame, width: int, threshold: float, miss_rate: float) -
     rows = math.log(_BAND_AGREEMENT, threshold) if threshold < 1 else _LONGEST_BAND
     banding = Banding.ensuring(threshold, miss_rate, min(max(int(rows), 1), _LONGEST_BAND))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
+    texts = in_small_batches(docs).selectExpr("bigint(doc_id) AS doc", "string(text) AS text")
     sketch = partial(_sketch, width=width, banding=banding)
     sketches = materialize(texts.mapInArrow(sketch, "doc long, size long, digest binary, buckets array<long>"))
     originals, copies = _split_off_copies(sketches.where("doc IS NOT NULL AND size > 0"))

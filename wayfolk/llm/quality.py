@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfolk.llm.batches import in_small_batches
 from wayfolk.llm.crf import ChainModel
 from wayfolk.llm.line_features import FEATURES, Lines
 from wayfolk.llm.words import changes, slice_bounds, slices
@@ -38,7 +39,8 @@ def fit_quality(
     known = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     drawn = materialize(known.orderBy("draw").limit(sample_documents))
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id").distinct()
-    sample = materialize(texts.mapInArrow(_measure, "draw long, good double, lines long, features binary"))
+    schema = "draw long, good double, lines long, features binary"
+    sample = materialize(in_small_batches(texts).mapInArrow(_measure, schema))
 
     lines, chosen = 0, []
     for draw, size in sorted(sample.groupBy("draw").sum("lines").collect()):
@@ -62,13 +64,13 @@ def quality_score(model: ChainModel, text: Column) -> Column:
 
 def score_documents(docs: DataFrame, model: ChainModel) -> DataFrame:
     """Every row with its ``score`` and ``predicted``, which is 1 from a score of 0.5. Columns so named are replaced."""
-    scored = docs.withColumn("score", quality_score(model, F.col("text")))
+    scored = in_small_batches(docs).withColumn("score", quality_score(model, F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: ChainModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged. Each row is judged by its text alone."""
-    return docs.where(quality_score(model, F.col("text")) >= threshold)
+    return in_small_batches(docs).where(quality_score(model, F.col("text")) >= threshold)
 
 
 def _fit(documents: list[np.ndarray], labels: list[float]) -> ChainModel:

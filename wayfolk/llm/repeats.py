@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wayfolk.llm import rlz
+from wayfolk.llm.batches import in_small_batches
 from wayfolk.llm.columns import count_words
 from wayfolk.sizing import shuffle_partitions
 
@@ -36,7 +37,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_words: int = 128) ->
     """
     if min(window, block_words) < 1:
         raise ValueError("Windows and blocks need at least one word")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
+    rows = in_small_batches(docs).selectExpr("bigint(doc_id) AS doc", "string(text) AS text")
     # All steps read this one shuffle of the texts. Its fixed order lets a repeated task cut the same slices.
     texts = rows.where("doc IS NOT NULL").repartition("doc")
     wanted = _blocks_wanted(texts, _repeated_runs(texts, window), window, block_words)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wayfolk.llm.batches import in_small_batches
 from wayfolk.llm.running_totals import with_total_before
 from wayfolk.llm.warc_records import DamagedArchive, compressed, info_record, page_record, read_pages
 from wayfolk.operators.joins import lookup
@@ -91,7 +92,7 @@ def write_archives(
     run = f"archives-{uuid.uuid4().hex}"
     layout = {"folder": files.qualified(spark, folder), "run": run, "file_bytes": file_bytes}
     write = partial(_write_shards, date=date, compression=compression, **layout)
-    return _manifest(spark, folder).replace(ordered.mapInArrow(write, ddl(_MANIFEST)))
+    return _manifest(spark, folder).replace(in_small_batches(ordered).mapInArrow(write, ddl(_MANIFEST)))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
