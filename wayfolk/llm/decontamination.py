@@ -60,7 +60,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     A null or blank text has no words, in either table. Rows are judged by their text, whether their id is
     repeated or null. A repeated item counts once; an item without an id marks words but is not listed.
-    With an empty benchmark nothing is contaminated.
+    Texts of any length are searched whole. With an empty benchmark nothing is contaminated, and no rows give no rows.
     """
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     rows = packed(docs, key=row_key("text"), n_words=n_words).join(_findings(docs, benchmark, matching), "key", "left")

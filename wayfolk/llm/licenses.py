@@ -41,7 +41,8 @@ def scan_licenses(
     The added columns, which replace any of the same name, are ``matches``, each with its range of code points
     [start, end); the distinct ``licenses``; and the strictest of their ``terms``, null if there are none.
 
-    Each row is judged by its text alone. A null or blank text has no matches, and no rows give no rows.
+    Each row, repeated or not, is judged by its whole text alone. A null or blank text has no matches, and no rows
+    give no rows.
     """
     notices = [_Notice.of(own.name, text, containment) for own in licenses for text in own.notices]
 

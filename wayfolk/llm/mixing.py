@@ -33,6 +33,7 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, most_copies:
 
     A null source is a source of its own. A null or blank text has size 0 and is never taken. Rows with repeated or
     null ids each count; equal sizes are ordered by a draw. Other columns are ignored, and no rows give no rows.
+    A text of any length is counted and taken whole.
 
     Args:
         weights: a weight per source, 0 for those not named; or weights that the sources take in turn,

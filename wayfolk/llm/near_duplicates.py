@@ -45,7 +45,8 @@ def near_duplicate_classes(
 
     Words are runs between ASCII white space, with A to Z lower-cased. Documents are linked if the Jaccard
     similarity of their shingle sets reaches ``threshold``. ``component_id`` is the smallest id that links
-    lead to, and that document is ``kept``. A pair right at the threshold shares no bucket at about ``miss_rate``.
+    lead to, and that document is ``kept``. A pair right at the threshold shares no bucket at about ``miss_rate``,
+    or more often if it has only a handful of shingles. Texts of any length are compared whole. Ids are integers.
 
     A null or blank text is linked with nothing, and a text shorter than a shingle is one shingle. Rows that
     share an id are one document, linked through any of its texts. A row without an id is linked with nothing,

@@ -63,7 +63,10 @@ def quality_score(model: ChainModel, text: Column) -> Column:
 
 
 def score_documents(docs: DataFrame, model: ChainModel) -> DataFrame:
-    """Every row with its ``score`` and ``predicted``, which is 1 from a score of 0.5. Columns so named are replaced."""
+    """Every row with its ``score`` and ``predicted``, which is 1 from a score of 0.5. Columns so named are replaced.
+
+    A row is scored by its whole text alone, whether its id is null or repeated. No rows give no rows.
+    """
     scored = in_small_batches(docs).withColumn("score", quality_score(model, F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

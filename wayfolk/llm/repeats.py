@@ -34,6 +34,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_words: int = 128) ->
     Null, blank and short texts come back as they are. Rows that share an id are versions of one document, in which
     the position decides. A row without an id takes no part and loses nothing. Other columns are ignored, and no
     rows give no rows. ``block_words`` changes how much reference text travels, never the result.
+    Texts of any length are parsed whole. Ids are integers.
     """
     if min(window, block_words) < 1:
         raise ValueError("Windows and blocks need at least one word")

@@ -85,8 +85,9 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     """Every row of ``pages`` with the verdict on its ``url``: a listed rule's, else block if a mined rule matches.
 
     The added columns, which replace any of the same name, are ``host``, ``path``, the listed ``rule`` that fits,
-    ``verdict``, and the most confident ``mined_rule`` that matches. Each row is judged by its URL alone. A URL that
-    is null or lacks ``://`` has an empty host and path, fits no rule and is allowed. No rows give no rows.
+    ``verdict``, and the most confident ``mined_rule`` that matches. Each row, repeated or not, is judged by its whole
+    URL alone. One that is null or lacks ``://`` has an empty host and path, fits no rule and is allowed.
+    No rows give no rows.
     """
     key = F.unhex(F.md5(F.coalesce(F.col("url").cast("string"), F.lit(""))))
     matches = _matching(pages.select(key.alias("key"), _tokens().alias("held")), mined)

@@ -69,6 +69,7 @@ def write_archives(
 
     Null html is an empty payload, and a null or empty url is stored as ``about:blank``. Rows that share the largest
     id are all responses. A null id is smaller than all others. Other columns are ignored; no rows give no files.
+    No payload is truncated. White space and control characters in a url are percent-encoded.
 
     Args:
         date: the time of capture that all records state.
