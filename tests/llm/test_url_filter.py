@@ -73,6 +73,25 @@ def test_long_urls_with_many_tokens_in_common_do_not_explode_the_mining(spark):
     assert rows(mined.selectExpr("size(tokens)", "support", "confidence").distinct()) == [(1, 9, 1.0)]
 
 
+def test_a_rule_is_found_behind_any_number_of_more_telling_tokens(spark):
+    """Only the two host words together mark a blocked URL, yet each alone says less than any of the 320 folders."""
+    folders, shared = [f"f{number}" for number in range(20)], "/".join(f"s{number}" for number in range(300))
+    labelled = [(f"http://free.bets/{'/'.join(folders)}/{shared}/{number}", True) for number in range(6)]
+    labelled += [(f"http://{word}/{'/'.join(folders)}/{shared}", False) for word in ("free", "bets")]
+    labelled += [(f"http://a/{folder}", False) for folder in folders]
+    labelled += [(f"http://{word}/{number}", False) for word in ("free", "bets") for number in range(30)]
+    for tokens_per_basket in (3, 12):
+        mined = mine_rules(literal_frame(spark, labelled, LABELLED), tokens_per_basket=tokens_per_basket)
+        assert rows(mined["tokens", "support", "confidence"]) == [(["host:bets", "host:free"], 6, 1.0)]
+
+
+def test_tokens_that_always_stand_together_each_get_their_rule(spark):
+    shapes = {"http://free/x/y": True, "http://free": False, "http://a/x/y": False}
+    labelled = [(f"{url}?{number}", blocked) for url, blocked in shapes.items() for number in range(5)]
+    mined = mine_rules(literal_frame(spark, labelled, LABELLED))
+    assert rows(mined.select("tokens")) == [(["host:free", "path:x"],), (["host:free", "path:y"],)]
+
+
 def test_a_site_whose_labelled_documents_are_unwanted_is_blocked_as_a_whole(spark, tmp_path):
     pages = [(n, f"https://{'vile' if n % 2 else 'kind'}.example.org/de/{n}.html") for n in range(30)]
     labels = [(number, 1, number % 2) for number in range(20)]

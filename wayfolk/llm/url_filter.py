@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfolk.functions.formulas import named
 from wayfolk.llm.columns import lower_ascii, packed, unpacked
 from wayfolk.operators.joins import lookup
 from wayfolk.sources.scratch import materialize
@@ -40,45 +41,46 @@ def mine_rules(
     confidence: float = 0.9,
     least_urls: int = 5,
     longest_rule: int = 3,
-    tokens_per_example: int = 12,
+    tokens_per_basket: int = 12,
 ) -> DataFrame:
     """Blocking rules from ``labelled`` (url, blocked): tokens, their rarest as ``token``, support and confidence.
 
     Rows with a null in either column are left out, and repeated rows count once. Without blocked URLs there are
-    no rules. There are never more than ``2 ** tokens_per_example / support``.
+    no rules. Every token of a URL takes part, however long it is.
 
     Args:
         support: the least share of the blocked URLs that a rule must match.
         confidence: the least share of the labelled URLs it matches that must be blocked.
         least_urls: the fewest blocked URLs that a rule must match.
         longest_rule: the most tokens in a rule.
-        tokens_per_example: FP-growth lists every subset of a frequent set, so each URL proposes rules from at most
-            this many of its frequent tokens, the most telling first. Counting and matching use all its tokens.
+        tokens_per_basket: FP-growth lists every subset of a frequent set, so a URL with more frequent tokens is
+            spread over several baskets. This changes the work, never the rules.
     """
     distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     examples = materialize(distinct.select(F.xxhash64("url").alias("key"), "blocked", _tokens().alias("held")))
-    blocked = examples.where("blocked")
-    total = blocked.count()
-    least = max(least_urls, support * total)
-
-    tokens = examples.select("blocked", F.explode("held").alias("token"))
-    frequent = materialize(_rated(tokens, "token").where(F.col("support") >= least))
-    telling = lookup(blocked.select("key", F.explode("held").alias("token")), frequent, "token", spread_by="key")
-    ranked = F.sort_array(F.collect_set(F.struct("confidence", "urls", "token")), asc=False)
-    baskets = materialize(telling.groupBy("key").agg(F.slice(ranked, 1, tokens_per_example).alias("items")))
+    least = max(least_urls, support * examples.where("blocked").count())
+
+    tokens = examples.select("key", "blocked", F.explode("held").alias("token"))
+    # A smallest rule never needs two tokens that stand in just the same URLs, so one of them is mined for all.
+    stand_in = F.min("token").over(Window.partitionBy("urls", "holders")).alias("token")
+    described = F.struct("urls", stand_in).alias("item"), (F.col("confidence") >= confidence).alias("suffices")
+    frequent = materialize(_rated(tokens, "token").where(F.col("support") >= least).select("token", *described))
+    # An item that suffices for a rule is part of no other rule, and so shares no basket.
+    held = lookup(tokens.where("blocked"), frequent, "token", spread_by="key")
+    together = held.groupBy("key", F.when(F.col("suffices"), F.col("item")))
+    whole = together.agg(F.sort_array(F.collect_set("item")).alias("all_items"))
+    baskets = materialize(_baskets(whole, longest_rule, max(tokens_per_basket // longest_rule, 1)))
     miner = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0))
     combinations = miner.fit(baskets).freqItemsets.where(F.size("items") <= longest_rule)
     candidates = materialize(
-        combinations.selectExpr(
-            "array_sort(items.token) AS tokens", "array_min(transform(items, i -> (i.urls, i.token))).token AS token"
-        )
+        combinations.selectExpr("array_sort(items).token AS tokens", "array_min(items).token AS token")
     )
 
-    rated = _rated(_matching(examples, candidates), "tokens", "token")
-    rules = materialize(rated.where((F.col("support") >= least) & (F.col("confidence") >= confidence)).drop("urls"))
+    rated = _rated(_matching(examples, candidates), "tokens", "token").drop("urls", "holders")
+    rules = materialize(rated.where((F.col("support") >= least) & (F.col("confidence") >= confidence)))
     wholes = rules.select(F.xxhash64("tokens").alias("key"), F.col("tokens").alias("held"))
     redundant = _matching(wholes, rules).where("held != tokens").selectExpr("held AS tokens")
-    return materialize(rules.join(redundant, "tokens", "left_anti"))
+    return materialize(_spelled_out(rules.join(redundant, "tokens", "left_anti"), frequent, longest_rule))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -137,6 +139,32 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
 
 
+def _baskets(examples: DataFrame, parts_each: int, part_size: int) -> DataFrame:
+    """Cut ``all_items`` into parts and make a basket of every choice of ``parts_each``; a short list gives one.
+
+    Any ``parts_each`` items then meet in a basket, so no combination is rarer among the baskets than among the URLs.
+    """
+    parts = f"greatest(int(ceil(size(all_items) / {part_size})), {parts_each})"
+    baskets = examples.selectExpr("all_items", "slice(all_items, 1, 0) AS items", "-1 AS part")
+    for to_choose in range(parts_each, 0, -1):
+        chosen = baskets.withColumn("part", F.expr(f"explode(sequence(part + 1, {parts} - {to_choose}))"))
+        part = F.slice("all_items", F.col("part") * part_size + 1, part_size)
+        baskets = chosen.withColumn("items", F.concat("items", part))
+    return baskets.select("items")
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Each rule once for every choice of the tokens that its own, which are listed rarest first, stand in for."""
+    choices = frequent.selectExpr("item.token AS stand_in", "token AS choice")
+    spelled = rules.withColumn("chosen", F.array().cast("array<string>"))
+    for place in range(longest):
+        paired = spelled.withColumn("stand_in", F.get("tokens", place)).join(choices, "stand_in", "left")
+        spelled = paired.selectExpr(*rules.columns, "array_append(chosen, choice) AS chosen")
+    return spelled.selectExpr(
+        "array_sort(array_compact(chosen)) AS tokens", "chosen[0] AS token", "support", "confidence"
+    )
+
+
 def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each of ``urls`` (key, held) with each rule whose tokens it all holds."""
     posted = lookup(urls.withColumn("token", F.explode_outer("held")), rules, "token", spread_by="key")
@@ -144,5 +172,7 @@ def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _rated(matches: DataFrame, *by: str) -> DataFrame:
-    counts = matches.groupBy(*by).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("support"))
+    """Per group: its ``urls``, a fingerprint of them as ``holders``, and how many and what share are blocked."""
+    totals = {"urls": "count(*)", "holders": "bit_xor(key)", "support": "count_if(blocked)"}
+    counts = matches.groupBy(*by).agg(*named(totals))
     return counts.withColumn("confidence", F.col("support") / F.col("urls"))
