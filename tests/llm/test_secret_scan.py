@@ -85,3 +85,10 @@ def test_redaction_masks_overlaps_once_and_leaves_odd_rows_alone(spark):
         None: ("[SECRET]", 8, 1),
         5: ("[SECRET]", 8, 3000),
     }
+
+
+def test_a_long_text_full_of_secrets_is_masked_whole(spark):
+    adjoining = f"{HEX}AKIA{'X' * 14}"
+    docs = frame(spark, "documents", [(1, f"é😀 {HEX}\n" * 100_000), (2, adjoining), (3, f"token=x{HEX}x{HEX}x.")])
+    masked = rows(redact_secrets(docs, mark="#")["doc_id", "text"])
+    assert masked == [(1, "é😀 #\n" * 100_000), (2, "##"), (3, "token=#")]
