@@ -63,7 +63,16 @@ def test_a_threshold_too_large_for_that_gives_the_same_starts(spark, tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["feature_table", "wide_sessions", "session_extract_export", "geofenced_offers", "raw_logs_to_perks"]
+    "name",
+    [
+        "feature_table",
+        "wide_sessions",
+        "session_extract_export",
+        "geofenced_offers",
+        "raw_logs_to_perks",
+        "trial_effects",
+        "perk_stock_allocation",
+    ],
 )
 def test_large_tables_of_sessions_are_read_at_most_three_times_probes_included(spark, tables, monkeypatch, name):
     rows_read, read = spark.sparkContext.accumulator(0), Warehouse.read

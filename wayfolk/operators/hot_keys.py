@@ -37,6 +37,20 @@ class Probe:
         sample = self.rows.sample(PROBE_FRACTION, 0)
         return materialize(sample) if self._shared else sample
 
+    def where(self, condition: str) -> "Probe":
+        """A probe of the rows that meet ``condition``, which filters this one's sample instead of drawing another."""
+        return _PartOfProbe(self, condition)
+
+
+class _PartOfProbe(Probe):
+    def __init__(self, whole: Probe, condition: str):
+        super().__init__(whole.rows.where(condition))
+        self._whole, self._condition = whole, condition
+
+    @property
+    def sample(self) -> DataFrame:
+        return self._whole.sample.where(self._condition)
+
 
 @dataclass(frozen=True)
 class HotKeys:

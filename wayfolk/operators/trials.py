@@ -11,6 +11,7 @@ from wayfolk.functions.draws import random_key, uniform
 from wayfolk.functions.formulas import double, named, quotient, ratio, with_formulas
 from wayfolk.functions.money import total_dollars
 from wayfolk.operators import bootstrap_tasks
+from wayfolk.operators.hot_keys import Probe
 from wayfolk.operators.joins import lookup, one_per_key
 from wayfolk.operators.ordering import number_rows
 from wayfolk.operators.scaling import per_feature
@@ -123,11 +124,12 @@ def _activity(
 ) -> DataFrame:
     logged = sessions.select("session_id", "user_id", "trip_id", "session_start", "cancellation")
     enrolled = one_per_key(enrolments.select("user_id", "enrolled_on"))
-    in_period = lookup(logged, enrolled, "user_id", spread_by="session_id").where(period)
+    probe = Probe(sessions.select("session_id", "user_id", "trip_id"), shared=True)
+    in_period = lookup(logged, enrolled, "user_id", spread_by="session_id", keys_from=probe).where(period)
     visits = in_period.groupBy("user_id").agg(F.expr("count(DISTINCT session_id) AS visits"))
 
     bookings = in_period.where(IS_BOOKING).select("session_id", "user_id", "trip_id")
-    trips = priced_sessions(bookings, flights, hotels, keys_from=sessions).drop("session_id").distinct()
+    trips = priced_sessions(bookings, flights, hotels, keys_from=probe).drop("session_id").distinct()
     spending = trips.groupBy("user_id").agg(*named({"booked": "count(*)", "spent": "sum(trip_cents)"}))
     outcomes = {
         "session_count": "coalesce(visits, 0)",

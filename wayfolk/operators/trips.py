@@ -40,7 +40,7 @@ def hotel_facts(hotels: DataFrame) -> DataFrame:
 
 def trip_sessions(sessions: DataFrame, *tables: DataFrame, keys_from: DataFrame | Probe | None = None) -> DataFrame:
     """The sessions that name a trip, each beside that trip's row in ``tables`` (flights, hotels or both), if any."""
-    probed = keys_from.where(HAS_TRIP) if isinstance(keys_from, DataFrame) else keys_from
+    probed = None if keys_from is None else keys_from.where(HAS_TRIP)
     details = [one_per_key(table) for table in tables]
     return lookup(sessions.where(HAS_TRIP), details, "trip_id", "left", spread_by="session_id", keys_from=probed)
 
@@ -54,7 +54,7 @@ def with_trip_details(sessions: DataFrame, *tables: DataFrame) -> DataFrame:
 
 
 def priced_sessions(
-    sessions: DataFrame, flights: DataFrame, hotels: DataFrame, keys_from: DataFrame | None = None
+    sessions: DataFrame, flights: DataFrame, hotels: DataFrame, keys_from: DataFrame | Probe | None = None
 ) -> DataFrame:
     """The sessions that name a trip, with its undiscounted ``trip_cents``.
 
