@@ -7,6 +7,7 @@ from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfolk.functions.formulas import named
 from wayfolk.operators.scaling import per_feature
 from wayfolk.sources.literals import literal_frame
 
@@ -25,21 +26,23 @@ class Correlations:
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Correlations":
         """Correlate each pair over the rows that have both values.
 
-        One pass yields all moments, as one collected row per feature. Spark's own ``corr`` would fail
-        on a constant feature, and MLlib's on a null.
+        One pass yields all moments, as one collected row per feature. A feature with nulls shortens its partners,
+        whose spreads beside it take a second pass. Spark's own ``corr`` would fail on a constant feature, and
+        MLlib's on a null.
         """
-        moments = {"varies": "min(value) < max(value)"}
-        for other in features:
-            moments[f"products_{other}"] = f"regr_sxy({other}, value)"
-            moments[f"squares_{other}"] = f"regr_sxx({other}, value)"
-        rows = {row["feature"]: row for row in per_feature(frame, features, moments).where("varies").collect()}
+        products, gappy = _centred_products(frame, features)
+        varying = [feature for feature in features if (feature, feature) in products]
+        squares = {(a, b): products[a, a] for a in varying for b in varying}
+        if gappy:
+            beside = per_feature(frame, varying, {f"beside_{b}": f"regr_sxx({b}, value)" for b in gappy}).collect()
+            squares |= {(row["feature"], b): row[f"beside_{b}"] for row in beside for b in gappy}
 
         r = {}
         for a, b in combinations_with_replacement(features, 2):
             r[a, b] = r[b, a] = None
-            if a in rows and b in rows and rows[a][f"squares_{b}"] and rows[b][f"squares_{a}"]:
-                scale = math.sqrt(rows[a][f"squares_{b}"] * rows[b][f"squares_{a}"])
-                r[a, b] = r[b, a] = 1.0 if a == b else max(-1.0, min(1.0, rows[a][f"products_{b}"] / scale))
+            if squares.get((a, b)) and squares.get((b, a)):
+                scale = math.sqrt(squares[a, b] * squares[b, a])
+                r[a, b] = r[b, a] = 1.0 if a == b else max(-1.0, min(1.0, products[a, b] / scale))
         return cls(features, r)
 
     def matrix(self, spark: SparkSession) -> DataFrame:
@@ -80,3 +83,22 @@ class Correlations:
 
     def _strength(self, a: str, b: str) -> float:
         return abs(self.r[a, b] or 0.0)
+
+
+def _centred_products(frame: DataFrame, features: Sequence[str]) -> tuple[dict[tuple[str, str], float], list[str]]:
+    """The summed products of deviations for all pairs of varying features, and which of those features have nulls.
+
+    The features stand in a ring and each meets those up to half way round, so hardly any pair is summed twice.
+    """
+    ring, steps = [*features, *features], range(len(features) // 2 + 1)
+    arcs = (
+        f"struct({place} AS place, {', '.join(f'double({ring[place + step]}) AS value{step}' for step in steps)})"
+        for place in range(len(features))
+    )
+    moments = {"varies": "min(value0) < max(value0)", "has_nulls": "count(value0) < count(*)"}
+    moments |= {f"products{step}": f"regr_sxy(value{step}, value0)" for step in steps}
+    summed = frame.selectExpr(f"inline(array({', '.join(arcs)}))").groupBy("place").agg(*named(moments))
+    rows = summed.where("varies").collect()
+    onwards = {(ring[row.place], ring[row.place + step]): row[f"products{step}"] for row in rows for step in steps}
+    backwards = {(b, a): total for (a, b), total in onwards.items()}
+    return backwards | onwards, [ring[row.place] for row in rows if row.has_nulls]
