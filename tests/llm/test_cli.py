@@ -19,5 +19,5 @@ def test_a_job_stores_its_state_and_its_result_in_the_output_folder(spark, tmp_p
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     data = write_corpus(tmp_path / "in", documents=[(1, "token=abcdefghijkl")])
     cli.main(["secret_findings", "--input", data, "--output", str(tmp_path / "out")])
-    assert rows(spark.read.parquet(capsys.readouterr().out.strip()).select("spans")) == [("assign:6:18",)]
+    assert rows(spark.read.parquet(capsys.readouterr().out.strip()).select("spans")) == [("assign:0:18",)]
     assert (tmp_path / "out" / "secret_ledger").is_dir()

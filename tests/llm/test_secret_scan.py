@@ -23,7 +23,7 @@ TRICKY = [
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": [match.span(2) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 12],
+        "assign": [match.span() for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 12],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16],
     }
@@ -38,6 +38,15 @@ def test_base_findings_are_those_of_plain_matching(spark, sample_dir, tmp_path):
     assert rows(found) == [(doc_id, *base_spans(text or "")) for doc_id, text in docs]
 
 
+def test_an_assignment_is_reported_from_its_name_but_masked_from_its_value(spark, tmp_path):
+    docs = [(1, f"😀 Token = '{HEX}' passwd=12345678901")]
+    listed = "assign:2:27,hex:11:27"
+    found = secret_findings(spark, write_corpus(tmp_path, documents=docs), str(tmp_path / "ledger"))
+    assert rows(found) == [(1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)]
+    masked = redact_secrets(frame(spark, "documents", docs), str(tmp_path / "ledger"))
+    assert rows(masked.select("text")) == [("😀 Token = '[SECRET]' passwd=12345678901",)]
+
+
 def test_further_kinds_are_found(spark):
     samples = {
         "private_key": "-----BEGIN EC PRIVATE KEY-----\nTUFERSBVUA==\n-----END EC PRIVATE KEY-----",
